@@ -63,7 +63,7 @@ def _report(panel: Panel, warehouse: Warehouse, months: DataFrame) -> dict[str,
     chosen = panel.of_files(listing.files_of(files, sources.where(F.col("status") == listing.READY)))
 
     # A file may stray into a neighbouring month, whose report must not see those days.
-    own = chosen.own_prices(by=["named_month"]).where("month = named_month")
+    own = materialize(chosen.monthly_prices(basket_only=True, by=["named_month"]).where("month = named_month"))
     attributes = dict.fromkeys([*rankings.attributes_for(RANKINGS), *maps.MAP_ATTRIBUTES])
     located = materialize(chosen.locate(chosen.value(own), *attributes))
 

@@ -48,8 +48,8 @@ def process_periods(panel: Panel, warehouse: Warehouse, periods: Sequence[str] |
     with warehouse.run_log.running(JOB, periods) as run:
         panel.tables.require("price_lines")
         archives = panel.of_files(listing.with_period(panel.tables["price_files"]).where(F.col("period").isin(periods)))
-        valued = archives.value(archives.own_prices(by=["period"]), ["period", "month"])
-        baskets = materialize(valued.select("period", *BASKET_COLUMNS))
+        own = materialize(archives.monthly_prices(basket_only=True, by=["period"]))
+        baskets = materialize(archives.value(own, ["period", "month"]).select("period", *BASKET_COLUMNS))
         completed = sorted(row.period for row in definition_rows(baskets.select("period").distinct()))
 
         tables = _bundle_tables(archives, baskets, completed)

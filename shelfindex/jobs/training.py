@@ -22,7 +22,7 @@ def train_price_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
 
     Also writes the errors, and a predicted price for every basket line that is imputed today.
     """
-    own, held_out = panel.own_prices(), imputation.is_held_out(panel.basket)
+    own, held_out = panel.own_prices, imputation.is_held_out(panel.basket)
     training = own.where(~held_out)
     model = imputation.PriceModel(warehouse)
     model.fit(training)

@@ -181,21 +181,29 @@ def _widest_layout(layouts: DataFrame) -> tuple[int, int]:
 
 
 def _with_day_prices(lines: DataFrame, n_days: int, n_twins: int, floor: float) -> DataFrame:
-    """Add ``price_<n>``: the line's last cell for the layout's n-th day that reaches the floor, in pesos."""
-    cells = [(slot, twin) for twin in range(n_twins) for slot in range(n_days)]
-    texts = [f"get(precios, get(get(day_cells, {slot}), {twin})) AS text_{n}" for n, (slot, twin) in enumerate(cells)]
+    """Add ``price_<n>``: the line's last cell for the layout's n-th day that reaches the floor, in pesos.
 
-    def pesos(n: int) -> Column:
-        parsed = F.try_divide(to_number(f"text_{n}"), "factor")
-        # Most prices are the previous day's, and comparing text is far cheaper than parsing it.
-        return F.when(F.expr(f"text_{n} = text_{n - 1}"), F.expr(f"pesos_{n - 1}")).otherwise(parsed) if n else parsed
+    A price seldom changes twice within a line, and comparing text is far cheaper than parsing it.
+    So only the line's two ends, and the cells that differ from both, are parsed.
+    """
+    cells = [(slot, twin) for slot in range(n_days) for twin in range(n_twins)]
+
+    def pesos(cell: str) -> Column:
+        number = (
+            F.when(F.expr(f"text_{cell} = last_text"), F.expr("last_number"))
+            .when(F.expr(f"text_{cell} = text_0_0"), F.expr("first_number"))
+            .otherwise(to_number(f"text_{cell}"))
+        )
+        return F.try_divide(number, "factor").alias(f"pesos_{cell}")
 
     def price(slot: int) -> str:
-        twins = reversed(range(slot, len(cells), n_days))
-        return f"coalesce({', '.join(f'if(pesos_{n} > 0 AND pesos_{n} >= {floor}, pesos_{n}, NULL)' for n in twins)})"
+        candidates = (f"pesos_{slot}_{twin}" for twin in reversed(range(n_twins)))
+        return f"coalesce({', '.join(f'if({x} > 0 AND {x} >= {floor}, {x}, NULL)' for x in candidates)}) AS price_{slot}"
 
+    texts = (f"get(precios, get(get(day_cells, {slot}), {twin})) AS text_{slot}_{twin}" for slot, twin in cells)
     return (
-        lines.selectExpr("*", *texts)
-        .select("*", *(pesos(n).alias(f"pesos_{n}") for n in range(len(cells))))
-        .selectExpr("*", *(f"{price(slot)} AS price_{slot}" for slot in range(n_days)))
+        lines.selectExpr("*", *texts, "try_element_at(precios, -1) AS last_text")
+        .select("*", to_number("text_0_0").alias("first_number"), to_number("last_text").alias("last_number"))
+        .select("*", *(pesos(f"{slot}_{twin}") for slot, twin in cells))
+        .selectExpr("*", *map(price, range(n_days)))
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfindex.errors import LookupTooLarge
+from shelfindex.functions.text import is_true
 from shelfindex.storage.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.shelfindex.broadcastLimitBytes"
@@ -50,7 +51,10 @@ def is_among(name: str, table: DataFrame) -> Column:
     value = F.col(name)
     keys = table.select(value).dropna()
     head = keys.take(MAX_LITERAL_KEYS + 1)
-    return value.isNotNull() & value.isin(keys if len(head) > MAX_LITERAL_KEYS else [row[0] for row in head])
+    if len(head) > MAX_LITERAL_KEYS:
+        # Negating a bare IN would make a null-aware join, which Spark broadcasts whatever its size.
+        return is_true(value.isin(keys))
+    return value.isNotNull() & value.isin([row[0] for row in head])
 
 
 def definition_rows(definitions: DataFrame) -> list[Row]:

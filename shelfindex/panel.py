@@ -21,8 +21,8 @@ from shelfindex.storage.scratch import materialize
 class Panel:
     """The price panel: which store asked what for which product, and the baskets that follow.
 
-    The price lines are scanned twice: once for the files' price units, which a panel remembers,
-    and once for the prices themselves.
+    The price lines are scanned twice: once for the files' price units and once for the prices.
+    A panel remembers both results, so open a new one after the inputs have changed.
     """
 
     tables: Catalog
@@ -138,16 +138,17 @@ class Panel:
 
     # Baskets
 
-    def own_prices(self, by: Sequence[str] = ()) -> DataFrame:
-        """The monthly prices of basket products, computed now and stored."""
-        return materialize(self.monthly_prices(basket_only=True, by=by).drop("n_prices"))
+    @cached_property
+    def own_prices(self) -> DataFrame:
+        """The monthly prices of basket products, stored on first use for all later analyses."""
+        return materialize(self.monthly_prices(basket_only=True))
 
     def value(self, own: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
         """Store baskets from any stored own prices, such as daily or filtered ones."""
         return baskets.store_baskets(own, self.basket, self.method, by)
 
     def store_baskets(self) -> DataFrame:
-        return self.value(self.own_prices())
+        return self.value(self.own_prices)
 
     def store_baskets_in(self, wanted: Column) -> DataFrame:
         """The baskets of the months that meet a condition on ``month``, from just the files with a day in them."""

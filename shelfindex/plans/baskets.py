@@ -44,7 +44,7 @@ def store_basket_own_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def basket_line_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's basket, product by product."""
     panel = Panel.open(spark, data_dir)
-    return baskets.line_items(panel.own_prices(), panel.basket, panel.method)
+    return baskets.line_items(panel.own_prices, panel.basket, panel.method)
 
 
 def category_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:

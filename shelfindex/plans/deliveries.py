@@ -7,18 +7,16 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.jobs import daily_archives, masters, wide_files
+from shelfindex.operators import series
+from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, daily, inbox, listing, wide, workbooks
 from shelfindex.sources.catalog import Catalog
+from shelfindex.storage.bundles import KeyedBundles
 from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
 
-def _files(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
-    files = Catalog(spark, data_dir)["inbox_files"]
-    return files if source is None else files.where(inbox.at(source))
-
-
 def scan_nested_zip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV file inside the daily archives, with broken archives as rows instead of failures."""
     return daily.list_members(_files(spark, data_dir, daily.FOLDER))
@@ -27,8 +25,7 @@ def scan_nested_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_mixed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily archives' CSV lines as text, whatever their dialect. What is skipped is reported."""
     blocks = materialize(daily.read_blocks(_files(spark, data_dir, daily.FOLDER)))
-    skipped = csv_text.skipped_lines(blocks).unionByName(csv_text.skipped_members(blocks), allowMissingColumns=True)
-    Warehouse.fresh(spark, "csv-scan").report_problems("csv_files", skipped)
+    Warehouse.fresh(spark, "csv-scan").report_problems("csv_files", csv_text.problems(blocks))
     return csv_text.text_rows(blocks)
 
 
@@ -45,8 +42,12 @@ def ingest_daily_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_daily_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's directory of distinct store rows."""
-    archives = _files(spark, data_dir, daily.FOLDER)
-    return daily_archives.load_directories(archives, Warehouse.fresh(spark, "directories")).table(daily.STORES).read()
+    return _directories(spark, data_dir).table(daily.STORES).read()
+
+
+def ingest_daily_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's directory of distinct merchant and banner rows."""
+    return _directories(spark, data_dir).table(daily.MERCHANTS).read()
 
 
 def daily_archive_job(spark: SparkSession, data_dir: str, source: str = daily.FOLDER, label: str | None = None) -> DataFrame:
@@ -92,6 +93,27 @@ def ingest_product_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return masters.import_product_workbooks(_files(spark, data_dir), Warehouse.fresh(spark, "product-sheets"))
 
 
+def workbook_store_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store dimension built from the delivered workbooks; a store's latest acceptable delivery counts."""
+    return _with_delivered_master(Panel.open(spark, data_dir)).store_dimension(*STORE_ATTRIBUTES)
+
+
+def delivered_national_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The national series from delivered files alone: prices from the archives, stores from the workbooks."""
+    panel, warehouse = _with_delivered_master(Panel.open(spark, data_dir)), Warehouse.fresh(spark, "delivered-series")
+    national = wide_files.basket_panel(panel, warehouse, _files(spark, data_dir, wide.FOLDER)).national_baskets()
+    return series.with_change(national, "national_value")
+
+
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender and kind of delivery, what could not be read: how often, and in how many files."""
+    daily_blocks = daily.read_blocks(_files(spark, data_dir, daily.FOLDER))
+    wide_blocks = wide.read_blocks(_files(spark, data_dir, wide.FOLDER))
+    text_problems = csv_text.problems(daily_blocks.unionByName(wide_blocks, allowMissingColumns=True))
+    sheet_problems = workbooks.problems(workbooks.read_blocks(_files(spark, data_dir)))
+    return inbox.problems_by_sender(text_problems.unionByName(sheet_problems, allowMissingColumns=True))
+
+
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which months each archive holds, going by file names, and whether both halves are there."""
     return listing.source_inventory(Catalog(spark, data_dir)["price_files"])
@@ -101,3 +123,18 @@ def select_month_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive to read for each month that is due, and whether the month can be processed."""
     files = Catalog(spark, data_dir)["price_files"]
     return listing.month_sources(files, listing.due_months(files))
+
+
+def _files(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
+    files = Catalog(spark, data_dir)["inbox_files"]
+    return files if source is None else files.where(inbox.at(source))
+
+
+def _directories(spark: SparkSession, data_dir: str) -> KeyedBundles:
+    return daily_archives.load_directories(_files(spark, data_dir, daily.FOLDER), Warehouse.fresh(spark, "directories"))
+
+
+def _with_delivered_master(panel: Panel) -> Panel:
+    files, sheet = panel.tables["inbox_files"], workbooks.STORE_SHEET
+    master = workbooks.as_input_table(workbooks.master_blocks(files, sheet), files, sheet)
+    return panel.replacing(store_master=materialize(master))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfindex.jobs import month_report, stored_baskets
-from shelfindex.operators import rankings, rollups
+from shelfindex.operators import headlines, rankings, rollups
 from shelfindex.operators.rankings import CHAINS, METRO_CHAINS, NEIGHBOURHOODS, PROVINCES, Ranking
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
@@ -62,6 +62,13 @@ def store_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.rank_stores(materialize(panel.locate(panel.store_baskets(), "province")))
 
 
+def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's press figures: panel size, national value and changes, and the ends of the rankings."""
+    panel = Panel.open(spark, data_dir)
+    located = materialize(panel.locate(panel.store_baskets(), *headlines.ATTRIBUTES))
+    return headlines.headline_figures(located, panel.provinces)
+
+
 def month_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report every month whose two files are there, and return the four rankings of each."""
     warehouse = Warehouse.fresh(spark, "month-reports")

@@ -44,7 +44,10 @@ SCHEMAS = {
 
 
 class Catalog:
-    """Finds each input table as ``<folder>/<name>.parquet``, unless it is given as a DataFrame."""
+    """Finds each input table as ``<folder>/<name>.parquet``, unless it is given as a DataFrame.
+
+    A hand-written list may instead be ``<name>.json``, with one object per line.
+    """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
         unknown = sorted(tables.keys() - SCHEMAS.keys())
@@ -53,16 +56,17 @@ class Catalog:
         self.spark = spark
         self._folder = folder
         self._given = tables
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._given:
             return self._given[name]
-        if name not in self:
-            raise MissingInput(f"the input table {name} is missing")
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        if name not in self._opened:
+            self._opened[name] = self._load(name, SCHEMAS[name])
+        return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
-        return name in self._given or (self._folder is not None and filesystem.exists(self.spark, self._path(name)))
+        return name in self._given or self._format_of(name) is not None
 
     def replacing(self, **tables: DataFrame) -> Catalog:
         """The same catalog with some tables swapped for the given ones."""
@@ -75,9 +79,15 @@ class Catalog:
         they publish anything.
         """
         for name in names:
-            table = self[name]
-            stored = table if name in self._given else self.spark.read.parquet(self._path(name))
+            stored = self._given[name] if name in self._given else self._load(name, schema=None)
             require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names, name)
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _load(self, name: str, schema: str | None) -> DataFrame:
+        file_format = self._format_of(name)
+        if file_format is None:
+            raise MissingInput(f"the input table {name} is missing")
+        return self.spark.read.load(f"{self._folder}/{name}.{file_format}", file_format, schema, mode="FAILFAST")
+
+    def _format_of(self, name: str) -> str | None:
+        formats = ("parquet", "json") if self._folder is not None else ()
+        return next((kind for kind in formats if filesystem.exists(self.spark, f"{self._folder}/{name}.{kind}")), None)

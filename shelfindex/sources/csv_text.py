@@ -1,12 +1,13 @@
 """CSV files of mixed delimiter, encoding and header, as blocks of lines and then as rows.
 
-Tasks only inflate the files. The blocks are then spread over the cluster, so that the lines of
-one very large file are split and typed by many tasks.
+Work is spread twice. The members of the archives are dealt out while they are still compressed,
+so one large archive is inflated by many tasks. Their blocks are dealt out again, so the lines of
+one large member are split and typed by many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,17 @@ from shelfindex.sources import inbox, unpack
 
 MEMBER_KEY = ["file_path", "inner_name", "member_name"]
 MIN_COLUMNS = 3
+_STARTS_MEMBER = f"first_line_no IS NULL OR first_line_no = {unpack.FIRST_DATA_LINE}"
 
 
-def text_blocks(files: DataFrame, decoder: Callable[..., Iterator[dict]], **options: object) -> DataFrame:
-    """The blocks that an :mod:`~shelfindex.sources.unpack` decoder finds, with ``delimiter`` and ``header``.
+def inflate(parts: DataFrame, n_tasks: int, decoder: inbox.Decoder, **options: object) -> DataFrame:
+    """What an :mod:`~shelfindex.sources.unpack` decoder finds in the parts."""
+    return inbox.decode(parts.repartition(n_tasks, "file_path", "part_name"), decoder, unpack.BLOCK_SCHEMA, **options)
 
-    ``problem`` says why a member cannot be read, and is null if it can.
-    """
-    blocks = inbox.decode(files, decoder, unpack.BLOCK_SCHEMA, **options)
+
+def text_blocks(parts: DataFrame, n_tasks: int, decoder: inbox.Decoder, **options: object) -> DataFrame:
+    """The parts' blocks with ``delimiter`` and ``header``, and a ``problem`` if their member cannot be read."""
+    blocks = inflate(parts, n_tasks, decoder, **options)
     blocks = evaluate_once(blocks, delimiter=delimiter_of(F.col("header_line")))
     blocks = evaluate_once(blocks, header=header_names(split_fields(F.col("header_line"), F.col("delimiter"))))
     problem = (
@@ -34,17 +38,17 @@ def text_blocks(files: DataFrame, decoder: Callable[..., Iterator[dict]], **opti
         .when(F.size("header") < MIN_COLUMNS, "too_few_columns")
     )
     described = blocks.withColumn("problem", problem).drop("header_line", "n_bytes", "sha256")
-    return described.repartition(inbox.task_count(files), *MEMBER_KEY, "first_line_no")
+    return described.repartition(n_tasks, *MEMBER_KEY, "first_line_no")
 
 
 def members(blocks: DataFrame) -> DataFrame:
     """One row per member or broken archive: its first block, without the text."""
-    return blocks.where(f"first_line_no IS NULL OR first_line_no = {unpack.FIRST_DATA_LINE}").drop("text")
+    return blocks.where(_STARTS_MEMBER).drop("text")
 
 
 def data_lines(blocks: DataFrame) -> DataFrame:
     """The usable lines with their ``line_no`` (the header is line 1), ``fields`` and all block columns."""
-    return _lines(blocks).where("problem IS NULL")
+    return _lines(blocks.where("problem IS NULL AND text IS NOT NULL")).where("problem IS NULL")
 
 
 def named_fields(blocks: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
@@ -63,17 +67,21 @@ def skipped_members(blocks: DataFrame) -> DataFrame:
     return members(blocks).dropna(subset="problem").select(*MEMBER_KEY, "problem", "detail")
 
 
-def skipped_lines(blocks: DataFrame) -> DataFrame:
-    return _lines(blocks).dropna(subset="problem").selectExpr(*MEMBER_KEY, "problem", "line AS detail", "line_no")
+def problems(blocks: DataFrame) -> DataFrame:
+    """Every skipped member and every skipped line, in one pass."""
+    skipped = _lines(blocks.where(f"{_STARTS_MEMBER} OR problem IS NULL")).dropna(subset="problem")
+    return skipped.selectExpr(*MEMBER_KEY, "line_no", "problem", "coalesce(line, detail) AS detail")
 
 
 def _lines(blocks: DataFrame) -> DataFrame:
-    lines = blocks.where("problem IS NULL").select("*", F.posexplode(F.split("text", "\n")).alias("offset", "line"))
-    problem = (
+    """A row per line, with its ``problem`` if it has one. A block that gives no lines is a row with a null line."""
+    text = F.when(F.isnull("problem"), F.col("text"))
+    lines = blocks.select("*", F.posexplode_outer(F.split(text, "\n")).alias("offset", "line"))
+    line_problem = (
         F.when(F.col("line") == "", "empty_line")
         .when(F.size("fields") > F.size("header"), "too_many_fields")
         .when(is_trailer(F.get("fields", 0)), "trailer")
     )
     return evaluate_once(lines, fields=split_fields(F.col("line"), F.col("delimiter"))).withColumns(
-        {"line_no": F.col("first_line_no") + F.col("offset"), "problem": problem}
+        {"line_no": F.col("first_line_no") + F.col("offset"), "problem": F.coalesce("problem", line_problem)}
     )

@@ -12,8 +12,9 @@ from shelfindex.sources import csv_text, inbox, unpack
 from shelfindex.sources.csv_text import MEMBER_KEY
 
 FOLDER = "diarios/"
-# The merchants' inner archives have this in their lower-cased name.
-INNER_MARKER = "lote_"
+# The merchants' inner archives have this in their name, in any case. Feeds differ, so it is a setting.
+MARKER_SETTING = "spark.shelfindex.innerArchiveMarker"
+DEFAULT_MARKER = "lote_"
 
 PRODUCTS, STORES, MERCHANTS, IGNORED = "products", "stores", "merchants", "ignored"
 
@@ -37,17 +38,14 @@ def archive_label(label: str | None = None) -> Column:
     return (without_zip_suffix(base_name("file_path")) if label is None else F.lit(label)).alias("label")
 
 
-def list_members(archives: DataFrame, marker: str = INNER_MARKER) -> DataFrame:
+def list_members(archives: DataFrame) -> DataFrame:
     """Every CSV file inside the archives with its size and digest; a broken archive is a row, not a failure."""
-    listed = inbox.decode(
-        archives, unpack.daily_archive, unpack.BLOCK_SCHEMA, marker=marker, block_bytes=unpack.BLOCK_BYTES, with_text=False
-    )
+    parts, n_tasks = _inner_archives(archives), inbox.task_count(archives)
+    listed = csv_text.inflate(parts, n_tasks, unpack.inner_archive, block_bytes=unpack.BLOCK_BYTES, with_text=False)
     return listed.select(*MEMBER_KEY, "status", "n_bytes", "sha256")
 
 
-def read_blocks(
-    archives: DataFrame, label: str | None = None, marker: str = INNER_MARKER, block_bytes: int = unpack.BLOCK_BYTES
-) -> DataFrame:
+def read_blocks(archives: DataFrame, label: str | None = None, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
     """The archives' text blocks, with the ``label`` and the ``kind`` of table that the header points to."""
     kind = (
         F.when(F.exists("header", containing("productos_ean", "id_producto")), PRODUCTS)
@@ -55,7 +53,8 @@ def read_blocks(
         .when(F.exists("header", named("razon_social", "bandera_nombre")), MERCHANTS)
         .otherwise(IGNORED)
     )
-    blocks = csv_text.text_blocks(archives, unpack.daily_archive, marker=marker, block_bytes=block_bytes, with_text=True)
+    parts, n_tasks = _inner_archives(archives), inbox.task_count(archives)
+    blocks = csv_text.text_blocks(parts, n_tasks, unpack.inner_archive, block_bytes=block_bytes, with_text=True)
     return blocks.withColumns({"label": archive_label(label), "kind": kind})
 
 
@@ -103,3 +102,8 @@ def product_rows(blocks: DataFrame) -> DataFrame:
 def distinct_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Each label's distinct :func:`aligned_rows`, compared as raw text, with the number of copies."""
     return rows.groupBy("label", *KNOWN_COLUMNS[kind]).agg(F.count("*").alias("n_copies"))
+
+
+def _inner_archives(archives: DataFrame) -> DataFrame:
+    marker = archives.sparkSession.conf.get(MARKER_SETTING, DEFAULT_MARKER)
+    return inbox.decode(archives, unpack.parts, unpack.PART_SCHEMA, suffix=".zip", marker=marker.lower())

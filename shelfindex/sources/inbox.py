@@ -1,12 +1,15 @@
-"""Delivered files as rows of bytes, and running a decoder over them on the executors."""
+"""Delivered files as rows, and running a decoder over them on the executors."""
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Callable, Iterator
-from itertools import islice
+from functools import partial
+from typing import IO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,18 +18,28 @@ from pyspark.sql.types import StructType
 
 from shelfindex.storage import filesystem
 
-# A record is at most about a megabyte, which bounds the memory of a batch.
-_RECORDS_PER_BATCH = 64
+MAX_INLINE_BYTES = 128 * 1024 * 1024
+# The ZIP reader looks this far back from the end, which a shorter file on storage does not allow.
+_MIN_STREAMED_BYTES = 42
+_BATCH_BYTES = 16 * 1024 * 1024
+_BATCH_RECORDS = 256
 
+Decoder = Callable[..., Iterator[dict]]
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file below a folder as an ``inbox_files`` table, with paths relative to that folder."""
+
+def read_folder(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
+    """Every file below a folder as an ``inbox_files`` table, with paths relative to that folder.
+
+    A cell holds 2 GB at most, and a year's archive is larger. So a large file has a ``location``
+    instead of its ``content``, and each task streams from there just the member that it needs.
+    """
     prefix = f"{filesystem.qualified(spark, folder)}/"
-    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("arrived_at"),
-        "content",
-    )
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    names = [F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("modificationTime").alias("arrived_at")]
+    location = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("location")
+    is_small = F.col("length") <= max(max_inline_bytes, _MIN_STREAMED_BYTES)
+    small, large = files.where(is_small).select(*names, "content"), files.where(~is_small).select(*names, location)
+    return small.unionByName(large, allowMissingColumns=True)
 
 
 def at(source: str) -> Column:
@@ -35,31 +48,41 @@ def at(source: str) -> Column:
     return path.startswith(source) if source.endswith("/") else (path == source) | path.startswith(f"{source}/")
 
 
-def decode(files: DataFrame, decoder: Callable[..., Iterator[dict]], schema: str, **options: object) -> DataFrame:
-    """The records that ``decoder(path, content, **options)`` yields for each file, after its ``file_path``.
+def problems_by_sender(problems: DataFrame) -> DataFrame:
+    """Rows with a ``file_path`` and a ``problem``, counted by the path's first two folders: feed and sender."""
+    folders = F.split("file_path", "/")
+    return problems.groupBy(F.get(folders, 0).alias("feed"), F.get(folders, 1).alias("sender"), "problem").agg(
+        F.count("*").alias("n_cases"), F.count_distinct("file_path").alias("n_files")
+    )
+
 
-    Files are first dealt out to all cores, while they are still compressed: a table of files
-    may well hold them all in one row group.
-    """
+def task_count(files: DataFrame) -> int:
+    """As many tasks as the files' size calls for, and at least one per core."""
+    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+
+
+def decode(files: DataFrame, decoder: Decoder, schema: str, **options: object) -> DataFrame:
+    """The records that ``decoder(row, open_file, **options)`` yields for each row, after its ``file_path``."""
     # Ship the decoder's code with the tasks, so that executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[decoder.__module__])
     record_type = StructType.fromDDL(f"file_path string, {schema}")
     arrow_type = to_arrow_schema(record_type)
 
-    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = (
-            {"file_path": path, **record}
-            for batch in batches
-            for path, content in zip(batch["file_path"].to_pylist(), batch["content"])
-            for record in decoder(path, content.as_py(), **options)
-        )
-        while some := list(islice(records, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_type)
-
-    dealt = files.select("file_path", "content").repartition(task_count(files), "file_path")
-    return dealt.mapInArrow(decode_batches, record_type)
-
+    def open_file(row: dict) -> IO[bytes]:
+        if row["content"] is not None:
+            return io.BytesIO(row["content"])
+        system, path = FileSystem.from_uri(row["location"])
+        return system.open_input_file(path)
 
-def task_count(files: DataFrame) -> int:
-    """As many tasks as the files' size calls for, and at least one per core."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records, n_bytes = [], 0
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            for record in decoder(row, partial(open_file, row), **options):
+                records.append({"file_path": row["file_path"], **record})
+                n_bytes += sum(map(sys.getsizeof, record.values()))
+                if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pylist(records, arrow_type)
+                    records, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(records, arrow_type)
+
+    return files.drop("arrived_at").mapInArrow(decode_batches, record_type)

@@ -1,7 +1,7 @@
-"""Runs inside tasks: inflates ZIP and gzip members into blocks of whole lines, which Spark then parses.
+"""Runs inside tasks: splits archives into parts, and inflates a part into blocks of whole lines for Spark to parse.
 
-A member is streamed twice and never held whole. The first pass proves that it is intact and finds
-its encoding, so a file that turns out broken has not already contributed rows.
+A CSV file is streamed twice and never held whole. The first pass proves that it is intact and
+finds its encoding, so a file that turns out broken has not already contributed rows.
 """
 
 from __future__ import annotations
@@ -17,70 +17,106 @@ from functools import partial
 from typing import IO
 from zipfile import BadZipFile, ZipFile
 
+PART_SCHEMA = "part_name string, damage string, content binary, location string"
 BLOCK_SCHEMA = (
     "inner_name string, member_name string, status string, detail string, n_bytes bigint, sha256 string, "
     "encoding string, header_line string, first_line_no bigint, text string"
 )
 BLOCK_BYTES = 1 << 20
 FIRST_DATA_LINE = 2
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 OK, BAD_OUTER, BAD_INNER, BAD_GZIP = "ok", "bad_outer", "bad_inner", "bad_gzip"
 
-# What the standard library raises for damaged, encrypted or unsupported archives held in memory.
-_DAMAGE = (BadZipFile, EOFError, OSError, OverflowError, RuntimeError, ValueError, lzma.LZMAError, struct.error, zlib.error)
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+# What the standard library raises for damaged, encrypted or unsupported archives.
+_DAMAGE = (
+    BadZipFile,
+    EOFError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+    gzip.BadGzipFile,
+    lzma.LZMAError,
+    struct.error,
+    zlib.error,
+)
 
 Opener = Callable[[], IO[bytes]]
 
 
-def daily_archive(path: str, content: bytes, marker: str, block_bytes: int, with_text: bool) -> Iterator[dict]:
-    """The blocks of each CSV file in the inner archives, named with ``marker``, of a ZIP of ZIPs."""
+def parts(file: dict, open_file: Opener, suffix: str, marker: str = "") -> Iterator[dict]:
+    """The members of a ZIP whose name ends in ``suffix`` and has ``marker``, still packed; the last of equal names.
+
+    A part of an archive on storage is not copied: it keeps the archive's location.
+    """
     try:
-        outer = ZipFile(io.BytesIO(content))
-    except _DAMAGE as error:
-        yield _broken(BAD_OUTER, error)
+        archive = ZipFile(open_file())
+    except _damage(file) as error:
+        yield {"part_name": "", "damage": repr(error)}
         return
-    for inner_name in _names(outer, ".zip"):
-        if marker not in inner_name.lower():
-            continue
+    for name in _names(archive, suffix, marker):
+        try:
+            body = {"location": file["location"]} if file["content"] is None else {"content": archive.read(name)}
+        except _damage(file) as error:
+            body = {"damage": repr(error)}
+        yield {"part_name": name, **body}
+
+
+def gzipped_parts(file: dict, open_file: Opener) -> Iterator[dict]:
+    """The ``.csv.gz`` members of a ZIP, or a loose file as a part without a name."""
+    if file["file_path"].endswith(".zip"):
+        yield from parts(file, open_file, ".csv.gz")
+    else:
+        yield {**file, "part_name": ""}
+
+
+def inner_archive(part: dict, open_file: Opener, block_bytes: int, with_text: bool) -> Iterator[dict]:
+    """The blocks of each CSV file in a part that is itself a ZIP, or one record if any of them is damaged."""
+    name, damage = part["part_name"], part["damage"]
+    if not damage:
         try:
-            inner = ZipFile(io.BytesIO(outer.read(inner_name)))
-            members = {name: _examine(partial(inner.open, name), block_bytes) for name in _names(inner, ".csv")}
-        except _DAMAGE as error:
-            yield _broken(BAD_INNER, error, inner_name=inner_name)
-            continue
-        for name, facts in members.items():
-            member = {"inner_name": inner_name, "member_name": name, **facts}
-            yield from _blocks(partial(inner.open, name), member, block_bytes) if with_text else [member]
-
-
-def gzipped_files(path: str, content: bytes, block_bytes: int) -> Iterator[dict]:
-    """The blocks of a loose ``.csv.gz`` file, or of each such member of a ZIP."""
+            inner = ZipFile(io.BytesIO(_open_part(part, open_file).read()))
+            members = {member: _examine(partial(inner.open, member), block_bytes) for member in _names(inner, ".csv")}
+        except _damage(part) as error:
+            damage = repr(error)
+    if damage:
+        yield {"inner_name": name, "member_name": "", "status": BAD_INNER if name else BAD_OUTER, "detail": damage}
+        return
+    for member, facts in members.items():
+        record = {"inner_name": name, "member_name": member, **facts}
+        yield from _blocks(partial(inner.open, member), record, block_bytes) if with_text else [record]
+
+
+def gzipped_csv(part: dict, open_file: Opener, block_bytes: int) -> Iterator[dict]:
+    """The blocks of a part that is a gzipped CSV file, or one record if it is damaged."""
+
+    def open_text() -> IO[bytes]:
+        return gzip.open(_open_part(part, open_file))
+
+    record = {"inner_name": "", "member_name": part["part_name"]}
+    if part["damage"]:
+        yield {**record, "status": BAD_OUTER, "detail": part["damage"]}
+        return
     try:
-        archive = ZipFile(io.BytesIO(content)) if path.endswith(".zip") else None
-    except _DAMAGE as error:
-        yield _broken(BAD_OUTER, error)
+        facts = _examine(open_text, block_bytes)
+    except _damage(part) as error:
+        yield {**record, "status": BAD_GZIP, "detail": repr(error)}
         return
+    yield from _blocks(open_text, {**record, **facts}, block_bytes)
 
-    def open_member(name: str) -> IO[bytes]:
-        return gzip.open(archive.open(name) if archive else io.BytesIO(content))
 
-    for name in _names(archive, ".csv.gz") if archive else [""]:
-        try:
-            member = {"inner_name": "", "member_name": name, **_examine(partial(open_member, name), block_bytes)}
-        except _DAMAGE as error:
-            yield _broken(BAD_GZIP, error, member_name=name)
-        else:
-            yield from _blocks(partial(open_member, name), member, block_bytes)
+def _damage(file: dict) -> tuple[type[Exception], ...]:
+    """The errors that mean a broken file. An I/O error on storage does not: it fails the task, which is retried."""
+    return _DAMAGE if file["content"] is None else (*_DAMAGE, OSError)
 
 
-def _names(archive: ZipFile, suffix: str) -> list[str]:
-    """Distinct member names. Opening a repeated name gives its last entry."""
-    return [name for name in dict.fromkeys(archive.namelist()) if name.endswith(suffix)]
+def _names(archive: ZipFile, suffix: str, marker: str = "") -> list[str]:
+    return [name for name in dict.fromkeys(archive.namelist()) if name.endswith(suffix) and marker in name.lower()]
 
 
-def _broken(status: str, error: Exception, inner_name: str = "", member_name: str = "") -> dict:
-    return {"inner_name": inner_name, "member_name": member_name, "status": status, "detail": str(error)}
+def _open_part(part: dict, open_file: Opener) -> IO[bytes]:
+    is_inside_archive = part["content"] is None and part["part_name"]
+    return ZipFile(open_file()).open(part["part_name"]) if is_inside_archive else open_file()
 
 
 def _whole_lines(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
@@ -103,17 +139,17 @@ def _examine(opener: Opener, block_bytes: int) -> dict:
 
 
 def _blocks(opener: Opener, member: dict, block_bytes: int) -> Iterator[dict]:
-    """The data lines in blocks that each carry the header. A member without any gives one block without text."""
+    """The data lines in blocks that each carry the header. A file without any gives one block without text."""
 
     def as_text(lines: bytes) -> str:
         return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(member["encoding"])
 
     with opener() as stream:
-        member = {**member, "header_line": as_text(stream.readline()).removeprefix(_BYTE_ORDER_MARK)}
+        header_line = as_text(stream.readline()).removeprefix(_BYTE_ORDER_MARK)
         line_no = FIRST_DATA_LINE
         for block in _whole_lines(stream, block_bytes):
             text = as_text(block)
-            yield {**member, "first_line_no": line_no, "text": text}
+            yield {**member, "header_line": header_line, "first_line_no": line_no, "text": text}
             line_no += text.count("\n") + 1
     if line_no == FIRST_DATA_LINE:
-        yield member
+        yield {**member, "header_line": header_line}

@@ -12,7 +12,7 @@ from shelfindex.functions.dates import column_dates
 from shelfindex.functions.delimited import containing, named, position_of
 from shelfindex.functions.text import base_name, parsed_store_key
 from shelfindex.operators.cleaning import unpivot_cells, with_barcode
-from shelfindex.sources import csv_text, unpack
+from shelfindex.sources import csv_text, inbox, unpack
 
 FOLDER = "semestrales/"
 _BARCODE_COLUMN = containing("id_producto", "productos_ean")
@@ -24,7 +24,8 @@ def read_blocks(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> Data
     If a header repeats a day, its first column counts.
     """
     candidates = files.where(F.col("file_path").endswith(".csv.gz") | F.col("file_path").endswith(".zip"))
-    blocks = csv_text.text_blocks(candidates, unpack.gzipped_files, block_bytes=block_bytes)
+    parts = inbox.decode(candidates, unpack.gzipped_parts, unpack.PART_SCHEMA)
+    blocks = csv_text.text_blocks(parts, inbox.task_count(files), unpack.gzipped_csv, block_bytes=block_bytes)
     blocks = evaluate_once(blocks, all_dates=column_dates("header"))
     first_dates = F.transform("all_dates", lambda day, index: F.when(F.array_position("all_dates", day) == index + 1, day))
     problem = F.coalesce(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfindex.columns import RAW_STORE_KEY, evaluate_once
 from shelfindex.functions.delimited import NameTest, containing, field_at, header_names, named, position_of
 from shelfindex.functions.text import parsed_store_key, to_barcode, to_number
-from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.operators.lookups import broadcast_if_small, settle
 from shelfindex.operators.products import PRODUCT_ATTRIBUTES
 from shelfindex.sources import inbox, xlsx
 
@@ -28,6 +28,9 @@ class MasterSheet:
     columns: Mapping[str, NameTest]
     required: Sequence[str]
 
+    def among(self, files: DataFrame) -> DataFrame:
+        return files.where(F.col("file_path").endswith(f"/{self.file_name}"))
+
 
 STORE_SHEET = MasterSheet(
     "sucursales.xlsx",
@@ -60,7 +63,7 @@ CPI_SHEET = MasterSheet(
 
 def read_blocks(files: DataFrame, rows_per_block: int = xlsx.ROWS_PER_BLOCK) -> DataFrame:
     """The workbooks among ``files`` as blocks of sheet rows; an unreadable one is a row with a ``problem``."""
-    workbooks = files.where(F.col("file_path").endswith(".xlsx"))
+    workbooks = files.where(F.col("file_path").endswith(".xlsx")).repartition(inbox.task_count(files), "file_path")
     return inbox.decode(workbooks, xlsx.workbook, xlsx.BLOCK_SCHEMA, rows_per_block=rows_per_block)
 
 
@@ -85,7 +88,7 @@ def master_blocks(files: DataFrame, master: MasterSheet) -> DataFrame:
 
     A sheet without a required column gets a ``problem``, but its rows stay readable.
     """
-    blocks = read_blocks(files.where(F.col("file_path").endswith(f"/{master.file_name}")))
+    blocks = read_blocks(master.among(files))
     header = F.transform(header_names("first_row"), lambda name: F.translate(name, " ", "_"))
     first_sheets = evaluate_once(blocks.where("sheet_no = 1 OR problem IS NOT NULL"), header=header)
     placed = evaluate_once(first_sheets, **{f"{name}_at": position_of(test) for name, test in master.columns.items()})
@@ -119,29 +122,22 @@ def product_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def as_master_table(blocks: DataFrame, files: DataFrame, master: MasterSheet) -> DataFrame:
-    """All workbooks of one kind as one ``store_master`` or ``product_master`` table.
+def as_input_table(blocks: DataFrame, files: DataFrame, sheet: MasterSheet) -> DataFrame:
+    """All workbooks of one kind as one ``store_master``, ``product_master`` or ``cpi_sheet`` table.
 
-    The latest delivery gets the smallest row ids, so its rows are the ones that the dimensions keep.
+    Row ids make the latest delivery prevail: its ids are the smallest in the masters, which keep a
+    key's first row, and the greatest in the index sheet, which keeps a month's last.
     """
-    deliveries = files.where(F.col("file_path").endswith(f"/{master.file_name}")).select(
-        "file_path", F.row_number().over(Window.orderBy(F.desc("arrived_at"), "file_path")).alias("age")
-    )
-    rows = _text_rows(blocks.join(broadcast_if_small(deliveries), "file_path"), master)
-    return rows.selectExpr(f"bigint(age - 1) * {_MAX_SHEET_ROWS} + row_no AS row_id", *master.columns)
-
-
-def as_cpi_sheet(blocks: DataFrame) -> DataFrame:
-    """An official index workbook as a ``cpi_sheet`` table. Without a date header, the first column is the date."""
-    rows = _text_rows(blocks.fillna(1, subset="periodo_at"), CPI_SHEET)
-    period = F.col("periodo")
+    age = F.row_number().over(Window.orderBy(F.desc("arrived_at"), "file_path")).cast("bigint") - 1
+    deliveries = settle(sheet.among(files).select("file_path", (age * _MAX_SHEET_ROWS).alias("offset")))
+    rows = _text_rows(blocks.join(broadcast_if_small(deliveries), "file_path"), sheet)
+    if sheet is not CPI_SHEET:
+        return rows.selectExpr("row_no + offset AS row_id", *sheet.columns)
+    # Without a date header the first column is the date, and a date cell is stored as a day number.
+    period = field_at(F.coalesce("periodo_at", F.lit(1)))
     stored_date = F.date_add(F.lit(_DAY_ZERO), F.substring(period, 1, 5).cast("int")).cast("string")
-    return rows.select(
-        F.col("row_no").alias("row_id"),
-        F.when(period.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), stored_date).otherwise(period).alias("periodo"),
-        "nivel_general",
-        "alimentos",
-    )
+    dated = rows.withColumn("periodo", F.when(period.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), stored_date).otherwise(period))
+    return dated.selectExpr("row_no - offset AS row_id", *sheet.columns)
 
 
 def _text_rows(blocks: DataFrame, master: MasterSheet) -> DataFrame:

@@ -6,7 +6,8 @@ import io
 import posixpath
 import struct
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import IO
 from xml.etree.ElementTree import Element, ParseError, iterparse
 from zipfile import BadZipFile, ZipFile
 
@@ -14,15 +15,16 @@ BLOCK_SCHEMA = (
     "problem string, detail string, sheet_no bigint, sheet_name string, first_row array<string>, block_no int, "
     "rows array<struct<row_no: bigint, fields: array<string>>>"
 )
-ROWS_PER_BLOCK = 5_000
+ROWS_PER_BLOCK = 1_000
 _MAX_COLUMNS = 16_384
 
 # What damaged or incomplete workbooks held in memory make the standard library raise.
 _DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, struct.error, zlib.error)
 
 
-def workbook(path: str, content: bytes, rows_per_block: int) -> Iterator[dict]:
+def workbook(file: dict, open_file: Callable[[], IO[bytes]], rows_per_block: int) -> Iterator[dict]:
     """The non-empty rows of every sheet in blocks, at least one per sheet; or one record with a ``problem``."""
+    content = open_file().read()
     try:
         sheets = list(_sheets(ZipFile(io.BytesIO(content))))
     except _DAMAGE as error:

@@ -10,6 +10,7 @@ from shelfindex.functions.text import PADDING, blank_to_null
 # A day column of a wide price file is named "precio_" and the date as yyyyMMdd.
 _DAY_COLUMN = rf"(?i)^{PADDING}precio_([0-9]{{8}}){PADDING}\z"
 _SECONDS_PER_DAY = 86_400
+_MAX_MONTH_DAYS = 31
 
 
 def month_of(day: Column | str) -> Column:
@@ -47,13 +48,11 @@ def column_dates(header: Column | str) -> Column:
 
 
 def day_bit(day: Column | str) -> Column:
-    """One bit per day, different for any 64 consecutive days.
+    """A day as one bit of its month. ``bit_or`` collects distinct days, which thus need no shuffle of their own."""
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
 
-    ``bit_count(bit_or(...))`` over such a stretch counts distinct days without a second shuffle.
-    """
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.unix_date(day), F.lit(64)))
 
-
-def day_stretch(day: Column | str) -> Column:
-    """Numbers the stretches of 64 days within which :func:`day_bit` is unique."""
-    return F.shiftright(F.unix_date(day), 6)
+def days_of(month: Column | str, day_bits: Column | str) -> Column:
+    """The dates, ascending, that a month's set of :func:`day_bit` stands for."""
+    offsets = F.filter(F.sequence(F.lit(0), F.lit(_MAX_MONTH_DAYS - 1)), lambda bit: F.getbit(day_bits, bit) == 1)
+    return F.transform(offsets, lambda offset: F.date_add(first_day(month), offset))

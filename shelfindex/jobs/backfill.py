@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.jobs import period_series
-from shelfindex.operators.lookups import definition_rows
+from shelfindex.operators.lookups import distinct_values
 from shelfindex.panel import Panel
 from shelfindex.sources import listing
 from shelfindex.storage.run_log import COMPLETED
+from shelfindex.storage.scratch import local_table
 from shelfindex.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ log = logging.getLogger(__name__)
 def completed_periods(warehouse: Warehouse) -> list[str]:
     """The periods whose last run completed, in name order."""
     done = warehouse.run_log.last_runs(period_series.JOB).where(F.col("status") == COMPLETED)
-    return sorted(row.subject for row in definition_rows(done.select("subject")))
+    return distinct_values(done, "subject")
 
 
 def backfill(panel: Panel, warehouse: Warehouse, stop_after: int | None = None) -> list[str]:
@@ -73,4 +74,4 @@ def _stored_baskets(warehouse: Warehouse) -> DataFrame:
     if table.exists():
         return table.read()
     key = ", ".join(f"{name} bigint" for name in STORE_KEY)
-    return warehouse.spark.createDataFrame([], f"period string, {key}, month string")
+    return local_table(warehouse.spark, [], f"period string, {key}, month string")

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from shelfindex.errors import MissingInput
 from shelfindex.jobs import period_series
 from shelfindex.operators import rollups, series
-from shelfindex.operators.lookups import settle
 from shelfindex.panel import Panel
 from shelfindex.sources.cpi import cpi_series
 from shelfindex.storage.bundles import Bundle
@@ -51,11 +50,11 @@ def consolidate(panel: Panel, warehouse: Warehouse, base_month: str | None = Non
     base_month = base_month or panel.method.base_month
     bundle = warehouse.bundle("consolidated")
     with warehouse.run_log.running(JOB, [base_month]) as run:
-        history = settle(series.latest_period_wins(gather_series(warehouse)))
+        history = materialize(series.latest_period_wins(gather_series(warehouse)))
         tables = {level: history.where(F.col("area_level") == level) for level in period_series.SERIES_TABLES.values()}
         if "cpi_sheet" in panel.tables:
             national = tables[rollups.NATIONAL].selectExpr("month", "source_period", "basket_value AS national_value")
-            tables["official_index"] = settle(cpi_series(panel.tables["cpi_sheet"]))
+            tables["official_index"] = cpi_series(panel.tables["cpi_sheet"])
             tables["comparison"] = series.compare_with_cpi(national, tables["official_index"], base_month)
         tables["methodology"] = _methodology(panel, base_month)
         run.outputs = [f"{bundle.path}/{name}" for name in bundle.write(tables)]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import broadcast_if_small, definition_rows, is_among, settle
+from shelfindex.operators.lookups import distinct_values, is_among
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
@@ -46,10 +46,10 @@ def load_products(archives: DataFrame, warehouse: Warehouse) -> StoredTable:
 
 def load_directories(archives: DataFrame, warehouse: Warehouse) -> KeyedBundles:
     """Rebuild the distinct ``stores`` and ``merchants`` of the archives' days, from all archives loaded for them."""
-    kinds, loaded = [daily.STORES, daily.MERCHANTS], _labelled(archives)
+    kinds = [daily.STORES, daily.MERCHANTS]
     with cached(daily.read_blocks(archives).where(F.col("kind").isin(kinds))) as blocks:
-        _replace_archives(warehouse, loaded, _raw_tables(blocks, kinds))
-    labels, directories = _labels(loaded), warehouse.bundles("directories", "label")
+        labels = _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, kinds))
+    directories = warehouse.bundles("directories", "label")
     rows = {kind: daily_table(warehouse, f"raw_{kind}").read(labels) for kind in kinds}
     directories.write({kind: daily.distinct_rows(rows[kind], kind) for kind in kinds}, labels)
     return directories
@@ -74,10 +74,10 @@ def process_archives(panel: Panel, warehouse: Warehouse, archives: DataFrame, la
             "broken": daily.broken_archives(blocks),
             **_raw_tables(blocks, [daily.STORES, daily.MERCHANTS]),
         }
-        _replace_archives(warehouse, loaded, tables)
-        enriched = daily_table(warehouse, "enriched_prices").read(_labels(loaded))
+        labels = _replace_archives(warehouse, loaded, tables)
+        enriched = daily_table(warehouse, "enriched_prices").read(labels)
         with_prices = daily.routes(blocks).where(F.col("kind") == daily.PRODUCTS)
-        figures = settle(_archive_figures(loaded, with_prices, enriched))
+        figures = materialize(_archive_figures(loaded, with_prices, enriched))
         run.outputs = [daily_table(warehouse, name).path for name in tables]
         failed = figures.where(F.col("status") == FAILED).selectExpr("file_path AS subject")
         run.fail(is_among("subject", failed), "the archive has no readable price row")
@@ -95,31 +95,30 @@ def export_universe(panel: Panel, warehouse: Warehouse, archives: DataFrame, day
     provinces = coverage.province_coverage(rows, stores, by=["label"])
     exports = warehouse.bundles("product_universe", "label")
     order = {"products": [F.desc("n_rows"), F.asc("product_id")]}
-    exports.write({"products": products, "provinces": provinces}, _labels(_labelled(archives)), order)
+    exports.write({"products": products, "provinces": provinces}, distinct_values(_labelled(archives), "label"), order)
     return exports
 
 
 def _labelled(archives: DataFrame, label: str | None = None) -> DataFrame:
-    return settle(archives.select("file_path", daily.archive_label(label)))
-
-
-def _labels(loaded: DataFrame) -> list[str]:
-    return [row.label for row in definition_rows(loaded.select("label").distinct())]
+    return archives.select("file_path", daily.archive_label(label))
 
 
 def _raw_tables(blocks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]:
     return {f"raw_{kind}": daily.aligned_rows(blocks, kind) for kind in kinds}
 
 
-def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> None:
-    labels = _labels(loaded)
+def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> list[str]:
+    """Swap the rows of the ``loaded`` archives in each named table, and return the labels touched."""
+    labels = distinct_values(loaded, "label")
 
     def replace(table: StoredTable, rows: DataFrame) -> None:
         if table.exists():
-            rows = rows.unionByName(table.read(labels).join(broadcast_if_small(loaded), "file_path", "left_anti"))
+            rows = rows.unionByName(table.read(labels).where(~is_among("file_path", loaded)))
         table.replace_partitions(rows, labels)
 
-    run_together(warehouse.spark, (partial(replace, daily_table(warehouse, name), rows) for name, rows in tables.items()))
+    writes = (partial(replace, daily_table(warehouse, name), rows) for name, rows in tables.items())
+    run_together(warehouse.spark, writes)
+    return labels
 
 
 def _archive_figures(loaded: DataFrame, with_prices: DataFrame, enriched: DataFrame) -> DataFrame:

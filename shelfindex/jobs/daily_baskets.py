@@ -23,5 +23,5 @@ def rank_provinces(panel: Panel, warehouse: Warehouse, day: date | None = None)
     ranked = rankings.rank_baskets(located, wanted, by).drop("report").withColumnRenamed("name", "province")
 
     table = warehouse.table("daily_province_baskets", "price_date")
-    table.replace_partitions(ranked, [] if day is None else [day.isoformat()])
+    table.replace_partitions(ranked, [] if day is None else [day])
     return table

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfindex.operators import cleaning, coverage, maps, prices, rollups, series
-from shelfindex.operators.lookups import settle
+from shelfindex.operators import coverage, maps, prices, rollups, series
 from shelfindex.panel import Panel
 from shelfindex.sources import geojson
 from shelfindex.storage.bundles import Bundle
@@ -30,22 +29,21 @@ CONTROL_COLUMNS = {
 def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv") -> Bundle:
     """Replace the seven-table report. The prices are cleaned once for all its tables."""
     cleaned = materialize(panel.clean_lines(basket_only=True))
-    clean_prices = cleaning.clean_prices(cleaned, panel.layouts)
 
     def province_values(own: DataFrame, period: str) -> DataFrame:
-        return settle(panel.by_province(panel.value(materialize(own), [period]), [period]))
+        return materialize(panel.by_province(panel.value(own, [period]), [period]))
 
     by_month, by_day = run_together(
         panel.spark,
         [
-            lambda: province_values(prices.monthly_prices(cleaned), "month"),
-            lambda: province_values(prices.daily_prices(clean_prices), "price_date"),
+            lambda: province_values(materialize(prices.monthly_prices(cleaned)), "month"),
+            lambda: province_values(prices.daily_prices(cleaned, panel.layouts), "price_date"),
         ],
     )
     bundle = warehouse.bundle("report", file_format)
     bundle.write(
         {
-            "temporal_coverage": coverage.temporal_coverage(clean_prices, panel.basket),
+            "temporal_coverage": coverage.temporal_coverage(cleaned, panel.basket),
             "daily_national_basket": rollups.national_baskets(by_day, ["price_date"]).drop("n_provinces"),
             "province_basket": by_month,
             "region_basket": rollups.region_baskets(by_month),

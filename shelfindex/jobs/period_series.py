@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfindex.errors import MissingInput
 from shelfindex.operators import rollups, series
 from shelfindex.operators.baskets import BASKET_COLUMNS
-from shelfindex.operators.lookups import definition_rows, settle
+from shelfindex.operators.lookups import distinct_values
 from shelfindex.panel import Panel
 from shelfindex.sources import listing
 from shelfindex.storage.bundles import KeyedBundles
@@ -29,8 +29,7 @@ def period_bundles(warehouse: Warehouse) -> KeyedBundles:
 
 def available_periods(panel: Panel) -> list[str]:
     """The periods that have an archive, in name order."""
-    periods = listing.with_period(panel.tables["price_files"]).select("period").distinct()
-    return sorted(row.period for row in definition_rows(periods))
+    return distinct_values(listing.with_period(panel.tables["price_files"]), "period")
 
 
 def process_periods(panel: Panel, warehouse: Warehouse, periods: Sequence[str] | None = None) -> list[str]:
@@ -50,7 +49,7 @@ def process_periods(panel: Panel, warehouse: Warehouse, periods: Sequence[str] |
         archives = panel.of_files(listing.with_period(panel.tables["price_files"]).where(F.col("period").isin(periods)))
         own = materialize(archives.monthly_prices(basket_only=True, by=["period"]))
         baskets = materialize(archives.value(own, ["period", "month"]).select("period", *BASKET_COLUMNS))
-        completed = sorted(row.period for row in definition_rows(baskets.select("period").distinct()))
+        completed = distinct_values(baskets, "period")
 
         tables = _bundle_tables(archives, baskets, completed)
         bundles.write(tables, periods)
@@ -71,7 +70,7 @@ def read_series(warehouse: Warehouse, periods: Sequence[str] | None = None) -> D
 def _bundle_tables(panel: Panel, baskets: DataFrame, periods: list[str]) -> dict[str, DataFrame]:
     by = ["period", "month"]
     areas = rollups.area_series(panel.by_province(baskets, by), by)
-    areas = settle(areas.select("period", *rollups.AREA_KEY, "month", "basket_value"))
+    areas = materialize(areas.select("period", *rollups.AREA_KEY, "month", "basket_value"))
     each_period = F.explode(F.lit(periods).cast("array<string>"))
 
     def series_of(level: str) -> DataFrame:

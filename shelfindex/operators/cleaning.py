@@ -1,19 +1,22 @@
 """From wide lines of raw text to one clean price per file, store, product and day.
 
-``lines`` are rows of ``price_lines`` that went through :func:`with_barcode`, and ``headers`` comes
-from :func:`file_headers`. Lines of a file without a header row are ignored, so a subset of the
-listing selects a period. ``is_excluded`` is a condition on ``merchant_id``.
+``lines`` are rows of ``price_lines`` that went through :func:`with_barcode`. ``headers`` and
+``layouts`` describe their files. Lines of any other file are ignored, so a subset of the listing
+selects a period. ``is_excluded`` is a condition on ``merchant_id``.
+
+Lines stay wide for as long as possible, with one column per day, so that a shuffle moves a row
+per line rather than per cell. A longer line is handled as several, one per layout.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, STORE_KEY, evaluate_once, require_columns
-from shelfindex.functions.dates import column_dates, day_bit, day_stretch, month_of
+from shelfindex.functions.dates import column_dates, day_bit, month_of
 from shelfindex.functions.text import has_store_key, is_trailer, parsed_store_key, to_barcode, to_number
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators.lookups import broadcast_if_small
@@ -22,6 +25,9 @@ LISTING_KEY = ["file_id", *STORE_KEY, "product_id"]
 
 # A line with more cells than its file has columns cannot be aligned; a shorter one can.
 _FITS_HEADER = "coalesce(array_size(precios), 0) <= n_columns"
+# These keep every generated method under the 8,000 bytes above which the JVM stops compiling.
+_DAYS_PER_LAYOUT = 16
+_CELLS_PER_METHOD = 4
 
 
 def with_barcode(price_lines: DataFrame) -> DataFrame:
@@ -33,177 +39,193 @@ def with_barcode(price_lines: DataFrame) -> DataFrame:
 def file_headers(price_files: DataFrame) -> DataFrame:
     """The listing with each file's ``n_columns`` and, per column, the day it prices (``dates``)."""
     return price_files.withColumns(
-        {"n_columns": F.coalesce(F.array_size("price_columns"), F.lit(0)), "dates": column_dates("price_columns")}
+        {"n_columns": F.expr("coalesce(array_size(price_columns), 0)"), "dates": column_dates("price_columns")}
     ).drop("price_columns")
 
 
 def month_layouts(headers: DataFrame) -> DataFrame:
-    """One header row per file and ``month`` that it has day columns for.
+    """The headers cut into layouts, numbered ``layout_no``, of up to sixteen ``days`` of one ``month``.
 
-    ``days`` lists the month's distinct days and ``day_cells`` the positions that price each of
-    them: normally one, more if the header repeats a day.
+    A normal file has one layout; a file without day columns has one with a null month.
+    ``day_cells`` gives the positions that price each day: one, unless the header repeats the day.
     """
 
     def cells_of(day: Column) -> Column:
         return F.array_compact(F.transform("dates", lambda date, cell: F.when(date == day, cell)))
 
-    days = F.array_distinct(F.array_compact("dates"))
+    def starts_layout(_: Column, position: Column) -> Column:
+        first_of_month = F.array_position("all_months", F.get("all_months", position)) - 1
+        return (position - first_of_month) % _DAYS_PER_LAYOUT == 0
+
+    rest_of_month = F.expr("filter(all_days, day -> day >= start AND day <= last_day(start))")
     return (
-        headers.withColumn("month", F.explode(F.array_distinct(F.transform(days, month_of))))
-        .withColumn("days", F.filter(days, lambda day: month_of(day) == F.col("month")))
-        .withColumn("day_cells", F.transform("days", cells_of))
-        .drop("dates")
+        headers.selectExpr("*", "sort_array(array_distinct(array_compact(dates))) AS all_days")
+        .withColumn("all_months", F.transform("all_days", month_of))
+        .select("*", F.posexplode_outer(F.filter("all_days", starts_layout)).alias("layout_no", "start"))
+        .withColumns({"month": month_of("start"), "days": F.slice(rest_of_month, 1, _DAYS_PER_LAYOUT)})
+        .withColumns({"day_bits": F.transform("days", day_bit), "day_cells": F.transform("days", cells_of)})
     )
 
 
 def unpivot_prices(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per cell that holds a positive number under a day column, unscaled."""
-    data_lines = _with_header(lines, headers).where(_FITS_HEADER).where(~is_trailer("id_comercio"))
-    return unpivot_cells(evaluate_once(data_lines, **parsed_store_key()), "precios").select(
+    return unpivot_cells(evaluate_once(_data_lines(lines, headers), **parsed_store_key())).select(
         "line_id", "cell_no", *LISTING_KEY, "price_date", "raw_price"
     )
 
 
-def unpivot_cells(lines: DataFrame, cells: str) -> DataFrame:
-    """Pair an array of raw ``cells`` with the line's ``dates`` and keep the positive numbers of real days."""
-    days = lines.select("*", F.posexplode("dates").alias("cell", "price_date")).where("price_date IS NOT NULL")
-    priced = evaluate_once(days, raw_price=to_number(F.get(cells, "cell"))).where("raw_price > 0")
-    return priced.withColumn("cell_no", F.expr("cast(cell + 1 AS bigint)"))
+def unpivot_cells(lines: DataFrame) -> DataFrame:
+    """Pair each line's raw ``precios`` with its ``dates``, and keep the positive numbers of real days."""
+    cells = _with_ends(lines).selectExpr("*", "posexplode(dates) AS (cell, price_date)")
+    days = cells.where("price_date IS NOT NULL").selectExpr("*", "bigint(cell + 1) AS cell_no", "get(precios, cell) AS raw")
+    return evaluate_once(days, raw_price=_number("raw")).where("raw_price > 0")
 
 
 def priced_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per line and month with prices; ``n_prices`` counts the rows that unpivoting would give."""
-    prices = F.filter(F.flatten("day_cells"), lambda cell: to_number(F.get("precios", cell)) > 0)
-    data_lines = _with_header(lines, layouts).where(_FITS_HEADER).where(~is_trailer("id_comercio"))
-    counted = evaluate_once(evaluate_once(data_lines, **parsed_store_key()), n_prices=F.array_size(prices))
-    return counted.where("n_prices > 0").select(*LISTING_KEY, "month", "n_prices")
+    """One row per line and layout with prices; ``n_prices`` counts the rows that unpivoting would give."""
+    rows, days = _with_numbers(evaluate_once(_data_lines(lines, layouts), **parsed_store_key()), layouts)
+    n_prices = _count(f"{cell} > 0" for day in days for cell in day)
+    return evaluate_once(rows, n_prices=n_prices).where("n_prices > 0").select(*LISTING_KEY, "month", "n_prices")
 
 
 def clean_lines(
     lines: DataFrame, layouts: DataFrame, is_excluded: Column, method: Method = DEFAULT_METHOD, by: Sequence[str] = ()
 ) -> DataFrame:
-    """Each file's last usable prices, in pesos, as one row per store, product and month.
+    """Each file's last usable prices, in pesos, as one row per store, product and layout with any.
 
-    ``layouts`` are :func:`month_layouts` with each file's ``factor``; their columns ``by`` are kept.
-    ``prices`` and ``line_ids`` follow the layout's ``days``, and ``price_sum`` and ``n_prices``
-    summarise them. Placeholders go before repeats are resolved, so they never erase a price.
-
-    Lines stay wide, with one aggregate per day of the month. The shuffle thus moves a row per line
-    rather than per cell, and any number of copies of a line collapse before it.
+    ``layouts`` carries each file's ``factor``, and its columns ``by`` are kept. ``prices`` and
+    ``line_ids`` follow the layout's ``days``; ``priced_days`` (a bit set), ``n_prices`` and
+    ``price_sum`` summarise them. Placeholders go before repeats are resolved, so they never erase a
+    price, and any number of copies of a line collapse before the shuffle.
     """
-    n_days, n_twins = _widest_layout(layouts)
-    slots = range(n_days)
-    key = [*by, *LISTING_KEY, "month"]
-
     typed = evaluate_once(_with_header(lines, layouts).where(_FITS_HEADER), **parsed_store_key())
-    usable = typed.where(has_store_key() & F.isnotnull("product_id") & ~is_excluded)
+    rows, days = _with_numbers(typed.where(_has_key() & ~is_excluded), layouts)
+    slots, key = range(len(days)), [*by, *LISTING_KEY, "layout_no", "month"]
+
+    def price(day: Sequence[str]) -> str:
+        return f"coalesce({', '.join(f'if({_is_real(cell, method)}, {cell} / factor, NULL)' for cell in reversed(day))})"
+
     last_word = (
-        _with_day_prices(usable, n_days, n_twins, method.price_floor)
+        rows.selectExpr("*", *(f"{price(day)} AS price_{slot}" for slot, day in enumerate(days)))
         .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, line_id) AS line_{slot}" for slot in slots))
         .groupBy(*key)
         .agg(
-            *(F.expr(f"max_by(price_{slot}, line_{slot}) AS last_price_{slot}") for slot in slots),
-            *(F.expr(f"max(line_{slot}) AS last_line_{slot}") for slot in slots),
+            F.bit_or(_day_set(f"price_{slot} IS NOT NULL" for slot in slots)).alias("priced_days"),
+            *(F.expr(f"max_by(price_{slot}, line_{slot}) AS last_{slot}") for slot in slots),
+            F.expr(f"array({', '.join(f'max(line_{slot})' for slot in slots)}) AS line_ids"),
         )
     )
-    prices = [f"last_price_{slot}" for slot in slots]
-    return last_word.select(
+    return last_word.where("priced_days != 0").selectExpr(
         *key,
-        F.array(*prices).alias("prices"),
-        F.array(*(f"last_line_{slot}" for slot in slots)).alias("line_ids"),
-        F.expr(" + ".join(f"coalesce({price}, 0)" for price in prices)).alias("price_sum"),
-        F.expr(" + ".join(f"int({price} IS NOT NULL)" for price in prices)).alias("n_prices"),
+        f"array({', '.join(f'last_{slot}' for slot in slots)}) AS prices",
+        "line_ids",
+        "priced_days",
+        "bit_count(priced_days) AS n_prices",
+        f"{' + '.join(f'coalesce(last_{slot}, 0)' for slot in slots)} AS price_sum",
     )
 
 
-def clean_prices(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
-    """The rows of :func:`clean_lines` unpivoted to one ``price`` per file, store, product and day."""
+def by_day(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Rows of :func:`clean_lines` unpivoted: each priced day adds its ``slot``, ``price_date`` and ``price``."""
     return (
-        cleaned.join(broadcast_if_small(layouts.select("file_id", "month", "days")), ["file_id", "month"])
-        .select("*", F.posexplode("days").alias("slot", "price_date"))
-        .selectExpr(*LISTING_KEY, "month", "price_date", "prices[slot] AS price", "line_ids[slot] AS line_id")
+        cleaned.join(broadcast_if_small(layouts.select("file_id", "layout_no", "days")), ["file_id", "layout_no"])
+        .selectExpr("*", "posexplode(days) AS (slot, price_date)")
+        .selectExpr("*", "prices[slot] AS price")
         .where("price IS NOT NULL")
     )
 
 
-def cleaning_audit(lines: DataFrame, headers: DataFrame, is_excluded: Column, method: Method = DEFAULT_METHOD) -> DataFrame:
-    """Per file, how many lines and prices each cleaning rule removes and how many prices stay.
+def clean_prices(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
+    """One ``price`` per file, store, product and day, with the line that it came from."""
+    days = by_day(cleaned, layouts)
+    return days.selectExpr(*LISTING_KEY, "month", "price_date", "price", "line_ids[slot] AS line_id")
 
-    ``headers`` carries each file's ``factor``. The kept prices are counted as a bit set of days per
-    store and product, which takes a single pass and does not rely on :func:`clean_lines`.
-    """
-    line_fate = (
+
+def cleaning_audit(
+    lines: DataFrame, layouts: DataFrame, is_excluded: Column, method: Method = DEFAULT_METHOD
+) -> DataFrame:
+    """Per file, how many lines and prices each cleaning rule removes and how many prices stay, in one pass."""
+    fate = (
         F.when(is_trailer("id_comercio"), "trailer")
         .when(~F.expr(_FITS_HEADER), "overlong")
         .when(F.col("is_excluded"), "excluded")
-        .when(~has_store_key() | F.isnull("product_id"), "bad_key")
+        .when(~_has_key(), "bad_key")
         .otherwise("usable")
     )
-    typed = evaluate_once(_with_header(lines, headers), **parsed_store_key()).withColumn("is_excluded", is_excluded)
-    cells = evaluate_once(typed, fate=line_fate).select("*", F.posexplode_outer("dates").alias("cell", "price_date"))
-    cells = evaluate_once(cells, raw_price=to_number(F.get("precios", "cell")))
-
-    fate, starts_line = F.col("fate"), F.coalesce("cell", F.lit(0)) == 0
-    is_price = ~fate.isin("trailer", "overlong") & F.isnotnull("price_date") & (F.col("raw_price") > 0)
-    is_usable = is_price & (fate == "usable")
-    reaches_floor = F.col("raw_price") / F.col("factor") >= method.price_floor
+    typed = evaluate_once(_with_header(lines, layouts), **parsed_store_key()).withColumn("is_excluded", is_excluded)
+    rows, days = _with_numbers(evaluate_once(typed, fate=fate), layouts)
+    cells = [cell for day in days for cell in day]
+    real_days = _day_set(" OR ".join(_is_real(cell, method) for cell in day) for day in days)
+    per_listing = rows.groupBy(*LISTING_KEY, "layout_no", "fate").agg(
+        F.count_if(F.expr("coalesce(layout_no, 0) = 0")).alias("n_lines"),
+        F.sum(_count(f"{cell} > 0" for cell in cells)).alias("n_positive"),
+        F.sum(_count(_is_real(cell, method) for cell in cells)).alias("n_real"),
+        F.bit_count(F.bit_or(real_days)).alias("n_days"),
+    )
+    # Each counter: what it adds up, and over the lines of which fates.
     counters = {
-        "n_lines": starts_line,
-        "n_trailers": starts_line & (fate == "trailer"),
-        "n_overlong": starts_line & (fate == "overlong"),
-        "n_prices": is_price,
-        "n_excluded": is_price & (fate == "excluded"),
-        "n_bad_key": is_price & (fate == "bad_key"),
-        "n_below_floor": is_usable & ~reaches_floor,
+        "n_trailers": ("n_lines", "trailer"),
+        "n_overlong": ("n_lines", "overlong"),
+        "n_prices": ("n_positive", "excluded", "bad_key", "usable"),
+        "n_excluded": ("n_positive", "excluded"),
+        "n_bad_key": ("n_positive", "bad_key"),
+        "n_below_floor": ("n_positive - n_real", "usable"),
+        "n_duplicates": ("n_real - n_days", "usable"),
+        "n_kept": ("n_days", "usable"),
     }
-    per_listing = cells.groupBy(*LISTING_KEY, day_stretch("price_date")).agg(
-        *(F.count_if(condition).alias(name) for name, condition in counters.items()),
-        F.count_if(is_usable & reaches_floor).alias("n_candidates"),
-        F.bit_count(F.bit_or(F.when(is_usable & reaches_floor, day_bit("price_date")))).alias("n_days"),
-    )
     per_file = per_listing.groupBy("file_id").agg(
-        *(F.sum(name).alias(name) for name in counters),
-        F.sum(F.col("n_candidates") - F.col("n_days")).alias("n_duplicates"),
-        F.sum("n_days").alias("n_kept"),
+        F.sum("n_lines").alias("n_lines"),
+        *(F.sum(F.when(F.col("fate").isin(fates), F.expr(n))).alias(name) for name, (n, *fates) in counters.items()),
     )
-    return headers.select("file_id").join(per_file, "file_id", "left").fillna(0)
+    return layouts.select("file_id").distinct().join(per_file, "file_id", "left").fillna(0)
 
 
 def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.join(broadcast_if_small(headers), "file_id")
 
 
-def _widest_layout(layouts: DataFrame) -> tuple[int, int]:
-    """The most days that a file has in one month, and the most columns that it has for one day."""
-    n_twins = F.array_max(F.transform("day_cells", lambda cells: F.size(cells)))
-    widest = layouts.agg(F.max(F.size("days")), F.max(n_twins)).first()
-    return widest[0] or 1, widest[1] or 1
+def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    return _with_header(lines, headers).where(F.expr(_FITS_HEADER) & ~is_trailer("id_comercio"))
 
 
-def _with_day_prices(lines: DataFrame, n_days: int, n_twins: int, floor: float) -> DataFrame:
-    """Add ``price_<n>``: the line's last cell for the layout's n-th day that reaches the floor, in pesos.
+def _has_key() -> Column:
+    return has_store_key() & F.isnotnull("product_id")
 
-    A price seldom changes twice within a line, and comparing text is far cheaper than parsing it.
-    So only the line's two ends, and the cells that differ from both, are parsed.
-    """
+
+def _with_numbers(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, list[list[str]]]:
+    """Add a number column per cell of the widest layout. Also returns their names, grouped by day."""
+    widest = layouts.coalesce(1).selectExpr("max(array_size(days))", "max(array_max(transform(day_cells, x -> size(x))))")
+    n_days, n_twins = (size or 1 for size in widest.first())
     cells = [(slot, twin) for slot in range(n_days) for twin in range(n_twins)]
 
-    def pesos(cell: str) -> Column:
-        number = (
-            F.when(F.expr(f"text_{cell} = last_text"), F.expr("last_number"))
-            .when(F.expr(f"text_{cell} = text_0_0"), F.expr("first_number"))
-            .otherwise(to_number(f"text_{cell}"))
-        )
-        return F.try_divide(number, "factor").alias(f"pesos_{cell}")
+    lines = _with_ends(lines)
+    for start in range(0, len(cells), _CELLS_PER_METHOD):
+        group = cells[start : start + _CELLS_PER_METHOD]
+        texts = (f"get(precios, get(get(day_cells, {slot}), {twin})) AS text_{slot}_{twin}" for slot, twin in group)
+        numbers = {f"number_{slot}_{twin}": _number(f"text_{slot}_{twin}") for slot, twin in group}
+        lines = evaluate_once(lines.selectExpr("*", *texts), **numbers)
+    return lines, [[f"number_{slot}_{twin}" for twin in range(n_twins)] for slot in range(n_days)]
 
-    def price(slot: int) -> str:
-        candidates = (f"pesos_{slot}_{twin}" for twin in reversed(range(n_twins)))
-        return f"coalesce({', '.join(f'if({x} > 0 AND {x} >= {floor}, {x}, NULL)' for x in candidates)}) AS price_{slot}"
 
-    texts = (f"get(precios, get(get(day_cells, {slot}), {twin})) AS text_{slot}_{twin}" for slot, twin in cells)
-    return (
-        lines.selectExpr("*", *texts, "try_element_at(precios, -1) AS last_text")
-        .select("*", to_number("text_0_0").alias("first_number"), to_number("last_text").alias("last_number"))
-        .select("*", *(pesos(f"{slot}_{twin}") for slot, twin in cells))
-        .selectExpr("*", *map(price, range(n_days)))
-    )
+def _with_ends(lines: DataFrame) -> DataFrame:
+    ends = lines.selectExpr("*", "get(precios, 0) AS first_text", "try_element_at(precios, -1) AS last_text")
+    return evaluate_once(ends, first_number=to_number("first_text"), last_number=to_number("last_text"))
+
+
+def _number(text: str) -> Column:
+    """A cell as a number. Most cells equal an end of their line, and comparing is far cheaper than parsing."""
+    known = F.expr(f"CASE {text} WHEN last_text THEN last_number WHEN first_text THEN first_number END")
+    return F.coalesce(known, to_number(text))
+
+
+def _is_real(cell: str, method: Method) -> str:
+    return f"({cell} > 0 AND {cell} / factor >= {method.price_floor})"
+
+
+def _count(conditions: Iterable[str]) -> Column:
+    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions))
+
+
+def _day_set(conditions: Iterable[str]) -> Column:
+    """The bit set of the layout's days whose condition holds."""
+    return F.expr(" | ".join(f"if({condition}, day_bits[{slot}], 0)" for slot, condition in enumerate(conditions)))

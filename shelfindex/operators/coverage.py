@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
-from shelfindex.functions.dates import day_bit
+from shelfindex.functions.dates import days_of
 from shelfindex.functions.text import has_store_key
-from shelfindex.operators.cleaning import LISTING_KEY
 from shelfindex.operators.lookups import as_array, definition_rows, is_among, settle
 
 _MASTER_COLUMNS = ["description", "brand", "department", "category"]
@@ -117,14 +116,16 @@ def _located_products(rows: DataFrame, stores: DataFrame, needed: str) -> DataFr
 def chain_province_cells(rows: DataFrame, stores: DataFrame, provinces: DataFrame) -> DataFrame:
     """For each reporting chain and every listed province, its reporting stores there and a 0/1 ``presence``."""
     reporting = rows.select(*STORE_KEY).distinct().join(stores.dropna(subset="chain"), STORE_KEY)
-    listed = as_array(provinces.select(F.col("provincia").alias("listed")))
+    listed = provinces.selectExpr("provincia AS province")
+    counts = reporting.groupBy("chain", "province").count().withColumn("is_listed", is_among("province", listed))
+    # A chain's map holds at most one entry per listed province.
+    present = F.map_from_entries(F.collect_list(F.when(F.col("is_listed"), F.struct("province", "count"))))
     return (
-        reporting.groupBy("chain", "province")
-        .count()
-        .select("*", F.inline(listed))
-        .groupBy("chain", "listed")
-        .agg(F.expr("sum(if(province = listed, count, 0))").alias("n_stores"))
-        .selectExpr("chain", "listed AS province", "n_stores", "bigint(n_stores > 0) AS presence")
+        counts.groupBy("chain")
+        .agg(present.alias("present"))
+        .select("*", F.inline(as_array(listed)))
+        .selectExpr("chain", "province", "coalesce(try_element_at(present, province), 0) AS n_stores")
+        .selectExpr("*", "bigint(n_stores > 0) AS presence")
     )
 
 
@@ -134,51 +135,50 @@ def chain_province_matrix(cells: DataFrame, provinces: DataFrame, value: str) ->
     return cells.groupBy("chain").pivot("province", names).sum(value)
 
 
-def temporal_coverage(prices: DataFrame, basket: DataFrame) -> DataFrame:
-    """For every basket product and month of the clean basket prices, on how many days and where it was priced."""
-    per_store = prices.groupBy("product_id", "month", *STORE_KEY).agg(
-        F.bit_or(day_bit("price_date")).alias("days"), *_count_and_span()
-    )
-    figures = F.struct(
-        F.bit_count(F.bit_or("days")).cast("bigint").alias("n_days"),
-        F.count("*").alias("n_stores"),
-        *_merged_count_and_span(),
+def temporal_coverage(cleaned: DataFrame, basket: DataFrame) -> DataFrame:
+    """For every basket product and month of the cleaned basket lines, on how many days and where it was priced."""
+    per_store = cleaned.groupBy("product_id", "month", *STORE_KEY).agg(*_prices_and_days())
+    per_product = per_store.groupBy("product_id", "month").agg(
+        F.struct(*_prices_and_days(), F.count("*").alias("n_stores")).alias("figures")
     )
-    per_product = per_store.groupBy("product_id", "month").agg(figures.alias("figures"))
     # A month's map holds at most one entry per basket product.
     priced = F.map_from_entries(F.collect_list(F.struct("product_id", "figures")))
+    days = days_of("month", "figures.priced_days")
     return (
         per_product.groupBy("month")
         .agg(priced.alias("priced"))
         .select("*", F.inline(as_array(basket.select("product_id"))))
         .withColumn("figures", F.try_element_at("priced", "product_id"))
-        .select("product_id", "month", "figures.*")
+        .select(
+            "product_id",
+            "month",
+            F.size(days).cast("bigint").alias("n_days"),
+            "figures.n_stores",
+            "figures.n_prices",
+            F.array_min(days).alias("first_date"),
+            F.array_max(days).alias("last_date"),
+        )
         .fillna(0)
     )
 
 
-def dataset_profile(prices: DataFrame, stores: DataFrame) -> DataFrame:
-    """The whole clean price history in one row, from a single pass over it."""
-    listings = prices.groupBy(*LISTING_KEY, "month").agg(*_count_and_span())
+def dataset_profile(cleaned: DataFrame, stores: DataFrame) -> DataFrame:
+    """The whole history of cleaned lines in one row, from a single pass over it."""
     # One row per product, one per store and one per month; the columns of the other two sets are null.
-    members = listings.groupingSets([["product_id"], STORE_KEY, ["month"]], "product_id", *STORE_KEY, "month").agg(
-        *_merged_count_and_span()
-    )
-    return members.join(stores, STORE_KEY, "left").agg(
+    sets = cleaned.groupingSets([["product_id"], STORE_KEY, ["month"]], "product_id", *STORE_KEY, "month")
+    members = sets.agg(*_prices_and_days()).join(stores, STORE_KEY, "left")
+    days = F.when(F.isnotnull("month"), days_of("month", "priced_days"))
+    return members.agg(
         F.expr("coalesce(sum(n_prices) FILTER (WHERE month IS NOT NULL), 0)").alias("n_rows"),
         F.count("product_id").alias("n_products"),
         F.count("store_id").alias("n_stores"),
         F.count_distinct("province").alias("n_provinces"),
         F.count_distinct("chain").alias("n_chains"),
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
+        F.min(F.array_min(days)).alias("first_date"),
+        F.max(F.array_max(days)).alias("last_date"),
         F.sort_array(F.collect_set("month")).alias("months"),
     )
 
 
-def _count_and_span() -> list[Column]:
-    return [F.count("*").alias("n_prices"), F.min("price_date").alias("first_date"), F.max("price_date").alias("last_date")]
-
-
-def _merged_count_and_span() -> list[Column]:
-    return [F.sum("n_prices").alias("n_prices"), F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")]
+def _prices_and_days() -> list[Column]:
+    return [F.sum("n_prices").alias("n_prices"), F.bit_or("priced_days").alias("priced_days")]

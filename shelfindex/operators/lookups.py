@@ -32,7 +32,7 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
 
 
 def settle(summary: DataFrame) -> DataFrame:
-    """Compute now, and once, a result that should be small, such as one row per file or month.
+    """Compute now a lookup that should be small, such as one row per file or per basket product.
 
     A small result becomes a local table, which keeps its long lineage out of every later plan.
     A large one is written to the shared folder. Either way its size is known from here on.
@@ -65,6 +65,11 @@ def definition_rows(definitions: DataFrame) -> list[Row]:
     return rows
 
 
+def distinct_values(rows: DataFrame, name: str) -> list:
+    """The values, ascending, of a column that names partitions or runs, such as months or periods."""
+    return sorted(row[0] for row in definition_rows(rows.select(name).dropna().distinct()))
+
+
 def as_array(definitions: DataFrame) -> Column:
     """A hand-written list as a constant array of structs, for rows that need every entry of it."""
     entries = json.dumps([row.asDict() for row in definition_rows(definitions)])

@@ -12,6 +12,7 @@ from shelfindex.operators.lookups import broadcast_if_small, keep_last, settle
 from shelfindex.operators.ordering import exact_percentiles
 from shelfindex.operators.rollups import mean_baskets
 from shelfindex.operators.stores import with_province
+from shelfindex.storage.scratch import materialize
 
 UNKNOWN_CHAIN = "Desconocida"
 _LABELS = ["store_name", "locality", "province", "region"]
@@ -67,7 +68,7 @@ def province_layer(
     The scale runs from 0 at the cheapest province over 0.5 at the mean to 1 at the dearest. Shapes
     without a value stay, so the map has no holes.
     """
-    values = settle(province_values)
+    values = materialize(province_values)
     month = month or values.agg(F.max("month")).first()[0]
     value = F.col("province_value")
     low, mid, high = (summary(value).over(Window.partitionBy("month")) for summary in (F.min, F.avg, F.max))

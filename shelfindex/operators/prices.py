@@ -1,4 +1,4 @@
-"""Views of the clean daily prices of all products."""
+"""Views of the clean prices. ``cleaned`` are rows of :func:`~shelfindex.operators.cleaning.clean_lines`."""
 
 from __future__ import annotations
 
@@ -9,24 +9,34 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.functions.ratios import MONEY_TOLERANCE, percent_change
+from shelfindex.operators.cleaning import LISTING_KEY, by_day
 from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.storage.scratch import materialize
 
 # Prices more than half a cent apart disagree.
 CONFLICT_TOLERANCE = 0.005
 
 
 def monthly_prices(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each store's ``mean_price`` per product and month of cleaned lines; a day in two files counts twice."""
-    return (
-        cleaned.where("n_prices > 0")
-        .groupBy(*by, *STORE_KEY, "product_id", "month")
-        .agg(F.try_divide(F.sum("price_sum"), F.sum("n_prices")).alias("mean_price"), F.sum("n_prices").alias("n_prices"))
+    """Each store's ``mean_price`` per product and month; a day in two files counts twice."""
+    return cleaned.groupBy(*by, *STORE_KEY, "product_id", "month").agg(
+        F.expr("sum(price_sum) / sum(n_prices) AS mean_price"), F.expr("sum(n_prices) AS n_prices")
     )
 
 
-def daily_prices(prices: DataFrame) -> DataFrame:
-    """Each store's ``mean_price`` per product and day, over the files that report the day."""
-    return prices.groupBy(*STORE_KEY, "product_id", "price_date").agg(F.avg("price").alias("mean_price"))
+def daily_prices(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each store's ``mean_price`` per product and day, over the files that report the day.
+
+    Few lines share a day with a line of another file, and their day sets tell which. Only those are
+    shuffled day by day; the rest is stored wide and merely unpivoted when it is read.
+    """
+    same_listing = Window.partitionBy(*STORE_KEY, "product_id", "month")
+    overlaps = F.sum("n_prices").over(same_listing) > F.bit_count(F.bit_or("priced_days").over(same_listing))
+    stored = materialize(cleaned.select(*LISTING_KEY, "month", "layout_no", "prices", overlaps.alias("overlaps")))
+    key = [*STORE_KEY, "product_id", "price_date"]
+    days = by_day(stored, layouts)
+    averaged = days.where(F.col("overlaps")).groupBy(*key).agg(F.avg("price").alias("mean_price"))
+    return days.where(~F.col("overlaps")).selectExpr(*key, "price AS mean_price").unionByName(averaged)
 
 
 def price_changes(monthly: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfindex.columns import STORE_KEY
 from shelfindex.errors import MissingBaseMonth
 from shelfindex.functions.dates import month_ordinal
 from shelfindex.functions.ratios import comparable, percent_change, percent_of
-from shelfindex.operators.lookups import keep_last, settle
+from shelfindex.operators.lookups import keep_last
 from shelfindex.operators.rollups import AREA_KEY
 
 
@@ -63,9 +63,9 @@ def compare_with_cpi(
 ) -> DataFrame:
     """The national basket beside the official headline and food indices, all rebased to one month.
 
-    The official changes are taken before the cut, so the base month has them too.
+    The official changes are taken before the cut, so the base month has them too. ``national`` is
+    read twice, so it should be a stored table.
     """
-    national, cpi = settle(national), settle(cpi)
     require_month(national, base_month, "national series")
     require_month(cpi, base_month, "official price index")
     official = cpi.select(

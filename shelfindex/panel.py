@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfindex.columns import STORE_KEY
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators import baskets, cleaning, feed, prices, rollups, scale, stores
-from shelfindex.operators.lookups import broadcast_if_small, definition_rows, is_among, settle
+from shelfindex.operators.lookups import broadcast_if_small, distinct_values, is_among, settle
 from shelfindex.operators.products import product_dimension
 from shelfindex.sources.catalog import Catalog
 from shelfindex.storage.scratch import materialize
@@ -119,7 +119,7 @@ class Panel:
 
     def months(self) -> list[str]:
         """The months that some file has a day column for."""
-        return sorted(row.month for row in definition_rows(self.layouts.select("month").distinct()))
+        return distinct_values(self.layouts, "month")
 
     def clean_lines(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
         lines = self.lines.where(self.in_basket) if basket_only else self.lines

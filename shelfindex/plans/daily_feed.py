@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.jobs import daily_baskets
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import settle
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
+from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
 
@@ -66,7 +66,7 @@ def chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def chain_province_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's presence and store count in each province; both are also written as wide matrices."""
     panel = Panel.open(spark, data_dir)
-    cells = settle(coverage.chain_province_cells(panel.daily_feed(), _stores(panel), panel.provinces))
+    cells = materialize(coverage.chain_province_cells(panel.daily_feed(), _stores(panel), panel.provinces))
     matrices = {name: coverage.chain_province_matrix(cells, panel.provinces, name) for name in ("n_stores", "presence")}
     Warehouse.fresh(spark, "matrices").bundle("chain_province").write(matrices)
     return cells

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfindex.operators import cleaning, coverage, prices, scale, sketches
 from shelfindex.operators.lookups import is_among, settle
 from shelfindex.panel import Panel
+from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
 
@@ -19,7 +20,7 @@ def unpivot_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's price unit and the anchor median that shows it. Files where it is a guess are warned of."""
     panel = Panel.open(spark, data_dir)
-    report = settle(scale.scale_report(panel.anchor_prices(), panel.headers.select("file_id"), panel.method))
+    report = materialize(scale.scale_report(panel.anchor_prices(), panel.headers.select("file_id"), panel.method))
     Warehouse.fresh(spark, "price-units").report_problems("price_units", report.dropna(subset="problem"))
     return report.drop("problem")
 
@@ -42,7 +43,7 @@ def monthly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, what cleaning removed at each stage and what it kept."""
     panel = Panel.open(spark, data_dir)
-    return cleaning.cleaning_audit(panel.lines, panel.scaled_headers, panel.is_excluded, panel.method)
+    return cleaning.cleaning_audit(panel.lines, panel.layouts, panel.is_excluded, panel.method)
 
 
 def cross_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +57,13 @@ def cross_file_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def temporal_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """On how many days and in how many stores each basket product was priced, by month."""
     panel = Panel.open(spark, data_dir)
-    return coverage.temporal_coverage(panel.clean_prices(basket_only=True), panel.basket)
+    return coverage.temporal_coverage(panel.clean_lines(basket_only=True), panel.basket)
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cleaned price history in one row."""
     panel = Panel.open(spark, data_dir)
-    return coverage.dataset_profile(panel.clean_prices(), panel.store_lookup("province", "chain"))
+    return coverage.dataset_profile(panel.clean_lines(), panel.store_lookup("province", "chain"))
 
 
 def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfindex.columns import STORE_KEY
 from shelfindex.jobs import backfill, consolidation, full_report, period_series
 from shelfindex.operators import prices, rollups, series, stores
-from shelfindex.operators.lookups import broadcast_if_small, settle
+from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.panel import Panel
 from shelfindex.sources import cpi
 from shelfindex.sources.catalog import Catalog
@@ -43,7 +43,7 @@ def national_basket_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_national_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population-weighted national basket of every observed day."""
     panel, by = Panel.open(spark, data_dir), ["price_date"]
-    own = materialize(prices.daily_prices(panel.clean_prices(basket_only=True)))
+    own = prices.daily_prices(panel.clean_lines(basket_only=True), panel.layouts)
     return rollups.national_baskets(panel.by_province(panel.value(own, by), by), by).drop("n_provinces")
 
 
@@ -69,7 +69,7 @@ def cpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def base_100_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national, region and province series indexed at the base month, with the unstable first changes hidden."""
     panel = Panel.open(spark, data_dir)
-    method, areas = panel.method, settle(rollups.area_series(panel.province_baskets()))
+    method, areas = panel.method, materialize(rollups.area_series(panel.province_baskets()))
     series.require_month(areas.where(F.col("area_level") == rollups.NATIONAL), method.base_month, "national series")
     return series.base_100(areas, "basket_value", method.base_month, rollups.AREA_KEY, method.masked_months)
 
@@ -83,7 +83,7 @@ def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_with_cpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national basket against headline and food inflation, from the base of the published charts."""
     panel = Panel.open(spark, data_dir)
-    national = panel.national_baskets().select("month", "national_value")
+    national = materialize(panel.national_baskets().select("month", "national_value"))
     return series.compare_with_cpi(national, cpi_series(spark, data_dir), panel.method.chart_base_month)
 
 

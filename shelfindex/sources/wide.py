@@ -41,7 +41,7 @@ def price_rows(blocks: DataFrame, barcodes: Collection[str] = ()) -> DataFrame:
     lines = with_barcode(_lines(blocks))
     if barcodes:
         lines = lines.where(F.col("product_id").isin(list(barcodes)))
-    return unpivot_cells(evaluate_once(lines, **parsed_store_key()), "fields").select(
+    return unpivot_cells(evaluate_once(lines, **parsed_store_key())).select(
         "file_path", "member_name", "line_no", "price_date", *STORE_KEY, "product_id", "raw_price"
     )
 
@@ -49,7 +49,7 @@ def price_rows(blocks: DataFrame, barcodes: Collection[str] = ()) -> DataFrame:
 def as_price_lines(blocks: DataFrame) -> DataFrame:
     """The lines as a ``price_lines`` table, ready for the same cleaning as any other."""
     return _lines(blocks.withColumn("file_id", _file_id())).selectExpr(
-        "line_no AS line_id", "file_id", *RAW_STORE_KEY, "id_producto", "fields AS precios"
+        "line_no AS line_id", "file_id", *RAW_STORE_KEY, "id_producto", "precios"
     )
 
 
@@ -79,4 +79,5 @@ def _file_id() -> Column:
 
 def _lines(blocks: DataFrame) -> DataFrame:
     positions = {name: position_of(named(name)) for name in RAW_STORE_KEY}
-    return csv_text.named_fields(blocks, {**positions, "id_producto": position_of(_BARCODE_COLUMN)})
+    lines = csv_text.named_fields(blocks, {**positions, "id_producto": position_of(_BARCODE_COLUMN)})
+    return lines.withColumnRenamed("fields", "precios")

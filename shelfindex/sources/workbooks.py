@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, evaluate_once
 from shelfindex.functions.delimited import NameTest, containing, field_at, header_names, named, position_of
 from shelfindex.functions.text import parsed_store_key, to_barcode, to_number
 from shelfindex.operators.lookups import broadcast_if_small, settle
+from shelfindex.operators.ordering import ordered_slices, with_rank
 from shelfindex.operators.products import PRODUCT_ATTRIBUTES
 from shelfindex.sources import inbox, xlsx
 
@@ -128,8 +129,10 @@ def as_input_table(blocks: DataFrame, files: DataFrame, sheet: MasterSheet) -> D
     Row ids make the latest delivery prevail: its ids are the smallest in the masters, which keep a
     key's first row, and the greatest in the index sheet, which keeps a month's last.
     """
-    age = F.row_number().over(Window.orderBy(F.desc("arrived_at"), "file_path")).cast("bigint") - 1
-    deliveries = settle(sheet.among(files).select("file_path", (age * _MAX_SHEET_ROWS).alias("offset")))
+    newest_first = [F.desc("arrived_at"), F.asc("file_path")]
+    slices = ordered_slices(sheet.among(files).select("file_path", "arrived_at"), newest_first)
+    ranked = with_rank(slices, "recency", [], newest_first)
+    deliveries = settle(ranked.selectExpr("file_path", f"(recency - 1) * {_MAX_SHEET_ROWS} AS offset"))
     rows = _text_rows(blocks.join(broadcast_if_small(deliveries), "file_path"), sheet)
     if sheet is not CPI_SHEET:
         return rows.selectExpr("row_no + offset AS row_id", *sheet.columns)

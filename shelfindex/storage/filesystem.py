@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def discard_on_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this run has just created removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:

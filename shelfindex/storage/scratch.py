@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfindex.errors import MissingInput
+from shelfindex.storage import filesystem
 
 T = TypeVar("T")
 
@@ -43,9 +44,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now into a table in the shared folder and return that table.
 
     This cuts the lineage, and gives the result a measured size on which joins can be decided.
+    The table lasts until the application ends.
     """
     path = new_folder(rows.sparkSession, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    filesystem.discard_on_exit(rows.sparkSession, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -49,7 +49,7 @@ class StoredTable:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}")
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column."""
         if not self.exists():
             raise MissingInput(f"no table is stored at {self.path}")
@@ -59,7 +59,7 @@ class StoredTable:
         if partitions is None:
             rows = reader.load(self.path)
         else:
-            wanted = [folders[value] for value in set(partitions) if value in folders]
+            wanted = [folders[value] for value in set(map(str, partitions)) if value in folders]
             rows = reader.load(wanted, basePath=self.path)
         if "" in folders:
             rows = rows.fillna("", subset=self.partition_by[0])
@@ -77,7 +77,7 @@ class StoredTable:
         """Replace the whole table."""
         self._save(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = (), order: Sequence[Column] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), order: Sequence[Column] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
         Spark stages the new files and swaps them in only when the whole write has succeeded, so a
@@ -88,7 +88,7 @@ class StoredTable:
         folders = self._partition_folders()
         files_before = {
             folders[value]: filesystem.list_names(self.spark, folders[value])
-            for value in partitions
+            for value in map(str, partitions)
             if value in folders
         }
         self._save(rows, "dynamic", order)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfindex.jobs.stored_baskets import basket_table
 from shelfindex.operators import cleaning
 from shelfindex.operators.baskets import BASKET_COLUMNS
-from shelfindex.operators.lookups import definition_rows, settle
+from shelfindex.operators.lookups import distinct_values
+from shelfindex.storage.scratch import local_table
 from shelfindex.streaming.arrivals import StreamJob
 
 
@@ -30,12 +31,14 @@ class BasketRefresh(StreamJob):
 
         lines = kept.read()
         touched_files = lines.where(F.col("batch_id") == batch_id).select("file_id").distinct()
-        affected = settle(cleaning.month_layouts(self.panel.headers).join(touched_files, "file_id").select("month").distinct())
-        months = [row.month for row in definition_rows(affected)]
+        touched = cleaning.month_layouts(self.panel.headers).join(touched_files, "file_id")
+        months = distinct_values(touched, "month")
 
         baskets = self.panel.replacing(price_lines=lines).store_baskets_in(F.col("month").isin(months))
         basket_table(self.warehouse).replace_partitions(baskets.select(*BASKET_COLUMNS), months)
-        self.table("refreshed_months", "batch_id").replace_partitions(affected.withColumn("batch_id", F.lit(batch_id)))
+        refreshed = [{"month": month, "batch_id": batch_id} for month in months]
+        record = local_table(self.panel.spark, refreshed, "month string, batch_id int")
+        self.table("refreshed_months", "batch_id").replace_partitions(record)
 
     def result(self) -> DataFrame:
         return basket_table(self.warehouse).read()

@@ -9,7 +9,7 @@ from shelfindex.columns import STORE_KEY
 from shelfindex.functions.dates import utc_date
 from shelfindex.functions.text import has_store_key
 from shelfindex.operators import feed
-from shelfindex.operators.lookups import definition_rows
+from shelfindex.operators.lookups import distinct_values
 from shelfindex.streaming.arrivals import StreamJob
 
 
@@ -26,9 +26,8 @@ class FeedMonitor(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tallies = self.table("store_tallies", "price_date", "batch_id")
         tallies.replace_partitions(self._tally(batch).withColumn("batch_id", F.lit(batch_id)))
-        days = tallies.read().where(F.col("batch_id") == batch_id).select("price_date").distinct()
-        touched = tallies.read(row.price_date.isoformat() for row in definition_rows(days))
-        self.table("coverage", "price_date").replace_partitions(self._coverage(touched))
+        days = distinct_values(tallies.read().where(F.col("batch_id") == batch_id), "price_date")
+        self.table("coverage", "price_date").replace_partitions(self._coverage(tallies.read(days)))
 
     def result(self) -> DataFrame:
         return self.table("coverage", "price_date").read()

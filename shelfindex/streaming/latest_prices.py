@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import feed
-from shelfindex.operators.lookups import definition_rows, keep_last
+from shelfindex.operators.lookups import distinct_values, keep_last
 from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import cached
 from shelfindex.storage.tables import StoredTable
@@ -56,6 +56,5 @@ class LatestPrices(StreamJob):
     def _merged(self, news: DataFrame) -> DataFrame:
         rows = news
         if self._current.exists():
-            shards = [str(row.shard) for row in definition_rows(news.select("shard").distinct())]
-            rows = self._current.read(shards).unionByName(news)
+            rows = self._current.read(distinct_values(news, "shard")).unionByName(news)
         return keep_last(rows, ["shard", *_KEY], F.struct("price_date", "row_id"))

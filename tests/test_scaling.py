@@ -41,6 +41,19 @@ def test_cleaning_is_one_scan_and_one_pre_aggregated_shuffle_in_the_jvm(spark, s
     assert not re.search("Python|Arrow|Sort|Window|Cartesian|NestedLoop", plan)
 
 
+@pytest.mark.parametrize("n_days", [16, 31])
+def test_generated_methods_stay_small_enough_to_be_compiled(spark, n_days):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    header = [f"precio_202401{day + 1:02}" for day in range(n_days)]
+    lines = materialize(frame(session, "price_lines", [(1, 1, "9", "1", "1", "1", ["100"] * n_days)]))
+    panel = small_panel(session, price_files=[(1, None, "file", header)]).replacing(price_lines=lines)
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    for rows in (panel.clean_prices(), panel.monthly_prices()):
+        stages = debug.codegenStringSeq(rows._jdf.queryExecution().executedPlan())
+        assert 0 < max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) <= 8000
+
+
 def test_a_period_reads_only_its_own_files(spark, sample_dir):
     panel = Panel.open(spark, sample_dir)
     period = panel.of_files(panel.tables["price_files"].where("archive_name = '2023A.zip'"))

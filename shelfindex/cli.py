@@ -23,6 +23,7 @@ from shelfindex.jobs import (
     period_series,
     stored_baskets,
 )
+from shelfindex.method import DEFAULT_METHOD, STRICT_METHOD
 from shelfindex.panel import Panel
 from shelfindex.session import build_session
 from shelfindex.sources import daily, inbox, wide
@@ -122,14 +123,15 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", required=True, help="folder of input tables")
     parser.add_argument("--warehouse", required=True, help="folder for outputs; tables imported there override --data")
     parser.add_argument("--inbox", help="folder of delivered files, read instead of the inbox_files table")
+    parser.add_argument("--strict", action="store_true", help="drop web and mislocated stores, and rescale weights")
     parser.add_argument("--show", type=int, default=40, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def command(method: Callable[..., DataFrame], **options: dict) -> None:
-        sub = commands.add_parser(method.__name__.replace("_", "-"), help=method.__doc__, description=method.__doc__)
+    def command(run: Callable[..., DataFrame], **options: dict) -> None:
+        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
         for name, settings in options.items():
             sub.add_argument(f"--{name.replace('_', '-')}", **settings)
-        sub.set_defaults(method=method, option_names=list(options))
+        sub.set_defaults(run=run, option_names=list(options))
 
     month = {"metavar": "YYYY-MM", "help": "default: the latest"}
     archives = {"default": daily.FOLDER, "help": "an archive or a folder inside the inbox"}
@@ -163,12 +165,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session()
     warehouse = Warehouse(spark, arguments.warehouse)
-    panel = Panel.open(spark, arguments.data).replacing(**importing.imported_tables(warehouse))
+    method = STRICT_METHOD if arguments.strict else DEFAULT_METHOD
+    panel = Panel.open(spark, arguments.data, method).replacing(**importing.imported_tables(warehouse))
     if arguments.inbox:
         panel = panel.replacing(inbox_files=inbox.read_folder(spark, arguments.inbox))
     options = {name: getattr(arguments, name) for name in arguments.option_names}
     try:
-        arguments.method(Commands(panel, warehouse), **options).show(arguments.show, truncate=40)
+        arguments.run(Commands(panel, warehouse), **options).show(arguments.show, truncate=40)
     except ShelfIndexError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1

@@ -38,7 +38,8 @@ def gather_series(warehouse: Warehouse) -> DataFrame:
         readable = [period for period in periods if _try_reading(warehouse, [period]) is not None]
         problems += [{"period": period, "problem": "unreadable_bundle"} for period in periods if period not in readable]
         gathered = period_series.read_series(warehouse, readable)
-    warehouse.report_problems(JOB, local_table(warehouse.spark, problems, "period string, problem string, detail string"))
+    skipped = local_table(warehouse.spark, problems, "period string, problem string, detail string")
+    warehouse.report_problems(JOB, skipped)
     return gathered
 
 
@@ -82,4 +83,5 @@ def _methodology(panel: Panel, base_month: str) -> DataFrame:
         "Overlapping periods": "The period with the greatest name wins",
         "Generated": datetime.now(timezone.utc).isoformat(timespec="seconds"),
     }
-    return local_table(panel.spark, [{"topic": topic, "note": note} for topic, note in notes.items()], "topic string, note string")
+    records = [{"topic": topic, "note": note} for topic, note in notes.items()]
+    return local_table(panel.spark, records, "topic string, note string")

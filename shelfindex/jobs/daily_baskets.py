@@ -18,7 +18,7 @@ def rank_provinces(panel: Panel, warehouse: Warehouse, day: date | None = None)
     rows, by, wanted = panel.daily_feed(), ["price_date"], [rankings.PROVINCES]
     if day is not None:
         rows = rows.where(F.col("price_date") == day)
-    own = materialize(feed.own_prices(rows, panel.basket, panel.method))
+    own = materialize(panel.accepted(feed.own_prices(rows, panel.basket, panel.method)))
     located = panel.locate(panel.value(own, by), *rankings.attributes_for(wanted))
     ranked = rankings.rank_baskets(located, wanted, by).drop("report").withColumnRenamed("name", "province")
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +38,7 @@ def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv")
             lambda: province_values(prices.daily_prices(cleaned, panel.layouts), "price_date"),
         ],
     )
+    national = series.with_change(rollups.national_baskets(by_month), "national_value")
     bundle = warehouse.bundle("report", file_format)
     bundle.write(
         {
@@ -47,7 +46,7 @@ def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv")
             "daily_national_basket": rollups.national_baskets(by_day, ["price_date"]).drop("n_provinces"),
             "province_basket": by_month,
             "region_basket": rollups.region_baskets(by_month),
-            "national_basket": series.with_change(rollups.national_baskets(by_month), "national_value").drop("n_stores"),
+            "national_basket": national.drop("n_stores"),
             "basket_definition": panel.basket,
             "population_weights": rollups.population_weights(panel.provinces),
         }
@@ -57,11 +56,11 @@ def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv")
 
 def control_totals(report: Bundle) -> DataFrame:
     """Each table of an exported report as read back: its number of rows and its control sum."""
-    totals = (
-        report.read(name).agg(F.lit(name), F.count("*"), F.sum(CONTROL_COLUMNS[name]).cast("double"))
-        for name in report.names()
-    )
-    return reduce(DataFrame.union, totals, local_table(report.spark, [], "table_name string, n_rows bigint, control_sum double"))
+    totals = local_table(report.spark, [], "table_name string, n_rows bigint, control_sum double")
+    for name in report.names():
+        control_sum = F.sum(CONTROL_COLUMNS[name]).cast("double")
+        totals = totals.union(report.read(name).agg(F.lit(name), F.count("*"), control_sum))
+    return totals
 
 
 def publish_province_map(panel: Panel, warehouse: Warehouse, month: str | None = None) -> DataFrame:

@@ -5,11 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
-from shelfindex.functions.text import has_store_key
-from shelfindex.operators.stores import STORE_ATTRIBUTES
+from shelfindex.operators.stores import STORE_ATTRIBUTES, rejection
 from shelfindex.panel import Panel
 from shelfindex.sources import workbooks
 from shelfindex.storage.scratch import cached, run_together
@@ -18,7 +16,8 @@ from shelfindex.storage.warehouse import Warehouse
 
 def import_store_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write and return the conformed rows of the store workbooks among ``files``."""
-    return _import("store_sheets", workbooks.master_blocks(files, workbooks.STORE_SHEET), workbooks.store_rows, warehouse)
+    blocks = workbooks.master_blocks(files, workbooks.STORE_SHEET)
+    return _import("store_sheets", blocks, workbooks.store_rows, warehouse)
 
 
 def import_product_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -29,8 +28,8 @@ def import_product_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFram
 
 def publish_store_dimension(panel: Panel, warehouse: Warehouse) -> DataFrame:
     """Write and return the store dimension, and report the master rows that it rejects."""
-    problem = F.when(~has_store_key(), "bad_key").when(F.col("is_web"), "web").when(F.col("is_mislocated"), "mislocated")
-    rejected = panel.labelled_stores().select("row_id", *STORE_KEY, problem.alias("problem")).dropna(subset="problem")
+    verdicts = panel.labelled_stores().select("row_id", *STORE_KEY, rejection().alias("problem"))
+    rejected = verdicts.dropna(subset="problem")
     return _publish("store_dimension", panel.store_dimension("row_id", *STORE_ATTRIBUTES), rejected, warehouse)
 
 

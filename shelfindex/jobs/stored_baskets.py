@@ -58,7 +58,11 @@ def publish_store_map(panel: Panel, warehouse: Warehouse, month: str | None = No
 
 
 def load_semesters(
-    panel: Panel, warehouse: Warehouse, load_no: int, semester: str | None = None, arrived_before: datetime | None = None
+    panel: Panel,
+    warehouse: Warehouse,
+    load_no: int,
+    semester: str | None = None,
+    arrived_before: datetime | None = None,
 ) -> StoredTable:
     """Replace one semester of the semester table, or by default every semester that has baskets.
 
@@ -68,7 +72,9 @@ def load_semesters(
     if arrived_before is not None:
         panel = panel.of_files(panel.tables["price_files"].where(F.col("arrived_at") < arrived_before))
     valued = panel.store_baskets() if semester is None else panel.store_baskets_in(semester_of("month") == semester)
-    rows = valued.select(*BASKET_COLUMNS, semester_of("month").alias("semester"), F.lit(load_no).cast("bigint").alias("load_no"))
+    rows = valued.select(
+        *BASKET_COLUMNS, semester_of("month").alias("semester"), F.lit(load_no).cast("bigint").alias("load_no")
+    )
     table = semester_table(warehouse)
     table.replace_partitions(rows, [] if semester is None else [semester])
     return table

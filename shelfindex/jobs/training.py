@@ -30,7 +30,8 @@ def train_price_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
     def evaluate() -> DataFrame:
         scored = model.predict(imputation.with_baseline(own.where(held_out), training))
         scored = warehouse.publish("held_out_prices", scored)
-        log.info("price model: %s", warehouse.publish("price_model_errors", imputation.errors(scored)).first())
+        errors = warehouse.publish("price_model_errors", imputation.errors(scored))
+        log.info("price model: %s", errors.first())
         return scored
 
     def fill_gaps() -> DataFrame:
@@ -48,6 +49,8 @@ def train_department_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
         path = warehouse.path("department_model")
         departments.fit(training).write().overwrite().save(path)
         model = PipelineModel.load(path)
-    proposals = warehouse.publish("proposed_departments", departments.predict(model, products).drop("description", "brand"))
-    log.info("department model: %s", warehouse.publish("department_accuracy", departments.accuracy(proposals)).first())
+    predicted = departments.predict(model, products).drop("description", "brand")
+    proposals = warehouse.publish("proposed_departments", predicted)
+    accuracy = warehouse.publish("department_accuracy", departments.accuracy(proposals))
+    log.info("department model: %s", accuracy.first())
     return proposals

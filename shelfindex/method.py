@@ -36,6 +36,10 @@ class Method:
     price_floor: float = 5.0
     # A store needs its own price for this many basket products to get a basket.
     min_own_products: int = 20
+    # Web and mislocated stores never get a province, but their prices feed imputation unless this is set.
+    drop_rejected_stores: bool = False
+    # A province without baskets lowers the national value unless its weight is spread over the others.
+    rescale_weights: bool = False
 
     # Where stores of the country, and of its capital, can plausibly be.
     country: Box = Box(-55.0, -22.0, -73.0, -53.0)
@@ -49,3 +53,4 @@ class Method:
 
 
 DEFAULT_METHOD = Method()
+STRICT_METHOD = Method(drop_rejected_stores=True, rescale_weights=True)

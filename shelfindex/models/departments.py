@@ -22,7 +22,8 @@ def with_split(products: DataFrame, test_every: int = 5) -> DataFrame:
         .when(F.pmod("row_id", F.lit(test_every)) == 0, TEST)
         .otherwise(TRAIN)
     )
-    return products.dropna(subset="description").select("product_id", split.alias("split"), "department", "description", "brand")
+    described = products.dropna(subset="description")
+    return described.select("product_id", split.alias("split"), "department", "description", "brand")
 
 
 def fit(training: DataFrame) -> PipelineModel:

@@ -23,7 +23,8 @@ def store_price_levels(monthly: DataFrame, n_sweeps: int = 10) -> DataFrame:
     """
     prices = materialize(monthly.select(*_STORE, "product_id", F.log("mean_price").alias("log_price")))
     stores, products = run_together(
-        prices.sparkSession, [lambda: _numbered(prices, _STORE, "store"), lambda: _numbered(prices, _PRODUCT, "product")]
+        prices.sparkSession,
+        [lambda: _numbered(prices, _STORE, "store"), lambda: _numbered(prices, _PRODUCT, "product")],
     )
     edges = materialize(
         prices.join(broadcast_if_small(stores), _STORE)

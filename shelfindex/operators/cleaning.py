@@ -76,9 +76,13 @@ def unpivot_prices(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 def unpivot_cells(lines: DataFrame) -> DataFrame:
     """Pair each line's raw ``precios`` with its ``dates``, and keep the positive numbers of real days."""
-    cells = _with_ends(lines).selectExpr("*", "posexplode(dates) AS (cell, price_date)")
-    days = cells.where("price_date IS NOT NULL").selectExpr("*", "bigint(cell + 1) AS cell_no", "get(precios, cell) AS raw")
-    return evaluate_once(days, raw_price=_number("raw")).where("raw_price > 0")
+    cells = (
+        _with_ends(lines)
+        .selectExpr("*", "posexplode(dates) AS (cell, price_date)")
+        .where("price_date IS NOT NULL")
+        .selectExpr("*", "bigint(cell + 1) AS cell_no", "get(precios, cell) AS cell_text")
+    )
+    return evaluate_once(cells, raw_price=_number("cell_text")).where("raw_price > 0")
 
 
 def priced_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -103,7 +107,8 @@ def clean_lines(
     slots, key = range(len(days)), [*by, *LISTING_KEY, "layout_no", "month"]
 
     def price(day: Sequence[str]) -> str:
-        return f"coalesce({', '.join(f'if({_is_real(cell, method)}, {cell} / factor, NULL)' for cell in reversed(day))})"
+        last_cell_first = (f"if({_is_real(cell, method)}, {cell} / factor, NULL)" for cell in reversed(day))
+        return f"coalesce({', '.join(last_cell_first)})"
 
     last_word = (
         rows.selectExpr("*", *(f"{price(day)} AS price_{slot}" for slot, day in enumerate(days)))
@@ -194,8 +199,8 @@ def _has_key() -> Column:
 
 def _with_numbers(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, list[list[str]]]:
     """Add a number column per cell of the widest layout. Also returns their names, grouped by day."""
-    widest = layouts.coalesce(1).selectExpr("max(array_size(days))", "max(array_max(transform(day_cells, x -> size(x))))")
-    n_days, n_twins = (size or 1 for size in widest.first())
+    widths = ["max(array_size(days))", "max(array_max(transform(day_cells, cells -> size(cells))))"]
+    n_days, n_twins = (size or 1 for size in layouts.selectExpr(*widths).first())
     cells = [(slot, twin) for slot in range(n_days) for twin in range(n_twins)]
 
     lines = _with_ends(lines)

@@ -94,9 +94,11 @@ def province_coverage(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ()
 
 def chain_coverage(rows: DataFrame, stores: DataFrame, in_basket: Column) -> DataFrame:
     """Per chain its distinct products, basket products, stores and provinces."""
+    # One pass lists each chain's products and its stores; the columns of the other set are null.
+    store = ["province", *STORE_KEY]
     return (
         _located_products(rows, stores, "chain")
-        .groupingSets([["chain", "product_id"], ["chain", "province", *STORE_KEY]], "chain", "product_id", "province", *STORE_KEY)
+        .groupingSets([["chain", "product_id"], ["chain", *store]], "chain", "product_id", *store)
         .count()
         .withColumn("in_basket", in_basket)
         .groupBy("chain")

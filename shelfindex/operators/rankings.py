@@ -61,7 +61,8 @@ def rank_baskets(located: DataFrame, rankings: Sequence[Ranking], by: Sequence[s
             for ranking in rankings
         )
     )
-    groups = mean_baskets(located.select("*", F.inline(memberships)), [*by, "report", "name", "min_stores", "direction"])
+    members = located.select("*", F.inline(memberships))
+    groups = mean_baskets(members, [*by, "report", "name", "min_stores", "direction"])
     peers = Window.partitionBy(*by, "report")
     return groups.where("n_stores >= min_stores").select(
         *by,

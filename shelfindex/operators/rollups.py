@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfindex.functions.ratios import percent_change
@@ -40,6 +40,11 @@ def province_baskets(located: DataFrame, provinces: DataFrame, by: Sequence[str]
     return means.join(weights, "province")
 
 
+def rescale_weights(province_values: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
+    """Make the weights of each period's provinces add up to one."""
+    return province_values.withColumn("weight", F.try_divide("weight", F.sum("weight").over(Window.partitionBy(*by))))
+
+
 def region_baskets(province_values: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
     """Each region as the plain mean of its provinces: neither stores nor population weigh in."""
     return province_values.groupBy("region", *by).agg(
@@ -49,17 +54,10 @@ def region_baskets(province_values: DataFrame, by: Sequence[str] = ("month",)) -
     )
 
 
-def national_baskets(
-    province_values: DataFrame, by: Sequence[str] = ("month",), rescale_weights: bool = False
-) -> DataFrame:
-    """The population-weighted ``national_value`` of each period.
-
-    A province without baskets lowers the value, by as much as ``weight_covered`` shows, unless
-    ``rescale_weights`` spreads its weight over the provinces present.
-    """
-    value = F.try_divide(_weighted_sum(), F.sum("weight")) if rescale_weights else _weighted_sum()
+def national_baskets(province_values: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
+    """The weighted ``national_value`` of each period; ``weight_covered`` shows how much absent provinces lower it."""
     return province_values.groupBy(*by).agg(
-        value.alias("national_value"),
+        _weighted_sum().alias("national_value"),
         F.sum("weight").alias("weight_covered"),
         F.count("*").alias("n_provinces"),
         F.sum("n_stores").alias("n_stores"),

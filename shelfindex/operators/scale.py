@@ -53,9 +53,7 @@ def _median_exceeds(edge: float) -> Column:
     The side with more prices holds the median. On a draw, the two middle prices are the nearest
     one on each side.
     """
-    return F.expr(f"""
-        CASE WHEN 2 * count_if(raw_price > {edge}) = count(raw_price)
-             THEN (max(if(raw_price <= {edge}, raw_price, NULL)) + min(if(raw_price > {edge}, raw_price, NULL))) / 2 > {edge}
-             ELSE 2 * count_if(raw_price > {edge}) > count(raw_price)
-        END
-    """)
+    surplus_above = f"2 * count_if(raw_price > {edge}) - count(raw_price)"
+    nearest_below = f"max(raw_price) FILTER (WHERE raw_price <= {edge})"
+    nearest_above = f"min(raw_price) FILTER (WHERE raw_price > {edge})"
+    return F.expr(f"if({surplus_above} = 0, ({nearest_below} + {nearest_above}) / 2 > {edge}, {surplus_above} > 0)")

@@ -94,7 +94,7 @@ def year_over_year(series: DataFrame, value: str, by: Sequence[str] = ()) -> Dat
 def cumulative_change(national: DataFrame, cpi: DataFrame, from_months: Sequence[str]) -> DataFrame:
     """How far the basket and both official indices rose from each start to the last month that all three have."""
     basket = national.selectExpr("month", "'basket' AS series", "national_value AS level")
-    official = cpi.selectExpr("month", "cpi_level AS cpi", "food_level AS food").unpivot("month", None, "series", "level")
+    official = cpi.selectExpr("month", "stack(2, 'cpi', cpi_level, 'food', food_level) AS (series, level)")
     in_all_three = F.count("level").over(Window.partitionBy("month")) == 3
     return (
         basket.unionByName(official)
@@ -150,7 +150,7 @@ def matched_store_index(baskets: DataFrame, base_month: str) -> DataFrame:
         .agg(
             F.sum("n").alias("n_stores"),
             F.expr("sum(if(matched, n, 0))").alias("n_matched"),
-            F.expr("try_divide(sum(total) FILTER (WHERE matched), sum(total_then) FILTER (WHERE matched))").alias("link"),
+            F.expr("try_divide(sum(if(matched, total, 0)), sum(if(matched, total_then, 0)))").alias("link"),
         )
     )
     unbroken = F.count("link").over(so_far) == F.count("*").over(so_far) - 1

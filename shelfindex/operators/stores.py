@@ -132,8 +132,13 @@ def label_stores(store_master: DataFrame, provinces: DataFrame, method: Method =
     )
 
 
+def rejection() -> Column:
+    """Why a labelled row cannot stand for a physical store: the first reason that applies, else null."""
+    return F.when(~has_store_key(), "bad_key").when(F.col("is_web"), "web").when(F.col("is_mislocated"), "mislocated")
+
+
 def _is_acceptable() -> Column:
-    return has_store_key() & ~F.col("is_web") & ~F.col("is_mislocated")
+    return F.isnull(rejection())
 
 
 def physical_stores(labelled: DataFrame) -> DataFrame:
@@ -152,11 +157,7 @@ def master_audit(labelled: DataFrame) -> DataFrame:
 
     ``labelled`` must carry its chains.
     """
-    rejections = {
-        "n_bad_key": ~has_store_key(),
-        "n_web": has_store_key() & F.col("is_web"),
-        "n_mislocated": has_store_key() & ~F.col("is_web") & F.col("is_mislocated"),
-    }
+    rejections = {f"n_{reason}": rejection() == reason for reason in ("bad_key", "web", "mislocated")}
     gaps = {
         "n_no_province": F.col("province").isNull(),
         "n_unlisted_province": F.col("province").isNotNull() & F.col("region").isNull(),

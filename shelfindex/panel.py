@@ -87,6 +87,13 @@ class Panel:
         """Add store attributes to rows with a store key; all are null for a store without a row."""
         return rows.join(self.store_lookup(*attributes), STORE_KEY, "left")
 
+    def accepted(self, rows: DataFrame) -> DataFrame:
+        """The rows of the stores whose prices the method admits. Stores unknown to the master always stay."""
+        if not self.method.drop_rejected_stores:
+            return rows
+        rejected = stores.rejected_stores(self.labelled_stores())
+        return rows.join(broadcast_if_small(rejected, bounded_by=self.tables["store_master"]), STORE_KEY, "left_anti")
+
     def product_dimension(self) -> DataFrame:
         return product_dimension(self.tables["product_master"])
 
@@ -111,6 +118,7 @@ class Panel:
 
     @cached_property
     def scaled_headers(self) -> DataFrame:
+        """The listing with each file's price ``factor``, computed on first use."""
         return settle(scale.with_factor(self.headers, self.anchor_prices(), self.method))
 
     @cached_property
@@ -122,10 +130,12 @@ class Panel:
         return distinct_values(self.layouts, "month")
 
     def clean_lines(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
+        """The clean prices in their wide form; see :func:`~shelfindex.operators.cleaning.clean_lines`."""
         lines = self.lines.where(self.in_basket) if basket_only else self.lines
-        return cleaning.clean_lines(lines, self.layouts, self.is_excluded, self.method, by)
+        return self.accepted(cleaning.clean_lines(lines, self.layouts, self.is_excluded, self.method, by))
 
     def clean_prices(self, basket_only: bool = False) -> DataFrame:
+        """One price in pesos per file, store, product and day."""
         return cleaning.clean_prices(self.clean_lines(basket_only), self.layouts)
 
     def monthly_prices(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
@@ -148,6 +158,7 @@ class Panel:
         return baskets.store_baskets(own, self.basket, self.method, by)
 
     def store_baskets(self) -> DataFrame:
+        """The basket's cost per store and month, the table that all series and rankings build on."""
         return self.value(self.own_prices)
 
     def store_baskets_in(self, wanted: Column) -> DataFrame:
@@ -158,7 +169,8 @@ class Panel:
 
     def by_province(self, valued: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
         """Store baskets rolled up to the listed provinces."""
-        return rollups.province_baskets(self.locate(valued, "province", "region"), self.provinces, by)
+        values = rollups.province_baskets(self.locate(valued, "province", "region"), self.provinces, by)
+        return rollups.rescale_weights(values, by) if self.method.rescale_weights else values
 
     def province_baskets(self) -> DataFrame:
         return self.by_province(self.store_baskets())

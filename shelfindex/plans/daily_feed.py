@@ -29,7 +29,8 @@ def master_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_province_basket_job(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The basket per province on one day of the feed or on each, with the provinces ranked."""
-    return daily_baskets.rank_provinces(Panel.open(spark, data_dir), Warehouse.fresh(spark, "daily-baskets"), day).read()
+    panel, warehouse = Panel.open(spark, data_dir), Warehouse.fresh(spark, "daily-baskets")
+    return daily_baskets.rank_provinces(panel, warehouse, day).read()
 
 
 def product_universe(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,7 +50,9 @@ def ingest_daily_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _directories(spark, data_dir).table(daily.MERCHANTS).read()
 
 
-def daily_archive_job(spark: SparkSession, data_dir: str, source: str = daily.FOLDER, label: str | None = None) -> DataFrame:
+def daily_archive_job(
+    spark: SparkSession, data_dir: str, source: str = daily.FOLDER, label: str | None = None
+) -> DataFrame:
     """Unpack and enrich one daily archive or a folder of them, and report on each."""
     panel, warehouse = Panel.open(spark, data_dir), Warehouse.fresh(spark, "daily-archives")
     return daily_archives.process_archives(panel, warehouse, _files(spark, data_dir, source), label)

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfindex.columns import STORE_KEY
 from shelfindex.jobs import backfill, consolidation, full_report, period_series
-from shelfindex.operators import prices, rollups, series, stores
-from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.method import STRICT_METHOD
+from shelfindex.operators import prices, rollups, series
 from shelfindex.panel import Panel
 from shelfindex.sources import cpi
 from shelfindex.sources.catalog import Catalog
@@ -33,10 +32,7 @@ def national_basket(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_basket_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national series without web and mislocated stores, weighted among the provinces present."""
-    panel = Panel.open(spark, data_dir)
-    rejected = broadcast_if_small(stores.rejected_stores(panel.labelled_stores()), panel.tables["store_master"])
-    own = materialize(panel.monthly_prices(basket_only=True).join(rejected, STORE_KEY, "left_anti"))
-    national = rollups.national_baskets(panel.by_province(panel.value(own)), rescale_weights=True)
+    national = Panel.open(spark, data_dir, STRICT_METHOD).national_baskets()
     return series.with_change(national.select("month", "national_value", "n_stores"), "national_value")
 
 

@@ -16,7 +16,8 @@ WITH file_sets AS (
 ), national_means AS (
     SELECT kind, file_set, month, product_id, cantidad, avg(own_price) AS national_price FROM own GROUP BY ALL
 ), qualifying AS (
-    SELECT kind, file_set, month, merchant_id, banner_id, store_id, count(*) AS n_own FROM own GROUP BY ALL HAVING count(*) >= 20
+    SELECT kind, file_set, month, merchant_id, banner_id, store_id, count(*) AS n_own
+    FROM own GROUP BY ALL HAVING count(*) >= 20
 )
 SELECT kind, file_set, merchant_id, banner_id, store_id, month,
        sum(cantidad * coalesce(own_price, national_price)) AS basket_total,

@@ -11,7 +11,8 @@ WITH months AS (
     FROM months m
     JOIN store_basket b ON b.month = m.month
     LEFT JOIN store_basket p
-           ON p.month = previous AND p.merchant_id = b.merchant_id AND p.banner_id = b.banner_id AND p.store_id = b.store_id
+           ON p.month = previous
+          AND p.merchant_id = b.merchant_id AND p.banner_id = b.banner_id AND p.store_id = b.store_id
     GROUP BY m.month, previous, n_stores, n_before
 )
 SELECT * EXCLUDE (previous),

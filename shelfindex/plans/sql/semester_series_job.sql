@@ -11,6 +11,7 @@ WITH by_province AS (
     UNION ALL SELECT period, 'region', region, month, avg(amount) FROM by_province GROUP BY ALL
     UNION ALL SELECT period, 'national', 'national', month, sum(amount * weight) FROM by_province GROUP BY ALL
 )
-SELECT *, CASE WHEN area_level = 'national' THEN (basket_value / lag(basket_value) OVER history - 1) * 100 END AS change_pct
+SELECT *, CASE WHEN area_level = 'national'
+               THEN (basket_value / lag(basket_value) OVER history - 1) * 100 END AS change_pct
 FROM areas
 WINDOW history AS (PARTITION BY period, area_level, area ORDER BY month)

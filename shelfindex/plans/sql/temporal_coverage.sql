@@ -1,6 +1,8 @@
 -- uses: clean_prices
 WITH prices AS (
-    SELECT *, strftime(price_date, '%Y-%m') AS month FROM clean_prices WHERE product_id IN (SELECT ean FROM basket_items)
+    SELECT *, strftime(price_date, '%Y-%m') AS month
+    FROM clean_prices
+    WHERE product_id IN (SELECT ean FROM basket_items)
 ), grid AS (
     SELECT ean AS product_id, unnest((SELECT list(DISTINCT month) FROM prices)) AS month FROM basket_items
 )

@@ -32,6 +32,7 @@ def read_folder(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_IN
 
     A cell holds 2 GB at most, and a year's archive is larger. So a large file has a ``location``
     instead of its ``content``, and each task streams from there just the member that it needs.
+    Spark lists neither empty files nor names that start with a dot or an underscore.
     """
     prefix = f"{filesystem.qualified(spark, folder)}/"
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)

@@ -58,13 +58,15 @@ def due_months(files: DataFrame) -> DataFrame:
     return (
         span.where("first <= last")
         .select("*", F.explode(F.expr("sequence(0, int(months_between(last, first)))")).alias("months_back"))
-        .select(month_of(F.expr("add_months(last, -months_back)")).alias("month"), F.expr("months_back = 0 AS is_default"))
+        .withColumn("month", month_of(F.expr("add_months(last, -months_back)")))
+        .selectExpr("month", "months_back = 0 AS is_default")
     )
 
 
 def month_sources(files: DataFrame, months: DataFrame) -> DataFrame:
     """For each of ``months`` the archive to read, semester before year, its ``n_files`` and a ``status``."""
-    candidates = F.array(*(F.concat(stem, F.lit(".zip")) for stem in (semester_of("month"), F.substring("month", 1, 4))))
+    periods = [semester_of("month"), F.substring("month", 1, 4)]
+    candidates = F.array(*(F.concat(period, F.lit(".zip")) for period in periods))
     chosen = (
         months.select("month", F.posexplode(candidates).alias("preference", "archive_name"))
         .join(files, "archive_name", "left_semi")

@@ -71,19 +71,19 @@ def gzipped_parts(file: dict, open_file: Opener) -> Iterator[dict]:
 
 
 def inner_archive(part: dict, open_file: Opener, block_bytes: int, with_text: bool) -> Iterator[dict]:
-    """The blocks of each CSV file in a part that is itself a ZIP, or one record if any of them is damaged."""
+    """The blocks of each CSV file in a part that is itself a ZIP, or one record if any member is damaged."""
     name, damage = part["part_name"], part["damage"]
     if not damage:
         try:
             inner = ZipFile(io.BytesIO(_open_part(part, open_file).read()))
-            members = {member: _examine(partial(inner.open, member), block_bytes) for member in _names(inner, ".csv")}
+            facts = {member: _examine(partial(inner.open, member), block_bytes) for member in inner.namelist()}
         except _damage(part) as error:
             damage = repr(error)
     if damage:
         yield {"inner_name": name, "member_name": "", "status": BAD_INNER if name else BAD_OUTER, "detail": damage}
         return
-    for member, facts in members.items():
-        record = {"inner_name": name, "member_name": member, **facts}
+    for member in _names(inner, ".csv"):
+        record = {"inner_name": name, "member_name": member, **facts[member]}
         yield from _blocks(partial(inner.open, member), record, block_bytes) if with_text else [record]
 
 
@@ -95,7 +95,7 @@ def gzipped_csv(part: dict, open_file: Opener, block_bytes: int) -> Iterator[dic
 
     record = {"inner_name": "", "member_name": part["part_name"]}
     if part["damage"]:
-        yield {**record, "status": BAD_OUTER, "detail": part["damage"]}
+        yield {**record, "status": BAD_GZIP if part["part_name"] else BAD_OUTER, "detail": part["damage"]}
         return
     try:
         facts = _examine(open_text, block_bytes)

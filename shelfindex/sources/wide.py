@@ -27,7 +27,9 @@ def read_blocks(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> Data
     parts = inbox.decode(candidates, unpack.gzipped_parts, unpack.PART_SCHEMA)
     blocks = csv_text.text_blocks(parts, inbox.task_count(files), unpack.gzipped_csv, block_bytes=block_bytes)
     blocks = evaluate_once(blocks, all_dates=column_dates("header"))
-    first_dates = F.transform("all_dates", lambda day, index: F.when(F.array_position("all_dates", day) == index + 1, day))
+    first_dates = F.transform(
+        "all_dates", lambda day, index: F.when(F.array_position("all_dates", day) == index + 1, day)
+    )
     problem = F.coalesce(
         "problem",
         F.when(~F.exists("header", _BARCODE_COLUMN), "no_barcode_column"),

@@ -31,8 +31,8 @@ class Bundle:
         Everything is computed before the old bundle is touched. A table of an earlier run that is
         not in this one loses its rows and its place in the contents.
         """
-        computed = dict(zip(tables, run_together(self.spark, (partial(_unless_empty, rows) for rows in tables.values()))))
-        current = {name: rows for name, rows in computed.items() if rows is not None}
+        computed = run_together(self.spark, (partial(_unless_empty, rows) for rows in tables.values()))
+        current = {name: rows for name, rows in zip(tables, computed) if rows is not None}
         stale = {name: self.read(name).limit(0) for name in self.names() if name not in current}
         writes = (partial(self._table(name).overwrite, rows) for name, rows in {**stale, **current}.items())
         run_together(self.spark, writes)

@@ -81,7 +81,7 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
         Spark stages the new files and swaps them in only when the whole write has succeeded, so a
-        failed write leaves the old rows readable. ``partitions`` names values of the first
+        failed write leaves the old rows readable. ``partitions`` names values of the only
         partition column that must lose their old rows even if there are no new ones. With ``order``,
         a partition's files, taken by name, hold its rows in that order.
         """

@@ -30,11 +30,12 @@ class BasketRefresh(StreamJob):
         kept.replace_partitions(basket_lines.withColumn("batch_id", F.lit(batch_id)))
 
         lines = kept.read()
+        so_far = self.panel.replacing(price_lines=lines)
         touched_files = lines.where(F.col("batch_id") == batch_id).select("file_id").distinct()
-        touched = cleaning.month_layouts(self.panel.headers).join(touched_files, "file_id")
+        touched = cleaning.month_layouts(so_far.headers).join(touched_files, "file_id")
         months = distinct_values(touched, "month")
 
-        baskets = self.panel.replacing(price_lines=lines).store_baskets_in(F.col("month").isin(months))
+        baskets = so_far.store_baskets_in(F.col("month").isin(months))
         basket_table(self.warehouse).replace_partitions(baskets.select(*BASKET_COLUMNS), months)
         refreshed = [{"month": month, "batch_id": batch_id} for month in months]
         record = local_table(self.panel.spark, refreshed, "month string, batch_id int")

@@ -41,7 +41,13 @@ def write_tables(folder: Path, seed: int = 7) -> None:
     random = Random(seed)
     tables = {
         "price_files": [
-            (file_id, archive, name, days and [random.choice(["precio_", "\tPRECIO_"]) + day for day in days], moment(arrived))
+            (
+                file_id,
+                archive,
+                name,
+                days and [random.choice(["precio_", "\tPRECIO_"]) + day for day in days],
+                moment(arrived),
+            )
             for file_id, archive, name, days, _, arrived in FILES
         ],
         "price_lines": _price_lines(random),
@@ -50,25 +56,37 @@ def write_tables(folder: Path, seed: int = 7) -> None:
         "product_master": _product_master(random),
         "cpi_sheet": _cpi_sheet(),
         "province_shapes": _shapes(),
-        "inbox_files": [(path, moment(f"2024-07-{1 + n % 9:02}"), body) for n, (path, body) in enumerate(inbox_files().items())],
-        "basket_items": [(code, f"ítem, \"{code}\"", f"group {n % 3}", 1 + n % 4, n < 2) for n, code in enumerate(BARCODES)],
+        "inbox_files": [
+            (path, moment(f"2024-07-{1 + n % 9:02}"), body) for n, (path, body) in enumerate(inbox_files().items())
+        ],
+        "basket_items": [
+            (code, f"ítem, \"{code}\"", f"group {n % 3}", 1 + n % 4, n < 2) for n, code in enumerate(BARCODES)
+        ],
         "chain_names": [*CHAINS, ("19", "2", "Fuel Shop", False), ("12", "7", "Alba", False)],
         "provinces": [*PROVINCES, ("Río Sur", "ZZ-S", "South", 50, ["Rio Sur", "Rio Sur", "ZZ-S", None], False, False)],
-        "neighbourhood_boxes": [*BOXES, (3, "Docks", -34.70, -34.68, -58.40, -58.30), (4, "Ñu", -34.5, -34.6, -58.4, -58.5)],
+        "neighbourhood_boxes": [
+            *BOXES, (3, "Docks", -34.70, -34.68, -58.40, -58.30), (4, "Ñu", -34.5, -34.6, -58.4, -58.5)
+        ],
     }
     for name, rows in tables.items():
-        pq.write_table(arrow_table(name, random.sample(rows, len(rows))), folder / f"{name}.parquet", row_group_size=2_000)
+        pq.write_table(
+            arrow_table(name, random.sample(rows, len(rows))), folder / f"{name}.parquet", row_group_size=2_000
+        )
 
 
 def _written(random: Random, key: tuple[int, ...]) -> list[str | None]:
     return [
-        random.choice(JUNK_IDS) if random.random() < 0.01 else random.choice(["{}", "{}", "0{}", "{}.0", " {}\r\n"]).format(part)
+        random.choice(JUNK_IDS)
+        if random.random() < 0.01
+        else random.choice(["{}", "{}", "0{}", "{}.0", " {}\r\n"]).format(part)
         for part in key
     ]
 
 
 def _barcode(random: Random, code: str) -> str | None:
-    return random.choice([None, "", "000", " "]) if random.random() < 0.01 else random.choice(["", "", "00", "\t0"]) + code
+    if random.random() < 0.01:
+        return random.choice([None, "", "000", " "])
+    return random.choice(["", "", "00", "\t0"]) + code
 
 
 def _price_lines(random: Random) -> list[tuple]:
@@ -78,7 +96,8 @@ def _price_lines(random: Random) -> list[tuple]:
             # Nobody sells the last basket product, and one merchant charges the same in all its stores.
             for code in [*BARCODES[:-1], "x1", "X1", str(random.randrange(900, 910))]:
                 for _ in range(1 if store[0] == 12 else random.choice([0, 1, 1, 1, 1, 1, 1, 1, 1, 2, 3])):
-                    price = (int(code) if code.isdigit() else 50) + file_id + (0 if store[0] == 12 else random.randrange(400) / 4)
+                    markup = 0 if store[0] == 12 else random.randrange(400) / 4
+                    price = (int(code) if code.isdigit() else 50) + file_id + markup
                     cells = [
                         random.choice(JUNK_CELLS) if store[0] != 12 and random.random() < 0.06 else f" +{price * unit}"
                         for _ in range(max(len(days or []) + random.choice([0] * 60 + [-1, 1]), 0))
@@ -97,13 +116,19 @@ def _daily_prices(random: Random) -> list[tuple]:
                 received = moment(random.choice([f"{day}T00:00:00", f"{day}T23:59:59", "2024-07-02", "2024-07-20"]))
                 price = random.choice(JUNK_CELLS) if random.random() < 0.08 else str(random.randrange(500, 900) / 100)
                 wording = random.choice([None, "a", "B", "b ", "á", "😀", "ｚ", ""])
-                rows.append((moment(day).date(), received, *_written(random, store), _barcode(random, code), wording, price))
+                rows.append(
+                    (moment(day).date(), received, *_written(random, store), _barcode(random, code), wording, price)
+                )
     return numbered(random.sample(rows, len(rows)))
 
 
 def _store_master(random: Random) -> list[tuple]:
-    capital = [("-34.58", "-58.42"), ("-34.61", "-58.41"), ("-34.56", "-58.5"), ("-34.69", "-58.35"), ("-34.65", "-58.5")]
-    elsewhere = [("-34.56", "-58.535"), ("-31.4", "-64.2"), (None, "-10"), ("0", "0"), ("-34,6", "-58,4"), ("9" * 30, "-58")]
+    capital = [
+        ("-34.58", "-58.42"), ("-34.61", "-58.41"), ("-34.56", "-58.5"), ("-34.69", "-58.35"), ("-34.65", "-58.5")
+    ]
+    elsewhere = [
+        ("-34.56", "-58.535"), ("-31.4", "-64.2"), (None, "-10"), ("0", "0"), ("-34,6", "-58,4"), ("9" * 30, "-58")
+    ]
     provinces = ["Capital", "The City", " ZZ-C\t"] * 2 + ["Plains", "hills", "Rio Sur", "HILLS", " ", None]
     return numbered(
         (
@@ -125,7 +150,14 @@ def _product_master(random: Random) -> list[tuple]:
     for code in codes:
         kind, department = random.choice(list(kinds.items()))
         description = random.choice([str, str.upper])(f"{kind} {random.randrange(9)} g")
-        rows.append((_barcode(random, code), description, random.choice(["Luma", None]), random.choice([department] * 5 + [None])))
+        rows.append(
+            (
+                _barcode(random, code),
+                description,
+                random.choice(["Luma", None]),
+                random.choice([department] * 5 + [None]),
+            )
+        )
     return numbered(rows)
 
 
@@ -141,7 +173,10 @@ def _cpi_sheet() -> list[tuple]:
             ("2024-03", "900", None),
             ("2024-02-29", "850", "210"),
             ("2024-05", "990", None),
-            *((period, "7", "7") for period in ("2023-02-29", "2023-13", "2023-7", "2023-06-01 24:00:00", "Nota", None)),
+            *(
+                (period, "7", "7")
+                for period in ("2023-02-29", "2023-13", "2023-7", "2023-06-01 24:00:00", "Nota", None)
+            ),
         ]
     )
 
@@ -217,12 +252,16 @@ def inbox_files() -> dict[str, bytes]:
         lines = [header, "Última actualización", "9,1,1,700,1,2,3,4,5,6", "9,1,1,700"]
         for store in STORES[::3]:
             for code in random.choices(BARCODES, k=60):
-                cells = (random.choice([*[str(random.randrange(400, 900) * unit)] * 9, "3", "NA", ""]) for _ in range(3))
+                cells = (
+                    random.choice([*[str(random.randrange(400, 900) * unit)] * 9, "3", "NA", ""]) for _ in range(3)
+                )
                 lines.append(",".join([*map(str, store), f"0{code}", *cells]))
         return gzip.compress("\n".join(lines).replace(",", delimiter).encode("latin-1"))
 
     july = wide("id_comercio,id_bandera,id_sucursal,id_producto,precio_20240701,PRECIO_20240701,precio_20240801", 100)
-    august = wide("id_comercio,id_bandera,id_sucursal,productos_ean_13,precio_20240832,precio_20240802,precio_20240801", 1, "|")
+    august = wide(
+        "id_comercio,id_bandera,id_sucursal,productos_ean_13,precio_20240832,precio_20240802,precio_20240801", 1, "|"
+    )
     store_sheet = [
         ["id_comercio", " ID Bandera", "id_sucursal", "Tipo de local", "LAT", "latitud", "lng", None, "Id Provincia"],
         [9, "01", 1.0, "Super", -34.58, 1, "-58.42", "stray", "ZZ-C"],
@@ -231,13 +270,18 @@ def inbox_files() -> dict[str, bytes]:
         ["s/d", 1, 2],
         [None] * 10 + ["far right"],
     ]
-    product_sheet = [["Marca", "Código EAN", "id_producto", "descripcion"], ["<Luma> & co", 7790001234567, "1", " Sal "], ["", " 007"]]
+    product_sheet = [
+        ["Marca", "Código EAN", "id_producto", "descripcion"],
+        ["<Luma> & co", 7790001234567, "1", " Sal "],
+        ["", " 007"],
+    ]
     return {
         "diarios/a/2024-07-01.zip": daily,
         "diarios/b/2024-07-01.zip": daily,
         "diarios/a/2024-07-02.zip": daily[:-40],
         "diarios/a/2024-07-03.zip": b"",
         "diarios/a/2024-07-04.zip": zipped({}),
+        "diarios/a/2024-07-05.zip": zipped({"lote_9.zip": zipped(lot, ZIP_STORED).replace(b"ignored", b"IGNORED")}),
         "diarios/a/007 [x]=1%.zip": zipped({"lote_19.zip": zipped({"p.csv": f"{key}|id_producto\n19|1|1|700\n"})}),
         "diarios/a/.zip": zipped({"lote_9.zip": zipped(lot)}),
         "semestrales/a/072024_pais_parte1.csv.gz": july,

@@ -87,7 +87,9 @@ class Line:
             "stores": "lat|sucursalnombre",
             "merchants": "^(razon_social|bandera_nombre)$",
         }
-        return next((kind for kind, marks in patterns.items() if any(re.search(marks, n) for n in self.header)), "ignored")
+        return next(
+            (kind for kind, marks in patterns.items() if any(re.search(marks, n) for n in self.header)), "ignored"
+        )
 
 
 def csv_lines(origin: tuple[str, ...], content: bytes) -> Iterator[Line]:
@@ -108,9 +110,10 @@ def csv_lines(origin: tuple[str, ...], content: bytes) -> Iterator[Line]:
 def members(content: bytes, suffix: str) -> dict[str, bytes] | None:
     try:
         archive = ZipFile(io.BytesIO(content))
-        return {name: archive.read(name) for name in archive.namelist() if name.endswith(suffix)}
+        contents = {name: archive.read(name) for name in archive.namelist()}
     except (BadZipFile, zlib.error):
         return None
+    return {name: content for name, content in contents.items() if name.endswith(suffix)}
 
 
 def daily_members(data_dir: str) -> Iterator[tuple[tuple[str, str, str], str, bytes | None]]:
@@ -174,7 +177,10 @@ def wide_baskets(data_dir: str) -> Iterator[tuple]:
     national = {key: fmean(map(own.get, keys)) for key, keys in grouped(own, lambda key: key[1:]).items()}
     for (store, month), keys in grouped(own, lambda key: key[:2]).items():
         if len(keys) >= 20:
-            costs = (own.get((store, month, code), national.get((month, code), 0)) * basket[code]["cantidad"] for code in basket)
+            costs = (
+                own.get((store, month, code), national.get((month, code), 0)) * basket[code]["cantidad"]
+                for code in basket
+            )
             yield *store, month, sum(costs), len(keys), len(basket) - len(keys)
 
 
@@ -197,7 +203,8 @@ def _cells(parts: dict[str, bytes]) -> Iterator[tuple]:
     targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
     for sheet_no, sheet in enumerate(elements("xl/workbook.xml", "sheet"), start=1):
         for cell in elements(f"xl/{targets[sheet.getAttribute('r:id')]}", "c"):
-            value = shared[int(text(cell, "v"))] if cell.getAttribute("t") == "s" else text(cell, "v") or text(cell, "t")
+            stored = text(cell, "v") or text(cell, "t")
+            value = shared[int(stored)] if cell.getAttribute("t") == "s" else stored
             letter, row_no = re.fullmatch(r"([A-Z])([0-9]+)", cell.getAttribute("r")).groups()
             if value:
                 yield sheet_no, int(row_no), ord(letter) - ord("A") + 1, sheet.getAttribute("name"), value
@@ -206,7 +213,9 @@ def _cells(parts: dict[str, bytes]) -> Iterator[tuple]:
 def sheet_lines(data_dir: str, file_name: str) -> Iterator[Line]:
     cells = (cell for cell in workbook_cells(data_dir) if cell[0].endswith(f"/{file_name}") and cell[1] == 1)
     for path, sheet in grouped(cells, lambda cell: cell[0]).items():
-        rows = {row_no: {cell[3]: cell[5] for cell in row} for row_no, row in grouped(sheet, lambda cell: cell[2]).items()}
+        rows = {
+            row_no: {cell[3]: cell[5] for cell in row} for row_no, row in grouped(sheet, lambda cell: cell[2]).items()
+        }
         header = rows.pop(1, {})
         names = [name.strip(BLANKS).lower().replace(" ", "_") for name in header.values()]
         for row_no, row in rows.items():

@@ -20,7 +20,9 @@ from shelfindex.sources.catalog import SCHEMAS
 STORE = "merchant_id bigint, banner_id bigint, store_id bigint"
 
 BASKET = [("1", "salt", "pantry", 2, True), ("2", "oil", "pantry", 1, False), ("3", "soap", "home", 4, False)]
-CHAINS = [("9", "1", "Alba", False), ("9", "2", "Alba Mini", False), ("12", None, "Brisa", False), ("19", None, "Fuel", True)]
+CHAINS = [
+    ("9", "1", "Alba", False), ("9", "2", "Alba Mini", False), ("12", None, "Brisa", False), ("19", None, "Fuel", True)
+]
 PROVINCES = [
     ("Capital", "ZZ-C", "Centre", 600, ["The City"], True, True),
     ("Plains", "ZZ-P", "Centre", 300, [], False, True),
@@ -47,10 +49,13 @@ def inbox(spark: SparkSession, files: Mapping[str, bytes], arrived: str = "2024-
     return frame(spark, "inbox_files", [(path, moment(arrived), content) for path, content in files.items()])
 
 
-def small_panel(spark: SparkSession, method: Method = Method(min_own_products=2), **tables: Iterable[Sequence]) -> Panel:
+def small_panel(
+    spark: SparkSession, method: Method = Method(min_own_products=2), **tables: Iterable[Sequence]
+) -> Panel:
     """A panel with a three-product basket, of which a store needs two, plus the given tables."""
     defaults = {"basket_items": BASKET, "chain_names": CHAINS, "provinces": PROVINCES, "neighbourhood_boxes": BOXES}
-    return Panel(Catalog(spark, **{name: frame(spark, name, rows) for name, rows in {**defaults, **tables}.items()}), method)
+    frames = {name: frame(spark, name, rows) for name, rows in {**defaults, **tables}.items()}
+    return Panel(Catalog(spark, **frames), method)
 
 
 def numbered(rows: Iterable[Sequence]) -> list[tuple]:
@@ -58,7 +63,9 @@ def numbered(rows: Iterable[Sequence]) -> list[tuple]:
     return [(number, *row) for number, row in enumerate(rows, start=1)]
 
 
-def zipped(members: Mapping[str, bytes | str] | Iterable[tuple[str, bytes | str]], compression: int = ZIP_DEFLATED) -> bytes:
+def zipped(
+    members: Mapping[str, bytes | str] | Iterable[tuple[str, bytes | str]], compression: int = ZIP_DEFLATED
+) -> bytes:
     buffer = io.BytesIO()
     with ZipFile(buffer, "w", compression) as archive, warnings.catch_warnings():
         warnings.filterwarnings("ignore", "Duplicate name")
@@ -90,10 +97,12 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], inline: bool = False) ->
     parts = {}
     for name, rows in sheets.items():
         data = "".join(row(number, values) for number, values in enumerate(rows, start=1))
-        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+        sheet = f"<worksheet {main}><sheetData>{data}</sheetData></worksheet>"
+        parts[f"xl/worksheets/sheet{numbers[name]}.xml"] = sheet
     listed = "".join(f'<sheet name="{name}" sheetId="{n}" r:id="r{n}"/>' for name, n in numbers.items())
     links = "".join(
-        f'<Relationship Id="r{n}" Type="{relations}/worksheet" Target="worksheets/sheet{n}.xml"/>' for n in numbers.values()
+        f'<Relationship Id="r{n}" Type="{relations}/worksheet" Target="worksheets/sheet{n}.xml"/>'
+        for n in numbers.values()
     )
     links += f'<Relationship Id="s" Type="{relations}/sharedStrings" Target="/xl/sharedStrings.xml"/>'
     parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{relations}"><sheets>{listed}</sheets></workbook>'

@@ -30,7 +30,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
         result = result.toArrow()
     if isinstance(result, pa.Table):
         result = zip(*(column.to_pylist() for column in result.columns))
-    rows = [tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in result]
+    rows = [
+        tuple(value.replace(tzinfo=None) if isinstance(value, datetime) else value for value in row) for row in result
+    ]
     return sorted(rows, key=_order)
 
 

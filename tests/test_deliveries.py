@@ -74,7 +74,8 @@ def test_directories(spark, data_dir, kind, query):
 
 
 def test_figures_per_archive(spark, data_dir, stores, products):
-    by_archive, excluded = grouped(slow.daily_lines(data_dir, "products"), lambda line: line.origin[0]), slow.excluded(data_dir)
+    by_archive = grouped(slow.daily_lines(data_dir, "products"), lambda line: line.origin[0])
+    excluded = slow.excluded(data_dir)
 
     def figures(path: str) -> tuple:
         kept = [line for line in by_archive[path] if line.store[0] not in excluded]
@@ -89,7 +90,9 @@ def test_figures_per_archive(spark, data_dir, stores, products):
             sum(stores.get(line.store, {}).get("province") is not None for line in kept),
         )
 
-    paths = [file["file_path"] for file in slow.table(data_dir, "inbox_files") if file["file_path"].startswith("diarios/")]
+    paths = [
+        file["file_path"] for file in slow.table(data_dir, "inbox_files") if file["file_path"].startswith("diarios/")
+    ]
     assert_rows(deliveries.daily_archive_job(spark, data_dir), map(figures, paths))
 
 
@@ -153,7 +156,13 @@ def test_store_workbooks(spark, data_dir):
 def test_product_workbooks(spark, data_dir):
     attributes = ["descripcion", "marca", "rubro", "categoria", "subcategoria", "proveedor"]
     expected = [
-        (*line.origin, line.line_no, raw := line.first(".*(ean|id_producto).*"), slow.barcode(raw), *map(line.first, attributes))
+        (
+            *line.origin,
+            line.line_no,
+            raw := line.first(".*(ean|id_producto).*"),
+            slow.barcode(raw),
+            *map(line.first, attributes),
+        )
         for line in slow.sheet_lines(data_dir, "productos.xlsx")
     ]
     assert_rows(deliveries.ingest_product_workbooks(spark, data_dir), expected)
@@ -173,10 +182,13 @@ def test_national_series_from_deliveries(spark, sample_dir):
     population = {row["provincia"]: row["poblacion"] for row in slow.table(sample_dir, "provinces")}
     province = {row[:3]: row[3] for row in rows_of(deliveries.workbook_store_dimension(spark, sample_dir))}
     expected = Counter()
-    for (month, name), baskets in grouped(slow.wide_baskets(sample_dir), lambda row: (row[3], province.get(row[:3]))).items():
+    by_province = grouped(slow.wide_baskets(sample_dir), lambda row: (row[3], province.get(row[:3])))
+    for (month, name), baskets in by_province.items():
         expected[month] += fmean(row[4] for row in baskets) * population.get(name, 0) / sum(population.values())
     assert len(expected) == 2
-    assert_rows(deliveries.delivered_national_basket(spark, sample_dir).select("month", "national_value"), expected.items())
+    assert_rows(
+        deliveries.delivered_national_basket(spark, sample_dir).select("month", "national_value"), expected.items()
+    )
 
 
 def test_delivery_audit_names_every_reason(spark, awkward_dir):

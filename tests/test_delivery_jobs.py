@@ -23,7 +23,9 @@ KEY = "id_comercio|id_bandera|id_sucursal"
 
 
 def archive(*barcodes: str, broken: bool = False) -> bytes:
-    prices = "\n".join([f"{KEY}|id_producto|productos_precio_lista|Promo", *(f"9|1|1|{code}|10|2x1" for code in barcodes)])
+    prices = "\n".join(
+        [f"{KEY}|id_producto|productos_precio_lista|Promo", *(f"9|1|1|{code}|10|2x1" for code in barcodes)]
+    )
     lot = zipped({"p.csv": prices, "s.csv": f"{KEY}|sucursales_latitud\n9|1|1|-34"})
     return zipped({"lote_9.zip": lot, **({"lote_12.zip": b"made-up damage"} if broken else {})})
 
@@ -37,7 +39,8 @@ def write_files(folder: Path, files: dict[str, bytes]) -> str:
 
 def test_reloading_an_archive_replaces_only_its_rows(spark, warehouse):
     def load(files: dict[str, bytes]):
-        return daily_archives.load_products(building.inbox(spark, files), warehouse).read().select("file_path", "product_id")
+        table = daily_archives.load_products(building.inbox(spark, files), warehouse)
+        return table.read().select("file_path", "product_id")
 
     load({"a/mon.zip": archive("1", "2"), "b/mon.zip": archive("3"), "a/tue.zip": archive("4")})
     assert_rows(load({"a/mon.zip": archive("5")}), [("a/mon.zip", "5"), ("b/mon.zip", "3"), ("a/tue.zip", "4")])
@@ -79,7 +82,9 @@ def test_archives_are_processed_without_masters_and_each_is_logged(spark, wareho
 
 def test_one_days_universe_is_exported_most_reported_first(spark, warehouse):
     files = building.inbox(spark, {"mon.zip": archive(*"1222334444"), "tue.zip": archive("9")})
-    exports = daily_archives.export_universe(small_panel(spark, store_master=[], product_master=[]), warehouse, files, day="mon")
+    exports = daily_archives.export_universe(
+        small_panel(spark, store_master=[], product_master=[]), warehouse, files, day="mon"
+    )
     assert exports.values() == ["mon"] and exports.table("provinces").partitions() == []
     written = sorted(Path(exports.table("products").path).rglob("*.parquet"))
     assert [code for file in written for code in pq.read_table(file)["product_id"].to_pylist()] == list("4231")
@@ -89,8 +94,12 @@ def test_one_day_of_the_province_table_is_replaced(spark, warehouse):
     days = [date(2024, 7, 1), date(2024, 7, 2)]
 
     def run(price: str, day: date | None):
-        feed = numbered((when, moment("2024-07-03"), "9", "1", "1", code, None, price) for when in days for code in "123")
-        panel = small_panel(spark, daily_prices=feed, store_master=[(1, "9", "1", "1", None, None, None, None, "Hills")])
+        feed = numbered(
+            (when, moment("2024-07-03"), "9", "1", "1", code, None, price) for when in days for code in "123"
+        )
+        panel = small_panel(
+            spark, daily_prices=feed, store_master=[(1, "9", "1", "1", None, None, None, None, "Hills")]
+        )
         return daily_baskets.rank_provinces(panel, warehouse, day).read().select("price_date", "mean_basket")
 
     run("10", None)
@@ -132,7 +141,9 @@ def test_the_latest_workbook_prevails(spark, warehouse):
     files = delivery("new", "2024-02-01", "Luma", "2,5").union(delivery("old", "2024-01-01", "Sol", "1"))
     assert importing.import_sheets(files, warehouse) == ["product_master", "cpi_sheet"]
     panel = small_panel(spark).replacing(**importing.imported_tables(warehouse))
-    assert_rows(panel.product_dimension().select("product_id", "brand"), [("1", "Luma"), ("new", "Luma"), ("old", "Sol")])
+    assert_rows(
+        panel.product_dimension().select("product_id", "brand"), [("1", "Luma"), ("new", "Luma"), ("old", "Sol")]
+    )
     assert_rows(cpi_series(panel.tables["cpi_sheet"]), [("2023-05", 2.5, 7.0, None, None)])
 
 
@@ -141,7 +152,9 @@ def test_from_raw_files_to_reports_on_the_command_line(spark, tmp_path, warehous
         lines = [f"{KEY}|id_producto|precio_{day}", *(f"9|1|1|{code}|{cents}" for code in awkward.BARCODES[:20])]
         return gzip.compress("\n".join(lines).encode())
 
-    halves = {"052023_pais_parte1.csv.gz": half("20230501", 20_000), "052023_pais_parte2.csv.gz": half("20230520", 30_000)}
+    halves = {
+        "052023_pais_parte1.csv.gz": half("20230501", 20_000), "052023_pais_parte2.csv.gz": half("20230520", 30_000)
+    }
     shape = {"properties": {"name": "ZZ-C"}, "geometry": {"type": "Polygon", "coordinates": [[[0, 0], [2, 4]]]}}
     stores = [[*KEY.split("|"), "Provincia", "lat", "lng"], [9, 1, 1, "The City", -34.58, -58.42]]
     delivered = {
@@ -155,7 +168,9 @@ def test_from_raw_files_to_reports_on_the_command_line(spark, tmp_path, warehous
         "provinces": building.PROVINCES,
         "neighbourhood_boxes": building.BOXES,
     }
-    as_json = {f"{name}.json": "\n".join(map(json.dumps, arrow_table(name, rows).to_pylist())) for name, rows in lists.items()}
+    as_json = {
+        f"{name}.json": "\n".join(map(json.dumps, arrow_table(name, rows).to_pylist())) for name, rows in lists.items()
+    }
     raw = write_files(tmp_path / "raw", delivered)
     data = write_files(tmp_path / "data", {name: text.encode() for name, text in as_json.items()})
 
@@ -164,7 +179,9 @@ def test_from_raw_files_to_reports_on_the_command_line(spark, tmp_path, warehous
 
     assert run("import-files", "--shapes", f"{raw}/shapes.json") == 0
     assert run("month-report", "--month", "2023-05") == run("province-map") == 0
-    assert_rows(warehouse.table("month_reports/summary", "month").read().select("month", "mean_basket"), [("2023-05", 5000.0)])
+    assert_rows(
+        warehouse.table("month_reports/summary", "month").read().select("month", "mean_basket"), [("2023-05", 5000.0)]
+    )
     assert_rows(
         warehouse.table("province_map").read().selectExpr("province", "province_value", "rings[0].lats"),
         [("Capital", 5000.0, [0.0, 4.0])],

@@ -55,7 +55,9 @@ def test_the_price_model_beats_the_national_mean(spark, sample_dir, warehouse):
     scored = training.train_price_model(Panel.open(spark, sample_dir), warehouse)
     assert_rows(scored.drop("predicted_price"), run_sql(statement("held_out_prices"), sample_dir))
     rows = scored.toPandas().dropna(subset="baseline_price")
-    model_error, baseline_error = ((rows[name] / rows.actual_price - 1).abs().mean() for name in ("predicted_price", "baseline_price"))
+    model_error, baseline_error = (
+        (rows[name] / rows.actual_price - 1).abs().mean() for name in ("predicted_price", "baseline_price")
+    )
     assert len(rows) >= 500 and rows.predicted_price.between(0, np.inf, inclusive="neither").all()
     assert model_error < 0.8 * baseline_error
     assert_rows(warehouse.table("price_model_errors").read(), [(len(rows), float(model_error), float(baseline_error))])
@@ -73,7 +75,9 @@ def test_predictions_depend_on_neither_held_out_prices_nor_partitioning(spark, a
     panel = Panel.open(spark, awkward_dir)
     original = predictions(panel, "original")
     factor = F.when(imputation.is_held_out(panel.basket), 3).otherwise(1)
-    monkeypatch.setattr(Panel, "own_prices", panel.own_prices.withColumn("mean_price", F.col("mean_price") * factor).repartition(5))
+    monkeypatch.setattr(
+        Panel, "own_prices", panel.own_prices.withColumn("mean_price", F.col("mean_price") * factor).repartition(5)
+    )
     assert predictions(Panel.open(spark, awkward_dir), "tampered") == original
 
 
@@ -84,7 +88,8 @@ def test_the_department_model_halves_the_errors_of_guessing(spark, sample_dir, w
     assert dict(zip(rows.product_id, rows.split)) == dict(zip(products.product_id, splits))
 
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
-    model_errors, guess_errors = (test.predicted_department != test.department), (test.department != train.department.mode()[0])
+    model_errors = test.predicted_department != test.department
+    guess_errors = test.department != train.department.mode()[0]
     assert len(test) >= 200 and model_errors.sum() <= guess_errors.sum() / 2
     assert rows.confidence.between(0, 1).all() and rows.predicted_department.isin(train.department).all()
     assert_rows(
@@ -110,4 +115,6 @@ def test_departments_ignore_case_and_test_labels(spark, warehouse):
 @pytest.mark.parametrize(("department", "expected"), [(None, (None, None)), ("Home", ("Home", 1.0))])
 def test_departments_with_no_or_one_known_department(spark, warehouse, department, expected):
     panel = small_panel(spark, product_master=[(1, "1", "Jabón", None, department), (2, "2", "Arroz")])
-    assert_rows(training.train_department_model(panel, warehouse).select("predicted_department", "confidence"), [expected] * 2)
+    assert_rows(
+        training.train_department_model(panel, warehouse).select("predicted_department", "confidence"), [expected] * 2
+    )

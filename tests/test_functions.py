@@ -82,4 +82,6 @@ def test_change_from_zero_is_null(spark):
 
 def test_colour_ramp(spark):
     colours = {0.0: "#2ecc71", 0.25: "#90c840", 0.5: "#f1c40f", 1.0: "#e74c3c"}
-    assert_rows(frame(spark, "at double", zip(colours)).select("at", geometry.ramp_colour(F.col("at"))), colours.items())
+    assert_rows(
+        frame(spark, "at double", zip(colours)).select("at", geometry.ramp_colour(F.col("at"))), colours.items()
+    )

@@ -27,7 +27,9 @@ def one_file(*days: str) -> list[tuple]:
 @pytest.fixture(scope="module")
 def three_stores(spark):
     """The first store has everything, the second lacks soap, and the third has too little for a basket."""
-    prices = [("1", "1", "100"), ("1", "2", "200"), ("1", "3", "50"), ("2", "1", "120"), ("2", "2", "220"), ("3", "3", "80")]
+    prices = [
+        ("1", "1", "100"), ("1", "2", "200"), ("1", "3", "50"), ("2", "1", "120"), ("2", "2", "220"), ("3", "3", "80")
+    ]
     places = [("1", "Capital", "Alta"), ("2", "Plains", " Baja "), ("3", "Hills", "Alta")]
     return small_panel(
         spark,
@@ -47,7 +49,9 @@ def test_cleaning_keeps_the_last_real_price(spark):
         ("Última actualización: 2026-05-01", None, None, "1", ["7", "7"]),
     ]
     panel = small_panel(
-        spark, price_files=one_file("20260401", "20260402", "20260431"), price_lines=numbered((1, *line) for line in lines)
+        spark,
+        price_files=one_file("20260401", "20260402", "20260431"),
+        price_lines=numbered((1, *line) for line in lines),
     )
     report = scale.scale_report(panel.anchor_prices(), panel.headers.select("file_id"))
     assert_rows(report, [(1, 4, 102500.0, 100, None)])
@@ -81,7 +85,9 @@ def test_counting_finds_the_same_factor_as_the_median(spark):
     random, values = Random(3), [29.0, 30.0, 7e3, 9_999.0, 1e4, 10_001.0, 999_999.0, 1e6, 1_000_001.0, 1e10, 2e10]
     samples = [[value] for value in values] + [random.choices(values, k=random.randint(0, 6)) for _ in range(400)]
     files = frame(spark, "file_id bigint", zip(range(len(samples))))
-    anchors = frame(spark, "file_id bigint, raw_price double", [(n, x) for n, sample in enumerate(samples) for x in sample])
+    anchors = frame(
+        spark, "file_id bigint, raw_price double", [(n, x) for n, sample in enumerate(samples) for x in sample]
+    )
     medians = [np.median(sample or [0]) for sample in samples]
     expected = [100 if 1e4 < median <= 1e6 else 10_000 if 1e6 < median <= 1e10 else 1 for median in medians]
     assert expected[: len(values)] == [1, 1, 1, 1, 1, 100, 100, 100, 10_000, 10_000, 1]
@@ -109,16 +115,19 @@ def test_line_items_add_up_to_the_basket(three_stores):
 def test_a_missing_province_lowers_the_national_value_unless_weights_are_rescaled(three_stores):
     provinces = three_stores.province_baskets()
     assert_rows(rollups.national_baskets(provinces), [("2026-04", 576.0, 0.9, 2, 2)])
-    assert_rows(rollups.national_baskets(provinces, rescale_weights=True).select("national_value"), [(640.0,)])
+    assert_rows(rollups.national_baskets(rollups.rescale_weights(provinces)).select("national_value"), [(640.0,)])
     assert_rows(rollups.region_baskets(provinces), [("Centre", "2026-04", 660.0, 2, 2)])
 
 
 def test_named_sets_of_towns(spark, three_stores):
-    members = [("all", "Capital", "Alta"), ("all", "Capital", "Alta "), ("all", "Plains", "Baja"), ("low", "Plains", "Baja")]
+    members = [
+        ("all", "Capital", "Alta"), ("all", "Capital", "Alta "), ("all", "Plains", "Baja"), ("low", "Plains", "Baja")
+    ]
     zones = frame(spark, "zone string, province string, locality string", members)
     located = three_stores.locate(three_stores.store_baskets(), "province", "locality")
     assert_rows(
-        rollups.locality_baskets(located, zones), [("2026-04", "all", 2, 660.0, 0.0), ("2026-04", "low", 1, 720.0, 100 / 11)]
+        rollups.locality_baskets(located, zones),
+        [("2026-04", "all", 2, 660.0, 0.0), ("2026-04", "low", 1, 720.0, 100 / 11)],
     )
 
 
@@ -161,7 +170,9 @@ def official(spark):
 def test_comparison_across_a_gap_and_a_masked_month(national, official):
     compared = series.compare_with_cpi(national, official, "2023-05", masked_months=["2023-06"])
     assert_rows(
-        compared.select("month", "basket_index", "change_pct", "cpi_index", "cpi_change_pct", "index_gap", "change_gap"),
+        compared.select(
+            "month", "basket_index", "change_pct", "cpi_index", "cpi_change_pct", "index_gap", "change_gap"
+        ),
         [
             ("2023-05", 100.0, None, 100.0, 25.0, 0.0, None),
             ("2023-06", 110.0, None, 105.0, 5.0, 5.0, None),
@@ -202,7 +213,9 @@ def test_near_ties_go_by_name_and_small_groups_can_be_left_out(spark):
 def test_dispersion(spark):
     totals = frame(spark, TOTALS, [*((9, 1, n, "2024-01", 100.0 * n) for n in range(1, 5)), (9, 1, 1, "2024-02", 2.5)])
     assert_rows(
-        dispersion.basket_statistics(totals).selectExpr("p5", "p25", "p50", "p95", "round(std_basket, 4)", "p90_p10_gap"),
+        dispersion.basket_statistics(totals).selectExpr(
+            "p5", "p25", "p50", "p95", "round(std_basket, 4)", "p90_p10_gap"
+        ),
         [(115.0, 175.0, 250.0, 385.0, 129.0994, 24 / 13), (2.5, 2.5, 2.5, 2.5, None, 0.0)],
     )
     assert_rows(dispersion.month_summaries(series.one_month(totals)), [("2024-02", 1, 2.0, 2.0, 2.0, 2.0, None)])
@@ -226,7 +239,10 @@ def many_slices(spark):
 def skewed_values() -> list[tuple]:
     """One group has most rows, and a third of all rows have the same value."""
     random = Random(5)
-    values = [(random.choice("aaaaab"), random.choice([50.0, random.uniform(0, 99), random.randrange(99)])) for _ in range(6000)]
+    values = [
+        (random.choice("aaaaab"), random.choice([50.0, random.uniform(0, 99), random.randrange(99)]))
+        for _ in range(6000)
+    ]
     return numbered([*values, ("lone", 3.0)])
 
 

@@ -56,7 +56,8 @@ def test_periods_are_replaced_one_at_a_time(spark, panel, warehouse):
     period_series.process_periods(panel, warehouse, ["2023A"])
     assert_rows(national(warehouse), NATIONAL)
 
-    assert period_series.process_periods(panel_of(spark, store_master=STORES, price_lines=[]), warehouse, ["2023A"]) == []
+    without_lines = panel_of(spark, store_master=STORES, price_lines=[])
+    assert period_series.process_periods(without_lines, warehouse, ["2023A"]) == []
     assert_rows(national(warehouse), NATIONAL[2:])
 
 
@@ -137,7 +138,8 @@ def test_unreadable_bundles_and_absent_tables_are_skipped_and_reported(spark, pa
 
 
 def test_the_default_month_is_reported_and_a_rerun_replaces_it(panel, warehouse):
-    assert month_report.report_month(panel, warehouse) == month_report.report_month(panel, warehouse, "2023-07") == "2023-07"
+    assert month_report.report_month(panel, warehouse) == "2023-07"
+    assert month_report.report_month(panel, warehouse, "2023-07") == "2023-07"
     reports = month_report.month_reports(warehouse)
     assert_rows(reports.table("summary").read(), [("2023-07", 2, 910.0, 910.0, 910.0, 910.0, 0.0, 1)])
     assert_rows(reports.table("store_map").read().select("store_id", "chain"), [(1, "Alba")])
@@ -148,7 +150,8 @@ def test_the_default_month_is_reported_and_a_rerun_replaces_it(panel, warehouse)
 
 
 @pytest.mark.parametrize(
-    ("month", "reason"), [("2021-01", "has an archive"), ("2023-06", "fewer than 2 files"), ("2022-06", "enough products")]
+    ("month", "reason"),
+    [("2021-01", "has an archive"), ("2023-06", "fewer than 2 files"), ("2022-06", "enough products")],
 )
 def test_a_month_is_refused_with_the_reason(panel, warehouse, month, reason):
     with pytest.raises(MonthRefused, match=f"{month}.*{reason}"):
@@ -167,14 +170,18 @@ def test_publishing_needs_only_the_stored_baskets(spark, panel, warehouse):
 
     stored_baskets.store_baskets(panel, warehouse)
     latest = stored_baskets.publish_rankings(without_prices, warehouse)
-    assert_rows(latest.select("month", "report", "mean_basket"), [("2023-07", name, 910.0) for name in ("chain", "metro_chain")])
+    assert_rows(
+        latest.select("month", "report", "mean_basket"), [("2023-07", name, 910.0) for name in ("chain", "metro_chain")]
+    )
     may = stored_baskets.publish_store_map(without_prices, warehouse, "2023-05")
     assert_rows(may.select("month", "basket_total"), [("2023-05", 700.0)])
 
 
 def test_one_semester_is_reloaded(spark, panel, warehouse):
     def stored() -> list[tuple]:
-        return rows_of(stored_baskets.semester_table(warehouse).read().select("month", "basket_total", "load_no").distinct())
+        return rows_of(
+            stored_baskets.semester_table(warehouse).read().select("month", "basket_total", "load_no").distinct()
+        )
 
     first_half = [("2023-05", 700.0, 1), ("2023-06", 770.0, 1)]
     stored_baskets.load_semesters(panel, warehouse, 1, arrived_before=moment("2023-08-10"))

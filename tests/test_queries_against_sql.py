@@ -13,7 +13,9 @@ from shelfindex import Panel, plans
 from shelfindex.plans.statements import SQL_FOLDER, statement
 from tests.comparing import assert_matches_sql
 
-MODULES = [importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+MODULES = [
+    importlib.import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)
+]
 QUERIES = {
     name: query
     for module in MODULES

@@ -37,7 +37,10 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
 
 
 def test_any_text_can_name_a_partition(spark, warehouse):
-    rows = [(value, n) for n, value in enumerate(["", "007", "2024-07-01", "a/b=c%41", "[x]{y,z}*", " é+", "_hidden", "null"])]
+    rows = [
+        (value, n)
+        for n, value in enumerate(["", "007", "2024-07-01", "a/b=c%41", "[x]{y,z}*", " é+", "_hidden", "null"])
+    ]
     table = warehouse.table("amounts", "part")
     table.replace_partitions(frame(spark, ROWS, rows))
     assert_rows(table.read(), rows)
@@ -67,7 +70,8 @@ def test_a_bundle_round_trips_exactly(spark, warehouse, file_format):
 
 def test_a_bundle_skips_empty_tables_and_keeps_nothing_stale(spark, warehouse):
     bundle, rows = warehouse.bundle("report", "csv"), frame(spark, ROWS, [("old", 1)])
-    assert bundle.write({"kept": rows, "emptied": rows, "dropped": rows, "never": rows.limit(0)}) == ["kept", "emptied", "dropped"]
+    written = bundle.write({"kept": rows, "emptied": rows, "dropped": rows, "never": rows.limit(0)})
+    assert written == ["kept", "emptied", "dropped"]
     assert not Path(bundle.path, "never").exists()
 
     bundle.write({"kept": frame(spark, ROWS, [("new", 2)]), "emptied": rows.limit(0)})

@@ -61,18 +61,31 @@ def test_late_lines_refresh_just_their_months(spark, warehouse, deliver):
     assert job.result().count() == 2
     assert sorted(Path(basket_table(warehouse).path, "month=2024-02").iterdir()) == february
     assert_rows(
-        job.table("refreshed_months", "batch_id").read(), [("2024-01", 0), ("2024-02", 0), ("2024-01", 1), ("2024-01", 2)]
+        job.table("refreshed_months", "batch_id").read(),
+        [("2024-01", 0), ("2024-02", 0), ("2024-01", 1), ("2024-01", 2)],
     )
 
 
 def test_the_latest_day_wins_and_unusable_rows_erase_nothing(spark, warehouse, deliver):
     job = LatestPrices(small_panel(spark), warehouse)
-    first = [feed_row(1, TUESDAY, "1", "7", "20"), feed_row(2, MONDAY, "2", "7", "30"), feed_row(3, MONDAY, "3", "7", "40")]
+    first = [
+        feed_row(1, TUESDAY, "1", "7", "20"), feed_row(2, MONDAY, "2", "7", "30"), feed_row(3, MONDAY, "3", "7", "40")
+    ]
     deliver(job, [])
     deliver(job, first)
-    deliver(job, [feed_row(9, MONDAY, "1", "7", "10"), feed_row(8, MONDAY, "2", "07", "31"), feed_row(7, TUESDAY, "3", "7", "1")])
+    deliver(
+        job,
+        [
+            feed_row(9, MONDAY, "1", "7", "10"),
+            feed_row(8, MONDAY, "2", "07", "31"),
+            feed_row(7, TUESDAY, "3", "7", "1"),
+        ],
+    )
     job.apply(frame(spark, "daily_prices", first), 1)
-    assert_rows(job.result().select("store_id", "price_date", "price"), [(1, TUESDAY, 20.0), (2, MONDAY, 31.0), (3, MONDAY, 40.0)])
+    assert_rows(
+        job.result().select("store_id", "price_date", "price"),
+        [(1, TUESDAY, 20.0), (2, MONDAY, 31.0), (3, MONDAY, 40.0)],
+    )
 
 
 def test_a_crash_while_shards_are_swapped_loses_nothing(spark, warehouse, deliver, monkeypatch):
@@ -92,10 +105,17 @@ def test_a_crash_while_shards_are_swapped_loses_nothing(spark, warehouse, delive
 
 def test_a_stores_products_add_up_across_batches(spark, warehouse, deliver):
     job = FeedMonitor(small_panel(spark), warehouse)
-    deliver(job, [feed_row(1, MONDAY, "1", "1", "9"), feed_row(2, MONDAY, "2", "1", "9"), feed_row(3, TUESDAY, "1", "1", "9")])
+    deliver(
+        job,
+        [feed_row(1, MONDAY, "1", "1", "9"), feed_row(2, MONDAY, "2", "1", "9"), feed_row(3, TUESDAY, "1", "1", "9")],
+    )
     assert_rows(job.result(), [(MONDAY, 9, 2, 0, 2, 0), (TUESDAY, 9, 1, 0, 1, 0)])
 
-    second = [feed_row(4, MONDAY, "1", "2", "9", "2024-09-01"), feed_row(5, MONDAY, "2", "1", "9"), feed_row(6, MONDAY, "2", "2", "4")]
+    second = [
+        feed_row(4, MONDAY, "1", "2", "9", "2024-09-01"),
+        feed_row(5, MONDAY, "2", "1", "9"),
+        feed_row(6, MONDAY, "2", "2", "4"),
+    ]
     deliver(job, second)
     job.apply(frame(spark, "daily_prices", second), 1)
     assert_rows(job.result(), [(MONDAY, 9, 5, 1, 2, 1), (TUESDAY, 9, 1, 0, 1, 0)])
@@ -107,7 +127,11 @@ def test_each_path_is_loaded_once_and_broken_archives_are_set_aside(spark, wareh
     # The second inner archive is made-up damage.
     content = zipped({"lote_9.zip": zipped({"p.csv": prices}), "lote_12.zip": b"PK"})
     deliver(job, [("diarios/a/mon.zip", arrived, content)] * 2 + [("maestros/a/mon.zip", arrived, content)])
-    second = [("diarios/a/mon.zip", arrived, content), ("diarios/b/mon.zip", arrived, content), ("diarios/a/tue.zip", arrived, b"")]
+    second = [
+        ("diarios/a/mon.zip", arrived, content),
+        ("diarios/b/mon.zip", arrived, content),
+        ("diarios/a/tue.zip", arrived, b""),
+    ]
     deliver(job, second)
     job.apply(frame(spark, "inbox_files", second), 1)
 

@@ -44,10 +44,11 @@ class Commands:
     panel: Panel
     warehouse: Warehouse
 
-    def import_files(self, source: str, shapes: str | None) -> DataFrame:
-        """Import delivered wide price files, master workbooks and shapes as input tables."""
+    def import_files(self, wide_source: str, daily_source: str, shapes: str | None) -> DataFrame:
+        """Import delivered wide files, daily archives, master workbooks and shapes as input tables."""
         files = self.panel.tables["inbox_files"]
-        importing.import_prices(files, self.warehouse, source)
+        importing.import_prices(files, self.warehouse, wide_source)
+        importing.import_daily_feed(files, self.warehouse, daily_source)
         importing.import_sheets(files, self.warehouse)
         if shapes:
             importing.import_shapes(self.warehouse, shapes)
@@ -135,7 +136,12 @@ def build_parser() -> argparse.ArgumentParser:
 
     month = {"metavar": "YYYY-MM", "help": "default: the latest"}
     archives = {"default": daily.FOLDER, "help": "an archive or a folder inside the inbox"}
-    command(Commands.import_files, source={**archives, "default": wide.FOLDER}, shapes={"help": "a GeoJSON file"})
+    command(
+        Commands.import_files,
+        wide_source={**archives, "default": wide.FOLDER},
+        daily_source=archives,
+        shapes={"help": "a GeoJSON file"},
+    )
     command(Commands.periods, period={"nargs": "+", "help": "such as 2024A; default: all"})
     command(Commands.backfill, stop_after={"type": int, "help": "stop once this many periods have completed"})
     command(Commands.status)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import distinct_values, is_among
+from shelfindex.operators.lookups import broadcast_if_small, distinct_values, is_among
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
@@ -76,8 +76,7 @@ def process_archives(panel: Panel, warehouse: Warehouse, archives: DataFrame, la
         }
         labels = _replace_archives(warehouse, loaded, tables)
         enriched = daily_table(warehouse, "enriched_prices").read(labels)
-        with_prices = daily.routes(blocks).where(F.col("kind") == daily.PRODUCTS)
-        figures = materialize(_archive_figures(loaded, with_prices, enriched))
+        figures = materialize(_archive_figures(loaded, blocks, enriched))
         run.outputs = [daily_table(warehouse, name).path for name in tables]
         failed = figures.where(F.col("status") == FAILED).selectExpr("file_path AS subject")
         run.fail(is_among("subject", failed), "the archive has no readable price row")
@@ -121,17 +120,21 @@ def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[s
     return labels
 
 
-def _archive_figures(loaded: DataFrame, with_prices: DataFrame, enriched: DataFrame) -> DataFrame:
-    completed = with_prices.select("file_path", F.lit(COMPLETED).alias("status")).distinct()
-    counts = enriched.groupBy("file_path", "label").agg(
-        F.count("*").alias("n_rows"),
-        F.count_distinct("product_id").alias("n_products"),
-        F.count_distinct(*STORE_KEY).alias("n_stores"),
-        F.count("brand").alias("n_with_brand"),
-        F.count("province").alias("n_with_province"),
+def _archive_figures(loaded: DataFrame, blocks: DataFrame, enriched: DataFrame) -> DataFrame:
+    counts = materialize(
+        enriched.groupBy("file_path", "label").agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("product_id").alias("n_products"),
+            F.count_distinct(*STORE_KEY).alias("n_stores"),
+            F.count("brand").alias("n_with_brand"),
+            F.count("province").alias("n_with_province"),
+        )
     )
+    # An archive without enriched rows may still have prices of excluded merchants; only those are parsed again.
+    doubtful = blocks.where(F.col("kind") == daily.PRODUCTS).join(broadcast_if_small(counts), "file_path", "left_anti")
+    with_prices = counts.select("file_path").union(daily.routes(doubtful).select("file_path")).distinct()
     return (
-        loaded.join(completed, "file_path", "left")
+        loaded.join(with_prices.withColumn("status", F.lit(COMPLETED)), "file_path", "left")
         .join(counts, ["file_path", "label"], "left")
         .fillna(FAILED, subset="status")
         .fillna(0)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfindex.sources import csv_text, geojson, inbox, wide, workbooks
+from shelfindex.sources import csv_text, daily, geojson, inbox, wide, workbooks
 from shelfindex.sources.catalog import SCHEMAS
 from shelfindex.storage.scratch import cached
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
 
 JOB = "import"
-_BY_FILE = ("price_lines", "price_files")
+_PARTITIONS = {"price_lines": ["file_id"], "price_files": ["file_id"], "daily_prices": ["fecha"]}
 _SHEETS = {
     "store_master": workbooks.STORE_SHEET,
     "product_master": workbooks.PRODUCT_SHEET,
@@ -32,7 +32,7 @@ def import_prices(files: DataFrame, warehouse: Warehouse, source: str = wide.FOL
     written before the listing, without which no job sees them.
     """
     files = files.where(inbox.at(source))
-    lines, listing = (_input_table(warehouse, name) for name in _BY_FILE)
+    lines, listing = _input_table(warehouse, "price_lines"), _input_table(warehouse, "price_files")
     with warehouse.run_log.running(JOB, [source]) as run, cached(wide.read_blocks(files)) as blocks:
         lines.replace_partitions(wide.as_price_lines(blocks))
         listing.replace_partitions(wide.as_price_files(blocks, files))
@@ -40,6 +40,17 @@ def import_prices(files: DataFrame, warehouse: Warehouse, source: str = wide.FOL
         run.outputs = [lines.path, listing.path]
 
 
+def import_daily_feed(files: DataFrame, warehouse: Warehouse, source: str = daily.FOLDER) -> None:
+    """Replace the days of ``daily_prices`` that the archives at ``source`` report; give it all of a day's archives."""
+    archives, table = files.where(inbox.at(source)), _input_table(warehouse, "daily_prices")
+    undated = archives.where(daily.archive_day().isNull()).selectExpr("file_path", "'not_named_after_a_day' AS problem")
+    with warehouse.run_log.running(JOB, [source]) as run, cached(daily.read_blocks(archives)) as blocks:
+        table.replace_partitions(daily.as_daily_prices(blocks, archives))
+        skipped = csv_text.skipped_members(blocks).unionByName(undated, allowMissingColumns=True)
+        warehouse.report_problems("daily_files", skipped)
+        run.outputs = [table.path]
+
+
 def import_sheets(files: DataFrame, warehouse: Warehouse) -> list[str]:
     """Replace each master and the official index for which a usable workbook was delivered; returns their names."""
     imported = []
@@ -59,4 +70,4 @@ def import_shapes(warehouse: Warehouse, path: str) -> None:
 
 
 def _input_table(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(f"inputs/{name}", *(["file_id"] if name in _BY_FILE else []))
+    return warehouse.table(f"inputs/{name}", *_PARTITIONS.get(name, []))

@@ -44,10 +44,10 @@ def train_price_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
 def train_department_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
     """Fit the department model, and write and return its proposal for every described product."""
     products = materialize(departments.with_split(panel.product_dimension()))
-    training, model = products.where(F.col("split") == departments.TRAIN), None
-    if not training.isEmpty():
+    model = departments.fit(products.where(F.col("split") == departments.TRAIN))
+    if model is not None:
         path = warehouse.path("department_model")
-        departments.fit(training).write().overwrite().save(path)
+        model.write().overwrite().save(path)
         model = PipelineModel.load(path)
     predicted = departments.predict(model, products).drop("description", "brand")
     proposals = warehouse.publish("proposed_departments", predicted)

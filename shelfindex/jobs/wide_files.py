@@ -35,5 +35,5 @@ def basket_panel(panel: Panel, warehouse: Warehouse, files: DataFrame) -> Panel:
 def value_files(panel: Panel, warehouse: Warehouse, files: DataFrame) -> StoredTable:
     """Replace the files' months in the basket table, and publish each file's unit in ``price_factors``."""
     delivered = basket_panel(panel, warehouse, files)
-    warehouse.publish("price_factors", delivered.scaled_headers.select("file_path", "member_name", "factor"))
+    warehouse.publish("price_factors", delivered.layouts.select("file_path", "member_name", "factor").distinct())
     return store_baskets(delivered, warehouse)

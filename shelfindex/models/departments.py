@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfindex.operators.lookups import distinct_values
+
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Words are hashed into this many features, so the model's size does not grow with the catalogue.
-N_FEATURES = 1 << 16
+# Words are hashed into features, fewer if there are many departments, so the model's size is bounded.
+MAX_FEATURES = 1 << 16
+MAX_WEIGHTS = 1 << 22
 
 
 def with_split(products: DataFrame, test_every: int = 5) -> DataFrame:
@@ -26,11 +29,15 @@ def with_split(products: DataFrame, test_every: int = 5) -> DataFrame:
     return described.select("product_id", split.alias("split"), "department", "description", "brand")
 
 
-def fit(training: DataFrame) -> PipelineModel:
-    """Multinomial naive Bayes over hashed words, which takes one aggregation however many products there are."""
+def fit(training: DataFrame) -> PipelineModel | None:
+    """Multinomial naive Bayes over hashed words, which takes one aggregation; None without training rows."""
+    labels = distinct_values(training, "department")
+    if not labels:
+        return None
+    n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
     stages = [
-        StringIndexer(inputCol="department", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=N_FEATURES, binary=True),
+        StringIndexerModel.from_labels(labels, inputCol="department", outputCol="label"),
+        HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True),
         NaiveBayes(smoothing=0.1),
     ]
     return Pipeline(stages=stages).fit(_with_words(training))

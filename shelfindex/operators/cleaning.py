@@ -64,6 +64,7 @@ def month_layouts(headers: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer(F.filter("all_days", starts_layout)).alias("layout_no", "start"))
         .withColumns({"month": month_of("start"), "days": F.slice(rest_of_month, 1, _DAYS_PER_LAYOUT)})
         .withColumns({"day_bits": F.transform("days", day_bit), "day_cells": F.transform("days", cells_of)})
+        .drop("dates", "all_days", "all_months", "start")
     )
 
 

@@ -116,14 +116,10 @@ class Panel:
         anchor_lines = self.lines.where(is_among("product_id", self.basket.where("is_anchor")))
         return cleaning.unpivot_prices(anchor_lines, self.headers).where(~self.is_excluded)
 
-    @cached_property
-    def scaled_headers(self) -> DataFrame:
-        """The listing with each file's price ``factor``, computed on first use."""
-        return settle(scale.with_factor(self.headers, self.anchor_prices(), self.method))
-
     @cached_property
     def layouts(self) -> DataFrame:
-        return cleaning.month_layouts(self.scaled_headers)
+        """The files' layouts with their price ``factor``, computed on first use."""
+        return settle(scale.with_factor(cleaning.month_layouts(self.headers), self.anchor_prices(), self.method))
 
     def months(self) -> list[str]:
         """The months that some file has a day column for."""

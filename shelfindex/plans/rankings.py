@@ -69,10 +69,13 @@ def headline_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.headline_figures(located, panel.provinces)
 
 
-def month_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every month whose two files are there, and return the four rankings of each."""
-    warehouse = Warehouse.fresh(spark, "month-reports")
-    month_report.report_all_months(Panel.open(spark, data_dir), warehouse)
+def month_report_job(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Report one month, or every month whose two files are there, and return the four rankings of each."""
+    panel, warehouse = Panel.open(spark, data_dir), Warehouse.fresh(spark, "month-reports")
+    if month is None:
+        month_report.report_all_months(panel, warehouse)
+    else:
+        month_report.report_month(panel, warehouse, month)
     return month_report.month_reports(warehouse).table("rankings").read()
 
 

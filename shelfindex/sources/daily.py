@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfindex.columns import RAW_STORE_KEY, STORE_KEY, evaluate_once
 from shelfindex.functions.delimited import containing, field_at, named, position_of
 from shelfindex.functions.text import base_name, parsed_store_key, to_barcode, to_number, without_zip_suffix
+from shelfindex.operators.lookups import broadcast_if_small, settle
+from shelfindex.operators.ordering import ordered_slices, with_rank
 from shelfindex.sources import csv_text, inbox, unpack
 from shelfindex.sources.csv_text import MEMBER_KEY
 
@@ -38,6 +40,11 @@ def archive_label(label: str | None = None) -> Column:
     return (without_zip_suffix(base_name("file_path")) if label is None else F.lit(label)).alias("label")
 
 
+def archive_day() -> Column:
+    """The day that an archive is named after, or null."""
+    return F.try_to_date(archive_label(), "yyyy-MM-dd")
+
+
 def list_members(archives: DataFrame) -> DataFrame:
     """Every CSV file inside the archives with its size and digest; a broken archive is a row, not a failure."""
     parts, n_tasks = _inner_archives(archives), inbox.task_count(archives)
@@ -85,10 +92,7 @@ def aligned_rows(blocks: DataFrame, kind: str) -> DataFrame:
 
 def product_rows(blocks: DataFrame) -> DataFrame:
     """The price lists as typed rows. Unreadable values become null and their rows stay."""
-    positions = {name: position_of(named(name)) for name in KNOWN_COLUMNS[PRODUCTS]}
-    positions["barcode"] = F.coalesce(positions.pop("id_producto"), positions.pop("productos_ean"))
-    rows = csv_text.named_fields(blocks.where(F.col("kind") == PRODUCTS), positions)
-    return evaluate_once(rows, **parsed_store_key(), product_id=to_barcode("barcode")).select(
+    return evaluate_once(_price_fields(blocks), **parsed_store_key(), product_id=to_barcode("barcode")).select(
         "label",
         *MEMBER_KEY,
         "line_no",
@@ -99,11 +103,37 @@ def product_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
+def as_daily_prices(blocks: DataFrame, archives: DataFrame) -> DataFrame:
+    """The price lists as a ``daily_prices`` table, without archives that are not named after a day.
+
+    Within a day, row ids follow the archives' arrival and then the lines, so a correction prevails.
+    """
+    order = ["arrived_at", *MEMBER_KEY]
+    dated = archives.select("file_path", "arrived_at", archive_day().alias("fecha")).dropna(subset="fecha")
+    lists = csv_text.members(blocks).where(F.col("kind") == PRODUCTS).select(*MEMBER_KEY).join(dated, "file_path")
+    numbered = settle(with_rank(ordered_slices(lists, ["fecha", *order]), "list_no", ["fecha"], order))
+    return _price_fields(blocks.join(broadcast_if_small(numbered), MEMBER_KEY)).selectExpr(
+        "shiftleft(list_no, 32) + line_no AS row_id",
+        "fecha",
+        "arrived_at AS received_at",
+        *RAW_STORE_KEY,
+        "barcode AS id_producto",
+        "productos_descripcion",
+        "productos_precio_lista",
+    )
+
+
 def distinct_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Each label's distinct :func:`aligned_rows`, compared as raw text, with the number of copies."""
     return rows.groupBy("label", *KNOWN_COLUMNS[kind]).agg(F.count("*").alias("n_copies"))
 
 
+def _price_fields(blocks: DataFrame) -> DataFrame:
+    positions = {name: position_of(named(name)) for name in KNOWN_COLUMNS[PRODUCTS]}
+    positions["barcode"] = F.coalesce(positions.pop("id_producto"), positions.pop("productos_ean"))
+    return csv_text.named_fields(blocks.where(F.col("kind") == PRODUCTS), positions)
+
+
 def _inner_archives(archives: DataFrame) -> DataFrame:
     marker = archives.sparkSession.conf.get(MARKER_SETTING, DEFAULT_MARKER)
     return inbox.decode(archives, unpack.parts, unpack.PART_SCHEMA, suffix=".zip", marker=marker.lower())

@@ -14,9 +14,9 @@ from pyspark.sql.types import StructType
 from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
 
-_SCHEMA_FILE = "_schema.json"
 # The folder name that Spark gives the partition of the empty string.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PIECES_PER_PARTITION = 8
 
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -47,13 +47,13 @@ class StoredTable:
     file_format: str = "parquet"
 
     def exists(self) -> bool:
-        return filesystem.exists(self.spark, f"{self.path}/{_SCHEMA_FILE}")
+        return filesystem.exists(self.spark, self._schema_file)
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column."""
         if not self.exists():
             raise MissingInput(f"no table is stored at {self.path}")
-        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, f"{self.path}/{_SCHEMA_FILE}")))
+        schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file)))
         reader = self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
         folders = self._partition_folders()
         if partitions is None:
@@ -96,16 +96,21 @@ class StoredTable:
             if filesystem.list_names(self.spark, folder) == files:
                 self._writer(rows.drop(*self.partition_by).limit(0)).save(folder)
 
+    @property
+    def _schema_file(self) -> str:
+        return f"{self.path}/_schema.json"
+
     def _save(self, rows: DataFrame, overwrite_mode: str, order: Sequence[Column] = ()) -> None:
         if order:
             rows = rows.orderBy(*self.partition_by, *order)
         elif self.partition_by:
-            # Gathers each partition into few files, and splits a hot one between tasks.
-            rows = rows.hint("rebalance", *map(F.col, self.partition_by))
+            # Spark merges small pieces into one file per partition, and splits those of a hot one further.
+            piece = F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_PARTITION))
+            rows = rows.withColumn("piece", piece).hint("rebalance", *self.partition_by, "piece").drop("piece")
         writer = self._writer(rows).partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", overwrite_mode).save(self.path)
         if not self.exists():
-            filesystem.write_text(self.spark, f"{self.path}/{_SCHEMA_FILE}", rows.schema.json())
+            filesystem.write_text(self.spark, self._schema_file, rows.schema.json())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).mode("overwrite")

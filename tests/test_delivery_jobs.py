@@ -130,6 +130,16 @@ def test_files_read_from_a_folder_give_the_same_rows_as_a_table(spark, tmp_path,
         assert_rows(read(on_disk), read(building.inbox(spark, files)))
 
 
+def test_imported_daily_rows_are_numbered_in_order_of_arrival(spark, warehouse):
+    first = building.inbox(spark, {"diarios/b/2024-07-01.zip": archive("2", "1"), "diarios/b/copy.zip": archive("8")})
+    later = building.inbox(spark, {"diarios/a/2024-07-01.zip": archive("3")}, arrived="2024-07-05")
+    importing.import_daily_feed(later.union(first), warehouse)
+    feed = small_panel(spark).replacing(**importing.imported_tables(warehouse)).daily_feed()
+    assert [row.product_id for row in feed.orderBy("row_id").collect()] == ["2", "1", "3"]
+    assert_rows(feed.select("price_date", "list_price").distinct(), [(date(2024, 7, 1), 10.0)])
+    assert_rows(warehouse.table("problems/daily_files").read().select("file_path"), [("diarios/b/copy.zip",)])
+
+
 def test_the_latest_workbook_prevails(spark, warehouse):
     def delivery(sender: str, arrived: str, brand: str, level: str):
         files = {

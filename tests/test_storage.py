@@ -36,6 +36,15 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_hot_partition_is_written_by_several_tasks_and_a_small_table_by_one(spark, warehouse):
+    def n_files(n_rows: int) -> int:
+        table = warehouse.table(f"rows_{n_rows}", "part")
+        table.replace_partitions(spark.range(n_rows).selectExpr("'hot' AS part", "sha2(string(id), 256) AS text"))
+        return len(table.read().inputFiles())
+
+    assert n_files(100) == 1 and n_files(200_000) > 2
+
+
 def test_any_text_can_name_a_partition(spark, warehouse):
     rows = [
         (value, n)

@@ -19,7 +19,7 @@ def rank_provinces(panel: Panel, warehouse: Warehouse, day: date | None = None)
     if day is not None:
         rows = rows.where(F.col("price_date") == day)
     own = materialize(panel.accepted(feed.own_prices(rows, panel.basket, panel.method)))
-    located = panel.locate(panel.value(own, by), *rankings.attributes_for(wanted))
+    located = panel.locate(panel.value_baskets(own, by), *rankings.attributes_for(wanted))
     ranked = rankings.rank_baskets(located, wanted, by).drop("report").withColumnRenamed("name", "province")
 
     table = warehouse.table("daily_province_baskets", "price_date")

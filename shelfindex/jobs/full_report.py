@@ -29,7 +29,7 @@ def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv")
     cleaned = materialize(panel.clean_lines(basket_only=True))
 
     def province_values(own: DataFrame, period: str) -> DataFrame:
-        return materialize(panel.by_province(panel.value(own, [period]), [period]))
+        return materialize(panel.by_province(panel.value_baskets(own, [period]), [period]))
 
     by_month, by_day = run_together(
         panel.spark,

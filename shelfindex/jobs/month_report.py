@@ -65,7 +65,7 @@ def _report(panel: Panel, warehouse: Warehouse, months: DataFrame) -> dict[str,
     # A file may stray into a neighbouring month, whose report must not see those days.
     own = materialize(chosen.monthly_prices(basket_only=True, by=["named_month"]).where("month = named_month"))
     attributes = dict.fromkeys([*rankings.attributes_for(RANKINGS), *maps.MAP_ATTRIBUTES])
-    located = materialize(chosen.locate(chosen.value(own), *attributes))
+    located = materialize(chosen.locate(chosen.value_baskets(own), *attributes))
 
     unplaced = settle(located.groupBy("month").agg(F.count_if(F.isnull("province")).alias("n_no_province")))
     reported = dict(definition_rows(unplaced))

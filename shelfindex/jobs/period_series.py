@@ -48,7 +48,7 @@ def process_periods(panel: Panel, warehouse: Warehouse, periods: Sequence[str] |
         panel.tables.require("price_lines")
         archives = panel.of_files(listing.with_period(panel.tables["price_files"]).where(F.col("period").isin(periods)))
         own = materialize(archives.monthly_prices(basket_only=True, by=["period"]))
-        baskets = materialize(archives.value(own, ["period", "month"]).select("period", *BASKET_COLUMNS))
+        baskets = materialize(archives.value_baskets(own, ["period", "month"]).select("period", *BASKET_COLUMNS))
         completed = distinct_values(baskets, "period")
 
         tables = _bundle_tables(archives, baskets, completed)

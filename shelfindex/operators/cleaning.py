@@ -1,8 +1,8 @@
 """From wide lines of raw text to one clean price per file, store, product and day.
 
 ``lines`` are rows of ``price_lines`` that went through :func:`with_barcode`. ``headers`` and
-``layouts`` describe their files. Lines of any other file are ignored, so a subset of the listing
-selects a period. ``is_excluded`` is a condition on ``merchant_id``.
+``layouts``, from :mod:`~shelfindex.operators.layouts`, describe their files. Lines of any other file
+are ignored, so a subset of the listing selects a period. ``is_excluded`` tests ``merchant_id``.
 
 Lines stay wide for as long as possible, with one column per day, so that a shuffle moves a row
 per line rather than per cell. A longer line is handled as several, one per layout.
@@ -10,24 +10,21 @@ per line rather than per cell. A longer line is handled as several, one per layo
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, STORE_KEY, evaluate_once, require_columns
-from shelfindex.functions.dates import column_dates, day_bit, month_of
-from shelfindex.functions.text import has_store_key, is_trailer, parsed_store_key, to_barcode, to_number
+from shelfindex.functions.text import has_store_key, is_trailer, parsed_store_key, to_barcode
 from shelfindex.method import DEFAULT_METHOD, Method
+from shelfindex.operators import cells
 from shelfindex.operators.lookups import broadcast_if_small
 
 LISTING_KEY = ["file_id", *STORE_KEY, "product_id"]
 
 # A line with more cells than its file has columns cannot be aligned; a shorter one can.
 _FITS_HEADER = "coalesce(array_size(precios), 0) <= n_columns"
-# These keep every generated method under the 8,000 bytes above which the JVM stops compiling.
-_DAYS_PER_LAYOUT = 16
-_CELLS_PER_METHOD = 4
 
 
 def with_barcode(price_lines: DataFrame) -> DataFrame:
@@ -36,61 +33,17 @@ def with_barcode(price_lines: DataFrame) -> DataFrame:
     return evaluate_once(price_lines, product_id=to_barcode("id_producto"))
 
 
-def file_headers(price_files: DataFrame) -> DataFrame:
-    """The listing with each file's ``n_columns`` and, per column, the day it prices (``dates``)."""
-    return price_files.withColumns(
-        {"n_columns": F.expr("coalesce(array_size(price_columns), 0)"), "dates": column_dates("price_columns")}
-    ).drop("price_columns")
-
-
-def month_layouts(headers: DataFrame) -> DataFrame:
-    """The headers cut into layouts, numbered ``layout_no``, of up to sixteen ``days`` of one ``month``.
-
-    A normal file has one layout; a file without day columns has one with a null month.
-    ``day_cells`` gives the positions that price each day: one, unless the header repeats the day.
-    """
-
-    def cells_of(day: Column) -> Column:
-        return F.array_compact(F.transform("dates", lambda date, cell: F.when(date == day, cell)))
-
-    def starts_layout(_: Column, position: Column) -> Column:
-        first_of_month = F.array_position("all_months", F.get("all_months", position)) - 1
-        return (position - first_of_month) % _DAYS_PER_LAYOUT == 0
-
-    rest_of_month = F.expr("filter(all_days, day -> day >= start AND day <= last_day(start))")
-    return (
-        headers.selectExpr("*", "sort_array(array_distinct(array_compact(dates))) AS all_days")
-        .withColumn("all_months", F.transform("all_days", month_of))
-        .select("*", F.posexplode_outer(F.filter("all_days", starts_layout)).alias("layout_no", "start"))
-        .withColumns({"month": month_of("start"), "days": F.slice(rest_of_month, 1, _DAYS_PER_LAYOUT)})
-        .withColumns({"day_bits": F.transform("days", day_bit), "day_cells": F.transform("days", cells_of)})
-        .drop("dates", "all_days", "all_months", "start")
-    )
-
-
 def unpivot_prices(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per cell that holds a positive number under a day column, unscaled."""
-    return unpivot_cells(evaluate_once(_data_lines(lines, headers), **parsed_store_key())).select(
-        "line_id", "cell_no", *LISTING_KEY, "price_date", "raw_price"
-    )
-
-
-def unpivot_cells(lines: DataFrame) -> DataFrame:
-    """Pair each line's raw ``precios`` with its ``dates``, and keep the positive numbers of real days."""
-    cells = (
-        _with_ends(lines)
-        .selectExpr("*", "posexplode(dates) AS (cell, price_date)")
-        .where("price_date IS NOT NULL")
-        .selectExpr("*", "bigint(cell + 1) AS cell_no", "get(precios, cell) AS cell_text")
-    )
-    return evaluate_once(cells, raw_price=_number("cell_text")).where("raw_price > 0")
+    prices = cells.one_per_row(_data_lines(lines, headers))
+    return prices.select("line_id", "cell_no", *LISTING_KEY, "price_date", "raw_price")
 
 
 def priced_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """One row per line and layout with prices; ``n_prices`` counts the rows that unpivoting would give."""
-    rows, days = _with_numbers(evaluate_once(_data_lines(lines, layouts), **parsed_store_key()), layouts)
-    n_prices = _count(f"{cell} > 0" for day in days for cell in day)
-    return evaluate_once(rows, n_prices=n_prices).where("n_prices > 0").select(*LISTING_KEY, "month", "n_prices")
+    rows, numbers = cells.side_by_side(_data_lines(lines, layouts), layouts)
+    counted = evaluate_once(rows, n_prices=numbers.count(_is_positive))
+    return counted.where("n_prices > 0").select(*LISTING_KEY, "month", "n_prices")
 
 
 def clean_lines(
@@ -104,30 +57,30 @@ def clean_lines(
     price, and any number of copies of a line collapse before the shuffle.
     """
     typed = evaluate_once(_with_header(lines, layouts).where(_FITS_HEADER), **parsed_store_key())
-    rows, days = _with_numbers(typed.where(_has_key() & ~is_excluded), layouts)
-    slots, key = range(len(days)), [*by, *LISTING_KEY, "layout_no", "month"]
-
-    def price(day: Sequence[str]) -> str:
-        last_cell_first = (f"if({_is_real(cell, method)}, {cell} / factor, NULL)" for cell in reversed(day))
-        return f"coalesce({', '.join(last_cell_first)})"
+    rows, numbers = cells.side_by_side(typed.where(_has_key() & ~is_excluded), layouts)
+    is_real = _reaches(method.price_floor)
+    slots, key = range(len(numbers.days)), [*by, *LISTING_KEY, "layout_no", "month"]
+    in_pesos = (f"{raw} / factor AS price_{slot}" for slot, raw in enumerate(numbers.last_per_day(is_real)))
+    day_prices = cells.DayColumns([[f"price_{slot}"] for slot in slots])
 
+    # max_by skips a null order, so a line has a say only on the days for which it has a real price.
     last_word = (
-        rows.selectExpr("*", *(f"{price(day)} AS price_{slot}" for slot, day in enumerate(days)))
+        rows.selectExpr("*", *in_pesos)
         .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, line_id) AS line_{slot}" for slot in slots))
         .groupBy(*key)
         .agg(
-            F.bit_or(_day_set(f"price_{slot} IS NOT NULL" for slot in slots)).alias("priced_days"),
-            *(F.expr(f"max_by(price_{slot}, line_{slot}) AS last_{slot}") for slot in slots),
-            F.expr(f"array({', '.join(f'max(line_{slot})' for slot in slots)}) AS line_ids"),
+            F.bit_or(day_prices.days_with(lambda price: f"{price} IS NOT NULL")).alias("priced_days"),
+            *(F.expr(f"max_by(price_{slot}, line_{slot}) AS last_price_{slot}") for slot in slots),
+            *(F.expr(f"max(line_{slot}) AS last_line_{slot}") for slot in slots),
         )
     )
-    return last_word.where("priced_days != 0").selectExpr(
+    return last_word.where("priced_days != 0").select(
         *key,
-        f"array({', '.join(f'last_{slot}' for slot in slots)}) AS prices",
-        "line_ids",
+        F.array(*(f"last_price_{slot}" for slot in slots)).alias("prices"),
+        F.array(*(f"last_line_{slot}" for slot in slots)).alias("line_ids"),
         "priced_days",
-        "bit_count(priced_days) AS n_prices",
-        f"{' + '.join(f'coalesce(last_{slot}, 0)' for slot in slots)} AS price_sum",
+        F.bit_count("priced_days").alias("n_prices"),
+        F.expr(" + ".join(f"coalesce(last_price_{slot}, 0)" for slot in slots)).alias("price_sum"),
     )
 
 
@@ -159,14 +112,14 @@ def cleaning_audit(
         .otherwise("usable")
     )
     typed = evaluate_once(_with_header(lines, layouts), **parsed_store_key()).withColumn("is_excluded", is_excluded)
-    rows, days = _with_numbers(evaluate_once(typed, fate=fate), layouts)
-    cells = [cell for day in days for cell in day]
-    real_days = _day_set(" OR ".join(_is_real(cell, method) for cell in day) for day in days)
+    rows, numbers = cells.side_by_side(evaluate_once(typed, fate=fate), layouts)
+    is_real = _reaches(method.price_floor)
     per_listing = rows.groupBy(*LISTING_KEY, "layout_no", "fate").agg(
+        # A line with several layouts counts under its first only.
         F.count_if(F.expr("coalesce(layout_no, 0) = 0")).alias("n_lines"),
-        F.sum(_count(f"{cell} > 0" for cell in cells)).alias("n_positive"),
-        F.sum(_count(_is_real(cell, method) for cell in cells)).alias("n_real"),
-        F.bit_count(F.bit_or(real_days)).alias("n_days"),
+        F.sum(numbers.count(_is_positive)).alias("n_positive"),
+        F.sum(numbers.count(is_real)).alias("n_real"),
+        F.bit_count(F.bit_or(numbers.days_with(is_real))).alias("n_days"),
     )
     # Each counter: what it adds up, and over the lines of which fates.
     counters = {
@@ -191,47 +144,17 @@ def _with_header(lines: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    return _with_header(lines, headers).where(F.expr(_FITS_HEADER) & ~is_trailer("id_comercio"))
+    aligned = _with_header(lines, headers).where(F.expr(_FITS_HEADER) & ~is_trailer("id_comercio"))
+    return evaluate_once(aligned, **parsed_store_key())
 
 
 def _has_key() -> Column:
     return has_store_key() & F.isnotnull("product_id")
 
 
-def _with_numbers(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, list[list[str]]]:
-    """Add a number column per cell of the widest layout. Also returns their names, grouped by day."""
-    widths = ["max(array_size(days))", "max(array_max(transform(day_cells, cells -> size(cells))))"]
-    n_days, n_twins = (size or 1 for size in layouts.selectExpr(*widths).first())
-    cells = [(slot, twin) for slot in range(n_days) for twin in range(n_twins)]
-
-    lines = _with_ends(lines)
-    for start in range(0, len(cells), _CELLS_PER_METHOD):
-        group = cells[start : start + _CELLS_PER_METHOD]
-        texts = (f"get(precios, get(get(day_cells, {slot}), {twin})) AS text_{slot}_{twin}" for slot, twin in group)
-        numbers = {f"number_{slot}_{twin}": _number(f"text_{slot}_{twin}") for slot, twin in group}
-        lines = evaluate_once(lines.selectExpr("*", *texts), **numbers)
-    return lines, [[f"number_{slot}_{twin}" for twin in range(n_twins)] for slot in range(n_days)]
-
-
-def _with_ends(lines: DataFrame) -> DataFrame:
-    ends = lines.selectExpr("*", "get(precios, 0) AS first_text", "try_element_at(precios, -1) AS last_text")
-    return evaluate_once(ends, first_number=to_number("first_text"), last_number=to_number("last_text"))
-
-
-def _number(text: str) -> Column:
-    """A cell as a number. Most cells equal an end of their line, and comparing is far cheaper than parsing."""
-    known = F.expr(f"CASE {text} WHEN last_text THEN last_number WHEN first_text THEN first_number END")
-    return F.coalesce(known, to_number(text))
-
-
-def _is_real(cell: str, method: Method) -> str:
-    return f"({cell} > 0 AND {cell} / factor >= {method.price_floor})"
-
-
-def _count(conditions: Iterable[str]) -> Column:
-    return F.expr(" + ".join(f"if({condition}, 1, 0)" for condition in conditions))
+def _is_positive(cell: str) -> str:
+    return f"{cell} > 0"
 
 
-def _day_set(conditions: Iterable[str]) -> Column:
-    """The bit set of the layout's days whose condition holds."""
-    return F.expr(" | ".join(f"if({condition}, day_bits[{slot}], 0)" for slot, condition in enumerate(conditions)))
+def _reaches(floor: float) -> cells.CellRule:
+    return lambda cell: f"({cell} > 0 AND {cell} / factor >= {floor})"

@@ -20,7 +20,8 @@ SLICE = "slice_no"
 def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add a slice number that never falls along ``order``.
 
-    The cuts come from a sample, so the result is written once to pin them.
+    The cuts come from a sample, so the result is written once to pin them. Sums of doubles must
+    come from a stored table: recomputed after a failure, one could land on the other side of a cut.
     """
     return materialize(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 

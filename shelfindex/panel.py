@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfindex.columns import STORE_KEY
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators import baskets, cleaning, feed, prices, rollups, scale, stores
+from shelfindex.operators.layouts import file_headers, month_layouts
 from shelfindex.operators.lookups import broadcast_if_small, distinct_values, is_among, settle
 from shelfindex.operators.products import product_dimension
 from shelfindex.sources.catalog import Catalog
@@ -22,7 +23,7 @@ class Panel:
     """The price panel: which store asked what for which product, and the baskets that follow.
 
     The price lines are scanned twice: once for the files' price units and once for the prices.
-    A panel remembers both results, so open a new one after the inputs have changed.
+    A panel remembers the units and the basket's monthly prices, so open a new one for changed inputs.
     """
 
     tables: Catalog
@@ -109,7 +110,7 @@ class Panel:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return cleaning.file_headers(self.tables["price_files"])
+        return file_headers(self.tables["price_files"])
 
     def anchor_prices(self) -> DataFrame:
         """The supermarkets' raw prices of the staples that reveal a file's price unit."""
@@ -119,7 +120,7 @@ class Panel:
     @cached_property
     def layouts(self) -> DataFrame:
         """The files' layouts with their price ``factor``, computed on first use."""
-        return settle(scale.with_factor(cleaning.month_layouts(self.headers), self.anchor_prices(), self.method))
+        return settle(scale.with_factor(month_layouts(self.headers), self.anchor_prices(), self.method))
 
     def months(self) -> list[str]:
         """The months that some file has a day column for."""
@@ -149,19 +150,19 @@ class Panel:
         """The monthly prices of basket products, stored on first use for all later analyses."""
         return materialize(self.monthly_prices(basket_only=True))
 
-    def value(self, own: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
+    def value_baskets(self, own: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
         """Store baskets from any stored own prices, such as daily or filtered ones."""
         return baskets.store_baskets(own, self.basket, self.method, by)
 
     def store_baskets(self) -> DataFrame:
         """The basket's cost per store and month, the table that all series and rankings build on."""
-        return self.value(self.own_prices)
+        return self.value_baskets(self.own_prices)
 
     def store_baskets_in(self, wanted: Column) -> DataFrame:
         """The baskets of the months that meet a condition on ``month``, from just the files with a day in them."""
-        relevant = cleaning.month_layouts(self.headers).where(wanted)
+        relevant = month_layouts(self.headers).where(wanted)
         part = self.of_files(self.tables["price_files"].join(relevant.select("file_id"), "file_id", "left_semi"))
-        return part.value(materialize(part.monthly_prices(basket_only=True).where(wanted)))
+        return part.value_baskets(materialize(part.monthly_prices(basket_only=True).where(wanted)))
 
     def by_province(self, valued: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
         """Store baskets rolled up to the listed provinces."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.operators import cleaning, coverage, prices, scale, sketches
+from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import is_among, settle
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
@@ -69,7 +70,7 @@ def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_assortment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct products, stores and listings per merchant and month, from stored sketches."""
     panel = Panel.open(spark, data_dir)
-    lines = cleaning.priced_lines(panel.lines, cleaning.month_layouts(panel.headers)).where(~panel.is_excluded)
+    lines = cleaning.priced_lines(panel.lines, month_layouts(panel.headers)).where(~panel.is_excluded)
     stored = Warehouse.fresh(spark, "assortment").publish("assortment_sketches", sketches.assortment_sketches(lines))
     return sketches.assortment_counts(stored)
 

@@ -40,7 +40,7 @@ def daily_national_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population-weighted national basket of every observed day."""
     panel, by = Panel.open(spark, data_dir), ["price_date"]
     own = prices.daily_prices(panel.clean_lines(basket_only=True), panel.layouts)
-    return rollups.national_baskets(panel.by_province(panel.value(own, by), by), by).drop("n_provinces")
+    return rollups.national_baskets(panel.by_province(panel.value_baskets(own, by), by), by).drop("n_provinces")
 
 
 def chain_series(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from shelfindex.columns import RAW_STORE_KEY, STORE_KEY, evaluate_once
 from shelfindex.functions.dates import column_dates
 from shelfindex.functions.delimited import containing, named, position_of
 from shelfindex.functions.text import base_name, parsed_store_key
-from shelfindex.operators.cleaning import unpivot_cells, with_barcode
+from shelfindex.operators import cells
+from shelfindex.operators.cleaning import with_barcode
 from shelfindex.sources import csv_text, inbox, unpack
 
 FOLDER = "semestrales/"
@@ -43,7 +44,7 @@ def price_rows(blocks: DataFrame, barcodes: Collection[str] = ()) -> DataFrame:
     lines = with_barcode(_lines(blocks))
     if barcodes:
         lines = lines.where(F.col("product_id").isin(list(barcodes)))
-    return unpivot_cells(evaluate_once(lines, **parsed_store_key())).select(
+    return cells.one_per_row(evaluate_once(lines, **parsed_store_key())).select(
         "file_path", "member_name", "line_no", "price_date", *STORE_KEY, "product_id", "raw_price"
     )
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -105,7 +106,7 @@ class StoredTable:
             rows = rows.orderBy(*self.partition_by, *order)
         elif self.partition_by:
             # Spark merges small pieces into one file per partition, and splits those of a hot one further.
-            piece = F.pmod(F.xxhash64(*rows.columns), F.lit(_PIECES_PER_PARTITION))
+            piece = F.pmod(F.xxhash64(*self.partition_by, *_exact_columns(rows)), F.lit(_PIECES_PER_PARTITION))
             rows = rows.withColumn("piece", piece).hint("rebalance", *self.partition_by, "piece").drop("piece")
         writer = self._writer(rows).partitionBy(*self.partition_by)
         writer.option("partitionOverwriteMode", overwrite_mode).save(self.path)
@@ -124,3 +125,12 @@ class StoredTable:
             for name in filesystem.list_names(self.spark, self.path)
             if name.startswith(prefix)
         }
+
+
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The leading columns, up to the first with doubles.
+
+    A recomputed sum may differ in its last bit. Shuffling by it could lose or repeat the row when
+    an executor is lost, and so could shuffling by a rank or colour derived from it.
+    """
+    return [name for name, _ in takewhile(lambda column: "double" not in column[1], rows.dtypes)]

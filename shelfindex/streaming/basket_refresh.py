@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfindex.jobs.stored_baskets import basket_table
 from shelfindex.operators import cleaning
 from shelfindex.operators.baskets import BASKET_COLUMNS
+from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import distinct_values
 from shelfindex.storage.scratch import local_table
 from shelfindex.streaming.arrivals import StreamJob
@@ -32,7 +33,7 @@ class BasketRefresh(StreamJob):
         lines = kept.read()
         so_far = self.panel.replacing(price_lines=lines)
         touched_files = lines.where(F.col("batch_id") == batch_id).select("file_id").distinct()
-        touched = cleaning.month_layouts(so_far.headers).join(touched_files, "file_id")
+        touched = month_layouts(so_far.headers).join(touched_files, "file_id")
         months = distinct_values(touched, "month")
 
         baskets = so_far.store_baskets_in(F.col("month").isin(months))

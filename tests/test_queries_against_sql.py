@@ -5,6 +5,7 @@ from __future__ import annotations
 import importlib
 import inspect
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 
 import pytest
@@ -24,14 +25,21 @@ QUERIES = {
 }
 
 
-@pytest.fixture(scope="module", autouse=True)
-def one_panel_per_folder():
-    """Lets the queries share their cleaned prices, as a user with one panel would."""
-    with pytest.MonkeyPatch.context() as patch:
+@pytest.fixture(scope="module")
+def checks(request, spark, data_dir):
+    """The selected comparisons, started side by side since one small query leaves most cores idle."""
+
+    def check(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+
+    selected = (item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        # The queries share their cleaned prices, as they would for a user with one panel.
         patch.setattr(Panel, "open", cache(Panel.open))
-        yield
+        yield {name: pool.submit(check, name) for name in dict.fromkeys(selected)}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_statement(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), statement(name), data_dir)
+def test_query_matches_its_statement(checks, name):
+    checks[name].result()

@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from shelfindex import Catalog
+from shelfindex import Catalog, Warehouse
 from shelfindex.errors import MissingInput
 from shelfindex.storage import scratch
 from tests.building import frame
@@ -45,6 +45,20 @@ def test_a_hot_partition_is_written_by_several_tasks_and_a_small_table_by_one(sp
     assert n_files(100) == 1 and n_files(200_000) > 2
 
 
+def test_the_task_that_writes_a_row_does_not_depend_on_summation_noise(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def tasks(noise: float):
+        table = Warehouse(session, str(tmp_path)).table(f"noise_{noise}", "part")
+        table.replace_partitions(session.range(200).selectExpr("id", f"double(id) + {noise} AS total", "'a' AS part"))
+        return table.read().selectExpr("id", "regexp_extract(input_file_name(), 'part-([0-9]+)') AS task")
+
+    exact = tasks(0.0)
+    assert exact.select("task").distinct().count() > 1
+    assert_rows(tasks(1e-12), exact)
+
+
 def test_any_text_can_name_a_partition(spark, warehouse):
     rows = [
         (value, n)

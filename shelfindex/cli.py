@@ -7,11 +7,11 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from shelfindex.errors import ShelfIndexError
+from shelfindex.errors import MissingInput, ShelfIndexError
 from shelfindex.jobs import (
     backfill,
     consolidation,
@@ -22,6 +22,7 @@ from shelfindex.jobs import (
     month_report,
     period_series,
     stored_baskets,
+    wide_files,
 )
 from shelfindex.method import DEFAULT_METHOD, STRICT_METHOD
 from shelfindex.panel import Panel
@@ -78,9 +79,13 @@ class Commands:
         month = month_report.report_month(self.panel, self.warehouse, month)
         return month_report.month_reports(self.warehouse).table("summary").read([month])
 
-    def baskets(self) -> DataFrame:
-        """Value all months into the basket table."""
-        return stored_baskets.store_baskets(self.panel, self.warehouse).read().groupBy("month").count().orderBy("month")
+    def baskets(self, source: str | None) -> DataFrame:
+        """Value the price lines, or delivered wide files directly, into the basket table."""
+        if source is None:
+            table = stored_baskets.store_baskets(self.panel, self.warehouse)
+        else:
+            table = wide_files.value_files(self.panel, self.warehouse, self._files_at(source))
+        return table.read().groupBy("month").count().orderBy("month")
 
     def rankings(self, month: str | None) -> DataFrame:
         """Publish a month's rankings from the basket table."""
@@ -100,13 +105,12 @@ class Commands:
 
     def daily_archives(self, source: str, label: str | None) -> DataFrame:
         """Unpack and enrich one daily archive or a folder of them."""
-        archives = self.panel.tables["inbox_files"].where(inbox.at(source))
-        return daily_archives.process_archives(self.panel, self.warehouse, archives, label)
+        return daily_archives.process_archives(self.panel, self.warehouse, self._files_at(source), label)
 
     def product_universe(self, source: str, day: str | None) -> DataFrame:
         """Export the products on sale according to the daily archives."""
-        archives = self.panel.tables["inbox_files"].where(inbox.at(source))
-        return daily_archives.export_universe(self.panel, self.warehouse, archives, day).table("products").read()
+        exports = daily_archives.export_universe(self.panel, self.warehouse, self._files_at(source), day)
+        return exports.table("products").read()
 
     def daily_provinces(self, day: date | None) -> DataFrame:
         """Rank the provinces on each day of the daily feed."""
@@ -118,6 +122,16 @@ class Commands:
         consumer.start(arriving(self.panel.spark, consumer.input_table, landing), every).awaitTermination()
         return consumer.result()
 
+    def _files_at(self, source: str) -> DataFrame:
+        files = self.panel.tables["inbox_files"].where(inbox.at(source))
+        if files.isEmpty():
+            raise MissingInput(f"the inbox has no file at {source}")
+        return files
+
+
+def calendar_month(text: str) -> str:
+    return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
+
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shelfindex", description="Jobs of the basket price index.")
@@ -134,7 +148,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{name.replace('_', '-')}", **settings)
         sub.set_defaults(run=run, option_names=list(options))
 
-    month = {"metavar": "YYYY-MM", "help": "default: the latest"}
+    month = {"type": calendar_month, "metavar": "YYYY-MM", "help": "default: the latest"}
     archives = {"default": daily.FOLDER, "help": "an archive or a folder inside the inbox"}
     command(
         Commands.import_files,
@@ -145,9 +159,9 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.periods, period={"nargs": "+", "help": "such as 2024A; default: all"})
     command(Commands.backfill, stop_after={"type": int, "help": "stop once this many periods have completed"})
     command(Commands.status)
-    command(Commands.consolidate, base_month={"metavar": "YYYY-MM"})
+    command(Commands.consolidate, base_month={**month, "help": f"default: {DEFAULT_METHOD.base_month}"})
     command(Commands.month_report, month={**month, "help": "default: the month before the latest delivery"})
-    command(Commands.baskets)
+    command(Commands.baskets, source={**archives, "default": None})
     command(Commands.rankings, month=month)
     command(Commands.store_map, month=month)
     command(Commands.province_map, month=month)

@@ -53,7 +53,7 @@ def _attempt(panel: Panel, warehouse: Warehouse, periods: Sequence[str]) -> list
 
 
 def period_status(panel: Panel, warehouse: Warehouse) -> DataFrame:
-    """Per available period, how its last run ended, its files, and the baskets stored for it."""
+    """Per available period, how its last run ended (else ``pending``), its files and the baskets stored for it."""
     files = listing.with_period(panel.tables["price_files"]).groupBy("period").agg(F.count("*").alias("n_files"))
     runs = warehouse.run_log.last_runs(period_series.JOB).selectExpr("subject AS period", "status")
     stored = _stored_baskets(warehouse).groupBy("period").agg(
@@ -65,6 +65,7 @@ def period_status(panel: Panel, warehouse: Warehouse) -> DataFrame:
         files.join(runs, "period", "left")
         .join(stored, "period", "left")
         .fillna(0)
+        .fillna("pending", subset="status")
         .selectExpr("period", "status", "n_files", "n_baskets", "n_stores", "coalesce(months, array()) AS months")
     )
 

@@ -198,3 +198,7 @@ def test_from_raw_files_to_reports_on_the_command_line(spark, tmp_path, warehous
     )
     assert run("month-report", "--month", "2023-06") == 1
     assert "fewer than 2 files" in capsys.readouterr().err
+    assert run("daily-archives", "--source", "diarios/mistyped.zip") == 1
+    assert "no file at diarios/mistyped.zip" in capsys.readouterr().err
+    with pytest.raises(SystemExit):
+        run("month-report", "--month", "June")

@@ -130,6 +130,7 @@ class Commands:
 
 
 def calendar_month(text: str) -> str:
+    """An argument as ``yyyy-MM``; anything that is not a month is refused."""
     return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
 
 
@@ -179,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one job and show its result. Returns 1, with a message, if its input is missing or unusable."""
     arguments = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shelfindex").setLevel(logging.INFO)

@@ -54,10 +54,12 @@ def header_names(names: Column | str) -> Column:
 
 
 def named(*names: str) -> NameTest:
+    """Matches a header name that equals one of these."""
     return lambda name: name.isin(*names)
 
 
 def containing(*fragments: str) -> NameTest:
+    """Matches a header name that contains one of these."""
     return lambda name: name.rlike("|".join(map(re.escape, fragments)))
 
 

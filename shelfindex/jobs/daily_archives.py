@@ -28,6 +28,7 @@ JOB = "daily_archive"
 
 
 def daily_table(warehouse: Warehouse, name: str) -> StoredTable:
+    """One of ``prices``, ``enriched_prices``, ``broken`` and ``raw_<kind>``."""
     return warehouse.table(f"daily/{name}", "label")
 
 

@@ -24,6 +24,7 @@ SERIES_TABLES = {f"{level}_series": level for level in (rollups.NATIONAL, rollup
 
 
 def period_bundles(warehouse: Warehouse) -> KeyedBundles:
+    """Each period's store baskets, basket definition, population weights and three series."""
     return warehouse.bundles("periods", "period")
 
 

@@ -22,10 +22,12 @@ RANKINGS = (rankings.CHAINS, rankings.METRO_CHAINS, rankings.NEIGHBOURHOODS)
 
 
 def basket_table(warehouse: Warehouse) -> StoredTable:
+    """The stored baskets, which are replaced month by month."""
     return warehouse.table("store_baskets", "month")
 
 
 def semester_table(warehouse: Warehouse) -> StoredTable:
+    """The stored baskets for those who reload whole semesters, with the load that wrote each row."""
     return warehouse.table("semester_baskets", "semester")
 
 

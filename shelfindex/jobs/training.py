@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfindex.models import departments, imputation
 from shelfindex.operators.baskets import line_items
 from shelfindex.panel import Panel
+from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import materialize, run_together
 from shelfindex.storage.warehouse import Warehouse
 
@@ -47,6 +48,7 @@ def train_department_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
     model = departments.fit(products.where(F.col("split") == departments.TRAIN))
     if model is not None:
         path = warehouse.path("department_model")
+        filesystem.claim(panel.spark, path)
         model.write().overwrite().save(path)
         model = PipelineModel.load(path)
     predicted = departments.predict(model, products).drop("description", "brand")

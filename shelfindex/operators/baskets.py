@@ -22,6 +22,7 @@ BASKET_COLUMNS = [*STORE_KEY, "month", "basket_total", "n_own", "n_imputed"]
 
 
 def basket_definition(basket_items: DataFrame) -> DataFrame:
+    """The ``basket_items`` table under the column names used everywhere else."""
     return basket_items.select(
         F.col("ean").alias("product_id"),
         F.col("nombre").alias("name"),

@@ -25,6 +25,7 @@ def one_month(rows: DataFrame, month: str | None = None) -> DataFrame:
 
 
 def require_month(series: DataFrame, month: str, what: str) -> None:
+    """Fail, naming the month, if a series cannot be rebased to it."""
     if series.where(F.col("month") == month).isEmpty():
         raise MissingBaseMonth(f"the {what} has no row for the base month {month}")
 

@@ -52,6 +52,7 @@ class Panel:
 
     @cached_property
     def basket(self) -> DataFrame:
+        """The basket: ``product_id``, ``name``, ``category``, ``quantity`` and ``is_anchor``."""
         return settle(baskets.basket_definition(self.tables["basket_items"]))
 
     @cached_property
@@ -69,6 +70,7 @@ class Panel:
         return self.tables["provinces"]
 
     def labelled_stores(self) -> DataFrame:
+        """Every store master row, typed and flagged."""
         return stores.label_stores(self.tables["store_master"], self.provinces, self.method)
 
     def store_dimension(self, *attributes: str) -> DataFrame:
@@ -96,6 +98,7 @@ class Panel:
         return rows.join(broadcast_if_small(rejected, bounded_by=self.tables["store_master"]), STORE_KEY, "left_anti")
 
     def product_dimension(self) -> DataFrame:
+        """One row per barcode of the product master."""
         return product_dimension(self.tables["product_master"])
 
     def product_lookup(self) -> DataFrame:
@@ -106,10 +109,12 @@ class Panel:
 
     @cached_property
     def lines(self) -> DataFrame:
+        """The raw price lines with their ``product_id``."""
         return cleaning.with_barcode(self.tables["price_lines"])
 
     @cached_property
     def headers(self) -> DataFrame:
+        """The file listing with the day that each column prices."""
         return file_headers(self.tables["price_files"])
 
     def anchor_prices(self) -> DataFrame:
@@ -170,7 +175,9 @@ class Panel:
         return rollups.rescale_weights(values, by) if self.method.rescale_weights else values
 
     def province_baskets(self) -> DataFrame:
+        """The mean basket and population weight of each listed province and month."""
         return self.by_province(self.store_baskets())
 
     def national_baskets(self) -> DataFrame:
+        """The population-weighted national basket of each month."""
         return rollups.national_baskets(self.province_baskets())

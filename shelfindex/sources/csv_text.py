@@ -64,6 +64,7 @@ def text_rows(blocks: DataFrame) -> DataFrame:
 
 
 def skipped_members(blocks: DataFrame) -> DataFrame:
+    """The members and archives that give no lines at all, with the reason."""
     return members(blocks).dropna(subset="problem").select(*MEMBER_KEY, "problem", "detail")
 
 

@@ -75,6 +75,7 @@ def routes(blocks: DataFrame) -> DataFrame:
 
 
 def broken_archives(blocks: DataFrame) -> DataFrame:
+    """The outer and inner archives that could not be read, with the reason."""
     return blocks.where(F.col("status") != unpack.OK).select("label", "file_path", "inner_name", "problem", "detail")
 
 

@@ -30,6 +30,7 @@ class MasterSheet:
     required: Sequence[str]
 
     def among(self, files: DataFrame) -> DataFrame:
+        """The workbooks of this kind among ``files``."""
         return files.where(F.col("file_path").endswith(f"/{self.file_name}"))
 
 
@@ -81,6 +82,7 @@ def cells(blocks: DataFrame, sheet_name: str | None = None) -> DataFrame:
 
 
 def problems(blocks: DataFrame) -> DataFrame:
+    """One row per workbook that is unreadable or lacks a required column."""
     return blocks.where("block_no = 0 AND problem IS NOT NULL").select("file_path", "problem", "detail")
 
 

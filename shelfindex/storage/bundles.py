@@ -40,6 +40,7 @@ class Bundle:
         return list(current)
 
     def names(self) -> list[str]:
+        """The tables of the last completed write."""
         contents = f"{self.path}/{_CONTENTS_FILE}"
         return json.loads(filesystem.read_text(self.spark, contents)) if filesystem.exists(self.spark, contents) else []
 
@@ -82,7 +83,7 @@ class KeyedBundles:
 
     def values(self) -> list[str]:
         """The key values that have a bundle, ascending."""
-        names = filesystem.list_names(self.spark, self.path)
+        names = [name for name in filesystem.list_names(self.spark, self.path) if not name.startswith("_")]
         return sorted({value for name in names for value in self.table(name).partitions()})
 
 

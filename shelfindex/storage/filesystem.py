@@ -6,6 +6,8 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+from shelfindex.errors import ForeignFolder
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -31,6 +33,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def claim(spark: SparkSession, folder: str) -> None:
+    """Make sure that a folder may be overwritten: it is new, or a marker beside it shows that a job created it."""
+    parent, _, name = folder.rpartition("/")
+    marker = f"{parent}/_{name}.output"
+    if exists(spark, marker):
+        return
+    if list_names(spark, folder):
+        raise ForeignFolder(f"{folder} holds files that no job wrote; choose another place for the output")
+    write_text(spark, marker, "")
+
+
 def discard_on_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run has just created removed when the application ends."""
     system, location = _locate(spark, path)

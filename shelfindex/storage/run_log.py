@@ -63,6 +63,7 @@ class RunLog:
         self._add(job, run, subjects, finished=True)
 
     def entries(self) -> DataFrame:
+        """The whole history, of all jobs."""
         if not filesystem.exists(self.spark, self.path):
             return local_table(self.spark, [], _SCHEMA)
         return self.spark.read.schema(_SCHEMA).parquet(self.path, recursiveFileLookup=True)

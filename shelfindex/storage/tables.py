@@ -102,6 +102,7 @@ class StoredTable:
         return f"{self.path}/_schema.json"
 
     def _save(self, rows: DataFrame, overwrite_mode: str, order: Sequence[Column] = ()) -> None:
+        filesystem.claim(self.spark, self.path)
         if order:
             rows = rows.orderBy(*self.partition_by, *order)
         elif self.partition_by:

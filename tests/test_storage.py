@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfindex import Catalog, Warehouse
-from shelfindex.errors import MissingInput
+from shelfindex.errors import ForeignFolder, MissingInput
 from shelfindex.storage import scratch
 from tests.building import frame
 from tests.comparing import assert_rows
@@ -36,6 +36,15 @@ def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     assert_rows(table.read(), [("a", 1)])
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, warehouse):
+    notes = Path(warehouse.path("amounts"), "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("someone's own file")
+    with pytest.raises(ForeignFolder, match="amounts"):
+        warehouse.publish("amounts", frame(spark, ROWS, [("a", 1)]))
+    assert notes.exists()
+
+
 def test_a_hot_partition_is_written_by_several_tasks_and_a_small_table_by_one(spark, warehouse):
     def n_files(n_rows: int) -> int:
         table = warehouse.table(f"rows_{n_rows}", "part")

@@ -26,11 +26,15 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     finding out. ``bounded_by`` names a stored table that ``table`` cannot outgrow. Beyond the limit
     the join shuffles, and adaptive execution splits its hot keys.
     """
-    measured = table if bounded_by is None else bounded_by
-    size = int(measured._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(table if bounded_by is None else bounded_by)
     return F.broadcast(table) if size <= _broadcast_limit(table) else table
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark plans with: for a stored table, that of its files."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def settle(summary: DataFrame) -> DataFrame:
     """Compute now a lookup that should be small, such as one row per file or per basket product.
 

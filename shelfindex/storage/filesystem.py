@@ -50,6 +50,18 @@ def discard_on_exit(spark: SparkSession, path: str) -> None:
     system.deleteOnExit(location)
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder that this run created under a name of its own."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, location = _locate(spark, path)
+    if not system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:

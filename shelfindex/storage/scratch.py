@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
@@ -21,6 +23,10 @@ from shelfindex.storage import filesystem
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# The paths of the tables that the innermost open scratch_scope has made.
+_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,12 +50,47 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows now into a table in the shared folder and return that table.
 
     This cuts the lineage, and gives the result a measured size on which joins can be decided.
-    The table lasts until the application ends.
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
+    """
+    return _write_scratch(_scoped_paths.get(), rows)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the tables that :func:`materialize` made inside it.
+
+    Yields a variant of ``materialize`` for results that must outlive the block.
     """
-    path = new_folder(rows.sparkSession, "scratch")
+    keep, paths = partial(_write_scratch, _scoped_paths.get()), []
+    token = _scoped_paths.set(paths)
+    try:
+        yield keep
+    finally:
+        _scoped_paths.reset(token)
+        for path in paths:
+            filesystem.discard(spark, path)
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as soon as it ends, for jobs that store every step's result."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _write_scratch(scope: list[str] | None, rows: DataFrame) -> DataFrame:
+    spark = rows.sparkSession
+    path = new_folder(spark, "scratch")
     rows.write.parquet(path, mode="errorifexists")
-    filesystem.discard_on_exit(rows.sparkSession, path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    if scope is None:
+        filesystem.discard_on_exit(spark, path)
+    else:
+        scope.append(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def local_table(spark: SparkSession, records: Sequence[dict], schema: str) -> DataFrame:
@@ -71,5 +112,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at the same time, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

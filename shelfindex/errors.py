@@ -17,9 +17,5 @@ class MonthRefused(ShelfIndexError):
     """A month cannot be reported; the message names the reason."""
 
 
-class LookupTooLarge(ShelfIndexError):
-    """A table that should be a short definition list, such as the basket, is far too long to be one."""
-
-
 class ForeignFolder(ShelfIndexError):
     """An output would replace files that this package did not write."""

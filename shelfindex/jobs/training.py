@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.models import departments, imputation
 from shelfindex.operators.baskets import line_items
 from shelfindex.panel import Panel
-from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import materialize, run_together
 from shelfindex.storage.warehouse import Warehouse
 
@@ -45,13 +43,9 @@ def train_price_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
 def train_department_model(panel: Panel, warehouse: Warehouse) -> DataFrame:
     """Fit the department model, and write and return its proposal for every described product."""
     products = materialize(departments.with_split(panel.product_dimension()))
-    model = departments.fit(products.where(F.col("split") == departments.TRAIN))
-    if model is not None:
-        path = warehouse.path("department_model")
-        filesystem.claim(panel.spark, path)
-        model.write().overwrite().save(path)
-        model = PipelineModel.load(path)
-    predicted = departments.predict(model, products).drop("description", "brand")
+    model = departments.DepartmentModel(warehouse.table("department_model"))
+    model.fit(products.where(F.col("split") == departments.TRAIN))
+    predicted = model.predict(products).drop("description", "brand")
     proposals = warehouse.publish("proposed_departments", predicted)
     accuracy = warehouse.publish("department_accuracy", departments.accuracy(proposals))
     log.info("department model: %s", accuracy.first())

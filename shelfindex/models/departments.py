@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfindex.operators.lookups import distinct_values
+from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.storage.scratch import materialize
+from shelfindex.storage.tables import StoredTable
 
 TRAIN, TEST, UNLABELLED = "train", "test", "unlabelled"
 
-# Words are hashed into features, fewer if there are many departments, so the model's size is bounded.
-MAX_FEATURES = 1 << 16
-MAX_WEIGHTS = 1 << 22
+# The share of a department's words that is drawn from all departments' words together.
+_SMOOTHING = 0.1
+# Every product has this word. It carries each department's product count and leads to the commonest one.
+_ANY_PRODUCT = ""
 
 
 def with_split(products: DataFrame, test_every: int = 5) -> DataFrame:
@@ -29,30 +30,54 @@ def with_split(products: DataFrame, test_every: int = 5) -> DataFrame:
     return described.select("product_id", split.alias("split"), "department", "description", "brand")
 
 
-def fit(training: DataFrame) -> PipelineModel | None:
-    """Multinomial naive Bayes over hashed words, which takes one aggregation; None without training rows."""
-    labels = distinct_values(training, "department")
-    if not labels:
-        return None
-    n_features = min(MAX_FEATURES, MAX_WEIGHTS // len(labels))
-    stages = [
-        StringIndexerModel.from_labels(labels, inputCol="department", outputCol="label"),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True),
-        NaiveBayes(smoothing=0.1),
-    ]
-    return Pipeline(stages=stages).fit(_with_words(training))
-
-
-def predict(model: PipelineModel | None, products: DataFrame) -> DataFrame:
-    """Add ``predicted_department`` and its probability, ``confidence``; both null without a model."""
-    if model is None:
-        return products.selectExpr("*", "string(NULL) AS predicted_department", "double(NULL) AS confidence")
-    indexer, *stages = model.stages
-    return PipelineModel(stages).transform(_with_words(products)).select(
-        *products.columns,
-        F.get(F.lit(indexer.labels), F.col("prediction").cast("int")).alias("predicted_department"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+@dataclass(frozen=True)
+class DepartmentModel:
+    """Naive Bayes over words, stored as a row per word and department that were seen together, and applied by a join.
+
+    A word's ``gain`` is how much likelier, as a logarithm, it makes the department. A department
+    that has none of a product's words keeps its prior, so only the commonest of those can win.
+    """
+
+    table: StoredTable
+
+    def fit(self, training: DataFrame) -> None:
+        """Replace the stored model with one learned from ``description``, ``brand`` and ``department``."""
+        counts = materialize(_with_word(training).groupBy("word", "department").count())
+        is_word, count = F.col("word") != _ANY_PRODUCT, F.col("count")
+        sizes = F.sum(F.when(is_word, count)).alias("n_words"), F.sum(F.when(~is_word, count)).alias("n_products")
+        departments = materialize(counts.groupBy("department").agg(*sizes))
+        commonest = F.min_by("department", F.struct(-F.col("n_products"), "department"))
+        n_words, n_products, commonest = departments.agg(F.sum("n_words"), F.sum("n_products"), commonest).first()
+
+        words = counts.groupBy("word").agg((F.sum(count) / F.lit(n_words)).alias("overall_share"))
+        lift = count / F.col("n_words") / F.col("overall_share")
+        gain = F.when(is_word, F.log1p(lift * (1 - _SMOOTHING) / _SMOOTHING)).otherwise(0)
+        prior = F.col("n_products") / F.lit(n_products)
+        self.table.overwrite(
+            counts.where(is_word | (F.col("department") == F.lit(commonest)))
+            .join(broadcast_if_small(departments), "department")
+            .join(broadcast_if_small(words, bounded_by=counts), "word")
+            .select("word", "department", prior.alias("prior"), _exactly_summable(gain).alias("gain"))
+        )
+
+    def predict(self, products: DataFrame) -> DataFrame:
+        """Add ``predicted_department`` and its probability, ``confidence``; both null if nothing was learned."""
+        score, prior = F.col("score"), F.col("prior")
+        candidates = (
+            _with_word(products.select("product_id", "description", "brand"))
+            .join(broadcast_if_small(self.table.read()), "word")
+            .groupBy("product_id", "department", "prior")
+            .agg((F.log(prior) + F.sum("gain")).alias("score"))
+            .withColumn("best", F.max(score).over(Window.partitionBy("product_id")))
+        )
+        # All departments' weights relative to the best: the priors, which add up to 1, and what the words added.
+        added = F.exp(score - F.col("best")) - prior * F.exp(-F.col("best"))
+        total = F.exp(-F.max("best")) + F.sum(_exactly_summable(added))
+        chosen = candidates.groupBy("product_id").agg(
+            F.min_by("department", F.struct(-score, "department")).alias("predicted_department"),
+            F.least(1 / total, F.lit(1.0)).alias("confidence"),
+        )
+        return products.join(chosen, "product_id", "left")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
@@ -69,8 +94,14 @@ def accuracy(predictions: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(products: DataFrame) -> DataFrame:
-    """Case-folded words. The first also counts as a feature of its own, since it usually names the product."""
+def _with_word(products: DataFrame) -> DataFrame:
+    """A row per distinct case-folded ``word``. The first also counts on its own, since it usually names the product."""
     text = F.lower(F.upper(F.concat_ws(" ", "description", "brand")))
     words = F.regexp_extract_all(F.translate(text, "áéíóúüñ", "aeiouun"), F.lit(r"\p{L}{3,}"), 0)
-    return products.withColumn("words", F.array_append(words, F.concat_ws(":", F.lit("first"), F.get(words, 0))))
+    extras = F.array(F.concat_ws(":", F.lit("first"), F.get(words, 0)), F.lit(_ANY_PRODUCT))
+    return products.withColumn("word", F.explode(F.array_union(words, extras)))
+
+
+def _exactly_summable(amount: Column) -> Column:
+    """A decimal, whose sum does not depend on the order of the terms; so equal products get equal answers."""
+    return amount.cast("decimal(18, 12)")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from shelfindex.errors import LookupTooLarge
 from shelfindex.functions.text import is_true
 from shelfindex.storage.scratch import materialize
 
@@ -62,16 +61,13 @@ def is_among(name: str, table: DataFrame) -> Column:
 
 
 def definition_rows(definitions: DataFrame) -> list[Row]:
-    """The rows of a hand-written list, such as the basket or the provinces."""
-    rows = definitions.take(MAX_LOCAL_ROWS + 1)
-    if len(rows) > MAX_LOCAL_ROWS:
-        raise LookupTooLarge(f"a list of {', '.join(definitions.columns)} has over {MAX_LOCAL_ROWS} rows")
-    return rows
+    """The rows of a list that does not grow with the prices, such as the basket, the provinces or the months."""
+    return definitions.collect()
 
 
 def distinct_values(rows: DataFrame, name: str) -> list:
-    """The values, ascending, of a column that names partitions or runs, such as months or periods."""
-    return sorted(row[0] for row in definition_rows(rows.select(name).dropna().distinct()))
+    """The values, ascending, of a calendar column, such as days, months or periods."""
+    return sorted(row[0] for row in rows.select(name).dropna().distinct().collect())
 
 
 def as_array(definitions: DataFrame) -> Column:

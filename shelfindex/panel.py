@@ -43,9 +43,13 @@ class Panel:
         return Panel(self.tables.replacing(**tables), self.method)
 
     def of_files(self, files: DataFrame) -> Panel:
-        """The panel as if only these rows of ``price_files`` existed; the scan skips other files' lines."""
+        """The panel as if only these rows of ``price_files`` existed.
+
+        All their ids go into the scan's filter, so that other files' lines are skipped however many are chosen.
+        """
         listing = settle(files)
-        lines = self.tables["price_lines"].where(is_among("file_id", listing))
+        file_ids = ", ".join(str(file_id) for (file_id,) in listing.select("file_id").collect())
+        lines = self.tables["price_lines"].where(f"file_id IN ({file_ids or 'NULL'})")
         return self.replacing(price_files=listing, price_lines=lines)
 
     # Definitions and dimensions
@@ -53,7 +57,7 @@ class Panel:
     @cached_property
     def basket(self) -> DataFrame:
         """The basket: ``product_id``, ``name``, ``category``, ``quantity`` and ``is_anchor``."""
-        return settle(baskets.basket_definition(self.tables["basket_items"]))
+        return self.spark.createDataFrame(baskets.basket_definition(self.tables["basket_items"]).toArrow())
 
     @cached_property
     def in_basket(self) -> Column:

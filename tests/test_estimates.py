@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfindex import Panel, Warehouse
 from shelfindex.columns import STORE_KEY
 from shelfindex.jobs import training
-from shelfindex.models import imputation
+from shelfindex.models import departments, imputation
 from shelfindex.plans import models, prices
 from shelfindex.plans.statements import statement
 from tests.building import numbered, small_panel
@@ -118,3 +118,13 @@ def test_departments_with_no_or_one_known_department(spark, warehouse, departmen
     assert_rows(
         training.train_department_model(panel, warehouse).select("predicted_department", "confidence"), [expected] * 2
     )
+
+
+def test_every_department_keeps_its_own_words_however_many_there_are(spark, warehouse):
+    own_word = "concat('word', translate(string(id), '0123456789', 'abcdefghij'))"
+    products = spark.range(60_000).selectExpr(
+        "string(id) AS product_id", f"{own_word} AS description", "string(NULL) AS brand", "string(id) AS department"
+    )
+    model = departments.DepartmentModel(warehouse.table("model"))
+    model.fit(products)
+    assert model.predict(products).where("predicted_department = department").count() == 60_000

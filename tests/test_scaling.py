@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex import Panel
-from shelfindex.errors import LookupTooLarge
 from shelfindex.operators import feed, lookups
 from shelfindex.plans import daily_feed, dimensions, prices, series
 from shelfindex.plans.statements import statement
@@ -60,6 +59,12 @@ def test_a_period_reads_only_its_own_files(spark, sample_dir):
     assert re.search(r"PushedFilters: \[[^\]]*In\(file_id", final_plan(period.clean_prices()))
 
 
+def test_a_period_of_thousands_of_files_still_prunes_its_scan(spark, sample_dir):
+    files = frame(spark, "price_files", [(file_id, None, "file", ["precio_20240101"]) for file_id in range(2_000)])
+    period = Panel.open(spark, sample_dir).of_files(files)
+    assert re.search(r"PushedFilters: \[[^\]]*In\(file_id", final_plan(period.tables["price_lines"]))
+
+
 def test_neighbourhoods_need_neither_a_nested_loop_nor_a_shuffle_of_stores(spark, sample_dir):
     plan = final_plan(dimensions.assign_neighbourhood(spark, sample_dir))
     assert not re.search("Cartesian|NestedLoop|SortMergeJoin", plan)
@@ -110,5 +115,4 @@ def test_a_summary_that_turns_out_large_stays_whole_and_distributed(spark):
     n_rows = lookups.MAX_LOCAL_ROWS + 1
     settled = lookups.settle(spark.range(n_rows))
     assert settled.count() == n_rows and settled.inputFiles()
-    with pytest.raises(LookupTooLarge):
-        lookups.as_array(settled)
+    assert lookups.distinct_values(settled, "id") == list(range(n_rows))

@@ -21,23 +21,17 @@ CellRule = Callable[[str], str]
 
 @dataclass(frozen=True)
 class DayColumns:
-    """The number columns of wide lines: for each day of the layout, in header order, those that price it."""
+    """The number columns of wide lines, one for each day of the layout."""
 
-    days: list[list[str]]
+    days: list[str]
 
     def count(self, condition: CellRule) -> Column:
         """How many of the line's cells meet a condition."""
-        return F.expr(" + ".join(f"if({condition(cell)}, 1, 0)" for day in self.days for cell in day))
+        return F.expr(" + ".join(f"if({condition(cell)}, 1, 0)" for cell in self.days))
 
     def days_with(self, condition: CellRule) -> Column:
-        """The bit set of the days on which some cell meets a condition."""
-        any_cell = (" OR ".join(map(condition, day)) for day in self.days)
-        return F.expr(" | ".join(f"if({holds}, day_bits[{slot}], 0)" for slot, holds in enumerate(any_cell)))
-
-    def last_per_day(self, condition: CellRule) -> list[str]:
-        """For each day, an expression for its last cell that meets a condition."""
-        candidates = ([f"if({condition(cell)}, {cell}, NULL)" for cell in reversed(day)] for day in self.days)
-        return [f"coalesce({', '.join(cells)})" for cells in candidates]
+        """The bit set of the days whose cell meets a condition."""
+        return F.expr(" | ".join(f"if({condition(cell)}, day_bits[{slot}], 0)" for slot, cell in enumerate(self.days)))
 
 
 def one_per_row(lines: DataFrame) -> DataFrame:
@@ -52,21 +46,14 @@ def one_per_row(lines: DataFrame) -> DataFrame:
 
 
 def side_by_side(lines: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DayColumns]:
-    """Add a number column per cell of the widest layout to lines that are joined to their layouts."""
-    widths = ["max(array_size(days))", "max(array_max(transform(day_cells, cells -> size(cells))))"]
-    n_days, n_repeats = (size or 1 for size in layouts.selectExpr(*widths).first())
-    days = [[f"number_{slot}_{repeat}" for repeat in range(n_repeats)] for slot in range(n_days)]
-    texts = [
-        (name, f"get(precios, get(get(day_cells, {slot}), {repeat}))")
-        for slot, day in enumerate(days)
-        for repeat, name in enumerate(day)
-    ]
-
+    """Add a number column per day of the longest layout, sixteen at most, to lines joined to their layouts."""
+    n_days = layouts.agg(F.max(F.array_size("days"))).first()[0] or 1
+    days = [f"number_{slot}" for slot in range(n_days)]
     lines = _with_ends(lines)
-    for start in range(0, len(texts), _CELLS_PER_METHOD):
-        group = texts[start : start + _CELLS_PER_METHOD]
-        lines = lines.selectExpr("*", *(f"{text} AS {name}_text" for name, text in group))
-        lines = evaluate_once(lines, **{name: _number(f"{name}_text") for name, _ in group})
+    for start in range(0, n_days, _CELLS_PER_METHOD):
+        group = days[start : start + _CELLS_PER_METHOD]
+        texts = (f"get(precios, get(day_cells, {slot})) AS {name}_text" for slot, name in enumerate(group, start))
+        lines = evaluate_once(lines.selectExpr("*", *texts), **{name: _number(f"{name}_text") for name in group})
     return lines, DayColumns(days)
 
 

@@ -51,33 +51,33 @@ def clean_lines(
 ) -> DataFrame:
     """Each file's last usable prices, in pesos, as one row per store, product and layout with any.
 
-    ``layouts`` carries each file's ``factor``, and its columns ``by`` are kept. ``prices`` and
-    ``line_ids`` follow the layout's ``days``; ``priced_days`` (a bit set), ``n_prices`` and
-    ``price_sum`` summarise them. Placeholders go before repeats are resolved, so they never erase a
-    price, and any number of copies of a line collapse before the shuffle.
+    ``layouts`` carries each file's ``factor``, and its columns ``by`` are kept. ``prices`` and their
+    ``places``, which order cells by line and then by ``repeat_no``, follow the layout's ``days``;
+    ``priced_days`` (a bit set), ``n_prices`` and ``price_sum`` summarise them. Placeholders go before
+    repeats are resolved, so they never erase a price, and copies of a line collapse before the shuffle.
     """
     typed = evaluate_once(_with_header(lines, layouts).where(_FITS_HEADER), **parsed_store_key())
     rows, numbers = cells.side_by_side(typed.where(_has_key() & ~is_excluded), layouts)
     is_real = _reaches(method.price_floor)
     slots, key = range(len(numbers.days)), [*by, *LISTING_KEY, "layout_no", "month"]
-    in_pesos = (f"{raw} / factor AS price_{slot}" for slot, raw in enumerate(numbers.last_per_day(is_real)))
-    day_prices = cells.DayColumns([[f"price_{slot}"] for slot in slots])
+    in_pesos = (f"if({is_real(raw)}, {raw} / factor, NULL) AS price_{slot}" for slot, raw in enumerate(numbers.days))
+    day_prices = cells.DayColumns([f"price_{slot}" for slot in slots])
 
     # max_by skips a null order, so a line has a say only on the days for which it has a real price.
     last_word = (
-        rows.selectExpr("*", *in_pesos)
-        .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, line_id) AS line_{slot}" for slot in slots))
+        rows.selectExpr("*", "line_id * n_repeats + repeat_no AS place", *in_pesos)
+        .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, place) AS place_{slot}" for slot in slots))
         .groupBy(*key)
         .agg(
             F.bit_or(day_prices.days_with(lambda price: f"{price} IS NOT NULL")).alias("priced_days"),
-            *(F.expr(f"max_by(price_{slot}, line_{slot}) AS last_price_{slot}") for slot in slots),
-            *(F.expr(f"max(line_{slot}) AS last_line_{slot}") for slot in slots),
+            *(F.expr(f"max_by(price_{slot}, place_{slot}) AS last_price_{slot}") for slot in slots),
+            *(F.expr(f"max(place_{slot}) AS last_place_{slot}") for slot in slots),
         )
     )
     return last_word.where("priced_days != 0").select(
         *key,
         F.array(*(f"last_price_{slot}" for slot in slots)).alias("prices"),
-        F.array(*(f"last_line_{slot}" for slot in slots)).alias("line_ids"),
+        F.array(*(f"last_place_{slot}" for slot in slots)).alias("places"),
         "priced_days",
         F.bit_count("priced_days").alias("n_prices"),
         F.expr(" + ".join(f"coalesce(last_price_{slot}, 0)" for slot in slots)).alias("price_sum"),
@@ -86,8 +86,9 @@ def clean_lines(
 
 def by_day(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows of :func:`clean_lines` unpivoted: each priced day adds its ``slot``, ``price_date`` and ``price``."""
+    days = layouts.where("repeat_no = 0").select("file_id", "layout_no", "days", "n_repeats")
     return (
-        cleaned.join(broadcast_if_small(layouts.select("file_id", "layout_no", "days")), ["file_id", "layout_no"])
+        cleaned.join(broadcast_if_small(days), ["file_id", "layout_no"])
         .selectExpr("*", "posexplode(days) AS (slot, price_date)")
         .selectExpr("*", "prices[slot] AS price")
         .where("price IS NOT NULL")
@@ -96,8 +97,8 @@ def by_day(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
 
 def clean_prices(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
     """One ``price`` per file, store, product and day, with the line that it came from."""
-    days = by_day(cleaned, layouts)
-    return days.selectExpr(*LISTING_KEY, "month", "price_date", "price", "line_ids[slot] AS line_id")
+    line_id = "(places[slot] - pmod(places[slot], n_repeats)) div n_repeats AS line_id"
+    return by_day(cleaned, layouts).selectExpr(*LISTING_KEY, "month", "price_date", "price", line_id)
 
 
 def cleaning_audit(
@@ -116,7 +117,7 @@ def cleaning_audit(
     is_real = _reaches(method.price_floor)
     per_listing = rows.groupBy(*LISTING_KEY, "layout_no", "fate").agg(
         # A line with several layouts counts under its first only.
-        F.count_if(F.expr("coalesce(layout_no, 0) = 0")).alias("n_lines"),
+        F.count_if(F.expr("coalesce(layout_no, 0) = 0 AND repeat_no = 0")).alias("n_lines"),
         F.sum(numbers.count(_is_positive)).alias("n_positive"),
         F.sum(numbers.count(is_real)).alias("n_real"),
         F.bit_count(F.bit_or(numbers.days_with(is_real))).alias("n_days"),

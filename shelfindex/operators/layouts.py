@@ -22,8 +22,8 @@ def month_layouts(headers: DataFrame) -> DataFrame:
     """The headers cut into layouts, numbered ``layout_no``, of up to sixteen ``days`` of one ``month``.
 
     A normal file has one layout; a file without day columns has one with a null month.
-    For each day, ``day_bits`` has its bit and ``day_cells`` the positions that price it: one, unless
-    the header repeats the day.
+    For each day, ``day_bits`` has its bit and ``day_cells`` the position that prices it. If the header
+    repeats a day, its layout has ``n_repeats`` rows, and row ``repeat_no`` has that occurrence of each day.
     """
 
     def cells_of(day: Column) -> Column:
@@ -39,6 +39,9 @@ def month_layouts(headers: DataFrame) -> DataFrame:
         .withColumn("all_months", F.transform("all_days", month_of))
         .select("*", F.posexplode_outer(F.filter("all_days", starts_layout)).alias("layout_no", "start"))
         .withColumns({"month": month_of("start"), "days": F.slice(rest_of_month, 1, _DAYS_PER_LAYOUT)})
-        .withColumns({"day_bits": F.transform("days", day_bit), "day_cells": F.transform("days", cells_of)})
-        .drop("dates", "all_days", "all_months", "start")
+        .withColumns({"day_bits": F.transform("days", day_bit), "all_cells": F.transform("days", cells_of)})
+        .withColumn("n_repeats", F.coalesce(F.array_max(F.transform("all_cells", F.array_size)), F.lit(1)))
+        .withColumn("repeat_no", F.explode(F.sequence(F.lit(0), F.col("n_repeats") - 1)))
+        .withColumn("day_cells", F.transform("all_cells", lambda cells: F.get(cells, "repeat_no")))
+        .drop("dates", "all_days", "all_months", "all_cells", "start")
     )

@@ -53,6 +53,19 @@ def test_generated_methods_stay_small_enough_to_be_compiled(spark, n_days):
         assert 0 < max(stages.apply(n)._3().maxMethodCodeSize() for n in range(stages.size())) <= 8000
 
 
+def test_a_header_that_repeats_a_day_does_not_widen_the_plan(spark):
+    def cleaned(n_repeats: int) -> DataFrame:
+        files = [(1, None, "plain", ["precio_20240101"]), (2, None, "odd", ["precio_20240101"] * n_repeats)]
+        cells = [str(100 + n) for n in range(n_repeats)]
+        lines = [(-1, 2, "9", "1", "1", "2", [*cells[:-1], "1"]), (7, 2, "9", "1", "2", "2", cells)]
+        lines.append((8, 2, "9", "1", "2", "2", ["50"]))
+        return small_panel(spark, price_files=files, price_lines=lines).clean_prices()
+
+    plain, odd = cleaned(1), cleaned(200)
+    assert len(final_plan(odd).split()) == len(final_plan(plain).split())
+    assert_rows(odd.select("store_id", "price", "line_id"), [(1, 298.0, -1), (2, 50.0, 8)])
+
+
 def test_a_period_reads_only_its_own_files(spark, sample_dir):
     panel = Panel.open(spark, sample_dir)
     period = panel.of_files(panel.tables["price_files"].where("archive_name = '2023A.zip'"))

@@ -33,13 +33,15 @@ def gather_series(warehouse: Warehouse) -> DataFrame:
         for name in period_series.SERIES_TABLES
         for period in sorted(set(periods) - set(bundles.table(name).partitions()))
     ]
-    gathered = _try_reading(warehouse, periods)
+    readable, gathered = periods, _try_reading(warehouse, periods)
     if gathered is None:
         readable = [period for period in periods if _try_reading(warehouse, [period]) is not None]
         problems += [{"period": period, "problem": "unreadable_bundle"} for period in periods if period not in readable]
         gathered = period_series.read_series(warehouse, readable)
     skipped = local_table(warehouse.spark, problems, "period string, problem string, detail string")
     warehouse.report_problems(JOB, skipped)
+    if not readable:
+        raise MissingInput(f"no period bundle under {bundles.path} can be read")
     return gathered
 
 
@@ -58,7 +60,7 @@ def consolidate(panel: Panel, warehouse: Warehouse, base_month: str | None = Non
             tables["official_index"] = cpi_series(panel.tables["cpi_sheet"])
             tables["comparison"] = series.compare_with_cpi(national, tables["official_index"], base_month)
         tables["methodology"] = _methodology(panel, base_month)
-        run.outputs = [f"{bundle.path}/{name}" for name in bundle.write(tables)]
+        run.outputs = [bundle.table(name).path for name in bundle.write(tables)]
     return bundle
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import broadcast_if_small, distinct_values, is_among
+from shelfindex.operators.lookups import broadcast_if_small, is_among
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
@@ -95,7 +95,7 @@ def export_universe(panel: Panel, warehouse: Warehouse, archives: DataFrame, day
     provinces = coverage.province_coverage(rows, stores, by=["label"])
     exports = warehouse.bundles("product_universe", "label")
     order = {"products": [F.desc("n_rows"), F.asc("product_id")]}
-    exports.write({"products": products, "provinces": provinces}, distinct_values(_labelled(archives), "label"), order)
+    exports.write({"products": products, "provinces": provinces}, _labelled(archives).select("label"), order)
     return exports
 
 
@@ -107,9 +107,9 @@ def _raw_tables(blocks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]
     return {f"raw_{kind}": daily.aligned_rows(blocks, kind) for kind in kinds}
 
 
-def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> list[str]:
+def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Swap the rows of the ``loaded`` archives in each named table, and return the labels touched."""
-    labels = distinct_values(loaded, "label")
+    labels = loaded.select("label")
 
     def replace(table: StoredTable, rows: DataFrame) -> None:
         if table.exists():

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -12,45 +12,60 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import materialize, run_together
-from shelfindex.storage.tables import StoredTable
+from shelfindex.storage.tables import Partitions, StoredTable
 
-_CONTENTS_FILE = "_contents.json"
+_EDITION = "edition-"
 
 
 @dataclass(frozen=True)
 class Bundle:
-    """A report that is replaced as a whole: ``<path>/<table>/``, with a list of its tables."""
+    """A report that is replaced as a whole. Each run is an edition, ``<path>/edition-<n>/<table>/``.
+
+    A small file names the current edition and its tables. It is written last, so readers see one whole
+    edition or the next, and the published folder holds exactly the current tables. Earlier editions
+    are left for the warehouse's retention rule.
+    """
 
     spark: SparkSession
     path: str
     file_format: str = "parquet"
 
     def write(self, tables: Mapping[str, DataFrame]) -> list[str]:
-        """Replace the bundle with the non-empty tables, and return their names.
-
-        Everything is computed before the old bundle is touched. A table of an earlier run that is
-        not in this one loses its rows and its place in the contents.
-        """
+        """Publish the non-empty tables as the new edition, and return their names."""
         computed = run_together(self.spark, (partial(_unless_empty, rows) for rows in tables.values()))
         current = {name: rows for name, rows in zip(tables, computed) if rows is not None}
-        stale = {name: self.read(name).limit(0) for name in self.names() if name not in current}
-        writes = (partial(self._table(name).overwrite, rows) for name, rows in {**stale, **current}.items())
+        filesystem.claim(self.spark, self.path)
+        numbers = (name.removeprefix(_EDITION) for name in filesystem.list_names(self.spark, self.path))
+        edition = f"{_EDITION}{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1}"
+        writes = (partial(self._table(edition, name).overwrite, rows) for name, rows in current.items())
         run_together(self.spark, writes)
-        filesystem.write_text(self.spark, f"{self.path}/{_CONTENTS_FILE}", json.dumps(list(current)))
+        filesystem.write_text(self.spark, self._contents_file, json.dumps({"edition": edition, "tables": [*current]}))
         return list(current)
 
     def names(self) -> list[str]:
         """The tables of the last completed write."""
-        contents = f"{self.path}/{_CONTENTS_FILE}"
-        return json.loads(filesystem.read_text(self.spark, contents)) if filesystem.exists(self.spark, contents) else []
+        return self._contents().get("tables", [])
 
-    def read(self, name: str) -> DataFrame:
-        if name not in self.names():
+    def table(self, name: str) -> StoredTable:
+        """A table of the current edition."""
+        contents = self._contents()
+        if name not in contents.get("tables", []):
             raise MissingInput(f"the bundle at {self.path} has no table {name}")
-        return self._table(name).read()
+        return self._table(contents["edition"], name)
+
+    def read(self, name: str) -> DataFrame:
+        return self.table(name).read()
+
+    @property
+    def _contents_file(self) -> str:
+        return f"{self.path}/_contents.json"
+
+    def _contents(self) -> dict:
+        is_published = filesystem.exists(self.spark, self._contents_file)
+        return json.loads(filesystem.read_text(self.spark, self._contents_file)) if is_published else {}
 
-    def _table(self, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{name}", file_format=self.file_format)
+    def _table(self, edition: str, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{self.path}/{edition}/{name}", file_format=self.file_format)
 
 
 @dataclass(frozen=True)
@@ -68,7 +83,7 @@ class KeyedBundles:
     def write(
         self,
         tables: Mapping[str, DataFrame],
-        values: Collection[str],
+        values: Partitions,
         order: Mapping[str, Sequence[Column]] | None = None,
     ) -> None:
         """Replace the bundles of the given key values. Every table has the key as a column; some may be sorted."""
@@ -82,7 +97,7 @@ class KeyedBundles:
         return StoredTable(self.spark, f"{self.path}/{name}", (self.key,))
 
     def values(self) -> list[str]:
-        """The key values that have a bundle, ascending."""
+        """The key values for which some table has rows, ascending."""
         names = [name for name in filesystem.list_names(self.spark, self.path) if not name.startswith("_")]
         return sorted({value for name in names for value in self.table(name).partitions()})
 

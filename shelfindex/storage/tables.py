@@ -14,6 +14,10 @@ from pyspark.sql.types import StructType
 
 from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
+from shelfindex.storage.scratch import local_table
+
+# Values of the first partition column: listed, or as the only column of a table.
+Partitions = Iterable | DataFrame
 
 # The folder name that Spark gives the partition of the empty string.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -50,7 +54,7 @@ class StoredTable:
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self._schema_file)
 
-    def read(self, partitions: Iterable | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None) -> DataFrame:
         """All rows, or those with the given values of the first partition column."""
         if not self.exists():
             raise MissingInput(f"no table is stored at {self.path}")
@@ -60,25 +64,24 @@ class StoredTable:
         if partitions is None:
             rows = reader.load(self.path)
         else:
-            wanted = [folders[value] for value in set(map(str, partitions)) if value in folders]
-            rows = reader.load(wanted, basePath=self.path)
+            rows = reader.load(self._folders_of(partitions), basePath=self.path)
         if "" in folders:
             rows = rows.fillna("", subset=self.partition_by[0])
-        return rows.select(*schema.names)
+        return self._rewrite_csv_text(rows.select(*schema.names), r"^\\(\\+N)\z", "$1")
 
     def partitions(self) -> list[str]:
-        """The values of the first partition column that have a folder, ascending."""
-        return sorted(self._partition_folders())
+        """The values of the first partition column that have rows, ascending."""
+        return sorted(value for value, folder in self._partition_folders().items() if self._data_files(folder))
 
     def last_partition(self) -> str | None:
         """The greatest value of the first partition column that has rows."""
-        return next((value for value in reversed(self.partitions()) if not self.read([value]).isEmpty()), None)
+        return max(self.partitions(), default=None)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._save(rows, "static")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable = (), order: Sequence[Column] = ()) -> None:
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions = (), order: Sequence[Column] = ()) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
         Spark stages the new files and swaps them in only when the whole write has succeeded, so a
@@ -86,16 +89,12 @@ class StoredTable:
         partition column that must lose their old rows even if there are no new ones. With ``order``,
         a partition's files, taken by name, hold its rows in that order.
         """
-        folders = self._partition_folders()
-        files_before = {
-            folders[value]: filesystem.list_names(self.spark, folders[value])
-            for value in map(str, partitions)
-            if value in folders
-        }
+        files_before = {folder: self._data_files(folder) for folder in self._folders_of(partitions)}
         self._save(rows, "dynamic", order)
         for folder, files in files_before.items():
-            if filesystem.list_names(self.spark, folder) == files:
-                self._writer(rows.drop(*self.partition_by).limit(0)).save(folder)
+            if files and self._data_files(folder) == files:
+                # A partitioned write without rows makes no file, so the partition is absent afterwards.
+                self._writer(self.spark.createDataFrame([], rows.schema).limit(0), "static").save(folder)
 
     @property
     def _schema_file(self) -> str:
@@ -109,13 +108,32 @@ class StoredTable:
             # Spark merges small pieces into one file per partition, and splits those of a hot one further.
             piece = F.pmod(F.xxhash64(*self.partition_by, *_exact_columns(rows)), F.lit(_PIECES_PER_PARTITION))
             rows = rows.withColumn("piece", piece).hint("rebalance", *self.partition_by, "piece").drop("piece")
-        writer = self._writer(rows).partitionBy(*self.partition_by)
-        writer.option("partitionOverwriteMode", overwrite_mode).save(self.path)
+        self._writer(self._rewrite_csv_text(rows, r"^(\\+N)\z", r"\\$1"), overwrite_mode).save(self.path)
         if not self.exists():
             filesystem.write_text(self.spark, self._schema_file, rows.schema.json())
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).mode("overwrite")
+    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
+        options = {**_FORMAT_OPTIONS[self.file_format], "partitionOverwriteMode": overwrite_mode}
+        return rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by).mode("overwrite")
+
+    def _rewrite_csv_text(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
+        """Text that looks like the null marker is stored in CSV with one more backslash."""
+        texts = [name for name, kind in rows.dtypes if kind == "string" and self.file_format == "csv"]
+        return rows.withColumns({name: F.regexp_replace(f"`{name}`", pattern, replacement) for name in texts})
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [name for name in filesystem.list_names(self.spark, folder) if not name.startswith(("_", "."))]
+
+    def _folders_of(self, partitions: Partitions) -> list[str]:
+        """The existing folders of these partitions. A table of values is not collected; the folders are sent to it."""
+        folders = self._partition_folders()
+        if not folders:
+            return []
+        if isinstance(partitions, DataFrame):
+            stored = local_table(self.spark, [{"value": value} for value in folders], "value string")
+            wanted = stored.join(partitions, stored["value"] == partitions[0].cast("string"), "left_semi")
+            partitions = [row.value for row in wanted.collect()]
+        return [folders[value] for value in set(map(str, partitions)) if value in folders]
 
     def _partition_folders(self) -> dict[str, str]:
         if not self.partition_by:

@@ -59,6 +59,13 @@ def test_periods_are_replaced_one_at_a_time(spark, panel, warehouse):
     without_lines = panel_of(spark, store_master=STORES, price_lines=[])
     assert period_series.process_periods(without_lines, warehouse, ["2023A"]) == []
     assert_rows(national(warehouse), NATIONAL[2:])
+    assert period_series.period_bundles(warehouse).values() == ["2023B"]
+    assert not list(Path(warehouse.root).glob("periods/*/period=2023A/*.parquet"))
+
+    period_series.process_periods(without_lines, warehouse, ["2023B"])
+    with pytest.raises(MissingInput, match="no period bundle"):
+        consolidation.consolidate(panel, warehouse)
+    assert statuses(warehouse, consolidation.JOB) == {"2023-05": "failed"}
 
 
 def test_an_unknown_period_is_an_error(panel, warehouse):

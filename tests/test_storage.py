@@ -24,7 +24,11 @@ def test_partitions_are_replaced_or_emptied_and_the_rest_untouched(spark, wareho
     table.replace_partitions(frame(spark, ROWS, [("b", 20)]), ["b", "c", "never written"])
     assert_rows(table.read(), [("a", 1), ("b", 20)])
     assert sorted(Path(table.path, "part=a").iterdir()) == files_of_a
-    assert table.last_partition() == "b"
+    assert table.partitions() == ["a", "b"] and not list(Path(table.path, "part=c").glob("*.parquet"))
+
+    table.replace_partitions(frame(spark, ROWS, [("c", 30)]), frame(spark, "part string", [("b",), ("c",), ("d",)]))
+    assert_rows(table.read(), [("a", 1), ("c", 30)])
+    assert table.last_partition() == "c"
 
 
 def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
@@ -92,6 +96,7 @@ def test_an_empty_table_is_readable_and_a_missing_one_is_an_error(spark, warehou
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_bundle_round_trips_exactly(spark, warehouse, file_format):
     texts = ["Ñandú, \"té\"", " padded ", "", None, "two\nlines", "cr\r\nlf", "back\\slash", "007", "#hash", "NA"]
+    texts += [r"\N", r"\\N", r"\N "]
     rows = [(text, 0.1 + n / 3 if n % 3 else None, date(2024, 2, 29), n % 2 == 0) for n, text in enumerate(texts)]
     table = frame(spark, "text string, amount double, day date, flag boolean", rows)
     bundle = warehouse.bundle("report", file_format)
@@ -104,12 +109,14 @@ def test_a_bundle_skips_empty_tables_and_keeps_nothing_stale(spark, warehouse):
     bundle, rows = warehouse.bundle("report", "csv"), frame(spark, ROWS, [("old", 1)])
     written = bundle.write({"kept": rows, "emptied": rows, "dropped": rows, "never": rows.limit(0)})
     assert written == ["kept", "emptied", "dropped"]
-    assert not Path(bundle.path, "never").exists()
+    assert not list(Path(bundle.path).rglob("never"))
 
     bundle.write({"kept": frame(spark, ROWS, [("new", 2)]), "emptied": rows.limit(0)})
     assert bundle.names() == ["kept"]
     assert_rows(bundle.read("kept"), [("new", 2)])
-    assert not any("old" in file.read_text() for file in Path(bundle.path).rglob("*.csv"))
+    published = Path(bundle.table("kept").path).parent
+    assert [folder.name for folder in published.iterdir() if folder.is_dir()] == ["kept"]
+    assert not any("old" in file.read_text() for file in published.rglob("*.csv"))
     with pytest.raises(MissingInput, match="dropped"):
         bundle.read("dropped")
 

@@ -189,10 +189,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     warehouse = Warehouse(spark, arguments.warehouse)
     method = STRICT_METHOD if arguments.strict else DEFAULT_METHOD
     panel = Panel.open(spark, arguments.data, method).replacing(**importing.imported_tables(warehouse))
-    if arguments.inbox:
-        panel = panel.replacing(inbox_files=inbox.read_folder(spark, arguments.inbox))
     options = {name: getattr(arguments, name) for name in arguments.option_names}
     try:
+        if arguments.inbox:
+            panel = panel.replacing(inbox_files=inbox.read_folder(spark, arguments.inbox))
         arguments.run(Commands(panel, warehouse), **options).show(arguments.show, truncate=40)
     except ShelfIndexError as error:
         print(f"error: {error}", file=sys.stderr)

@@ -48,7 +48,7 @@ def load_products(archives: DataFrame, warehouse: Warehouse) -> StoredTable:
 def load_directories(archives: DataFrame, warehouse: Warehouse) -> KeyedBundles:
     """Rebuild the distinct ``stores`` and ``merchants`` of the archives' days, from all archives loaded for them."""
     kinds = [daily.STORES, daily.MERCHANTS]
-    with cached(daily.read_blocks(archives).where(F.col("kind").isin(kinds))) as blocks:
+    with cached(daily.read_blocks(archives, with_prices=False).where(F.col("kind").isin(kinds))) as blocks:
         labels = _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, kinds))
     directories = warehouse.bundles("directories", "label")
     rows = {kind: daily_table(warehouse, f"raw_{kind}").read(labels) for kind in kinds}

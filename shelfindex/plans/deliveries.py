@@ -67,9 +67,10 @@ def product_universe_job(spark: SparkSession, data_dir: str, day: str | None = N
 
 def scan_wide_prices(spark: SparkSession, data_dir: str, barcodes: Collection[str] = ()) -> DataFrame:
     """The delivered wide files as one row per price, optionally for some barcodes. Skipped files are reported."""
-    blocks = materialize(wide.read_blocks(_files(spark, data_dir, wide.FOLDER)))
-    Warehouse.fresh(spark, "wide-scan").report_problems("wide_files", csv_text.skipped_members(blocks))
-    return wide.price_rows(blocks, barcodes)
+    files = _files(spark, data_dir, wide.FOLDER)
+    skipped = csv_text.skipped_members(wide.read_blocks(files, with_text=False))
+    Warehouse.fresh(spark, "wide-scan").report_problems("wide_files", skipped)
+    return wide.price_rows(wide.read_blocks(files), barcodes)
 
 
 def archive_basket_job(spark: SparkSession, data_dir: str, source: str = wide.FOLDER) -> DataFrame:
@@ -80,9 +81,9 @@ def archive_basket_job(spark: SparkSession, data_dir: str, source: str = wide.FO
 
 def scan_workbooks(spark: SparkSession, data_dir: str, sheet_name: str | None = None) -> DataFrame:
     """The cells of all workbooks, optionally of one sheet name. Unreadable workbooks are reported."""
-    blocks = materialize(workbooks.read_blocks(_files(spark, data_dir)))
+    blocks = materialize(workbooks.of_sheet(workbooks.read_blocks(_files(spark, data_dir)), sheet_name))
     Warehouse.fresh(spark, "workbook-scan").report_problems("workbooks", workbooks.problems(blocks))
-    return workbooks.cells(blocks, sheet_name)
+    return workbooks.cells(blocks)
 
 
 def ingest_store_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:

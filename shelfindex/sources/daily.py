@@ -20,6 +20,9 @@ DEFAULT_MARKER = "lote_"
 
 PRODUCTS, STORES, MERCHANTS, IGNORED = "products", "stores", "merchants", "ignored"
 
+# A header with one of these in a name is that of a price list.
+_BARCODE_NAMES = ("productos_ean", "id_producto")
+
 # The columns that each kind of file is known to have.
 KNOWN_COLUMNS = {
     PRODUCTS: [*RAW_STORE_KEY, "id_producto", "productos_ean", "productos_descripcion", "productos_precio_lista"],
@@ -47,21 +50,26 @@ def archive_day() -> Column:
 
 def list_members(archives: DataFrame) -> DataFrame:
     """Every CSV file inside the archives with its size and digest; a broken archive is a row, not a failure."""
-    parts, n_tasks = _inner_archives(archives), inbox.task_count(archives)
-    listed = csv_text.inflate(parts, n_tasks, unpack.inner_archive, block_bytes=unpack.BLOCK_BYTES, with_text=False)
+    listed = csv_text.inflate(_inner_archives(archives), inbox.task_count(archives), unpack.inner_listing)
     return listed.select(*MEMBER_KEY, "status", "n_bytes", "sha256")
 
 
-def read_blocks(archives: DataFrame, label: str | None = None, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
-    """The archives' text blocks, with the ``label`` and the ``kind`` of table that the header points to."""
+def read_blocks(
+    archives: DataFrame, label: str | None = None, block_bytes: int = unpack.BLOCK_BYTES, with_prices: bool = True
+) -> DataFrame:
+    """The archives' text blocks, with the ``label`` and the ``kind`` of table that the header points to.
+
+    Without ``with_prices`` the price lists, which are nearly all of the text, give only their headers.
+    """
     kind = (
-        F.when(F.exists("header", containing("productos_ean", "id_producto")), PRODUCTS)
+        F.when(F.exists("header", containing(*_BARCODE_NAMES)), PRODUCTS)
         .when(F.exists("header", containing("lat", "sucursalnombre")), STORES)
         .when(F.exists("header", named("razon_social", "bandera_nombre")), MERCHANTS)
         .otherwise(IGNORED)
     )
     parts, n_tasks = _inner_archives(archives), inbox.task_count(archives)
-    blocks = csv_text.text_blocks(parts, n_tasks, unpack.inner_archive, block_bytes=block_bytes, with_text=True)
+    skipped = () if with_prices else _BARCODE_NAMES
+    blocks = csv_text.text_blocks(parts, n_tasks, unpack.inner_archive, block_bytes=block_bytes, skipped=skipped)
     return blocks.withColumns({"label": archive_label(label), "kind": kind})
 
 

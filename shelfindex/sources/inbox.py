@@ -7,40 +7,75 @@ import sys
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import IO
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.fs
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfindex.errors import MissingInput
+from shelfindex.sources.stored_file import StoredFile
 from shelfindex.storage import filesystem
+from shelfindex.storage.scratch import local_table
 
-MAX_INLINE_BYTES = 128 * 1024 * 1024
-# The ZIP reader looks this far back from the end, which a shorter file on storage does not allow.
-_MIN_STREAMED_BYTES = 42
+_FILES = "file_path string, arrived_at timestamp, content binary, location string"
+_BYTES_PER_TASK = 128 * 1024 * 1024
+_READ_AHEAD_BYTES = 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
-_BATCH_RECORDS = 256
+
+# Arrow's S3 options, and the Hadoop settings that say the same to Spark.
+_S3_SETTINGS = {
+    "access_key": "fs.s3a.access.key",
+    "secret_key": "fs.s3a.secret.key",
+    "session_token": "fs.s3a.session.token",
+    "role_arn": "fs.s3a.assumed.role.arn",
+    "endpoint_override": "fs.s3a.endpoint",
+    "region": "fs.s3a.endpoint.region",
+}
 
 Decoder = Callable[..., Iterator[dict]]
 
 
-def read_folder(spark: SparkSession, folder: str, max_inline_bytes: int = MAX_INLINE_BYTES) -> DataFrame:
-    """Every file below a folder as an ``inbox_files`` table, with paths relative to that folder.
+def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file below a folder, whatever its size or name, as an ``inbox_files`` table with relative paths.
 
-    A cell holds 2 GB at most, and a year's archive is larger. So a large file has a ``location``
-    instead of its ``content``, and each task streams from there just the member that it needs.
-    Spark lists neither empty files nor names that start with a dot or an underscore.
+    Spark's own readers skip empty files and names that start with a dot or an underscore, and a cell
+    holds 2 GB at most. So each file has a ``location`` instead of its ``content``, and a task streams
+    from there just the member that it needs.
     """
-    prefix = f"{filesystem.qualified(spark, folder)}/"
-    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    names = [F.substr("path", F.lit(len(prefix) + 1)).alias("file_path"), F.col("modificationTime").alias("arrived_at")]
-    location = F.regexp_replace("_metadata.file_path", "^s3a:", "s3:").alias("location")
-    is_small = F.col("length") <= max(max_inline_bytes, _MIN_STREAMED_BYTES)
-    small, large = files.where(is_small).select(*names, "content"), files.where(~is_small).select(*names, location)
-    return small.unionByName(large, allowMissingColumns=True)
+    if not filesystem.exists(spark, folder):
+        raise MissingInput(f"the folder {folder} does not exist")
+    root = filesystem.qualified(spark, folder)
+    system, path = _locator(spark)(root)
+    listed = system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
+    files = {info.path.removeprefix(path).lstrip("/"): info for info in listed if info.is_file}
+    rows = [{"file_path": name, "arrived_at": files[name].mtime, "location": f"{root}/{name}"} for name in files]
+    n_tasks = 1 + sum(info.size for info in files.values()) // _BYTES_PER_TASK
+    return local_table(spark, rows, _FILES).repartition(n_tasks, "file_path")
+
+
+def _locator(spark: SparkSession) -> Callable[[str], tuple[pyarrow.fs.FileSystem, str]]:
+    """A function for tasks that gives a location's file system, set up like the session's, and its path there."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    s3_options = {option: value for option, name in _S3_SETTINGS.items() if (value := hadoop.get(name))}
+    settings = spark.sparkContext.getConf().getAll()
+    overrides = {name.removeprefix("spark.hadoop."): value for name, value in settings if "spark.hadoop." in name}
+
+    def locate(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
+        scheme, authority = urlsplit(location)[:2]
+        path = location.removeprefix(f"{scheme}:").removeprefix(f"//{authority}")
+        if scheme in ("s3", "s3a"):
+            return pyarrow.fs.S3FileSystem(**s3_options), authority + path
+        if scheme in ("hdfs", "viewfs"):
+            return pyarrow.fs.HadoopFileSystem(f"{scheme}://{authority}", 0, extra_conf=overrides), path
+        system, top = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{authority}/")
+        return system, top.rstrip("/") + path
+
+    return locate
 
 
 def at(source: str) -> Column:
@@ -62,18 +97,19 @@ def task_count(files: DataFrame) -> int:
     return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
 
 
-def decode(files: DataFrame, decoder: Decoder, schema: str, **options: object) -> DataFrame:
+def decode(files: DataFrame, decoder: Decoder, schema: str, batch_records: int = 256, **options: object) -> DataFrame:
     """The records that ``decoder(row, open_file, **options)`` yields for each row, after its ``file_path``."""
     # Ship the decoder's code with the tasks, so that executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[decoder.__module__])
+    for code in (decoder, StoredFile):
+        cloudpickle.register_pickle_by_value(sys.modules[code.__module__])
+    locate = _locator(files.sparkSession)
     record_type = StructType.fromDDL(f"file_path string, {schema}")
     arrow_type = to_arrow_schema(record_type)
 
     def open_file(row: dict) -> IO[bytes]:
         if row["content"] is not None:
             return io.BytesIO(row["content"])
-        system, path = FileSystem.from_uri(row["location"])
-        return system.open_input_file(path)
+        return io.BufferedReader(StoredFile(*locate(row["location"])), _READ_AHEAD_BYTES)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, n_bytes = [], 0
@@ -81,7 +117,7 @@ def decode(files: DataFrame, decoder: Decoder, schema: str, **options: object) -
             for record in decoder(row, partial(open_file, row), **options):
                 records.append({"file_path": row["file_path"], **record})
                 n_bytes += sum(map(sys.getsizeof, record.values()))
-                if n_bytes >= _BATCH_BYTES or len(records) >= _BATCH_RECORDS:
+                if n_bytes >= _BATCH_BYTES or len(records) >= batch_records:
                     yield pa.RecordBatch.from_pylist(records, arrow_type)
                     records, n_bytes = [], 0
         yield pa.RecordBatch.from_pylist(records, arrow_type)

@@ -8,11 +8,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
-import io
 import lzma
 import struct
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import IO
 from zipfile import BadZipFile, ZipFile
@@ -28,14 +27,14 @@ FIRST_DATA_LINE = 2
 OK, BAD_OUTER, BAD_INNER, BAD_GZIP = "ok", "bad_outer", "bad_inner", "bad_gzip"
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-# What the standard library raises for damaged, encrypted or unsupported archives.
+# What the standard library raises for damaged, encrypted or unsupported archives; never a failure of storage.
 _DAMAGE = (
     BadZipFile,
     EOFError,
+    OSError,
     OverflowError,
     RuntimeError,
     ValueError,
-    gzip.BadGzipFile,
     lzma.LZMAError,
     struct.error,
     zlib.error,
@@ -51,13 +50,13 @@ def parts(file: dict, open_file: Opener, suffix: str, marker: str = "") -> Itera
     """
     try:
         archive = ZipFile(open_file())
-    except _damage(file) as error:
+    except _DAMAGE as error:
         yield {"part_name": "", "damage": repr(error)}
         return
     for name in _names(archive, suffix, marker):
         try:
             body = {"location": file["location"]} if file["content"] is None else {"content": archive.read(name)}
-        except _damage(file) as error:
+        except _DAMAGE as error:
             body = {"damage": repr(error)}
         yield {"part_name": name, **body}
 
@@ -70,25 +69,22 @@ def gzipped_parts(file: dict, open_file: Opener) -> Iterator[dict]:
         yield {**file, "part_name": ""}
 
 
-def inner_archive(part: dict, open_file: Opener, block_bytes: int, with_text: bool) -> Iterator[dict]:
-    """The blocks of each CSV file in a part that is itself a ZIP, or one record if any member is damaged."""
-    name, damage = part["part_name"], part["damage"]
-    if not damage:
-        try:
-            inner = ZipFile(io.BytesIO(_open_part(part, open_file).read()))
-            facts = {member: _examine(partial(inner.open, member), block_bytes) for member in inner.namelist()}
-        except _damage(part) as error:
-            damage = repr(error)
-    if damage:
-        yield {"inner_name": name, "member_name": "", "status": BAD_INNER if name else BAD_OUTER, "detail": damage}
-        return
-    for member in _names(inner, ".csv"):
-        record = {"inner_name": name, "member_name": member, **facts[member]}
-        yield from _blocks(partial(inner.open, member), record, block_bytes) if with_text else [record]
+def inner_listing(part: dict, open_file: Opener) -> Iterator[dict]:
+    """Size and digest of each CSV file in a part that is itself a ZIP, or one record if any member is damaged."""
+    return (record for record, _ in _inner_members(part, open_file, with_digest=True))
+
+
+def inner_archive(part: dict, open_file: Opener, block_bytes: int, skipped: Sequence[str] = ()) -> Iterator[dict]:
+    """The blocks of each CSV file in a part that is itself a ZIP, or one record if any member is damaged.
+
+    A file whose lower-cased header contains one of the ``skipped`` fragments gives only that header.
+    """
+    for record, opener in _inner_members(part, open_file, with_digest=False):
+        yield from _blocks(opener, record, block_bytes, skipped) if opener else [record]
 
 
-def gzipped_csv(part: dict, open_file: Opener, block_bytes: int) -> Iterator[dict]:
-    """The blocks of a part that is a gzipped CSV file, or one record if it is damaged."""
+def gzipped_csv(part: dict, open_file: Opener, block_bytes: int, with_text: bool) -> Iterator[dict]:
+    """The blocks, or just the header, of a part that is a gzipped CSV file; one record if it is damaged."""
 
     def open_text() -> IO[bytes]:
         return gzip.open(_open_part(part, open_file))
@@ -98,16 +94,31 @@ def gzipped_csv(part: dict, open_file: Opener, block_bytes: int) -> Iterator[dic
         yield {**record, "status": BAD_GZIP if part["part_name"] else BAD_OUTER, "detail": part["damage"]}
         return
     try:
-        facts = _examine(open_text, block_bytes)
-    except _damage(part) as error:
+        facts = _examine(open_text, with_digest=False)
+    except _DAMAGE as error:
         yield {**record, "status": BAD_GZIP, "detail": repr(error)}
         return
-    yield from _blocks(open_text, {**record, **facts}, block_bytes)
+    yield from _blocks(open_text, {**record, **facts}, block_bytes, skipped=() if with_text else ("",))
 
 
-def _damage(file: dict) -> tuple[type[Exception], ...]:
-    """The errors that mean a broken file. An I/O error on storage does not: it fails the task, which is retried."""
-    return _DAMAGE if file["content"] is None else (*_DAMAGE, OSError)
+def _inner_members(part: dict, open_file: Opener, with_digest: bool) -> Iterator[tuple[dict, Opener | None]]:
+    name, damage = part["part_name"], part["damage"]
+    if not damage:
+        try:
+            stream = _open_part(part, open_file)
+            # Reading a part to its end has the outer archive verify its checksum.
+            while stream.read(BLOCK_BYTES):
+                pass
+            inner = ZipFile(stream)
+            facts = {member: _examine(partial(inner.open, member), with_digest) for member in inner.namelist()}
+        except _DAMAGE as error:
+            damage = repr(error)
+    if damage:
+        status = BAD_INNER if name else BAD_OUTER
+        yield {"inner_name": name, "member_name": "", "status": status, "detail": damage}, None
+        return
+    for member in _names(inner, ".csv"):
+        yield {"inner_name": name, "member_name": member, **facts[member]}, partial(inner.open, member)
 
 
 def _names(archive: ZipFile, suffix: str, marker: str = "") -> list[str]:
@@ -124,21 +135,22 @@ def _whole_lines(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
         yield block + stream.readline()
 
 
-def _examine(opener: Opener, block_bytes: int) -> dict:
-    """Size, digest and encoding: UTF-8 unless some byte is invalid, and then Latin-1 throughout."""
-    digest, n_bytes, encoding = hashlib.sha256(), 0, "utf-8"
+def _examine(opener: Opener, with_digest: bool) -> dict:
+    """Size, encoding and on request the digest: UTF-8 unless some byte is invalid, and then Latin-1 throughout."""
+    digest, n_bytes, encoding = hashlib.sha256() if with_digest else None, 0, "utf-8"
     with opener() as stream:
-        for block in _whole_lines(stream, block_bytes):
-            digest.update(block)
+        for block in _whole_lines(stream, BLOCK_BYTES):
+            if digest:
+                digest.update(block)
             n_bytes += len(block)
             try:
                 block.decode(encoding)
             except UnicodeDecodeError:
                 encoding = "latin-1"
-    return {"status": OK, "n_bytes": n_bytes, "sha256": digest.hexdigest(), "encoding": encoding}
+    return {"status": OK, "n_bytes": n_bytes, "sha256": digest and digest.hexdigest(), "encoding": encoding}
 
 
-def _blocks(opener: Opener, member: dict, block_bytes: int) -> Iterator[dict]:
+def _blocks(opener: Opener, member: dict, block_bytes: int, skipped: Sequence[str]) -> Iterator[dict]:
     """The data lines in blocks that each carry the header. A file without any gives one block without text."""
 
     def as_text(lines: bytes) -> str:
@@ -146,8 +158,8 @@ def _blocks(opener: Opener, member: dict, block_bytes: int) -> Iterator[dict]:
 
     with opener() as stream:
         header_line = as_text(stream.readline()).removeprefix(_BYTE_ORDER_MARK)
-        line_no = FIRST_DATA_LINE
-        for block in _whole_lines(stream, block_bytes):
+        line_no, is_skipped = FIRST_DATA_LINE, any(fragment in header_line.lower() for fragment in skipped)
+        for block in () if is_skipped else _whole_lines(stream, block_bytes):
             text = as_text(block)
             yield {**member, "header_line": header_line, "first_line_no": line_no, "text": text}
             line_no += text.count("\n") + 1

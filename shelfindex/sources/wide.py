@@ -19,14 +19,15 @@ FOLDER = "semestrales/"
 _BARCODE_COLUMN = containing("id_producto", "productos_ean")
 
 
-def read_blocks(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES) -> DataFrame:
+def read_blocks(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES, with_text: bool = True) -> DataFrame:
     """The text blocks of the wide files among ``files``, with the day of each column in ``dates``.
 
-    If a header repeats a day, its first column counts.
+    If a header repeats a day, its first column counts. Without ``with_text`` files are only checked.
     """
     candidates = files.where(F.col("file_path").endswith(".csv.gz") | F.col("file_path").endswith(".zip"))
     parts = inbox.decode(candidates, unpack.gzipped_parts, unpack.PART_SCHEMA)
-    blocks = csv_text.text_blocks(parts, inbox.task_count(files), unpack.gzipped_csv, block_bytes=block_bytes)
+    n_tasks = inbox.task_count(files)
+    blocks = csv_text.text_blocks(parts, n_tasks, unpack.gzipped_csv, block_bytes=block_bytes, with_text=with_text)
     blocks = evaluate_once(blocks, all_dates=column_dates("header"))
     first_dates = F.transform(
         "all_dates", lambda day, index: F.when(F.array_position("all_dates", day) == index + 1, day)

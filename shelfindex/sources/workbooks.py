@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, evaluate_once
@@ -15,8 +15,8 @@ from shelfindex.operators.lookups import broadcast_if_small, settle
 from shelfindex.operators.ordering import ordered_slices, with_rank
 from shelfindex.operators.products import PRODUCT_ATTRIBUTES
 from shelfindex.sources import inbox, xlsx
+from shelfindex.storage.scratch import materialize
 
-_MAX_SHEET_ROWS = 1 << 20
 # Spreadsheets store a date as the number of days since this one.
 _DAY_ZERO = "1899-12-30"
 
@@ -65,19 +65,23 @@ CPI_SHEET = MasterSheet(
 
 def read_blocks(files: DataFrame, rows_per_block: int = xlsx.ROWS_PER_BLOCK) -> DataFrame:
     """The workbooks among ``files`` as blocks of sheet rows; an unreadable one is a row with a ``problem``."""
-    workbooks = files.where(F.col("file_path").endswith(".xlsx")).repartition(inbox.task_count(files), "file_path")
-    return inbox.decode(workbooks, xlsx.workbook, xlsx.BLOCK_SCHEMA, rows_per_block=rows_per_block)
+    n_tasks = inbox.task_count(files)
+    workbooks = files.where(F.col("file_path").endswith(".xlsx")).repartition(n_tasks, "file_path")
+    blocks = inbox.decode(workbooks, xlsx.workbook, xlsx.BLOCK_SCHEMA, batch_records=8, rows_per_block=rows_per_block)
+    return blocks.repartition(n_tasks, "file_path", "sheet_no", "block_no")
 
 
-def cells(blocks: DataFrame, sheet_name: str | None = None) -> DataFrame:
-    """One row per non-empty cell, of all sheets or of those with the given name."""
-    if sheet_name is not None:
-        blocks = blocks.where(F.col("sheet_name") == sheet_name)
+def of_sheet(blocks: DataFrame, sheet_name: str | None) -> DataFrame:
+    """The blocks of the sheets with this name, or of all, and those that report a problem."""
+    return blocks if sheet_name is None else blocks.where((F.col("sheet_name") == sheet_name) | F.isnotnull("problem"))
+
+
+def cells(blocks: DataFrame) -> DataFrame:
+    """One row per non-empty cell."""
     return (
         blocks.select("*", F.inline("rows"))
-        .select("*", F.posexplode("fields").alias("position", "cell_text"))
-        .dropna(subset="cell_text")
-        .selectExpr("file_path", "sheet_no", "row_no", "bigint(position + 1) AS column_no", "sheet_name", "cell_text")
+        .select("*", F.explode("fields").alias("column_no", "cell_text"))
+        .select("file_path", "sheet_no", "row_no", "column_no", "sheet_name", "cell_text")
     )
 
 
@@ -92,9 +96,11 @@ def master_blocks(files: DataFrame, master: MasterSheet) -> DataFrame:
     A sheet without a required column gets a ``problem``, but its rows stay readable.
     """
     blocks = read_blocks(master.among(files))
-    header = F.transform(header_names("first_row"), lambda name: F.translate(name, " ", "_"))
+    header = F.transform(header_names(F.map_values("first_row")), lambda name: F.translate(name, " ", "_"))
     first_sheets = evaluate_once(blocks.where("sheet_no = 1 OR problem IS NOT NULL"), header=header)
-    placed = evaluate_once(first_sheets, **{f"{name}_at": position_of(test) for name, test in master.columns.items()})
+    numbers = F.map_keys("first_row")
+    positions = {f"{name}_at": F.try_element_at(numbers, position_of(test)) for name, test in master.columns.items()}
+    placed = evaluate_once(first_sheets, **positions)
     lacking = (F.when(F.isnull(f"{name}_at"), f"no_{name}_column") for name in master.required)
     return placed.withColumn("problem", F.coalesce("problem", *lacking))
 
@@ -131,18 +137,20 @@ def as_input_table(blocks: DataFrame, files: DataFrame, sheet: MasterSheet) -> D
     Row ids make the latest delivery prevail: its ids are the smallest in the masters, which keep a
     key's first row, and the greatest in the index sheet, which keeps a month's last.
     """
-    newest_first = [F.desc("arrived_at"), F.asc("file_path")]
-    slices = ordered_slices(sheet.among(files).select("file_path", "arrived_at"), newest_first)
-    ranked = with_rank(slices, "recency", [], newest_first)
-    deliveries = settle(ranked.selectExpr("file_path", f"(recency - 1) * {_MAX_SHEET_ROWS} AS offset"))
+    deliveries = settle(sheet.among(files).select("file_path", "arrived_at"))
     rows = _text_rows(blocks.join(broadcast_if_small(deliveries), "file_path"), sheet)
-    if sheet is not CPI_SHEET:
-        return rows.selectExpr("row_no + offset AS row_id", *sheet.columns)
-    # Without a date header the first column is the date, and a date cell is stored as a day number.
+    order = [F.desc("arrived_at"), F.asc("file_path"), "row_no"]
+    if sheet is CPI_SHEET:
+        rows, order = rows.withColumn("periodo", _period()), [F.asc("arrived_at"), F.desc("file_path"), "row_no"]
+    rows = materialize(rows.select("arrived_at", "file_path", "row_no", *sheet.columns))
+    return with_rank(ordered_slices(rows, order), "row_id", [], order).select("row_id", *sheet.columns)
+
+
+def _period() -> Column:
+    """Without a date header the first column is the date, and a date cell is stored as a day number."""
     period = field_at(F.coalesce("periodo_at", F.lit(1)))
     stored_date = F.date_add(F.lit(_DAY_ZERO), F.substring(period, 1, 5).cast("int")).cast("string")
-    dated = rows.withColumn("periodo", F.when(period.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), stored_date).otherwise(period))
-    return dated.selectExpr("row_no - offset AS row_id", *sheet.columns)
+    return F.when(period.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), stored_date).otherwise(period)
 
 
 def _text_rows(blocks: DataFrame, master: MasterSheet) -> DataFrame:

@@ -2,41 +2,57 @@
 
 from __future__ import annotations
 
-import io
+import marshal
 import posixpath
+import re
 import struct
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import islice
 from typing import IO
 from xml.etree.ElementTree import Element, ParseError, iterparse
 from zipfile import BadZipFile, ZipFile
 
 BLOCK_SCHEMA = (
-    "problem string, detail string, sheet_no bigint, sheet_name string, first_row array<string>, block_no int, "
-    "rows array<struct<row_no: bigint, fields: array<string>>>"
+    "problem string, detail string, sheet_no bigint, sheet_name string, first_row map<bigint, string>, block_no int, "
+    "rows array<struct<row_no: bigint, fields: map<bigint, string>>>"
 )
 ROWS_PER_BLOCK = 1_000
-_MAX_COLUMNS = 16_384
 
-# What damaged or incomplete workbooks held in memory make the standard library raise.
+# What damaged or incomplete workbooks make the standard library raise; never a failure of storage.
 _DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError, ValueError, struct.error, zlib.error)
+# Column letters and row number, each optional and no longer than a bigint allows.
+_ADDRESS = re.compile("([A-Z]{0,13})([0-9]{0,18})")
+
+SheetRow = tuple[int, list[tuple[int, str]]]
 
 
 def workbook(file: dict, open_file: Callable[[], IO[bytes]], rows_per_block: int) -> Iterator[dict]:
-    """The non-empty rows of every sheet in blocks, at least one per sheet; or one record with a ``problem``."""
-    content = open_file().read()
+    """The non-empty rows of every sheet in blocks, at least one per sheet; or one record with a ``problem``.
+
+    Rows are parsed a block at a time. The blocks wait, compressed, until the whole workbook has proved readable.
+    """
     try:
-        sheets = list(_sheets(ZipFile(io.BytesIO(content))))
+        sheets = [(name, *_compressed_blocks(rows, rows_per_block)) for name, rows in _sheets(ZipFile(open_file()))]
     except _DAMAGE as error:
         yield {"problem": "unreadable_workbook", "detail": str(error), "block_no": 0}
         return
-    for sheet_no, (name, rows) in enumerate(sheets, start=1):
-        sheet = {"sheet_no": sheet_no, "sheet_name": name, "first_row": dict(rows).get(1, [])}
-        for block_no, start in enumerate(range(0, max(len(rows), 1), rows_per_block)):
-            yield {**sheet, "block_no": block_no, "rows": rows[start : start + rows_per_block]}
+    for sheet_no, (name, first_row, blocks) in enumerate(sheets, start=1):
+        sheet = {"sheet_no": sheet_no, "sheet_name": name, "first_row": first_row}
+        for block_no, block in enumerate(blocks):
+            yield {**sheet, "block_no": block_no, "rows": marshal.loads(zlib.decompress(block))}
+
 
+def _compressed_blocks(rows: Iterator[SheetRow], rows_per_block: int) -> tuple[list, list[bytes]]:
+    """The cells of row 1, and all rows in blocks."""
+    first_row, blocks = [], []
+    while (block := list(islice(rows, rows_per_block))) or not blocks:
+        first_row = dict(block).get(1, first_row)
+        blocks.append(zlib.compress(marshal.dumps(block), 1))
+    return first_row, blocks
 
-def _sheets(package: ZipFile) -> Iterator[tuple[str, list]]:
+
+def _sheets(package: ZipFile) -> Iterator[tuple[str, Iterator[SheetRow]]]:
     parts, shared_strings = {}, []
     for link in _elements(package, "xl/_rels/workbook.xml.rels", "Relationship"):
         part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
@@ -44,20 +60,20 @@ def _sheets(package: ZipFile) -> Iterator[tuple[str, list]]:
             shared_strings = [_rich_text(item) for item in _elements(package, part, "si")]
     for sheet in _elements(package, "xl/workbook.xml", "sheet"):
         attributes = {_local(name): value for name, value in sheet.items()}
-        yield attributes["name"], list(_rows(package, parts[attributes["id"]], shared_strings))
+        yield attributes["name"], _rows(package, parts[attributes["id"]], shared_strings)
 
 
-def _rows(package: ZipFile, part: str, shared_strings: list[str]) -> Iterator[tuple[int, list]]:
-    """(row number, texts from column A on). A row or cell without an address follows the one before it."""
+def _rows(package: ZipFile, part: str, shared_strings: list[str]) -> Iterator[SheetRow]:
+    """Each row's number and its texts by column number. A row or cell without an address follows the one before it."""
     row_no = 0
     for row in _elements(package, part, "row"):
-        row_no, column_no, texts = int(row.get("r", row_no + 1)), 0, {}
+        row_no, column_no, texts = int(_address(row)[2] or row_no + 1), 0, {}
         for cell in row:
-            column_no = _column_number(cell.get("r", "")) or column_no + 1
+            column_no = _column_number(_address(cell)[1]) or column_no + 1
             if text := _cell_text(cell, shared_strings):
                 texts[column_no] = text
         if texts:
-            yield row_no, [texts.get(number) for number in range(1, max(texts) + 1)]
+            yield row_no, sorted(texts.items())
 
 
 def _cell_text(cell: Element, shared_strings: list[str]) -> str | None:
@@ -74,12 +90,16 @@ def _rich_text(item: Element) -> str:
     return "".join(piece.text or "" for piece in (*item.iterfind("{*}t"), *item.iterfind("{*}r/{*}t")))
 
 
-def _column_number(address: str) -> int:
+def _address(element: Element) -> re.Match:
+    if address := _ADDRESS.fullmatch(element.get("r", "")):
+        return address
+    raise ValueError(f"impossible address {element.get('r')}")
+
+
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
-    if not 0 <= number <= _MAX_COLUMNS:
-        raise ValueError(f"impossible cell address {address}")
     return number
 
 

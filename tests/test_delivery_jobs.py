@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import gzip
+import io
 import json
+import tracemalloc
 from datetime import date
 from pathlib import Path
+from zipfile import ZIP_STORED, ZipFile
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfindex import Catalog, cli
 from shelfindex.jobs import daily_archives, daily_baskets, importing
-from shelfindex.sources import csv_text, daily, inbox, wide, workbooks
+from shelfindex.sources import csv_text, daily, inbox, wide, workbooks, xlsx
 from shelfindex.sources.cpi import cpi_series
 from tests import awkward, brute_force, building
 from tests.building import arrow_table, moment, numbered, small_panel, workbook, zipped
@@ -115,11 +118,10 @@ def test_one_large_file_is_parsed_by_many_tasks_with_the_same_result(spark, awkw
     assert_rows(wide.price_rows(blocks), brute_force.wide_prices(awkward_dir))
 
 
-@pytest.mark.parametrize("max_inline_bytes", [0, 1 << 20])
-def test_files_read_from_a_folder_give_the_same_rows_as_a_table(spark, tmp_path, max_inline_bytes):
-    # Spark lists neither empty files nor names that start with a dot.
-    files = {path: content for path, content in awkward.inbox_files().items() if content and "/." not in path}
-    on_disk = inbox.read_folder(spark, write_files(tmp_path / "in box", files), max_inline_bytes)
+def test_files_read_from_a_folder_give_the_same_rows_as_a_table(spark, tmp_path):
+    stored = zipped({"lote_9.zip": zipped({"a.csv": "a|b|c\n1|2|3", "b.csv": "d|e|f\n4|5|6"})}, ZIP_STORED)
+    files = {**awkward.inbox_files(), "diarios/_b/mon.zip": archive("1"), "diarios/.c/a?b#c.zip": stored}
+    on_disk = inbox.read_folder(spark, write_files(tmp_path / "in box%41", files))
     readers = [
         lambda rows: csv_text.text_rows(daily.read_blocks(rows.where(inbox.at("diarios")), block_bytes=10)),
         lambda rows: daily.list_members(rows.where(inbox.at("diarios"))),
@@ -130,6 +132,40 @@ def test_files_read_from_a_folder_give_the_same_rows_as_a_table(spark, tmp_path,
         assert_rows(read(on_disk), read(building.inbox(spark, files)))
 
 
+def test_a_file_that_storage_does_not_deliver_fails_the_job_instead_of_passing_for_damaged(spark, tmp_path):
+    listed = inbox.read_folder(spark, write_files(tmp_path, {"mon.zip": archive("1")}))
+    (tmp_path / "mon.zip").unlink()
+    with pytest.raises(Exception, match="StorageFailure"):
+        daily.list_members(listed).collect()
+
+
+def test_directories_are_read_without_any_price_text(spark):
+    blocks = daily.read_blocks(building.inbox(spark, {"mon.zip": archive("1", "2")}), with_prices=False)
+    assert_rows(blocks.select("kind", "text"), [("products", None), ("stores", "9|1|1|-34")])
+
+
+def test_a_long_workbook_is_never_held_as_python_rows():
+    content = workbook({"long": [[n, n + 1, n + 2] for n in range(30_000)]})
+    tracemalloc.start()
+    n_rows = sum(len(block["rows"]) for block in xlsx.workbook({}, lambda: io.BytesIO(content), 500))
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    # As Python objects a row of three cells takes over 500 bytes.
+    assert n_rows == 30_000 and peak_bytes < 200 * n_rows
+
+
+def test_cells_and_rows_beyond_the_usual_limits_of_a_sheet(spark, warehouse):
+    def delivery(sender: str, arrived: str, row_no: int):
+        package = ZipFile(io.BytesIO(workbook({"p": [["ean", "marca"], ["1", sender]]})))
+        parts = {name: package.read(name).decode() for name in package.namelist()}
+        far = {name: xml.replace('r="B', 'r="ZZZZ').replace('r="2"', f'r="{row_no}"') for name, xml in parts.items()}
+        return building.inbox(spark, {f"{sender}/productos.xlsx": zipped(far)}, arrived)
+
+    importing.import_sheets(delivery("new", "2024-02-01", 2**20 + 2).union(delivery("old", "2024-01-01", 2)), warehouse)
+    master = importing.imported_tables(warehouse)["product_master"]
+    assert_rows(master.select("row_id", "marca"), [(1, "new"), (2, "old")])
+
+
 def test_imported_daily_rows_are_numbered_in_order_of_arrival(spark, warehouse):
     first = building.inbox(spark, {"diarios/b/2024-07-01.zip": archive("2", "1"), "diarios/b/copy.zip": archive("8")})
     later = building.inbox(spark, {"diarios/a/2024-07-01.zip": archive("3")}, arrived="2024-07-05")

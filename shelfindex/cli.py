@@ -48,7 +48,7 @@ class Commands:
     def import_files(self, wide_source: str, daily_source: str, shapes: str | None) -> DataFrame:
         """Import delivered wide files, daily archives, master workbooks and shapes as input tables."""
         files = self.panel.tables["inbox_files"]
-        importing.import_prices(files, self.warehouse, wide_source)
+        importing.import_prices(self.panel, self.warehouse, wide_source)
         importing.import_daily_feed(files, self.warehouse, daily_source)
         importing.import_sheets(files, self.warehouse)
         if shapes:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfindex.operators import scale
+from shelfindex.operators.lookups import broadcast_if_small, distinct_values, settle
+from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, daily, geojson, inbox, wide, workbooks
 from shelfindex.sources.catalog import SCHEMAS
-from shelfindex.storage.scratch import cached
+from shelfindex.storage.scratch import cached, materialize
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
 
@@ -25,27 +28,35 @@ def imported_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items() if table.exists()}
 
 
-def import_prices(files: DataFrame, warehouse: Warehouse, source: str = wide.FOLDER) -> None:
-    """Add the wide files at ``source`` to ``price_lines`` and ``price_files``; a file imported before is replaced.
+def import_prices(panel: Panel, warehouse: Warehouse, source: str = wide.FOLDER) -> None:
+    """Add the inbox's wide files at ``source`` to ``price_lines`` and ``price_files``, replacing earlier imports.
 
     Lines are partitioned by file, so a job on one month or period reads nothing else. They are
-    written before the listing, without which no job sees them.
+    written before the listing, without which no job sees them. The listing stores each file's price
+    ``factor``, which spares every later job a scan.
     """
-    files = files.where(inbox.at(source))
+    files = panel.tables["inbox_files"].where(inbox.at(source))
     lines, listing = _input_table(warehouse, "price_lines"), _input_table(warehouse, "price_files")
     with warehouse.run_log.running(JOB, [source]) as run, cached(wide.read_blocks(files)) as blocks:
-        lines.replace_partitions(wide.as_price_lines(blocks))
-        listing.replace_partitions(wide.as_price_files(blocks, files))
+        listed = settle(wide.as_price_files(blocks, files))
+        lines.replace_partitions(wide.as_price_lines(blocks), listed.select("file_id"))
+        imported = panel.replacing(price_lines=lines.read(listed.select("file_id")), price_files=listed)
+        listing.replace_partitions(scale.with_factor(listed, imported.anchor_prices(), panel.method))
         warehouse.report_problems("wide_files", csv_text.skipped_members(blocks))
         run.outputs = [lines.path, listing.path]
 
 
 def import_daily_feed(files: DataFrame, warehouse: Warehouse, source: str = daily.FOLDER) -> None:
-    """Replace the days of ``daily_prices`` that the archives at ``source`` report; give it all of a day's archives."""
+    """Replace the rows of the archives at ``source`` in ``daily_prices``. Other archives' rows stay, in their order."""
     archives, table = files.where(inbox.at(source)), _input_table(warehouse, "daily_prices")
     undated = archives.where(daily.archive_day().isNull()).selectExpr("file_path", "'not_named_after_a_day' AS problem")
     with warehouse.run_log.running(JOB, [source]) as run, cached(daily.read_blocks(archives)) as blocks:
-        table.replace_partitions(daily.as_daily_prices(blocks, archives))
+        dated = settle(daily.dated_archives(archives))
+        rows, days = daily.raw_price_rows(blocks, dated), distinct_values(dated, "fecha")
+        if table.exists():
+            others = table.read(days).join(broadcast_if_small(dated), "file_path", "left_anti")
+            rows = rows.unionByName(others.drop("row_id"))
+        table.replace_partitions(daily.with_row_ids(materialize(rows)), days)
         skipped = csv_text.skipped_members(blocks).unionByName(undated, allowMissingColumns=True)
         warehouse.report_problems("daily_files", skipped)
         run.outputs = [table.path]

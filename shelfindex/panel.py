@@ -22,7 +22,7 @@ from shelfindex.storage.scratch import materialize
 class Panel:
     """The price panel: which store asked what for which product, and the baskets that follow.
 
-    The price lines are scanned twice: once for the files' price units and once for the prices.
+    Price lines are scanned once for the prices and, unless they were imported, once for their units.
     A panel remembers the units and the basket's monthly prices, so open a new one for changed inputs.
     """
 
@@ -128,8 +128,11 @@ class Panel:
 
     @cached_property
     def layouts(self) -> DataFrame:
-        """The files' layouts with their price ``factor``, computed on first use."""
-        return settle(scale.with_factor(month_layouts(self.headers), self.anchor_prices(), self.method))
+        """The files' layouts with their price ``factor``, which is detected on first use unless the listing has it."""
+        layouts = month_layouts(self.headers)
+        if "factor" not in layouts.columns:
+            layouts = scale.with_factor(layouts, self.anchor_prices(), self.method)
+        return settle(layouts)
 
     def months(self) -> list[str]:
         """The months that some file has a day column for."""

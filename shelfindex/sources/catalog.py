@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfindex.columns import require_columns
@@ -18,18 +19,20 @@ SCHEMAS = {
     ),
     "daily_prices": (
         f"row_id bigint, fecha date, received_at timestamp, {_RAW_STORE}, id_producto string, "
-        "productos_descripcion string, productos_precio_lista string"
+        "productos_descripcion string, productos_precio_lista string, productos_precio_promo string, "
+        "productos_leyenda_promo string"
     ),
     "inbox_files": "file_path string, arrived_at timestamp, content binary",
     "store_master": (
         f"row_id bigint, {_RAW_STORE}, sucursales_nombre string, sucursales_tipo string, "
-        "sucursales_latitud string, sucursales_longitud string, provincia string, localidad_nombre string"
+        "sucursales_latitud string, sucursales_longitud string, provincia string, localidad_nombre string, "
+        "barrio string"
     ),
     "product_master": (
         "row_id bigint, ean string, descripcion string, marca string, rubro string, categoria string, "
         "subcategoria string, proveedor string"
     ),
-    "cpi_sheet": "row_id bigint, periodo string, nivel_general string, alimentos string",
+    "cpi_sheet": "row_id bigint, periodo string, nivel_general string, alimentos string, transporte string",
     "province_shapes": "feature_id bigint, feature string",
     "basket_items": "ean string, nombre string, categoria string, cantidad bigint, is_anchor boolean",
     "chain_names": "id_comercio string, id_bandera string, cadena string, is_excluded boolean",
@@ -42,6 +45,13 @@ SCHEMAS = {
     ),
 }
 
+# Text columns that a table may lack; they are then null.
+OPTIONAL_COLUMNS = {
+    "daily_prices": ("productos_precio_promo", "productos_leyenda_promo"),
+    "store_master": ("barrio",),
+    "cpi_sheet": ("transporte",),
+}
+
 
 class Catalog:
     """Finds each input table as ``<folder>/<name>.parquet``, unless it is given as a DataFrame.
@@ -59,12 +69,16 @@ class Catalog:
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in self._given:
-            return self._given[name]
         if name not in self._opened:
-            self._opened[name] = self._load(name, SCHEMAS[name])
+            table = self._given[name] if name in self._given else self._load(name, SCHEMAS[name])
+            absent = (column for column in OPTIONAL_COLUMNS.get(name, ()) if column not in table.columns)
+            self._opened[name] = table.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
         return self._opened[name]
 
+    def as_stored(self, name: str) -> DataFrame:
+        """A table with the columns that it really has, which may be more or fewer than the declared ones."""
+        return self._given[name] if name in self._given else self._load(name, schema=None)
+
     def __contains__(self, name: str) -> bool:
         return name in self._given or self._format_of(name) is not None
 
@@ -79,8 +93,8 @@ class Catalog:
         they publish anything.
         """
         for name in names:
-            stored = self._given[name] if name in self._given else self._load(name, schema=None)
-            require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names, name)
+            declared, optional = StructType.fromDDL(SCHEMAS[name]).names, OPTIONAL_COLUMNS.get(name, ())
+            require_columns(self.as_stored(name), (column for column in declared if column not in optional), name)
 
     def _load(self, name: str, schema: str | None) -> DataFrame:
         file_format = self._format_of(name)

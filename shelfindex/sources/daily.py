@@ -11,6 +11,7 @@ from shelfindex.functions.text import base_name, parsed_store_key, to_barcode, t
 from shelfindex.operators.lookups import broadcast_if_small, settle
 from shelfindex.operators.ordering import ordered_slices, with_rank
 from shelfindex.sources import csv_text, inbox, unpack
+from shelfindex.sources.catalog import OPTIONAL_COLUMNS
 from shelfindex.sources.csv_text import MEMBER_KEY
 
 FOLDER = "diarios/"
@@ -22,6 +23,7 @@ PRODUCTS, STORES, MERCHANTS, IGNORED = "products", "stores", "merchants", "ignor
 
 # A header with one of these in a name is that of a price list.
 _BARCODE_NAMES = ("productos_ean", "id_producto")
+_OFFER_COLUMNS = OPTIONAL_COLUMNS["daily_prices"]
 
 # The columns that each kind of file is known to have.
 KNOWN_COLUMNS = {
@@ -112,33 +114,43 @@ def product_rows(blocks: DataFrame) -> DataFrame:
     )
 
 
-def as_daily_prices(blocks: DataFrame, archives: DataFrame) -> DataFrame:
-    """The price lists as a ``daily_prices`` table, without archives that are not named after a day.
+def dated_archives(archives: DataFrame) -> DataFrame:
+    """The ``file_path``, day (``fecha``) and arrival (``received_at``) of the archives that are named after a day."""
+    dated = archives.select("file_path", archive_day().alias("fecha"), F.col("arrived_at").alias("received_at"))
+    return dated.dropna(subset="fecha")
 
-    Within a day, row ids follow the archives' arrival and then the lines, so a correction prevails.
-    """
-    order = ["arrived_at", *MEMBER_KEY]
-    dated = archives.select("file_path", "arrived_at", archive_day().alias("fecha")).dropna(subset="fecha")
-    lists = csv_text.members(blocks).where(F.col("kind") == PRODUCTS).select(*MEMBER_KEY).join(dated, "file_path")
-    numbered = settle(with_rank(ordered_slices(lists, ["fecha", *order]), "list_no", ["fecha"], order))
-    return _price_fields(blocks.join(broadcast_if_small(numbered), MEMBER_KEY)).selectExpr(
-        "shiftleft(list_no, 32) + line_no AS row_id",
+
+def raw_price_rows(blocks: DataFrame, dated: DataFrame) -> DataFrame:
+    """The price lists of the ``dated`` archives with the columns of ``daily_prices``, but with origins for row ids."""
+    return _price_fields(blocks.join(broadcast_if_small(dated), "file_path"), *_OFFER_COLUMNS).select(
         "fecha",
-        "arrived_at AS received_at",
+        "received_at",
         *RAW_STORE_KEY,
-        "barcode AS id_producto",
+        F.col("barcode").alias("id_producto"),
         "productos_descripcion",
         "productos_precio_lista",
+        *_OFFER_COLUMNS,
+        *MEMBER_KEY,
+        "line_no",
     )
 
 
+def with_row_ids(rows: DataFrame) -> DataFrame:
+    """Number stored :func:`raw_price_rows`. Within a day, ids follow arrival and then lines, so corrections prevail."""
+    order = ["received_at", *MEMBER_KEY]
+    lists = ordered_slices(rows.select("fecha", *order).distinct(), ["fecha", *order])
+    numbered = settle(with_rank(lists, "list_no", ["fecha"], order).select(*MEMBER_KEY, "list_no"))
+    row_id = "shiftleft(list_no, 32) + line_no AS row_id"
+    return rows.join(broadcast_if_small(numbered), MEMBER_KEY).selectExpr(row_id, *rows.columns)
+
+
 def distinct_rows(rows: DataFrame, kind: str) -> DataFrame:
     """Each label's distinct :func:`aligned_rows`, compared as raw text, with the number of copies."""
     return rows.groupBy("label", *KNOWN_COLUMNS[kind]).agg(F.count("*").alias("n_copies"))
 
 
-def _price_fields(blocks: DataFrame) -> DataFrame:
-    positions = {name: position_of(named(name)) for name in KNOWN_COLUMNS[PRODUCTS]}
+def _price_fields(blocks: DataFrame, *further_columns: str) -> DataFrame:
+    positions = {name: position_of(named(name)) for name in (*KNOWN_COLUMNS[PRODUCTS], *further_columns)}
     positions["barcode"] = F.coalesce(positions.pop("id_producto"), positions.pop("productos_ean"))
     return csv_text.named_fields(blocks.where(F.col("kind") == PRODUCTS), positions)
 

@@ -44,6 +44,7 @@ STORE_SHEET = MasterSheet(
         "sucursales_longitud": named("lng", "longitud", "sucursales_longitud"),
         "provincia": containing("provincia"),
         "localidad_nombre": named("localidad_nombre"),
+        "barrio": named("barrio"),
     },
     required=RAW_STORE_KEY,
 )
@@ -58,6 +59,7 @@ CPI_SHEET = MasterSheet(
         "periodo": containing("fecha", "period", "mes"),
         "nivel_general": lambda name: name.contains("nivel") & name.contains("general"),
         "alimentos": containing("alimento"),
+        "transporte": containing("transporte"),
     },
     required=["nivel_general"],
 )

@@ -176,6 +176,18 @@ def test_imported_daily_rows_are_numbered_in_order_of_arrival(spark, warehouse):
     assert_rows(warehouse.table("problems/daily_files").read().select("file_path"), [("diarios/b/copy.zip",)])
 
 
+def test_importing_one_sender_again_keeps_the_others_rows_and_their_order(spark, warehouse):
+    def deliver(sender: str, arrived: str, *barcodes: str) -> list[str]:
+        files = building.inbox(spark, {f"diarios/{sender}/2024-07-01.zip": archive(*barcodes)}, arrived)
+        importing.import_daily_feed(files, warehouse, f"diarios/{sender}")
+        stored = importing.imported_tables(warehouse)["daily_prices"]
+        return [row.id_producto for row in stored.orderBy("row_id").collect()]
+
+    deliver("a", "2024-07-03", "2", "1")
+    assert deliver("b", "2024-07-02", "3") == ["3", "2", "1"]
+    assert deliver("b", "2024-07-04", "4", "5") == ["2", "1", "4", "5"]
+
+
 def test_the_latest_workbook_prevails(spark, warehouse):
     def delivery(sender: str, arrived: str, brand: str, level: str):
         files = {

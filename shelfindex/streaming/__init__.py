@@ -1,6 +1,6 @@
 """Jobs that keep stored tables current as input arrives.
 
 Their state lives in partitioned tables rather than in a state store: no row may be dropped for
-being late, so no watermark could ever expire it. Every batch replaces partitions, so a batch that
-is replayed after a failure changes nothing.
+being late, so no watermark could ever expire it. A batch that is replayed after a failure changes
+no result, and its scratch tables end with it.
 """

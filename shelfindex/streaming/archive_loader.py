@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import NO_MERCHANT
-from shelfindex.operators.lookups import keep_first
+from shelfindex.operators.lookups import broadcast_if_small, keep_first, settle
 from shelfindex.sources import daily, inbox
-from shelfindex.storage.scratch import cached, materialize, run_together
+from shelfindex.storage.scratch import cached, run_together
+from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.arrivals import StreamJob
 
 
@@ -26,11 +27,7 @@ class ArchiveLoader(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         ledger = self.table("loaded", "batch_id")
-        archives = batch.where(inbox.at(daily.FOLDER))
-        if ledger.exists():
-            archives = archives.join(ledger.read().where(F.col("batch_id") != batch_id), "file_path", "left_anti")
-        archives = materialize(keep_first(archives, ["file_path"], "arrived_at"))
-
+        archives = self._new_archives(batch.where(inbox.at(daily.FOLDER)), ledger, batch_id)
         with cached(daily.read_blocks(archives)) as blocks:
             additions = {
                 self.table("prices", "label", "batch_id"): daily.product_rows(blocks),
@@ -43,6 +40,21 @@ class ArchiveLoader(StreamJob):
             )
             run_together(self.panel.spark, writes)
 
+    def _new_archives(self, arrived: DataFrame, ledger: StoredTable, batch_id: int) -> DataFrame:
+        """The first delivery of each path that no other batch has loaded.
+
+        The paths alone tell which archives need attention, so only the bytes of repeated ones are shuffled.
+        """
+        paths = arrived.groupBy("file_path").count()
+        if ledger.exists():
+            paths = paths.join(ledger.read().where(F.col("batch_id") != batch_id), "file_path", "left_anti")
+        paths = settle(paths)
+        once, repeatedly = (
+            arrived.join(broadcast_if_small(paths.where(condition)), "file_path", "left_semi")
+            for condition in ("count = 1", "count > 1")
+        )
+        return once.unionByName(keep_first(repeatedly, ["file_path"], "arrived_at"))
+
     def result(self) -> DataFrame:
         return self.table("prices", "label", "batch_id").read().drop("batch_id")
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfindex.panel import Panel
 from shelfindex.sources.catalog import SCHEMAS
+from shelfindex.storage.scratch import scratch_scope
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
 
@@ -44,7 +45,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. Stops once caught up, unless ``every`` gives a polling interval."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = stream.writeStream.foreachBatch(self.apply).trigger(**trigger)
+        writer = stream.writeStream.foreachBatch(self._apply_and_tidy).trigger(**trigger)
         return writer.start(checkpointLocation=self.warehouse.path(f"{self.name}/checkpoint"))
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -54,3 +55,7 @@ class StreamJob(ABC):
     def table(self, name: str, *partition_by: str) -> StoredTable:
         """One of this job's own tables."""
         return self.warehouse.table(f"{self.name}/{name}", *partition_by)
+
+    def _apply_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.panel.spark):
+            self.apply(batch, batch_id)

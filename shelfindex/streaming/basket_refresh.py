@@ -10,7 +10,7 @@ from shelfindex.operators import cleaning
 from shelfindex.operators.baskets import BASKET_COLUMNS
 from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import distinct_values
-from shelfindex.storage.scratch import local_table
+from shelfindex.storage.scratch import cached, local_table
 from shelfindex.streaming.arrivals import StreamJob
 
 
@@ -19,7 +19,7 @@ class BasketRefresh(StreamJob):
 
     One late line may change its file's price unit, displace an earlier price, or move a national
     price and with it other stores' baskets. So the unit of work is every month of every file that
-    got lines, valued afresh from the basket lines kept so far. ``refreshed_months`` records them.
+    got lines, valued afresh from those months' files alone. ``refreshed_months`` records them.
     """
 
     name = "basket_refresh"
@@ -28,15 +28,14 @@ class BasketRefresh(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         kept = self.table("basket_lines", "file_id", "batch_id")
         basket_lines = cleaning.with_barcode(batch).where(self.panel.in_basket).drop("product_id")
-        kept.replace_partitions(basket_lines.withColumn("batch_id", F.lit(batch_id)))
-
-        lines = kept.read()
-        so_far = self.panel.replacing(price_lines=lines)
-        touched_files = lines.where(F.col("batch_id") == batch_id).select("file_id").distinct()
-        touched = month_layouts(so_far.headers).join(touched_files, "file_id")
-        months = distinct_values(touched, "month")
-
-        baskets = so_far.store_baskets_in(F.col("month").isin(months))
+        layouts = month_layouts(self.panel.headers)
+        with cached(basket_lines):
+            kept.replace_partitions(basket_lines.withColumn("batch_id", F.lit(batch_id)))
+            months = distinct_values(layouts.join(basket_lines.select("file_id").distinct(), "file_id"), "month")
+
+        is_affected = F.col("month").isin(months)
+        lines = kept.read(layouts.where(is_affected).select("file_id"))
+        baskets = self.panel.replacing(price_lines=lines).store_baskets_in(is_affected)
         basket_table(self.warehouse).replace_partitions(baskets.select(*BASKET_COLUMNS), months)
         refreshed = [{"month": month, "batch_id": batch_id} for month in months]
         record = local_table(self.panel.spark, refreshed, "month string, batch_id int")

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import feed
-from shelfindex.operators.lookups import distinct_values, keep_last
-from shelfindex.storage import filesystem
-from shelfindex.storage.scratch import cached
+from shelfindex.operators.lookups import estimated_bytes, keep_last
 from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.arrivals import StreamJob
 
@@ -22,39 +22,48 @@ _KEY = [*STORE_KEY, "product_id"]
 class LatestPrices(StreamJob):
     """Upserts by store and product. The latest day wins, so a late row never overwrites a newer price.
 
-    Stores are hashed into shards and a batch rewrites only its stores' shards. The merged shards
-    are first written aside and marked complete, so that a crash while they are swapped in is
-    repaired by the replay. ``n_shards`` must stay the same for the life of a table.
+    Each batch adds its own winners as a new segment, and reading resolves the segments, so a batch
+    writes about its own size. Beyond ``max_segments`` the smallest ones are merged. No segment is
+    touched before its rows are stored in another, and a row that a crash or a replay leaves twice is harmless.
     """
 
-    n_shards: int = 16
+    max_segments: int = 12
 
     name = "latest_prices"
     input_table = "daily_prices"
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        pending = self.table("pending")
-        marker = f"{pending.path}/_batch_{batch_id}"
-        if not filesystem.exists(self.panel.spark, marker):
-            with cached(self._usable(batch)) as news:
-                pending.overwrite(self._merged(news))
-            filesystem.write_text(self.panel.spark, marker, "")
-        self._current.replace_partitions(pending.read())
+        rows = feed.usable_prices(feed.typed_rows(batch).where(~self.panel.is_excluded), self.panel.method)
+        self._add_segment(rows.select(*_KEY, "price_date", F.col("list_price").alias("price"), "row_id"))
+        if len(self.segments.partitions()) > self.max_segments:
+            merged = self._smallest_segments()
+            self._add_segment(self.segments.read(merged), replacing=merged)
 
     def result(self) -> DataFrame:
-        return self._current.read().drop("shard")
+        return _winners(self.segments.read())
 
     @property
-    def _current(self) -> StoredTable:
-        return self.table("current", "shard")
+    def segments(self) -> StoredTable:
+        return self.table("segments", "segment")
 
-    def _usable(self, batch: DataFrame) -> DataFrame:
-        rows = feed.usable_prices(feed.typed_rows(batch).where(~self.panel.is_excluded), self.panel.method)
-        shard = F.pmod(F.xxhash64(*STORE_KEY), F.lit(self.n_shards)).alias("shard")
-        return rows.select(shard, *_KEY, "price_date", F.col("list_price").alias("price"), "row_id")
-
-    def _merged(self, news: DataFrame) -> DataFrame:
-        rows = news
-        if self._current.exists():
-            rows = self._current.read(distinct_values(news, "shard")).unionByName(news)
-        return keep_last(rows, ["shard", *_KEY], F.struct("price_date", "row_id"))
+    def _add_segment(self, rows: DataFrame, replacing: Sequence[str] = ()) -> None:
+        in_use = self.segments.partitions()
+        free = next(number for number in count() if str(number) not in in_use)
+        self.segments.replace_partitions(_winners(rows).withColumn("segment", F.lit(free)), replacing)
+
+    def _smallest_segments(self) -> list[str]:
+        """The two smallest, and all up to the largest one that is no larger than the smaller ones together.
+
+        A large segment is thus rewritten only once as much again has arrived.
+        """
+        sizes = sorted((estimated_bytes(self.segments.read([name])), name) for name in self.segments.partitions())
+        n_merged, smaller = 2, 0
+        for number, (size, _) in enumerate(sizes, start=1):
+            if size <= smaller:
+                n_merged = number
+            smaller += size
+        return [name for _, name in sizes[:n_merged]]
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return keep_last(rows.drop("segment"), _KEY, F.struct("price_date", "row_id"))

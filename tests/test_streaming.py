@@ -11,13 +11,14 @@ import pytest
 
 from shelfindex.jobs.stored_baskets import basket_table
 from shelfindex.operators.baskets import BASKET_COLUMNS
+from shelfindex.storage.scratch import materialize, shared_folder
 from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.archive_loader import ArchiveLoader
 from shelfindex.streaming.arrivals import StreamJob, arriving
 from shelfindex.streaming.basket_refresh import BasketRefresh
 from shelfindex.streaming.feed_monitor import FeedMonitor
 from shelfindex.streaming.latest_prices import LatestPrices
-from tests.building import arrow_table, frame, moment, numbered, small_panel, zipped
+from tests.building import arrow_table, frame, inbox, moment, numbered, small_panel, zipped
 from tests.comparing import assert_rows
 
 MONDAY, TUESDAY = date(2024, 7, 1), date(2024, 7, 2)
@@ -88,19 +89,50 @@ def test_the_latest_day_wins_and_unusable_rows_erase_nothing(spark, warehouse, d
     )
 
 
-def test_a_crash_while_shards_are_swapped_loses_nothing(spark, warehouse, deliver, monkeypatch):
-    job, replace = LatestPrices(small_panel(spark), warehouse, n_shards=1), StoredTable.replace_partitions
+def test_a_crash_while_segments_are_merged_loses_nothing(spark, warehouse, deliver, monkeypatch):
+    job, replace = LatestPrices(small_panel(spark), warehouse, max_segments=1), StoredTable.replace_partitions
     deliver(job, [feed_row(1, MONDAY, "1", "7", "20")])
 
-    def lose_the_old_rows(table: StoredTable, rows) -> None:
-        replace(table, rows.limit(0), ["0"])
-        raise OSError("made-up crash")
+    def stop_halfway(table: StoredTable, rows, replaced) -> None:
+        replace(table, rows, sorted(replaced)[:1])
+        if replaced:
+            raise OSError("made-up crash")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="made-up crash"):
-        patch.setattr(StoredTable, "replace_partitions", lose_the_old_rows)
+        patch.setattr(StoredTable, "replace_partitions", stop_halfway)
         deliver(job, [feed_row(2, MONDAY, "2", "7", "30")])
     deliver(job, [])
     assert_rows(job.result().select("store_id", "price"), [(1, 20.0), (2, 30.0)])
+    assert len(job.segments.partitions()) == 1
+
+
+def test_small_batches_never_rewrite_a_large_state(spark, warehouse):
+    job = LatestPrices(small_panel(spark), warehouse, max_segments=3)
+    job.apply(frame(spark, "daily_prices", [feed_row(n, MONDAY, "1", str(n), "10") for n in range(1, 20_001)]), 0)
+    large_files = set(job.segments.read().inputFiles())
+    for batch_id in range(1, 7):
+        job.apply(frame(spark, "daily_prices", [feed_row(batch_id, TUESDAY, "1", str(batch_id), "20")]), batch_id)
+    assert large_files < set(job.segments.read().inputFiles()) and len(job.segments.partitions()) <= 3
+    assert job.segments.read().count() == 20_006
+    assert_rows(job.result().groupBy("price").count(), [(10.0, 19_994), (20.0, 6)])
+
+
+def test_scratch_tables_end_with_their_batch(spark, warehouse, deliver):
+    def scratch_tables() -> set[Path]:
+        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/scratch-*"))
+
+    files = [(1, None, "file", ["precio_20240101"], moment("2024-07-01"))]
+    job, before = BasketRefresh(small_panel(spark, price_files=files), warehouse), scratch_tables()
+    deliver(job, numbered((1, "9", "1", "1", code, ["400"]) for code in "12"))
+    assert job.result().count() == 1 and scratch_tables() == before
+
+
+def test_archives_delivered_once_are_not_shuffled(spark, warehouse):
+    job = ArchiveLoader(small_panel(spark), warehouse)
+    arrived = materialize(inbox(spark, {"diarios/a/mon.zip": b"", "diarios/a/tue.zip": b""}))
+    archives = job._new_archives(arrived, job.table("loaded", "batch_id"), 0)
+    assert "hashpartitioning" not in archives._jdf.queryExecution().executedPlan().toString()
+    assert archives.count() == 2
 
 
 def test_a_stores_products_add_up_across_batches(spark, warehouse, deliver):

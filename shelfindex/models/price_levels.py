@@ -3,50 +3,80 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators.lookups import broadcast_if_small, settle
-from shelfindex.storage.scratch import materialize, run_together
+from shelfindex.storage.scratch import cached, materialize, run_together
+
+PRICES_PER_SLOT = 100_000
 
 _STORE, _PRODUCT = [*STORE_KEY, "month"], ["product_id", "month"]
 
 
-def store_price_levels(monthly: DataFrame, n_sweeps: int = 10) -> DataFrame:
-    """Each store's monthly ``price_level``, around a geometric mean of 100.
+@dataclass(frozen=True)
+class Side:
+    """The numbered store-months or product-months, and all prices partitioned by that number.
 
-    Log price is fitted as a product effect plus a store effect by alternating means. Store-months
-    and product-months are numbered first, so each sweep joins and groups a narrow table of prices
-    on a single integer. Only the effects are rewritten, which also cuts the lineage.
+    A member with many prices has several slots, told apart by ``salt``, which lie in different partitions.
     """
-    prices = materialize(monthly.select(*_STORE, "product_id", F.log("mean_price").alias("log_price")))
-    stores, products = run_together(
-        prices.sparkSession,
-        [lambda: _numbered(prices, _STORE, "store"), lambda: _numbered(prices, _PRODUCT, "product")],
-    )
-    edges = materialize(
-        prices.join(broadcast_if_small(stores), _STORE)
-        .join(broadcast_if_small(products), _PRODUCT)
-        .select("store", "product", "log_price")
-    )
 
-    def refit(side: str, other_side: str, other_effects: DataFrame) -> DataFrame:
-        return edges.join(other_effects, other_side).groupBy(side).agg(F.expr("avg(log_price - effect) AS effect"))
+    name: str
+    members: DataFrame
+    prices: DataFrame
+
+    def refit(self, other: Side, effects: DataFrame) -> DataFrame:
+        """The other side's effects, given this side's. The effects travel to the prices, which stay where they are."""
+        salt = F.explode(F.sequence(F.lit(0), F.col(f"{self.name}_slots") - 1)).alias("salt")
+        slots = broadcast_if_small(effects.select(self.name, "effect", salt), bounded_by=self.members)
+        fitted = self.prices.join(slots, [self.name, "salt"]).groupBy(other.name, f"{other.name}_slots")
+        return fitted.agg(F.expr("avg(log_price - effect) AS effect"))
+
+
+def store_price_levels(monthly: DataFrame, n_sweeps: int = 10) -> DataFrame:
+    """Each store's monthly ``price_level``, around a geometric mean of 100.
 
-    store_effects = stores.selectExpr("store", "0d AS effect")
-    for _ in range(n_sweeps):
-        product_effects = refit("product", "store", broadcast_if_small(store_effects))
-        store_effects = materialize(refit("store", "product", broadcast_if_small(product_effects, bounded_by=products)))
+    Log price is fitted as a product effect plus a store effect by alternating means. The prices are
+    laid out once per side and cached; a lost partition is rebuilt from the stored table behind them.
+    Each sweep rewrites only the effects, which also cuts the lineage.
+    """
+    stores, products = lay_out(monthly)
+    store_effects = stores.members.withColumn("effect", F.lit(0.0))
+    with cached(stores.prices), cached(products.prices):
+        run_together(monthly.sparkSession, [stores.prices.count, products.prices.count])
+        for _ in range(n_sweeps):
+            store_effects = materialize(products.refit(stores, stores.refit(products, store_effects)))
 
-    fitted = stores.join(store_effects, "store")
+    fitted = stores.members.join(store_effects.select("store", "effect"), "store")
     centres = settle(fitted.groupBy("month").agg(F.avg("effect").alias("centre")))
     return fitted.join(broadcast_if_small(centres), "month").selectExpr(
         *_STORE, "count AS n_products", "100 * exp(effect - centre) AS price_level"
     )
 
 
-def _numbered(prices: DataFrame, key: Sequence[str], name: str) -> DataFrame:
-    """The distinct keys with their row count and a number, which is stable because it is written once."""
-    return materialize(prices.groupBy(*key).count().withColumn(name, F.monotonically_increasing_id()))
+def lay_out(monthly: DataFrame, prices_per_slot: int = PRICES_PER_SLOT) -> tuple[Side, Side]:
+    """The store side and the product side. Numbering the members keeps the table of prices narrow."""
+    spark = monthly.sparkSession
+    prices = materialize(monthly.select(*_STORE, "product_id", F.log("mean_price").alias("log_price")))
+
+    def numbered(key: Sequence[str], name: str) -> DataFrame:
+        n_slots = F.ceil(F.col("count") / prices_per_slot).cast("int")
+        columns = {name: F.monotonically_increasing_id(), f"{name}_slots": n_slots}
+        return materialize(prices.groupBy(*key).count().withColumns(columns))
+
+    stores, products = run_together(spark, [lambda: numbered(_STORE, "store"), lambda: numbered(_PRODUCT, "product")])
+    edges = materialize(
+        prices.join(broadcast_if_small(stores), _STORE)
+        .join(broadcast_if_small(products), _PRODUCT)
+        .select("store", "store_slots", "product", "product_slots", "log_price")
+    )
+    n_partitions = max(edges.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+
+    def side(name: str, other_name: str, members: DataFrame) -> Side:
+        salted = edges.withColumn("salt", F.pmod(F.hash(other_name), F.col(f"{name}_slots"))).drop(f"{name}_slots")
+        return Side(name, members, salted.repartition(n_partitions, name, "salt").sortWithinPartitions(name, "salt"))
+
+    return side("store", "product", stores), side("product", "store", products)

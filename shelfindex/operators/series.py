@@ -19,11 +19,6 @@ from shelfindex.operators.lookups import keep_last
 from shelfindex.operators.rollups import AREA_KEY
 
 
-def one_month(rows: DataFrame, month: str | None = None) -> DataFrame:
-    """The rows of the given month, by default of the latest one present."""
-    return rows.where(F.col("month") == (month or rows.agg(F.max("month")).first()[0]))
-
-
 def require_month(series: DataFrame, month: str, what: str) -> None:
     """Fail, naming the month, if a series cannot be rebased to it."""
     if series.where(F.col("month") == month).isEmpty():

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import NO_MERCHANT, RAW_STORE_KEY, STORE_KEY, evaluate_once, require_columns
 from shelfindex.functions.geometry import inside
-from shelfindex.functions.ratios import clamp, percent_of
+from shelfindex.functions.ratios import percent_of
 from shelfindex.functions.text import (
     blank_to_null,
     has_store_key,
@@ -32,8 +32,6 @@ STORE_ATTRIBUTES = {
     "locality": "string",
 }
 
-_GRID_DEGREES = 0.25
-
 
 def excluded_merchants(chain_names: DataFrame) -> DataFrame:
     """The ``merchant_id`` of everyone who reports prices but is not a supermarket."""
@@ -77,32 +75,17 @@ def with_chain(stores: DataFrame, chain_names: DataFrame) -> DataFrame:
 def with_neighbourhood(stores: DataFrame, boxes: DataFrame) -> DataFrame:
     """Add the ``neighbourhood`` of capital stores, and ``n_boxes``, the number of boxes holding the point.
 
-    Boxes are filed under the grid cells they touch, which turns the range test into an equi-join.
+    The boxes are a fixed list, so each store looks through them as a constant and nothing is joined.
     Where boxes overlap, the smallest priority wins.
     """
-    box = F.struct("priority", "barrio", "lat_min", "lat_max", "lon_min", "lon_max")
-    grid = (
-        boxes.withColumn("grid_row", F.explode(F.sequence(_grid_line("lat_min"), _grid_line("lat_max"))))
-        .withColumn("grid_column", F.explode(F.sequence(_grid_line("lon_min"), _grid_line("lon_max"))))
-        .groupBy("grid_row", "grid_column")
-        .agg(F.sort_array(F.collect_list(box)).alias("nearby"))
-    )
-    holding = F.when(F.col("is_capital"), F.filter("nearby", inside))
-    return (
-        stores.withColumns({"grid_row": _grid_line("lat"), "grid_column": _grid_line("lon")})
-        .join(broadcast_if_small(grid, boxes), ["grid_row", "grid_column"], "left")
-        .select(
-            *stores.columns,
-            F.get(holding, 0).barrio.alias("neighbourhood"),
-            F.coalesce(F.array_size(holding), F.lit(0)).cast("bigint").alias("n_boxes"),
-        )
+    by_priority = F.sort_array(as_array(boxes.select("priority", "barrio", "lat_min", "lat_max", "lon_min", "lon_max")))
+    return stores.withColumn("holding", F.when(F.col("is_capital"), F.filter(by_priority, inside))).select(
+        *stores.columns,
+        F.get("holding", 0).barrio.alias("neighbourhood"),
+        F.coalesce(F.array_size("holding"), F.lit(0)).cast("bigint").alias("n_boxes"),
     )
 
 
-def _grid_line(degrees: str) -> Column:
-    return F.floor(clamp(F.col(degrees), -180.0, 180.0) / _GRID_DEGREES)
-
-
 def label_stores(store_master: DataFrame, provinces: DataFrame, method: Method = DEFAULT_METHOD) -> DataFrame:
     """Every master row typed and placed in its province, flagged ``is_web``, ``is_mislocated``, ``in_country``."""
     require_columns(store_master, RAW_STORE_KEY, "store_master")

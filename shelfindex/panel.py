@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.method import DEFAULT_METHOD, Method
@@ -136,7 +137,7 @@ class Panel:
 
     def months(self) -> list[str]:
         """The months that some file has a day column for."""
-        return distinct_values(self.layouts, "month")
+        return distinct_values(month_layouts(self.headers), "month")
 
     def clean_lines(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
         """The clean prices in their wide form; see :func:`~shelfindex.operators.cleaning.clean_lines`."""
@@ -176,6 +177,15 @@ class Panel:
         part = self.of_files(self.tables["price_files"].join(relevant.select("file_id"), "file_id", "left_semi"))
         return part.value_baskets(materialize(part.monthly_prices(basket_only=True).where(wanted)))
 
+    def month_baskets(self, month: str | None = None) -> DataFrame:
+        """The stored baskets of one month, by default of the latest that has any. Earlier files are not read."""
+        *later, earliest = [month] if month else self.months()[::-1] or [None]
+        for candidate in later:
+            valued = materialize(self.store_baskets_in(F.col("month") == candidate))
+            if not valued.isEmpty():
+                return valued
+        return materialize(self.store_baskets_in(F.col("month") == earliest))
+
     def by_province(self, valued: DataFrame, by: Sequence[str] = ("month",)) -> DataFrame:
         """Store baskets rolled up to the listed provinces."""
         values = rollups.province_baskets(self.locate(valued, "province", "region"), self.provinces, by)

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.jobs import stored_baskets
-from shelfindex.operators import baskets, dispersion, series
+from shelfindex.operators import baskets, dispersion
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
@@ -54,13 +54,13 @@ def category_basket_cost(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def basket_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the basket's cost varies between stores in each month."""
-    totals = _stored_totals(Panel.open(spark, data_dir))
+    totals = materialize(Panel.open(spark, data_dir).store_baskets().select("month", "basket_total"))
     return dispersion.basket_statistics(totals).drop("min_basket", "max_basket", "p10", "p90")
 
 
 def month_summary(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
     """What the basket costs in one month, by default the latest."""
-    return dispersion.month_summaries(series.one_month(_stored_totals(Panel.open(spark, data_dir)), month))
+    return dispersion.month_summaries(Panel.open(spark, data_dir).month_baskets(month))
 
 
 def basket_table_replace(
@@ -77,7 +77,3 @@ def basket_table_replace(
 
 def _national_prices(panel: Panel) -> DataFrame:
     return baskets.national_prices(panel.monthly_prices(basket_only=True), panel.basket)
-
-
-def _stored_totals(panel: Panel) -> DataFrame:
-    return materialize(panel.store_baskets().select("month", "basket_total"))

@@ -218,7 +218,8 @@ def test_dispersion(spark):
         ),
         [(115.0, 175.0, 250.0, 385.0, 129.0994, 24 / 13), (2.5, 2.5, 2.5, 2.5, None, 0.0)],
     )
-    assert_rows(dispersion.month_summaries(series.one_month(totals)), [("2024-02", 1, 2.0, 2.0, 2.0, 2.0, None)])
+    february = totals.where("month = '2024-02'")
+    assert_rows(dispersion.month_summaries(february), [("2024-02", 1, 2.0, 2.0, 2.0, 2.0, None)])
 
 
 def test_equal_stores_sit_in_the_middle_of_the_ramp(spark):

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex import Panel
-from shelfindex.operators import feed, lookups
-from shelfindex.plans import daily_feed, dimensions, prices, series
+from shelfindex.models import price_levels
+from shelfindex.operators import feed, lookups, stores
+from shelfindex.plans import daily_feed, prices, series
 from shelfindex.plans.statements import statement
-from shelfindex.storage.scratch import materialize
-from tests.building import frame, small_panel
+from shelfindex.storage.scratch import cached, materialize
+from tests.building import frame, numbered, small_panel
 from tests.comparing import assert_matches_sql, assert_rows
 
 
@@ -78,9 +80,36 @@ def test_a_period_of_thousands_of_files_still_prunes_its_scan(spark, sample_dir)
     assert re.search(r"PushedFilters: \[[^\]]*In\(file_id", final_plan(period.tables["price_lines"]))
 
 
-def test_neighbourhoods_need_neither_a_nested_loop_nor_a_shuffle_of_stores(spark, sample_dir):
-    plan = final_plan(dimensions.assign_neighbourhood(spark, sample_dir))
-    assert not re.search("Cartesian|NestedLoop|SortMergeJoin", plan)
+def test_neighbourhoods_need_no_join(spark, sample_dir):
+    panel = Panel.open(spark, sample_dir)
+    placed = stores.with_neighbourhood(materialize(panel.labelled_stores()), panel.tables["neighbourhood_boxes"])
+    assert not re.search("Join|Cartesian|Exchange", final_plan(placed))
+
+
+def test_the_latest_month_with_baskets_is_valued_without_reading_earlier_files(spark, warehouse):
+    files = [(n, None, "file", [f"precio_2024{n:02}01"]) for n in (1, 2, 3)]
+    sold = {1: "12", 2: "12", 3: "1"}
+    lines = warehouse.table("lines", "file_id")
+    rows = numbered((n, "9", "1", "1", code, ["100"]) for n, codes in sold.items() for code in codes)
+    lines.overwrite(frame(spark, "price_lines", rows))
+    for january in Path(lines.path, "file_id=1").glob("*.parquet"):
+        january.write_bytes(b"made-up damage")
+    panel = small_panel(spark, price_files=files).replacing(price_lines=lines.read())
+    assert_rows(panel.month_baskets().select("month", "basket_total"), [("2024-02", 300.0)])
+    assert panel.month_baskets("2024-03").isEmpty()
+
+
+def test_a_sweep_without_broadcasts_moves_only_effects_and_splits_a_hot_store(without_broadcasts):
+    monthly = without_broadcasts.range(600).selectExpr(
+        "9L AS merchant_id", "1L AS banner_id", "if(id < 200, 0, id % 7 + 1) AS store_id", "'2024-01' AS month",
+        "string(id % 200) AS product_id", "double(id % 13 + 5) AS mean_price",
+    )
+    stores_side, products_side = price_levels.lay_out(monthly, prices_per_slot=50)
+    with cached(stores_side.prices) as laid_out:
+        assert laid_out.groupBy("store", "salt").count().agg(F.max("count")).first()[0] < 100
+        plan = final_plan(stores_side.refit(products_side, stores_side.members.withColumn("effect", F.lit(0.0))))
+    after_the_join = plan[re.search("SortMergeJoin|ShuffledHashJoin", plan).end() :]
+    assert "Exchange" not in after_the_join[: after_the_join.index("InMemoryTableScan")]
 
 
 def test_coverage_reads_neither_prices_nor_descriptions(spark, sample_dir):

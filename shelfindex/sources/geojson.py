@@ -7,8 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import evaluate_once
 
-# Coordinates nest to a depth that depends on the geometry type, so they are kept as text at first.
-_FEATURE = "properties struct<name: string>, geometry struct<type: string, coordinates: string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -19,28 +17,31 @@ def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     return features.selectExpr("bigint(position + 1) AS feature_id", "feature")
 
 
-def outer_rings(shapes: DataFrame) -> DataFrame:
-    """One row per polygon with the ``lons`` and ``lats`` of its outer ring.
+def rings(shapes: DataFrame) -> DataFrame:
+    """One row per ring with its ``lons`` and ``lats``; ``ring_no`` 0 is a polygon's outline and the others are holes.
 
-    Holes and heights are ignored. Other geometries and empty or malformed polygons give no row.
+    Heights are ignored. Other geometries and empty or malformed rings give no row.
     """
-    geometry = F.col("parsed.geometry")
-    polygons = F.when(geometry.type == "MultiPolygon", _parse(geometry.coordinates, "array<string>")).when(
-        geometry.type == "Polygon", F.array(geometry.coordinates)
-    )
-    parts = evaluate_once(shapes, parsed=_parse("feature", _FEATURE)).select(
-        "feature_id", "parsed.properties.name", F.posexplode(polygons).alias("position", "polygon")
+    # Coordinates nest to a depth that depends on the geometry. Variants keep arrays apart from text that spells one.
+    kind = F.try_variant_get("parsed", "$.geometry.type", "string")
+    coordinates = F.try_variant_get("parsed", "$.geometry.coordinates", "variant")
+    polygons = F.when(kind == "MultiPolygon", _elements(coordinates)).when(kind == "Polygon", F.array(coordinates))
+    name = F.try_variant_get("parsed", "$.properties.name", "string").alias("name")
+    parts = (
+        evaluate_once(shapes, parsed=F.try_parse_json("feature"))
+        .select("feature_id", name, F.posexplode(polygons).alias("position", "polygon"))
+        .select("*", F.posexplode(_elements("polygon")).alias("ring_no", "ring"))
     )
-    vertices = _parse(F.get(_parse("polygon", "array<string>"), 0), "array<array<double>>")
 
     def axis(index: int) -> Column:
         return F.transform("vertices", lambda vertex: F.get(vertex, index))
 
     return (
-        evaluate_once(parts, vertices=vertices)
+        evaluate_once(parts, vertices=F.from_json(F.to_json("ring"), "array<array<double>>", _STRICT_JSON))
         .select(
             "feature_id",
             F.expr("bigint(position + 1) AS polygon_no"),
+            "ring_no",
             "name",
             F.array_size("vertices").cast("bigint").alias("n_vertices"),
             axis(0).alias("lons"),
@@ -50,5 +51,10 @@ def outer_rings(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _parse(text: Column | str, schema: str) -> Column:
-    return F.from_json(text, schema, _STRICT_JSON)
+def outer_rings(shapes: DataFrame) -> DataFrame:
+    """One row per polygon: its outline, without the holes."""
+    return rings(shapes).where("ring_no = 0").drop("ring_no")
+
+
+def _elements(value: Column | str) -> Column:
+    return F.try_variant_get(value, "$", "array<variant>")

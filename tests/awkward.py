@@ -199,6 +199,8 @@ def _shapes() -> list[tuple]:
             feature("Hills", "Polygon", square),
             feature("Hills", "MultiPolygon", [square]),
             feature("Hills", "Polygon", None),
+            feature("Hills", "Polygon", json.dumps([square])),
+            feature("Hills", "MultiPolygon", [json.dumps([square])]),
             feature("Hills", "Point", [1, 2]),
             ('{"properties": {"name": "Hills"}, "geometry": null}',),
             ('{"geometry": {"type": "Polygon", "coordinates": [[[0, 0], [1, 1]]]}, "properties": {',),

@@ -17,6 +17,7 @@ from shelfindex.jobs import (
     consolidation,
     daily_archives,
     daily_baskets,
+    daily_offers,
     full_report,
     importing,
     month_report,
@@ -116,6 +117,10 @@ class Commands:
         """Rank the provinces on each day of the daily feed."""
         return daily_baskets.rank_provinces(self.panel, self.warehouse, day).read().orderBy("price_date", "ranking")
 
+    def daily_offers(self, day: date | None) -> DataFrame:
+        """Publish the offers of each day of the daily feed."""
+        return daily_offers.publish_offers(self.panel, self.warehouse, day).read()
+
     def stream(self, job: str, landing: str, every: str | None) -> DataFrame:
         """Apply the Parquet files that have landed in a folder since the last run."""
         consumer = STREAMS[job](self.panel, self.warehouse)
@@ -169,7 +174,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.report)
     command(Commands.daily_archives, source=archives, label={"help": "default: each archive's name"})
     command(Commands.product_universe, source=archives, day={"metavar": "YYYY-MM-DD", "help": "default: all"})
-    command(Commands.daily_provinces, day={"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all"})
+    for daily_job in (Commands.daily_provinces, Commands.daily_offers):
+        command(daily_job, day={"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: all"})
     command(
         Commands.stream,
         job={"choices": list(STREAMS), "required": True},

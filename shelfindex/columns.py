@@ -24,6 +24,11 @@ def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
         raise MissingInput(f"{what} lacks the column(s) {', '.join(missing)}")
 
 
+def column_named(name: str) -> Column:
+    """The column with exactly this name, which may come from a sheet and contain dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that each is computed once per row, at this point of the plan.
 

@@ -1,4 +1,4 @@
-"""The analyst's report of a whole panel, and its province map."""
+"""The analyst's report of a whole panel, its province map and its chain-by-province matrices."""
 
 from __future__ import annotations
 
@@ -71,3 +71,12 @@ def publish_province_map(panel: Panel, warehouse: Warehouse, month: str | None =
         F.sort_array(F.collect_list(F.struct("polygon_no", "lons", "lats"))).alias("rings")
     )
     return warehouse.publish("province_map", layer.join(outlines, "feature_id"))
+
+
+def publish_chain_matrices(panel: Panel, warehouse: Warehouse) -> DataFrame:
+    """Write the bundle ``chain_province``, with a wide matrix each of store counts and presence; return their cells."""
+    stores = panel.store_lookup("province", "chain")
+    cells = materialize(coverage.chain_province_cells(panel.daily_feed(), stores, panel.provinces))
+    matrices = {name: coverage.chain_province_matrix(cells, panel.provinces, name) for name in ("n_stores", "presence")}
+    warehouse.bundle("chain_province").write(matrices)
+    return cells

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import NO_MERCHANT, STORE_KEY, evaluate_once
 from shelfindex.functions.ratios import percent_of
-from shelfindex.functions.text import has_store_key, parsed_store_key, to_barcode, to_number
+from shelfindex.functions.text import has_store_key, parsed_store_key, to_barcode, to_number, trimmed
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators.lookups import is_among
 from shelfindex.operators.products import PRODUCT_ATTRIBUTES
@@ -26,9 +26,19 @@ def typed_rows(daily_prices: DataFrame) -> DataFrame:
         to_number("productos_precio_lista").alias("list_price"),
         F.col("productos_descripcion").alias("wording"),
         "received_at",
+        to_number("productos_precio_promo").alias("promo_price"),
+        F.col("productos_leyenda_promo").alias("promo_terms"),
     )
 
 
+def offers(rows: DataFrame, method: Method = DEFAULT_METHOD) -> DataFrame:
+    """The rows with an offer price or terms, and their ``discount_pct`` where neither price is a placeholder."""
+    list_price, promo_price = F.col("list_price"), F.col("promo_price")
+    are_real = (list_price >= method.price_floor) & (promo_price >= method.price_floor)
+    on_offer = rows.where(promo_price.isNotNull() | (trimmed("promo_terms") != ""))
+    return on_offer.withColumn("discount_pct", F.when(are_real, percent_of(list_price - promo_price, list_price)))
+
+
 def usable_prices(rows: DataFrame, method: Method = DEFAULT_METHOD) -> DataFrame:
     """The rows that say who sells what at a real price."""
     return rows.where(has_store_key() & F.col("product_id").isNotNull() & (F.col("list_price") >= method.price_floor))

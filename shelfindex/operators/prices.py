@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
@@ -42,8 +42,8 @@ def daily_prices(cleaned: DataFrame, layouts: DataFrame) -> DataFrame:
 def price_changes(monthly: DataFrame) -> DataFrame:
     """Each monthly price with its change since the store last priced the product, however long ago."""
     history = Window.partitionBy(*STORE_KEY, "product_id").orderBy("month")
-    price, previous = F.col("mean_price"), F.lag("mean_price").over(history)
-    change = F.when(F.abs(price - previous) < MONEY_TOLERANCE, 0.0).otherwise(percent_change(previous, price))
+    price = F.col("mean_price")
+    change = _price_change(F.lag(price).over(history), price)
     return monthly.select(
         *STORE_KEY,
         "product_id",
@@ -54,6 +54,21 @@ def price_changes(monthly: DataFrame) -> DataFrame:
     )
 
 
+def wholesale_gaps(monthly: DataFrame, in_basket: Column) -> DataFrame:
+    """Per product and month, each channel's stores and mean price, from monthly prices by ``is_wholesale``."""
+    figures = []
+    for channel, belongs in {"wholesale": F.col("is_wholesale"), "retail": ~F.col("is_wholesale")}.items():
+        price = F.when(belongs, F.col("mean_price"))
+        figures += [F.count(price).alias(f"n_{channel}_stores"), F.avg(price).alias(f"{channel}_price")]
+    channels = monthly.withColumn("in_basket", in_basket).groupBy("product_id", "month", "in_basket").agg(*figures)
+    return channels.withColumn("gap_pct", _price_change(F.col("retail_price"), F.col("wholesale_price")))
+
+
+def _price_change(before: Column, after: Column) -> Column:
+    """The percent change, exactly 0 between amounts that differ by summation noise only."""
+    return F.when(F.abs(after - before) < MONEY_TOLERANCE, 0.0).otherwise(percent_change(before, after))
+
+
 def shared_days(headers: DataFrame) -> DataFrame:
     """The (``file_id``, ``price_date``) pairs of days in several files, with each file's ``arrival_no`` there."""
     same_day = Window.partitionBy("price_date")

@@ -109,6 +109,7 @@ def label_stores(store_master: DataFrame, provinces: DataFrame, method: Method =
         F.col("sucursales_nombre").alias("store_name"),
         F.col("sucursales_tipo").alias("store_type"),
         F.col("localidad_nombre").alias("locality"),
+        F.col("barrio").alias("stated_neighbourhood"),
         is_true(F.col("sucursales_tipo").rlike(r"(?i)^web\z")).alias("is_web"),
         (F.col("is_capital") & has_point & ~inside(method.capital)).alias("is_mislocated"),
         is_true(inside(method.country)).alias("in_country"),
@@ -180,3 +181,15 @@ def neighbourhood_audit(stores: DataFrame, boxes: DataFrame) -> DataFrame:
         is_true(F.exists("mentioned", lambda name: name != F.col("neighbourhood"))).alias("is_misleading"),
         assigned_pct.alias("assigned_pct"),
     )
+
+
+def neighbourhood_agreement() -> Column:
+    """How a store's ``stated_neighbourhood``, as typed in the master, compares with the computed ``neighbourhood``."""
+    stated, computed = blank_to_null(F.lower(trimmed("stated_neighbourhood"))), F.lower(trimmed("neighbourhood"))
+    return (
+        F.when(stated == computed, "same")
+        .when(stated != computed, "different")
+        .when(stated.isNotNull(), "stated_only")
+        .when(computed.isNotNull(), "computed_only")
+        .otherwise("neither")
+    )

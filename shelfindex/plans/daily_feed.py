@@ -6,18 +6,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfindex.jobs import daily_baskets
+from shelfindex.jobs import daily_baskets, daily_offers, full_report
 from shelfindex.operators import coverage, feed
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
-from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
 
 def enrich_daily_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supermarket row of the feed with its product's and store's attributes."""
     panel = Panel.open(spark, data_dir)
-    rows = panel.daily_feed().drop("wording", "received_at")
+    rows = panel.daily_feed().drop("wording", "received_at", "promo_price", "promo_terms")
     return feed.enrich(rows, panel.product_lookup(), panel.store_lookup(*STORE_ATTRIBUTES))
 
 
@@ -33,6 +32,11 @@ def daily_province_basket_job(spark: SparkSession, data_dir: str, day: date | No
     return daily_baskets.rank_provinces(panel, warehouse, day).read()
 
 
+def daily_offers_job(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The offers of one day of the feed or of each: price, terms and discount, with product and store attributes."""
+    return daily_offers.publish_offers(Panel.open(spark, data_dir), Warehouse.fresh(spark, "offers"), day).read()
+
+
 def product_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every barcode: how often it is reported, what merchants mostly call it and how widely it is sold."""
     panel = Panel.open(spark, data_dir)
@@ -66,11 +70,7 @@ def chain_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chain_province_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chain's presence and store count in each province; both are also written as wide matrices."""
-    panel = Panel.open(spark, data_dir)
-    cells = materialize(coverage.chain_province_cells(panel.daily_feed(), _stores(panel), panel.provinces))
-    matrices = {name: coverage.chain_province_matrix(cells, panel.provinces, name) for name in ("n_stores", "presence")}
-    Warehouse.fresh(spark, "matrices").bundle("chain_province").write(matrices)
-    return cells
+    return full_report.publish_chain_matrices(Panel.open(spark, data_dir), Warehouse.fresh(spark, "matrices"))
 
 
 def _stores(panel: Panel) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.jobs import masters
-from shelfindex.operators import stores
+from shelfindex.operators import boundaries, stores
 from shelfindex.panel import Panel
+from shelfindex.sources import geojson
 from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
@@ -47,3 +48,16 @@ def neighbourhood_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     panel = Panel.open(spark, data_dir)
     dimension = materialize(panel.store_dimension("is_capital", "neighbourhood", "store_name"))
     return stores.neighbourhood_audit(dimension, panel.tables["neighbourhood_boxes"])
+
+
+def stated_neighbourhoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every store's neighbourhood as typed in the master beside the one its coordinates give, and their agreement."""
+    dimension = Panel.open(spark, data_dir).store_dimension("province", "neighbourhood", "stated_neighbourhood")
+    return dimension.withColumn("agreement", stores.neighbourhood_agreement())
+
+
+def store_boundary_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province whose boundary holds each store, which shows wrongly filed stores and fills in missing provinces."""
+    panel = Panel.open(spark, data_dir)
+    rings = geojson.rings(panel.tables["province_shapes"])
+    return boundaries.check_provinces(panel.store_dimension(*boundaries.ATTRIBUTES), rings, panel.provinces)

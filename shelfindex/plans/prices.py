@@ -8,6 +8,7 @@ from shelfindex.operators import cleaning, coverage, prices, scale, sketches
 from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import is_among, settle
 from shelfindex.panel import Panel
+from shelfindex.sources import listing
 from shelfindex.storage.scratch import materialize
 from shelfindex.storage.warehouse import Warehouse
 
@@ -41,6 +42,13 @@ def monthly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_changes(Panel.open(spark, data_dir).monthly_prices())
 
 
+def wholesale_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wholesale against retail stores and prices per product and month, to judge whether wholesale files belong in."""
+    panel = Panel.open(spark, data_dir)
+    by_channel = panel.replacing(price_files=listing.with_channel(panel.tables["price_files"]))
+    return prices.wholesale_gaps(by_channel.monthly_prices(by=["is_wholesale"]), by_channel.in_basket)
+
+
 def price_cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each file, what cleaning removed at each stage and what it kept."""
     panel = Panel.open(spark, data_dir)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfindex.jobs import month_report, stored_baskets
-from shelfindex.operators import headlines, rankings, rollups
+from shelfindex.operators import headlines, rankings, rollups, zoning
 from shelfindex.operators.rankings import CHAINS, METRO_CHAINS, NEIGHBOURHOODS, PROVINCES, Ranking
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
@@ -29,6 +31,19 @@ def metro_chain_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return _one_ranking(spark, data_dir, METRO_CHAINS)
 
 
+def zone_chain_ranking(
+    spark: SparkSession, data_dir: str, zones: Mapping[str, Collection[str]] | None = None, month: str | None = None
+) -> DataFrame:
+    """The chains from cheapest to dearest within named sets of provinces, in one month or in each.
+
+    By default the zones are every region and every single province. An empty set means nationwide.
+    """
+    panel = Panel.open(spark, data_dir)
+    valued = panel.store_baskets() if month is None else panel.month_baskets(month)
+    members = zoning.standard_zones(panel.provinces) if zones is None else zoning.named_zones(zones, panel.provinces)
+    return zoning.rank_chains(panel.locate(valued, *zoning.ATTRIBUTES), members)
+
+
 def neighbourhood_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The capital's neighbourhoods from dearest to cheapest in every month."""
     return _one_ranking(spark, data_dir, NEIGHBOURHOODS)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfindex.jobs import backfill, consolidation, full_report, period_series
-from shelfindex.method import STRICT_METHOD
+from shelfindex.method import DEFAULT_METHOD, STRICT_METHOD
 from shelfindex.operators import prices, rollups, series
 from shelfindex.panel import Panel
 from shelfindex.sources import cpi
@@ -62,6 +62,11 @@ def cpi_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return cpi.cpi_series(Catalog(spark, data_dir)["cpi_sheet"])
 
 
+def cpi_divisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every division of the official index as a monthly series, with its change and its index at the base month."""
+    return cpi.cpi_divisions(Catalog(spark, data_dir).as_stored("cpi_sheet"), DEFAULT_METHOD.base_month)
+
+
 def base_100_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The national, region and province series indexed at the base month, with the unstable first changes hidden."""
     panel = Panel.open(spark, data_dir)

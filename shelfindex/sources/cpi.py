@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfindex.columns import column_named
 from shelfindex.functions.dates import month_of
-from shelfindex.functions.ratios import percent_change
+from shelfindex.functions.ratios import percent_change, percent_of
 from shelfindex.functions.text import to_number, trimmed
 from shelfindex.operators.lookups import keep_last
 
@@ -19,28 +22,36 @@ _PERIOD_FORMATS = {
 
 
 def cpi_series(cpi_sheet: DataFrame) -> DataFrame:
-    """Monthly headline and food levels with their changes. A month's last row in the sheet is its revision."""
+    """Monthly headline and food levels with their changes."""
+    levels = _monthly_levels(cpi_sheet, ["nivel_general", "alimentos"])
+    named = levels.selectExpr("month", "levels[0] AS cpi_level", "levels[1] AS food_level")
+    return named.withColumns({"cpi_change_pct": _change("cpi_level"), "food_change_pct": _change("food_level")})
+
+
+def cpi_divisions(cpi_sheet: DataFrame, base_month: str) -> DataFrame:
+    """Every column of levels as a monthly series of its ``division``, with its change and its index at a base month."""
+    divisions = [name for name in cpi_sheet.columns if name not in ("row_id", "periodo")]
+    by_division = F.map_from_arrays(F.lit(divisions).cast("array<string>"), "levels")
+    levels = _monthly_levels(cpi_sheet, divisions).select("month", F.explode(by_division).alias("division", "level"))
+    at_base = F.max(F.when(F.col("month") == base_month, F.col("level"))).over(Window.partitionBy("division"))
+    figures = {"change_pct": _change("level", "division"), "division_index": percent_of("level", at_base)}
+    return levels.withColumns(figures)
+
+
+def _monthly_levels(cpi_sheet: DataFrame, divisions: Sequence[str]) -> DataFrame:
+    """Each readable ``month`` with the ``levels`` of these columns. A month's last row in the sheet is its revision."""
     period = trimmed("periodo")
     iso_date = F.coalesce(
         *(F.when(period.rlike(shape), F.regexp_replace(period, shape, iso)) for shape, iso in _PERIOD_FORMATS.items())
     )
-    rows = cpi_sheet.select(
-        month_of(iso_date.try_cast("date")).alias("month"),
-        "row_id",
-        to_number(F.translate("nivel_general", ",", ".")).alias("cpi_level"),
-        to_number(F.translate("alimentos", ",", ".")).alias("food_level"),
-    )
-    return keep_last(rows.dropna(subset="month"), ["month"], "row_id").select(
-        "month",
-        "cpi_level",
-        "food_level",
-        _change("cpi_level").alias("cpi_change_pct"),
-        _change("food_level").alias("food_change_pct"),
-    )
+    cells = (column_named(name).cast("string") for name in divisions)
+    levels = F.array(*(to_number(F.translate(cell, ",", ".")) for cell in cells)).cast("array<double>")
+    rows = cpi_sheet.select(month_of(iso_date.try_cast("date")).alias("month"), "row_id", levels.alias("levels"))
+    return keep_last(rows.dropna(subset="month"), ["month"], "row_id")
 
 
-def _change(level: str) -> Column:
+def _change(level: str, *by: str) -> Column:
     """The change from the last known level. A missing level counts as unchanged."""
-    earlier = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*by).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
     last_known = F.last(level, ignorenulls=True).over(earlier)
     return percent_change(last_known, F.coalesce(level, last_known))

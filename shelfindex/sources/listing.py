@@ -20,6 +20,11 @@ def with_period(files: DataFrame) -> DataFrame:
     return files.dropna(subset="archive_name").withColumn("period", without_zip_suffix("archive_name"))
 
 
+def with_channel(files: DataFrame) -> DataFrame:
+    """Add ``is_wholesale``, which the word "mayorista" in a file's name tells."""
+    return files.withColumn("is_wholesale", F.lower("file_name").contains("mayorista"))
+
+
 def with_named_month(files: DataFrame) -> DataFrame:
     """Add the ``named_month`` and ``half`` that a file's name claims; null for wholesale and other files."""
     name = base_name("file_name")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shelfindex.columns import column_named
 from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import local_table
@@ -119,7 +120,7 @@ class StoredTable:
     def _rewrite_csv_text(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
         """Text that looks like the null marker is stored in CSV with one more backslash."""
         texts = [name for name, kind in rows.dtypes if kind == "string" and self.file_format == "csv"]
-        return rows.withColumns({name: F.regexp_replace(f"`{name}`", pattern, replacement) for name in texts})
+        return rows.withColumns({name: F.regexp_replace(column_named(name), pattern, replacement) for name in texts})
 
     def _data_files(self, folder: str) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, folder) if not name.startswith(("_", "."))]

@@ -25,8 +25,12 @@ def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) ->
     finding out. ``bounded_by`` names a stored table that ``table`` cannot outgrow. Beyond the limit
     the join shuffles, and adaptive execution splits its hot keys.
     """
-    size = estimated_bytes(table if bounded_by is None else bounded_by)
-    return F.broadcast(table) if size <= _broadcast_limit(table) else table
+    return F.broadcast(table) if is_small(table if bounded_by is None else bounded_by) else table
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether a table fits the broadcast limit."""
+    return estimated_bytes(table) <= _broadcast_limit(table)
 
 
 def estimated_bytes(table: DataFrame) -> int:

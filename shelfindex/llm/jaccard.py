@@ -39,7 +39,7 @@ from shelfindex.llm.arrays import (
     to_cells,
 )
 from shelfindex.llm.components import EDGES, connected_components, stars
-from shelfindex.llm.partitioning import first_id_of_task, spread, with_group_extremes
+from shelfindex.llm.partitioning import first_id_of_task, spread, with_group_extremes, with_salt
 from shelfindex.llm.shards import Shards
 from shelfindex.llm.token_groups import MEMBER, STORED_FIELDS, Group
 from shelfindex.llm.words import NON_SPACE, Words
@@ -119,7 +119,7 @@ class TokenGroupMatrix:
     def similar_pairs(self) -> DataFrame:
         """Every link between representatives: ``doc_id`` up to ``other_id``, with ``n_common`` and ``n_union``."""
         candidates = _pairs_across_sides(self.postings.withColumn("component", F.col("group_id")))
-        pairs = self._load(candidates.union(self.groups.select("group_id", "group_id")))
+        pairs = self._load(materialize(candidates.union(self.groups.select("group_id", "group_id"))))
         return pairs.mapInArrow(partial(_list_pairs, self.percent), _PAIRS)
 
     def components(self) -> DataFrame:
@@ -136,7 +136,7 @@ class TokenGroupMatrix:
         postings = self.postings.join(broadcast_if_small(known), F.col("label") == F.col("node"), "left")
         remaining = _pairs_across_sides(postings.withColumn("component", F.coalesce("parent", "label")))
         within_groups = self.groups.select("members").mapInArrow(_member_links, EDGES)
-        links = known.union(self._label_links(remaining.subtract(to_hubs))).union(within_groups)
+        links = known.union(self._label_links(materialize(remaining.subtract(to_hubs)))).union(within_groups)
         roots = connected_components(links.union(self.membership()))
 
         sets = self.sets.join(broadcast_if_small(roots), F.col("doc_id") == F.col("node"), "left")
@@ -146,10 +146,14 @@ class TokenGroupMatrix:
         return self._load(group_pairs).mapInArrow(partial(_link_labels, self.percent), EDGES)
 
     def _load(self, group_pairs: DataFrame) -> DataFrame:
+        """Stored pairs of ids with both groups. A hub is copied once per salt, so its pairs spread over all tasks."""
+        pairs = with_salt(group_pairs, "left_id", "right_id")
+        wanted = pairs.select("salt", F.explode(F.array("left_id", "right_id")).alias("group_id")).distinct()
+        copies = self.groups.join(broadcast_if_small(wanted, bounded_by=group_pairs), "group_id")
         for side in ("left", "right"):
-            stored = self.groups.select(F.col("group_id").alias(f"{side}_id"), F.struct(*Group._fields).alias(side))
-            group_pairs = group_pairs.join(stored, f"{side}_id")
-        return group_pairs
+            stored = copies.select("salt", F.col("group_id").alias(f"{side}_id"), F.struct(*Group._fields).alias(side))
+            pairs = pairs.join(stored.hint("merge"), ["salt", f"{side}_id"])
+        return pairs
 
 
 def _shingle_sets(shingle_words: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

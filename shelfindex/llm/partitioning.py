@@ -6,12 +6,13 @@ import math
 from collections.abc import Callable
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfindex.operators.lookups import estimated_bytes
 
 _SMALL_FILE_BYTES = 16 << 20
+_MAX_TASKS = 1 << 17
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -26,9 +27,20 @@ def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     return max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism)
 
 
+def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
+    """Rows grouped by ``bucket``, numbered from 0. Each has its own task, or of very many a task takes them in turn."""
+    return rows.repartitionById(min(n_buckets, _MAX_TASKS), "bucket").groupBy("bucket")
+
+
 def per_bucket(rows: DataFrame, n_buckets: int, function: Callable, schema: str) -> DataFrame:
-    """Apply a function to the Arrow table of each ``bucket``, numbered from 0, in a task of its own."""
-    return rows.repartitionById(n_buckets, "bucket").groupBy("bucket").applyInArrow(function, schema)
+    """Apply a function to the Arrow table of each bucket."""
+    return by_bucket(rows, n_buckets).applyInArrow(function, schema)
+
+
+def with_salt(rows: DataFrame, *by: str) -> DataFrame:
+    """Add a ``salt`` from a hash of these columns, with as many values as a shuffle has partitions."""
+    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*by), F.lit(n_salts)))
 
 
 def first_id_of_task() -> int:
@@ -42,8 +54,7 @@ def with_group_extremes(rows: DataFrame, key: str, value: Column, salt_by: str)
     Groups are split by a hash of ``salt_by``, and only one row per split meets the rest of its
     group, so a key that holds most of the table is spread over all tasks.
     """
-    n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), F.lit(n_salts)))
+    salted = with_salt(rows, salt_by)
     splits = salted.groupBy(key, "salt").agg(F.min(value).alias("least"), F.max(value).alias("greatest"))
     group = Window.partitionBy(key)
     extremes = splits.withColumns({"least": F.min("least").over(group), "greatest": F.max("greatest").over(group)})

@@ -8,12 +8,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from shelfindex.llm.arrays import bounds_of
-from shelfindex.llm.partitioning import bucket_count
+from shelfindex.llm.partitioning import bucket_count, by_bucket
 from shelfindex.storage.scratch import materialize
 
 BLOCK_VALUES = 1 << 22
@@ -21,8 +21,6 @@ TILE_ROWS = 1024
 FAN_IN = 32
 
 _LARGEST_SCORE = np.iinfo(np.int64).max
-# Beyond this many cells, a task works through several, one at a time.
-_MAX_TASKS = 1 << 17
 
 
 def quantize(vector: Column, scale: int) -> Column:
@@ -65,7 +63,7 @@ def top_k(
     blocks = _to_grid(queries, n_blocks, n_shards, lambda block, shard: block * n_shards + shard)
     shards = _to_grid(corpus, n_shards, n_blocks, lambda shard, block: block * n_shards + shard)
     schema = f"query_id bigint, node bigint, best array<struct<cost: {number}, vec_id: bigint>>"
-    lists = blocks.groupBy("cell").cogroup(shards.groupBy("cell")).applyInArrow(search, schema)
+    lists = blocks.cogroup(shards).applyInArrow(search, schema)
 
     merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
     n_nodes = n_shards
@@ -89,11 +87,11 @@ def _usable(vectors: DataFrame, number: str) -> tuple[DataFrame, int]:
     return vectors, vectors.agg(F.count("*") * F.max(F.size("vector"))).first()[0] or 0
 
 
-def _to_grid(vectors: DataFrame, n_own: int, n_other: int, cell: Callable[[Column, Column], Column]) -> DataFrame:
-    """Deal vectors to ``n_own`` parts by id, and send each part to the task it shares with every other part."""
-    others = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-    cells = others.withColumn("cell", cell(F.pmod(F.hash("vec_id"), F.lit(n_own)), F.col("other")))
-    return cells.drop("other").repartitionById(min(n_own * n_other, _MAX_TASKS), "cell")
+def _to_grid(vectors: DataFrame, n_own: int, n_other: int, cell: Callable[[Column, Column], Column]) -> GroupedData:
+    """Deal vectors to ``n_own`` parts by id, and send each part to the cell it shares with every other part."""
+    copies = vectors.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
+    cells = copies.withColumn("bucket", cell(F.pmod(F.hash("vec_id"), F.lit(n_own)), F.col("other")))
+    return by_bucket(cells.drop("other"), n_own * n_other)
 
 
 def _best_in_shard(block: pa.Table, shard: pa.Table, k: int, skip_own_id: bool, tile_rows: int) -> pa.Array:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.llm.kneser_ney import DISCOUNT, MAX_BROADCAST_TERMS, MIN_COUNT, KneserNeyModels, Scorer
 from shelfindex.llm.partitioning import spread
-from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.operators.lookups import broadcast_if_small, is_small
 from shelfindex.storage.scratch import materialize
 
 THRESHOLD = 0.5
@@ -32,7 +32,9 @@ def labelled_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max("toxic").cast("boolean").alias("is_toxic"))
     texts = spread(documents.select("doc_id", "text"))
-    return texts.join(broadcast_if_small(known, bounded_by=labels), "doc_id").drop("doc_id")
+    examples = texts.join(broadcast_if_small(known, bounded_by=labels), "doc_id").drop("doc_id")
+    # Fitting reads the examples three times, which must not mean shuffling the corpus three times.
+    return examples if is_small(labels) else materialize(examples)
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class ToxicityClassifier:
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The whole rows that score below the threshold."""
-        identity = F.unhex(F.md5(F.concat_ws(" ", documents["doc_id"], F.xxhash64(documents["text"]))))
+        identity = F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
         scores = self._score(documents.select(identity.alias("identity"), "text"), "identity")
         rejected = materialize(scores.where(F.col("score") >= threshold).select("identity"))
         return documents.join(broadcast_if_small(rejected), identity == rejected["identity"], "left_anti")

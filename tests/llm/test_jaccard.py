@@ -57,7 +57,7 @@ def test_components_and_pairs_equal_those_of_comparing_everything(spark, familie
 
 def test_the_threshold_itself_links_and_odd_ids_have_defined_results(spark):
     nine = "a b c d e f g h i"
-    rows = [(1, nine), (2, nine[:-2]), (3, f"x {nine[2:]} y"), (None, nine), (7, "p q"), (7, "p q"), (8, None), (8, "z")]
+    rows = [(1, nine), (2, nine[:-2]), (3, f"x {nine[2:]} y"), (None, nine), *[(7, "p q")] * 2, (8, None), (8, "z")]
     expected = [(1, 5, 1), (2, 4, 1), (3, 6, 3), (None, 5, None), (7, 1, 7), (7, 1, 7), (8, 0, 8), (8, 1, 8)]
     given = documents(spark, rows)
     assert_rows(near_duplicate_components(given), expected)

@@ -52,7 +52,8 @@ def test_sequences_hold_every_token_of_every_row(spark):
     assert_rows([row[:5] for row in placed], plain_pieces(rows, 64))
     count_valid_sequences(placed, 64)
 
-    expected = [(key, b"".join(row.ids for row in group)) for key, group in groupby(placed, lambda row: row.sequence_id)]
+    sequences = groupby(placed, lambda row: row.sequence_id)
+    expected = [(sequence_id, b"".join(row.ids for row in pieces)) for sequence_id, pieces in sequences]
     assert_rows(assemble_sequences(packed).select("sequence_id", "ids"), expected)
 
 
@@ -64,7 +65,8 @@ def test_merging_levels_come_close_to_the_fewest_possible_sequences(spark):
 
 
 def test_bins_that_never_fill_end_the_tree_and_unusable_lengths_get_no_place(spark):
-    rows = pack(table(spark, zip([6] * 60 + [None, 0, 11]), "length int"), capacity=10, items_per_partition=16).collect()
+    given = table(spark, zip([6] * 60 + [None, 0, 11]), "length int")
+    rows = pack(given, capacity=10, items_per_partition=16).collect()
     assert count_valid_sequences([row for row in rows if row.length == 6], 10) == 60
     assert [(row.sequence_id, row.offset, row.item) for row in rows if row.length != 6] == [(None, None, "extra")] * 3
 

@@ -64,10 +64,12 @@ def rows() -> list[tuple]:
     texts = [edited(prose(seed % 5, 120), seed, seed % 3) for seed in range(40)]
     texts += [f"{prose(100 + seed, seed % 4, 3)} {passage} {prose(200 + seed, 20, 3)}" for seed in range(40)]
     texts += [f"{refrain} {prose(300 + seed, 30)} {refrain}" for seed in range(6)]
-    texts += ["a" * 49, "a" * 50, "a" * 51, "a" * 3000, "ab" * 400, "é" * 25, "é" * 40, "\0" * 80, "\0" * 60, *ODD_TEXTS]
+    texts += ["a" * 49, "a" * 50, "a" * 51, "a" * 3000, "ab" * 400, "é" * 25, "é" * 40, "\0" * 80, "\0" * 60]
+    texts += ODD_TEXTS
     texts += [prose(400, 4000) + passage + prose(400, 300), edited(prose(400, 4000), 1, 30), prose(401, 30) * 5]
     numbered = list(zip(chance.sample(range(-50, 500), len(texts)), texts))
-    return [*numbered, *numbered[:3], (None, passage), (-99, prose(402, 40)), (-99, prose(402, 50)), (600, prose(402, 45))]
+    one_id_twice = [(-99, prose(402, 40)), (-99, prose(402, 50)), (600, prose(402, 45))]
+    return [*numbered, *numbered[:3], (None, passage), *one_id_twice]
 
 
 @pytest.mark.parametrize(
@@ -84,8 +86,8 @@ def test_spans_equal_those_of_a_dictionary_of_all_windows(spark, rows, options):
 
 def test_matches_do_not_cross_documents_and_cut_texts_stay_valid(spark):
     left, right, shared = "L" * 30, "R" * 30, "0123456789" * 5
-    rows = [(1, left + shared[::-1] + left), (2, right + shared + "é"), (3, left + right), (4, f"<{shared}è>"), (5, shared)]
-    given = documents(spark, [*rows, (6, None), (7, "")]).coalesce(1)
+    rows = [(1, left + shared[::-1] + left), (2, right + shared + "é"), (3, left + right), (4, f"<{shared}è>")]
+    given = documents(spark, [*rows, (5, shared), (6, None), (7, "")]).coalesce(1)
     kept = remove_repeated_spans(given, drop_emptied=True)
     assert kept.columns == given.columns
     expected = [*rows[:3], (4, "<>"), (6, None), (7, "")]

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import math
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ def vectors(spark, rows, number="bigint"):
 def plain_top_k(queries: list[tuple], corpus: list[tuple], k: int) -> list[tuple]:
     hits = []
     for query_id, query in queries:
-        costs = [(-sum(a * b for a, b in zip(query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id]
+        costs = [(-sum(map(mul, query, vector)), vec_id) for vec_id, vector in corpus if vec_id != query_id]
         hits += [(query_id, rank, vec_id, -cost) for rank, (cost, vec_id) in enumerate(sorted(costs)[:k], 1)]
     return hits
 

@@ -10,7 +10,8 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_query_matches_sql, prose, table
 
 PAGES = "page_id bigint, url string, html string"
-CHUNKED = b"HTTP/1.1 404 Gone\r\ntransfer-encoding: Chunked\r\n\r\n3;note=x\r\nabc\r\nA\r\n0\r\n\r\n56789\r\n0\r\nX: y\r\n\r\n"
+HEAD = b"HTTP/1.1 404 Gone\r\ntransfer-encoding: Chunked\r\n\r\n"
+CHUNKED = HEAD + b"3;note=x\r\nabc\r\nA\r\n0\r\n\r\n56789\r\n0\r\nX: y\r\n\r\n"
 
 
 def record(block: bytes, **fields: object) -> bytes:
@@ -85,7 +86,7 @@ def test_a_revisit_of_an_absent_record_has_no_original(spark):
     rows = [("a", "revisit", "gone"), ("b", "revisit", None), (None, "response", None), (None, None, None)]
     records = table(spark, rows, "record_id string, record_type string, refers_to_record string")
     resolved = resolve_revisits(records, "record_type").select("record_id", "original.record_type", "salt")
-    assert_rows(resolved, [(name, kind, "extra") for name, kind in [("a", None), ("b", None), *(r[:2] for r in rows[2:])]])
+    assert_rows(resolved, [(*row, "extra") for row in [("a", None), ("b", None), (None, "response"), (None, None)]])
 
 
 def test_no_pages_give_no_records_and_an_existing_folder_is_refused(spark, tmp_path):

@@ -25,6 +25,8 @@ THRESHOLD = 0.5
 _PADDING_WORDS = 20
 _MARGIN_DECIMALS = 3
 _NEWTON_STEPS = 50
+# Keeps the slope finite when the margins separate the examples completely.
+_SLOPE_RIDGE = 1e-5
 
 
 def labelled_examples(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -88,20 +90,19 @@ def _margin() -> Column:
 
 
 def _fit_logistic_curve(margins: np.ndarray, n_toxic: np.ndarray, n_all: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, from the number of toxic and of all examples at each margin."""
+    """Slope and intercept by Newton's method, from the number of toxic and of all examples at each margin."""
     toxic, ordinary = n_toxic.sum(), (n_all - n_toxic).sum()
     if not (toxic and ordinary):
         return 0.0, -math.inf
-    targets = n_toxic * (toxic + 1) / (toxic + 2) + (n_all - n_toxic) / (ordinary + 2)
-    design = np.column_stack((margins, np.ones(len(margins))))
+    design, ridge = np.column_stack((margins, np.ones(len(margins)))), np.diag([_SLOPE_RIDGE, 0])
 
     def loss(curve: np.ndarray) -> float:
-        return n_all @ np.logaddexp(0, design @ curve) - targets @ (design @ curve)
+        return n_all @ np.logaddexp(0, design @ curve) - n_toxic @ (design @ curve) + curve @ ridge @ curve / 2
 
     curve = np.array([0.0, math.log(toxic / ordinary)])
     for _ in range(_NEWTON_STEPS):
         predicted = np.exp(-np.logaddexp(0, -design @ curve))
-        curvature = design.T @ (design * (n_all * predicted * (1 - predicted))[:, None])
-        step = np.linalg.lstsq(curvature, design.T @ (targets - n_all * predicted))[0]
+        curvature = design.T @ (design * (n_all * predicted * (1 - predicted))[:, None]) + ridge
+        step = np.linalg.lstsq(curvature, design.T @ (n_toxic - n_all * predicted) - ridge @ curve)[0]
         curve = min((curve + step / 2**halvings for halvings in range(20)), key=loss)
     return float(curve[0]), float(curve[1])

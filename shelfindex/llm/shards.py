@@ -69,7 +69,7 @@ class Shards:
 
         shards = self.table.select("shard", "rows")
         questions = shards.mapInArrow(ask, "bucket int, shard bigint, keys binary, counts binary")
-        answers = per_bucket(questions, n_buckets, _add_up, "bucket int, shard bigint, totals binary")
+        answers = materialize(per_bucket(questions, n_buckets, _add_up, "bucket int, shard bigint, totals binary"))
         return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(receive, schema)
 
 

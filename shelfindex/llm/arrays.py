@@ -9,6 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 # Text is worked on in slices of this size, whose temporary arrays stay close to the processor's cache.
 SLICE_BYTES = 1 << 20
@@ -44,6 +45,15 @@ def from_cells(column: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> tuple[np.
     return np.require(data.view(dtype), requirements="A"), bounds // np.dtype(dtype).itemsize
 
 
+def compressed(cells: pa.Array) -> pa.Array:
+    """Each cell compressed on its own. Spark's default shuffle codec saves little on short pieces of text."""
+    return pa.array(map(zstandard.ZstdCompressor(level=1).compress, cells.to_numpy(zero_copy_only=False)), pa.binary())
+
+
+def decompressed(cells: pa.ChunkedArray) -> pa.Array:
+    return pa.array(map(zstandard.ZstdDecompressor().decompress, cells.to_numpy()), pa.large_binary())
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``; a larger element is a slice of its own."""
     bounds, start = bounds_of(sizes), 0

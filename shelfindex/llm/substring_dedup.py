@@ -34,6 +34,8 @@ from shelfindex.llm.arrays import (
     bounds_of,
     bucket_of,
     changes,
+    compressed,
+    decompressed,
     distinct,
     eight_bytes,
     from_cells,
@@ -222,22 +224,25 @@ def _sorted_runs(
 
     buckets, n_bytes = bucket_of(run_ids, n_buckets), last_offsets + min_bytes
     cuts = run_bounds(buckets)
+    offsets = (windows - np.repeat(starts, n_windows)).astype(np.uint8)
     return pa.table(
         {
             "bucket": buckets[cuts[:-1]].astype(np.int32),
-            "runs": to_cells(runs, cuts),
-            "excerpts": to_cells(shard.data[ranges(starts, n_bytes)], bounds_of(n_bytes)[cuts]),
-            "offsets": to_cells((windows - np.repeat(starts, n_windows)).astype(np.uint8), bounds[cuts]),
+            "runs": compressed(to_cells(runs, cuts)),
+            "excerpts": compressed(to_cells(shard.data[ranges(starts, n_bytes)], bounds_of(n_bytes)[cuts])),
+            "offsets": compressed(to_cells(offsets, bounds[cuts])),
         }
     )
 
 
 def _merge_bucket(min_bytes: int, messages: pa.Table) -> pa.Table:
     """Tell each shard which of the windows it sent occur in an earlier document, and pass on its own verdicts."""
-    runs, bounds = from_cells(messages["runs"], _RUN)
+    settled = messages.select(["shard", "pieces", "verdicts"]).drop_null()
+    messages = messages.select(["shard", "runs", "excerpts", "offsets"]).drop_null()
+    runs, bounds = from_cells(decompressed(messages["runs"]), _RUN)
     # A window's address is the number of its message and its position in the shard that sent it.
     addresses = owners(bounds) << 32 | runs["start"]
-    excerpts, offsets = Texts.of(messages["excerpts"]).data, Texts.of(messages["offsets"]).data
+    excerpts, offsets = (Texts.of(decompressed(messages[name])).data for name in ("excerpts", "offsets"))
     found = [np.empty((2, 0), np.int64)]
     for run, offset in _repeats(runs, excerpts, offsets, min_bytes):
         found.append(unite_spans(addresses[run] + offset, addresses[run] + offset + 1))
@@ -245,7 +250,6 @@ def _merge_bucket(min_bytes: int, messages: pa.Table) -> pa.Table:
     cuts = run_bounds(starts >> 32)
     verdicts = to_cells(_records(_VERDICT, starts & 0xFFFFFFFF, ends - starts, _REPEAT), cuts)
     replies = pa.table({"shard": messages["shard"].take(starts[cuts[:-1]] >> 32), "verdicts": verdicts})
-    settled = messages.select(["shard", "pieces", "verdicts"]).filter(messages["pieces"].is_valid())
     return pa.concat_tables([settled, replies], promote_options="default")
 
 

@@ -31,7 +31,6 @@ from shelfindex.llm.arrays import (
     Texts,
     bounds_of,
     bucket_of,
-    changes,
     from_cells,
     mix,
     owners,
@@ -95,9 +94,9 @@ class KneserNeyModels:
         tiers = self.terms.groupBy(tier.alias("tier")).count().orderBy(F.desc("tier")).collect()
         n_fitting = int(np.searchsorted(np.cumsum([row["count"] for row in tiers]), max_broadcast_terms, "right"))
         is_joined = tier.isin([row["tier"] for row in tiers[n_fitting:]])
-        head = self.terms.where(~is_joined).select("key", *CLASSES).toArrow().sort_by("key")
-        is_first = changes(head["key"].to_numpy())
-        arrays = tuple(column.to_numpy()[is_first] for column in head.columns)
+        head = self.terms.where(~is_joined).select("key", *CLASSES).toArrow()
+        _, one_per_key = np.unique(head["key"].to_numpy(), return_index=True)
+        arrays = tuple(column.to_numpy()[one_per_key] for column in head.columns)
         tail = self.terms.where(is_joined) if n_fitting < len(tiers) else None
         return Scorer(self.terms.sparkSession.sparkContext.broadcast(arrays), tail, self.unknown)
 

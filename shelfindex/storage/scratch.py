@@ -74,12 +74,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop each action's shuffle files as soon as it ends, for jobs that store every step's result."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    was_off = spark.conf.get(_SHUFFLE_CLEANUP_SETTING).lower() == "false"
     spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        if was_off:
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
 def _write_scratch(scope: list[str] | None, rows: DataFrame) -> DataFrame:

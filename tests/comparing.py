@@ -11,16 +11,12 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfindex.sources.catalog import SCHEMAS
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(connection.sql(sql))
 
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -147,6 +148,17 @@ def test_scratch_tables_go_to_the_sessions_shared_folder(spark):
     assert scratch.shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def is_stored(table) -> bool:
+        return all(Path(urlsplit(file).path).exists() for file in table.inputFiles())
+
+    earlier = scratch.materialize(spark.range(1))
+    with scratch.scratch_scope(spark) as keep:
+        [step] = scratch.run_together(spark, [lambda: scratch.materialize(earlier)])
+        result = keep(step)
+    assert [is_stored(table) for table in (earlier, step, result)] == [True, False, True]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(MissingInput, match="spark.checkpoint.dir"):

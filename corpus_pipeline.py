@@ -69,11 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing each stage's result in the cluster's shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    *filters, (_, last_stage) = STAGES
-    with releasing_shuffles(spark), scratch_scope(spark) as keep_result:
-        for _, stage in filters:
-            with scratch_scope(spark) as keep:
-                docs = keep(stage(spark, docs, sf_dir))
-        return keep_result(last_stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents.
+
+    Each stage's result is written as Parquet to the cluster's shared folder, and removed once the next one's is.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        with scratch_scope(spark) as keep:
+            return keep(stage(spark, result_of(earlier), sf_dir))
+
+    with releasing_shuffles(spark):
+        return result_of(STAGES)

@@ -31,7 +31,7 @@ class LicenseCatalog(NamedTuple):
     cues: Sequence[str]
 
 
-_CUES = ("licen", "right", "permission", "redistribut", "public", "warrant", "software")
+_CUES = ("licen", "right", "permission", "redistribut", "public", "software", "under")
 
 _LONG_FORM_SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy ... following conditions",

@@ -6,8 +6,6 @@ import os
 import random
 from collections.abc import Iterable, Sequence
 
-import duckdb
-import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +13,7 @@ from tokenizers import Tokenizer
 
 from shelfindex.llm import queries
 from shelfindex.storage.scratch import local_table
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql
 
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
@@ -65,10 +63,4 @@ def plain_tokenizer(file_name: str = "byte_bpe_50k.json") -> Tokenizer:
 
 
 def assert_query_matches_sql(spark: SparkSession, name: str, folder: str) -> None:
-    with duckdb.connect() as connection:
-        for view in ("documents", "benchmark", "embeddings", "pages"):
-            connection.read_parquet(f"{folder}/{view}.parquet").create_view(view)
-        expected = pa.table(connection.sql(queries.statement(name)))
-    actual = getattr(queries, name)(spark, folder)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
+    assert_matches_sql(getattr(queries, name)(spark, folder), queries.statement(name), folder)

@@ -47,6 +47,7 @@ ONE_LINE_NOTICES = {
     "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "restricted"),
     "All rights reserved.": ("All-Rights-Reserved", "reserved"),
     "// SPDX-License-Identifier: LGPL-2.1-or-later": ("LGPL-2.1", "copyleft"),
+    "Distributed under CC0.": ("CC0-1.0", "public-domain"),
     "LICENCE: GPLv2": ("GPL-2.0", "copyleft"),
     "Available under a Creative Commons Attribution-ShareAlike 4.0 International License": ("CC-BY-SA-4.0", "copyleft"),
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "copyleft"),

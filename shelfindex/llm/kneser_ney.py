@@ -38,9 +38,8 @@ from shelfindex.llm.arrays import (
     text_slices,
     to_cells,
 )
-from shelfindex.llm.partitioning import bucket_count, per_bucket
+from shelfindex.llm.partitioning import bucket_count, look_up, per_bucket
 from shelfindex.llm.words import LETTERS_AND_DIGITS, Words, extend, hash_spans
-from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
 CLASSES = ("toxic", "ordinary")
@@ -152,7 +151,7 @@ class _Unigrams:
         stems = counts.groupBy("stem").agg(*_summed_counts(), F.sum(F.col("contexts") - F.col("mass")).alias("mass"))
         stems = materialize(stems.where(is_frequent).withColumn("share", _share(F.lit(prior), _WORD_SCEPTICISM)))
         pools = stems.select("stem", F.col("mass").alias("stem_mass"), F.col("share").alias("stem_share"))
-        words = counts.where(is_frequent).join(broadcast_if_small(pools), "stem")
+        words = look_up(counts.where(is_frequent), pools, "stem", salt_by="word")
         words = materialize(words.withColumn("share", _share(F.col("stem_share"), _WORD_SCEPTICISM)))
 
         known = words.select("mass", "share").union(stems.select("mass", "share"))
@@ -183,7 +182,7 @@ def _bigram_terms(bigrams: DataFrame, word_counts: DataFrame, unigrams: _Unigram
     """Each context's log backoff weight, and what each bigram adds to backing off."""
     lower = unigrams.words.select("word", F.col("mass").alias("word_mass"), F.col("share").alias("word_share"))
     estimates = {"mass": F.col("count") - discount, "share": _share(F.col("word_share"), _BIGRAM_SCEPTICISM)}
-    bigrams = materialize(bigrams.join(broadcast_if_small(lower), "word").withColumns(estimates))
+    bigrams = materialize(look_up(bigrams, lower, "word", salt_by="key").withColumns(estimates))
     own_masses = [F.col("mass") * share for share in _of_classes(F.col("share"))]
 
     contexts = bigrams.groupBy("previous").agg(*(F.sum(mass).alias(name) for name, mass in zip(CLASSES, own_masses)))
@@ -195,7 +194,7 @@ def _bigram_terms(bigrams: DataFrame, word_counts: DataFrame, unigrams: _Unigram
     word_shares = zip(_of_classes(F.col("word_share")), unigrams.class_masses)
     lower_orders = [F.col("word_mass") * share / class_mass for share, class_mass in word_shares]
     gains = [F.log1p(own / (backoff * lower)) for own, backoff, lower in zip(own_masses, backoffs, lower_orders)]
-    bigrams = bigrams.join(broadcast_if_small(contexts.select("previous", "backoff")), "previous")
+    bigrams = look_up(bigrams, contexts.select("previous", "backoff"), "previous", salt_by="key")
     context_terms = _terms(contexts, F.bitwise_not("previous"), F.col("count"), weights)
     return context_terms.unionByName(_terms(bigrams, F.col("key"), F.col("count"), gains))
 

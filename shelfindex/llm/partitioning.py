@@ -9,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfindex.operators.lookups import estimated_bytes
+from shelfindex.operators.lookups import estimated_bytes, is_small
 
 _SMALL_FILE_BYTES = 16 << 20
 _MAX_TASKS = 1 << 17
@@ -18,8 +18,8 @@ _MAX_TASKS = 1 << 17
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a table of a few small files to all cores, ahead of work that costs far more than moving it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _SMALL_FILE_BYTES
-    return rows.repartition(cores) if is_small and 0 < len(rows.inputFiles()) < cores else rows
+    leaves_cores_idle = estimated_bytes(rows) < cores * _SMALL_FILE_BYTES and 0 < len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if leaves_cores_idle else rows
 
 
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
@@ -59,3 +59,12 @@ def with_group_extremes(rows: DataFrame, key: str, value: Column, salt_by: str)
     group = Window.partitionBy(key)
     extremes = splits.withColumns({"least": F.min("least").over(group), "greatest": F.max("greatest").over(group)})
     return salted.join(extremes, [key, "salt"]).drop("salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, salt_by: str, how: str = "inner") -> DataFrame:
+    """Join a table with one row per key: by broadcast if it is small, else with a copy of a row per salt in use."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), key, how)
+    salted = with_salt(rows, salt_by)
+    copies = salted.select(key, "salt").distinct().join(table, key)
+    return salted.join(copies, [key, "salt"], how).drop("salt")

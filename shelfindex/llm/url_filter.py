@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import evaluate_once
 from shelfindex.llm.boosting import N_BINS, BoostedTrees, Boosting
-from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.llm.partitioning import look_up
 from shelfindex.storage.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -110,7 +110,7 @@ def _with_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     for name in _SUFFIXES:
         counts = F.struct("n_urls", "n_blocked").alias(f"{name}_counts")
         of_kind = suffixes.where(F.col("kind") == name).select(F.col("suffix").alias(name), counts)
-        urls = urls.join(broadcast_if_small(of_kind), name, "left")
+        urls = look_up(urls, of_kind, name, salt_by="url", how="left")
     return evaluate_once(urls, **_features())
 
 

@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,7 +51,10 @@ THRESHOLD_PERCENT = 80
 GROUP_SIZE = 256
 
 _GROUP_TOKEN_BYTES = 2 << 20
-_SETS = "doc_id bigint, n_shingles bigint, linkable boolean, fingerprint binary, min_hashes binary, shared binary"
+_SETS = (
+    "doc_id bigint, n_shingles bigint, n_typical bigint, linkable boolean, fingerprint binary, min_hashes binary, "
+    "shared binary"
+)
 _POSTINGS = "group_id bigint, token bigint, label bigint, size bigint, reach bigint"
 _PAIRS = "doc_id bigint, other_id bigint, n_common bigint, n_union bigint"
 
@@ -179,26 +182,39 @@ def _describe_sets(shingle_words: int, percent: int, _shard: int, rows: pa.Recor
     linkable = has_id & (sizes > 0) & (100 * n_shared >= percent * sizes)
     kept = np.flatnonzero(is_shared & linkable[row])
     kept = kept[np.lexsort((totals[numbers[kept]], row[kept]))]
+    bounds = bounds_of(n_shared * linkable)
+    typical = kept[_is_typical(totals[numbers[kept]], bounds)]
 
     sums, minima = np.zeros((2, len(rows)), np.uint64), np.full((2, len(rows)), np.iinfo(np.uint64).max)
     for values, total, minimum in zip(hashes, sums, minima):
         np.add.at(total, row, values)
-        np.minimum.at(minimum, row[kept], values[kept])
+        np.minimum.at(minimum, row[typical], values[typical])
     in_pairs = 2 * np.arange(len(rows) + 1)
     return pa.table(
         {
             "doc_id": rows["doc_id"],
             "n_shingles": sizes,
+            "n_typical": np.bincount(row[typical], minlength=len(rows)),
             "linkable": linkable,
             "fingerprint": to_cells(sums.ravel("F"), in_pairs),
             "min_hashes": to_cells(minima.ravel("F"), in_pairs),
-            "shared": to_cells(tokens[numbers[kept]], bounds_of(n_shared * linkable)),
+            "shared": to_cells(tokens[numbers[kept]], bounds),
         }
     )
 
 
+def _is_typical(totals: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Which of each set's ascending totals reach half their median: its family's shingles, not its own edits."""
+    medians = totals[np.repeat((bounds[:-1] + bounds[1:]) // 2, np.diff(bounds))]
+    return totals >= medians // 2
+
+
 def _form_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame:
-    """Groups of distinct sets with the same first min-hash. Range partitioning splits a hot min-hash."""
+    """Groups of distinct sets with the same first min-hash. Range partitioning splits a hot min-hash.
+
+    In a large family the central sets are ordered by size and the outlying ones by the largest partner
+    they could match, which keeps each group's limits tight.
+    """
     schema = StructType.fromDDL(f"group_id bigint, {STORED_FIELDS}")
     arrow_schema = to_arrow_schema(schema)
 
@@ -207,9 +223,11 @@ def _form_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame:
         stored = ({"group_id": group_id, **Group.of(members, percent).stored()} for group_id, members in groups)
         return to_batches(stored, arrow_schema)
 
-    equal_in_class = (F.first(name).alias(name) for name in ("n_shingles", "min_hashes", "shared"))
+    equal_in_class = (F.first(name).alias(name) for name in ("n_shingles", "n_typical", "min_hashes", "shared"))
     classes = sets.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *equal_in_class)
-    order = ["min_hashes", "n_shingles", "fingerprint"]
+    size = F.col("n_shingles")
+    reach = F.col("n_typical") * (100 + percent) / percent - size
+    order = ["min_hashes", reach >= size, F.least(reach, size), "fingerprint"]
     return classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(form, schema)
 
 
@@ -247,27 +265,46 @@ def _contested(postings: DataFrame) -> DataFrame:
 
 
 def _pairs_across_sides(postings: DataFrame) -> DataFrame:
-    """The pairs of groups that share a leading token, unless all their sets with it are of one ``component``.
+    """The pairs of groups in which sets of different ``component`` share a leading token and fit each other's size.
 
-    Such groups form one side of the token. Groups are matched with the other sides first, so that
-    the pairs within a side are never enumerated.
+    Whole sides are matched first, and then only those entries that suit some partner of their side.
+    So neither the pairs within a large component are enumerated, nor those with its hopeless outliers.
     """
-    limits = F.struct(F.min("limits.size").alias("size"), F.max("limits.reach").alias("reach")).alias("limits")
-    is_mixed = F.min("component") != F.max("component")
-    side = F.struct(is_mixed, F.when(is_mixed, F.col("group_id")).otherwise(F.min("component"))).alias("side")
-    entries = postings.withColumn("limits", F.struct("size", "reach")).groupBy("token", "group_id").agg(limits, side)
-    entries = materialize(entries)
-    sides = entries.groupBy("token", "side").agg(limits).toDF("token", "other_side", "side_limits")
-    others = entries.toDF("token", "other_id", "other_limits", "other_side")
-
-    own = F.col("limits")
-    # The smaller set of a pair reaches at least its own size, so only those entries need to look for partners.
-    seekers = entries.where(_may_link(own, own)).join(sides, "token")
-    seekers = seekers.where((F.col("side") != F.col("other_side")) & _may_link(own, F.col("side_limits")))
+    entries = materialize(_entries_with_sides(postings))
+    own, side_key = F.col("limits"), ["token", "side"]
+    # The smaller set of a pair reaches at least its own size, so only such entries need to look for partners.
+    can_seek = _may_link(own, own)
+
+    sides = entries.groupBy(*side_key).agg(_loosest("limits"))
+    side_pairs = sides.where(can_seek).join(sides.toDF("token", "other_side", "theirs"), "token")
+    side_pairs = side_pairs.where((F.col("side") != F.col("other_side")) & _may_link(own, F.col("theirs")))
+    side_pairs = materialize(side_pairs.drop("limits"))
+    partners = broadcast_if_small(side_pairs.groupBy(*side_key).agg(_loosest("theirs")), bounded_by=side_pairs)
+    seekers = entries.where(can_seek).join(partners, side_key).where(_may_link(own, F.col("theirs"))).drop("theirs")
+    seekers = seekers.join(broadcast_if_small(side_pairs), side_key).where(_may_link(own, F.col("theirs")))
+
+    others = entries.toDF("token", "other_id", "other_side", "other_limits")
     pairs = seekers.join(others, ["token", "other_side"]).where(_may_link(own, F.col("other_limits")))
     return _distinct_pairs(pairs, F.col("group_id"), F.col("other_id"))
 
 
+def _entries_with_sides(postings: DataFrame) -> DataFrame:
+    """Per token and group, the size ``limits`` of the component with the most room, and those of all others.
+
+    An entry's ``side`` is its component, or a side of its own if it mixes several.
+    """
+    room = F.struct(F.col("reach") - F.col("size"), "component")
+    core = F.max(room).over(Window.partitionBy("token", "group_id"))["component"]
+    postings = postings.withColumns({"is_core": F.col("component") == core, "limits": F.struct("size", "reach")})
+    is_mixed = F.min("component") != F.max("component")
+    side = F.struct(is_mixed, F.when(is_mixed, F.col("group_id")).otherwise(F.min("component"))).alias("side")
+    return postings.groupBy("token", "group_id", "is_core").agg(side, _loosest("limits")).drop("is_core")
+
+
+def _loosest(limits: str) -> Column:
+    return F.struct(F.min(f"{limits}.size").alias("size"), F.max(f"{limits}.reach").alias("reach")).alias(limits)
+
+
 def _may_link(entry: Column, other: Column) -> Column:
     return (entry["size"] <= other["reach"]) & (other["size"] <= entry["reach"])
 

@@ -247,12 +247,15 @@ def _count(examples: DataFrame, min_count: int) -> DataFrame:
 
 
 def _occurrences(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each bigram occurs per ``context``: fifteen bits of the word before it, then the class."""
+    """How often each bigram occurs per ``context``: seven bits of the hash of the word before it, then the class.
+
+    So many tell a widely used phrase from a copied one, yet the hottest bigram has at most 256 rows per slice.
+    """
     for rows in text_slices(batches, _COUNTING_SLICE_BYTES):
         word, bounds = _word_keys(rows["text"])
         previous = _preceding(word, bounds)
         is_toxic = np.repeat(rows["is_toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        context = _preceding(previous, bounds).astype(np.uint16) << 1 | is_toxic
+        context = _preceding(previous, bounds).astype(np.uint8) << 1 | is_toxic
         order, keys = _by_bigram(previous, word, context)
         runs = run_bounds(keys, context[order])
         first, buckets = order[runs[:-1]], bucket_of(keys[runs[:-1]], n_buckets)
@@ -280,7 +283,7 @@ def _bigram_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 def _tally(occurrences: pa.Table, min_count: int) -> pa.Table:
-    types = {"previous": np.uint64, "word": np.uint64, "context": np.uint16, "count": np.uint32}
+    types = {"previous": np.uint64, "word": np.uint64, "context": np.uint8, "count": np.uint32}
     previous, word, context, count = (from_cells(occurrences[name], dtype)[0] for name, dtype in types.items())
     order, keys = _by_bigram(previous, word, context)
     context, count = context[order], count[order].astype(np.int64)

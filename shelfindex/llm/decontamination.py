@@ -3,7 +3,7 @@
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so case and
 punctuation do not hide a passage. A *window* is ``window_words`` consecutive words of a benchmark item;
 a shorter item is one window. A document's word is *hit* when it lies in an occurrence of any window.
-Hashes only propose occurrences; each is confirmed on the words themselves. Documents are never shuffled.
+Hashes only propose occurrences; each is confirmed on the words themselves. Documents meet no join.
 
 A null or wordless text has no windows and no hits. Every row of the documents is judged on its own, even
 if repeated or without an id. Items that share an ``item_id`` are listed once, and an item without one

@@ -16,7 +16,7 @@ from shelfindex.llm.components import smallest_reachable
 STORED_FIELDS = "members binary, tokens binary, columns binary"
 MEMBER = np.dtype([("doc_id", "<i8"), ("label", "<i8"), ("size", "<i8"), ("n_shared", "<i8")])
 
-_TILE_COLUMNS = 8192
+_TILE_CELLS = 1 << 21
 
 
 def is_similar(overlap: np.ndarray, size_sum: np.ndarray, percent: int) -> np.ndarray:
@@ -127,9 +127,10 @@ def _open(
     """Exact intersections of some members of two groups, as matrix products over the tokens flagged as common."""
     left_tokens, right_tokens = np.flatnonzero(left_common), np.flatnonzero(right_common)
     overlap = np.zeros((len(left_members), len(right_members)), np.int64)
-    for start in range(0, len(left_tokens), _TILE_COLUMNS):
-        rows = left._incidence(left_members, left_tokens[start : start + _TILE_COLUMNS])
-        columns = right._incidence(right_members, right_tokens[start : start + _TILE_COLUMNS])
+    width = max(_TILE_CELLS // max(len(left.members), len(right.members)), 1)
+    for start in range(0, len(left_tokens), width):
+        rows = left._incidence(left_members, left_tokens[start : start + width])
+        columns = right._incidence(right_members, right_tokens[start : start + width])
         overlap += (rows @ columns.T).astype(np.int64)
     size_sum = np.add.outer(left.members["size"][left_members], right.members["size"][right_members])
     row, column = np.nonzero(is_similar(overlap, size_sum, percent))

@@ -25,6 +25,7 @@ TOKEN_ID = np.dtype("<u4")
 
 _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
+_LONGEST_REMEMBERED_BYTES = 64
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
 # ASCII and Latin-1 letters after an optional space: the split pattern leaves these whole, so it can be skipped.
 _LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
@@ -92,7 +93,9 @@ class Encoder:
             ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])]
         else:
             ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        self._known[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= _LONGEST_REMEMBERED_BYTES:
+            self._known[word] = packed
         return packed
 
 

@@ -31,15 +31,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 50 bytes or more that a document with a smaller id has, and update ``n_chars``.
+    """Cut out every passage of 50 bytes or more that a document with a smaller id has.
 
-    A document of which nothing is left goes. Null and empty texts and rows without an id stay as they are,
-    and rows that share an id do not shorten each other.
+    A shortened document gets a new ``n_chars``, and one of which nothing is left goes. Null and empty texts and
+    rows without an id stay as they are, and rows that share an id do not shorten each other.
     """
-    shortened = substring_dedup.remove_repeated_spans(docs, drop_emptied=True)
     if "n_chars" not in docs.columns:
-        return shortened
-    return shortened.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+        return substring_dedup.remove_repeated_spans(docs, drop_emptied=True)
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    before = docs.withColumn("n_chars", F.struct(F.col("n_chars").alias("stated"), length.alias("measured")))
+    n_chars = F.when(length < F.col("n_chars.measured"), length).otherwise(F.col("n_chars.stated"))
+    return substring_dedup.remove_repeated_spans(before, drop_emptied=True).withColumn("n_chars", n_chars)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -97,12 +98,14 @@ def _grow(cases: DataFrame, features: Sequence[str], model: BoostedTrees, how: B
 def _splits(bars: list[Row], how: Boosting) -> Iterable[tuple[float, int, list[float]]]:
     """Gain, threshold and the two leaf values of every cut through a histogram.
 
-    Gains are rounded, so that the order in which Spark added up the bars does not decide a tie.
+    A cut lies midway between two bars, so an unseen value goes with the nearer one. Gains are rounded,
+    so that the order in which Spark added up the bars does not decide a tie.
     """
     gradient, curvature = sum(bar["gradient"] for bar in bars), sum(bar["curvature"] for bar in bars)
     left_gradient = left_curvature = 0.0
-    for bar in bars[:-1]:
+    for bar, next_bar in pairwise(bars):
         left_gradient, left_curvature = left_gradient + bar["gradient"], left_curvature + bar["curvature"]
         sides = [(left_gradient, left_curvature), (gradient - left_gradient, curvature - left_curvature)]
         gain = sum(g * g / (h + how.ridge) for g, h in sides) - gradient * gradient / (curvature + how.ridge)
-        yield float(f"{gain:.7g}"), bar["bin"], [-how.learning_rate * g / (h + how.ridge) for g, h in sides]
+        threshold = (bar["bin"] + next_bar["bin"]) // 2
+        yield float(f"{gain:.7g}"), threshold, [-how.learning_rate * g / (h + how.ridge) for g, h in sides]

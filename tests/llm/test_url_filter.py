@@ -65,7 +65,7 @@ def test_one_stump_worked_by_hand(spark):
     rows = [(0, 7, False)] * 4 + [(1, 7, False)] * 2 + [(5, 7, True)] * 6
     given = table(spark, rows, "x int, constant int, y boolean")
     model = BoostedTrees.fit(given, ["constant", "x"], "y", Boosting(n_trees=1, depth=1, learning_rate=1.0))
-    assert model.trees[0].splits == {1: ("x", 1)}
+    assert model.trees[0].splits == {1: ("x", 3)}
     # Each side has a gradient of 6 * 0.5 and a curvature of 6 * 0.25, to which the ridge adds 1.
     assert given.where("y").select(model.probability()).first()[0] == pytest.approx(1 / (1 + math.exp(-3 / 2.5)))
 
@@ -75,5 +75,9 @@ def test_the_query_judges_every_page_without_python(spark, sample_dir):
     assert_rows(verdicts.select("page_id"), stored_rows(sample_dir, "pages", "page_id"))
     outcomes = set(map(tuple, verdicts.select("rule", "verdict").collect()))
     assert outcomes - {(None, ALLOW), (None, BLOCK)} <= {(rule.name, rule.verdict) for rule in URL_RULES}
+    # The rules block every .net URL that they fit, and fit no .org URL.
+    unruled = verdicts.where("rule IS NULL").groupBy(F.substring_index("host", ".", -1)).avg("block_probability")
+    probabilities = dict(unruled.collect())
+    assert probabilities["net"] > probabilities["org"] + 0.1
     plan = verdicts._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan

@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import codecs
 import os
-import re
-import struct
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfindex.errors import MissingInput
 from shelfindex.llm.arrays import Texts, bounds_of, from_cells, text_slices, to_cells
@@ -27,11 +27,15 @@ _SLICE_BYTES = 4 << 20
 _REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_BYTES = 64
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
+# What follows the byte C3 in a Latin-1 letter.
+_LATIN_TAIL = byte_class(rb"[\x80-\x96\x98-\xB6\xB8-\xBF]")
 # ASCII and Latin-1 letters after an optional space: the split pattern leaves these whole, so it can be skipped.
-_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF])+")
+_LATIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ÿ]+$"
+_WORDS_PER_CALL = 64
 # Byte-level vocabularies spell a visible byte as itself and number the others from U+0100.
 _INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_SYMBOLS = "".join(chr(0x100 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
+_SEPARATOR = _BYTE_SYMBOLS[0]
 
 
 def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
@@ -40,17 +44,21 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         if FOLDER_VARIABLE not in os.environ:
             raise MissingInput(f"name a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {DEFAULT_FILE}")
         path = os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
 
 
 def encode_slices(
     tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A task's rows in slices, each with the ids of its ``text`` end to end and their bounds per row."""
-    encoder = None
+    """A task's rows in slices, each with the ids of its ``text`` end to end and their bounds per row.
+
+    The encoder is kept with the broadcast, so that a worker's later tasks find the words it has learned.
+    """
+    shared = tokenizer.value
     for rows in text_slices(batches, _SLICE_BYTES):
-        encoder = encoder or Encoder(tokenizer.value)
-        yield rows, *encoder.encode(rows["text"])
+        if "encoder" not in shared:
+            shared["encoder"] = Encoder(shared["definition"])
+        yield rows, *shared["encoder"].encode(rows["text"])
 
 
 class Encoder:
@@ -61,20 +69,20 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
-        self._merge = self._tokenizer.model.tokenize
+        self._merges_only = Tokenizer(self._tokenizer.model)
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds per text. Null has no ids."""
         if not self._by_word:
-            texts = column.fill_null("").to_pylist()
-            ids = [np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN_ID) for text in texts]
-            return np.concatenate(ids), bounds_of([len(each) for each in ids])
+            return from_cells(self._encode_whole(column.fill_null("").to_pylist()), TOKEN_ID)
         texts = Texts.of(column)
         cuts = _word_cuts(texts)
         words = to_cells(texts.data, cuts).dictionary_encode()
@@ -84,39 +92,58 @@ class Encoder:
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
-        known = self._known.get
         words = distinct.to_numpy(zero_copy_only=False)
-        return pa.array([known(word) or self._learn(word) for word in words], pa.binary())
-
-    def _learn(self, word: bytes) -> bytes:
-        if _LATIN_WORD.fullmatch(word):
-            ids = [token.id for token in self._merge(codecs.charmap_decode(word, "strict", _BYTE_SYMBOLS)[0])]
-        else:
-            ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= _LONGEST_REMEMBERED_BYTES:
-            self._known[word] = packed
-        return packed
+        encoded = np.fromiter(map(self._known.get, words), object, len(words))
+        is_new = ~encoded.astype(bool)
+        is_latin = pc.match_substring_regex(distinct.view(pa.string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
+        latin, other = is_new & is_latin, is_new & ~is_latin
+        encoded[latin] = self._encode_unsplit(words[latin].tolist())
+        encoded[other] = self._encode_whole([word.decode(errors="replace") for word in words[other]])
+        is_new &= pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+        self._known.update(zip(words[is_new], encoded[is_new]))
+        return pa.array(encoded, pa.binary())
+
+    def _encode_whole(self, texts: list[str]) -> pa.Array:
+        ids = [_ids(self._tokenizer, text) for text in texts]
+        return to_cells(np.fromiter(chain.from_iterable(ids), TOKEN_ID), bounds_of([len(each) for each in ids]))
+
+    def _encode_unsplit(self, words: list[bytes]) -> pa.Array:
+        """Apply the merges to many words per call, each followed by a zero byte that merges with nothing."""
+        starts = range(0, len(words), _WORDS_PER_CALL)
+        lines = (b"\0".join(words[start : start + _WORDS_PER_CALL]) + b"\0" for start in starts)
+        ids = (_ids(self._merges_only, codecs.charmap_decode(line, "strict", _BYTE_SYMBOLS)[0]) for line in lines)
+        ids = np.fromiter(chain.from_iterable(ids), TOKEN_ID)
+        separators = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return to_cells(np.delete(ids, separators), np.append(0, separators - np.arange(len(words))))
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     return (
-        isinstance(splitter, pre_tokenizers.ByteLevel)
+        isinstance(tokenizer.model, models.BPE)
+        and not (tokenizer.model.ignore_merges or tokenizer.model.dropout)
+        and not (tokenizer.model.continuing_subword_prefix or tokenizer.model.end_of_word_suffix)
+        and isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
         and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+        and [token for token in tokenizer.get_vocab() if _SEPARATOR in token] == [_SEPARATOR]
     )
 
 
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Positions at which the byte-level split pattern starts a new word, whatever else surrounds them."""
     data = texts.data
-    alphanumeric = np.frombuffer(data.tobytes().translate(_ALPHANUMERIC), bool)
+    alphanumeric, tail = (np.frombuffer(data.tobytes().translate(kind), bool) for kind in (_ALPHANUMERIC, _LATIN_TAIL))
+    ends_letter = alphanumeric | tail & (np.roll(data, 1) == 0xC3)
     visible, line_feed = (data > 0x20) & (data < 0x7F), data == 0x0A
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = alphanumeric[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
+    is_cut[1:-1] = ends_letter[:-1] & ~alphanumeric[1:] & (data[1:] < 0x80)
     is_cut[:-2] |= (data[:-1] == 0x20) & visible[1:]
     is_cut[2:-1] |= visible[:-2] & line_feed[1:-1] & visible[2:]
     is_cut[texts.bounds] = True

@@ -51,5 +51,6 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file_name):
         expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
-    compare([*ODD_TEXTS, prose(1, 3000), " ".join(f"a{chr(code)}b" for code in range(0x250)), "x" * 20_000])
+    every_latin_character = " ".join(f"a{chr(code)}b{chr(code)}." for code in range(0x250))
+    compare([*ODD_TEXTS, prose(1, 3000), every_latin_character, "x" * 20_000])
     settings(deadline=None, max_examples=400)(given(texts)(compare))()

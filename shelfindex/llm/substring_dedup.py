@@ -68,7 +68,9 @@ _REPEAT = -1
 
 _MESSAGES = "bucket int, shard bigint, runs binary, excerpts binary, offsets binary, pieces binary, verdicts binary"
 _VERDICTS = "shard bigint, pieces binary, verdicts binary"
-_MERGE_BYTES = 4 << 20
+# Anchors and merges are worked out in parts that fit the processor's cache.
+_ANCHOR_BLOCK = 1 << 15
+_MERGE_BYTES = 2 << 20
 
 
 def repeated_spans(documents: DataFrame, **options: int) -> DataFrame:
@@ -142,18 +144,9 @@ class _Shard(NamedTuple):
 
     def anchors(self, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """Flags for the windows that begin a stretch of at most 256 with one anchor, and each stretch's anchor."""
-        n_octets = max(min_bytes // 16, 1)
-        octets = eight_bytes(self.data).copy()
-        n_seeds = len(self.data) - 8 * n_octets + 1
-        smallest = np.zeros(n_seeds, np.uint64)
-        for number, multiplier in enumerate(mix(np.arange(n_octets, dtype=np.uint64)) | np.uint64(1)):
-            smallest ^= smallest >> np.uint64(32)
-            smallest += octets[8 * number : 8 * number + n_seeds]
-            smallest *= multiplier
-        seen, per_window = 1, min_bytes - 8 * n_octets + 1
-        while seen < per_window:
-            step = min(seen, per_window - seen)
-            smallest, seen = np.minimum(smallest[:-step], smallest[step:]), seen + step
+        starts = range(0, len(self.data) - min_bytes + 1, _ANCHOR_BLOCK)
+        blocks = (self.data[start : start + _ANCHOR_BLOCK + min_bytes - 1] for start in starts)
+        smallest = np.concatenate([_smallest_seed_hashes(block, min_bytes) for block in blocks])
         begins = changes(smallest)
         begins[::256] = begins[self.pieces["start"]] = True
         begins &= self.starts_window[: len(begins)]
@@ -171,6 +164,21 @@ class _Shard(NamedTuple):
         return pairs >> 32, pairs & 0xFFFFFFFF
 
 
+def _smallest_seed_hashes(data: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For each window, the smallest hash among its substrings of about half its length."""
+    n_octets, octets = max(min_bytes // 16, 1), eight_bytes(data).copy()
+    smallest = np.zeros(len(data) - 8 * n_octets + 1, np.uint64)
+    for number, multiplier in enumerate(mix(np.arange(n_octets, dtype=np.uint64)) | np.uint64(1)):
+        smallest ^= smallest >> np.uint64(32)
+        smallest += octets[8 * number :][: len(smallest)]
+        smallest *= multiplier
+    seen, per_window = 1, min_bytes - 8 * n_octets + 1
+    while seen < per_window:
+        step = min(seen, per_window - seen)
+        smallest, seen = np.minimum(smallest[:-step], smallest[step:]), seen + step
+    return smallest
+
+
 def _count_anchors(min_bytes: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     anchors = distinct(_Shard.of(rows, min_bytes).anchors(min_bytes)[1])
     return anchors, np.ones(len(anchors))

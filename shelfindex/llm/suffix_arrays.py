@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import numpy as np
 
-from shelfindex.llm.arrays import changes, eight_bytes
+from shelfindex.llm.arrays import changes, eight_bytes, run_bounds
 
 # Two ranks and a position must fit one 64-bit sort key.
 MAX_BYTES = (1 << 21) - 1
 
-_LANE_LENGTH = 64
+# Odd, so that the lanes do not compete for the same cache lines.
+_LANE_LENGTH = 61
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -21,18 +22,22 @@ def suffix_array(data: np.ndarray) -> np.ndarray:
     n_bytes, bits = len(data), len(data).bit_length()
     keys, depth = _leading_symbols(data, 63 - bits)
     order, rank = np.empty(n_bytes, np.int64), np.zeros(n_bytes + 1, np.int32)
-    suffixes = slots = np.arange(n_bytes)
+    suffixes, slots = np.arange(n_bytes), np.arange(1, n_bytes + 1, dtype=np.int32)
     while len(suffixes):
         keys <<= bits
         keys |= suffixes
         keys.sort()
-        order[slots] = suffixes = keys & ((1 << bits) - 1)
-        opens_group = changes(keys >> bits)
-        rank[suffixes] = group = np.maximum.accumulate(slots * opens_group) + 1
+        np.bitwise_and(keys, (1 << bits) - 1, out=suffixes)
+        keys >>= bits
+        opens_group = changes(keys)
+        # A group is named after its first slot, counted from 1, because 0 is the rank of the empty suffix.
+        rank[suffixes] = group = np.maximum.accumulate(slots * opens_group)
         tied = np.flatnonzero(~(opens_group & np.roll(opens_group, -1)))
-        suffixes, slots = suffixes[tied], slots[tied]
-        keys = group[tied] << bits | rank[suffixes + depth]
+        suffixes, slots, keys = suffixes.take(tied), slots.take(tied), group.take(tied).astype(np.int64)
+        keys <<= bits
+        keys |= rank[depth:].take(suffixes)
         depth *= 2
+    order[rank[:-1] - 1] = np.arange(n_bytes)
     return order
 
 
@@ -42,24 +47,28 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     This is Kasai's algorithm: going through the text, a suffix shares at least one byte less than
     the last one did, so comparing resumes there. Short lanes of the text advance in step.
     """
-    n_bytes, octets = len(data), eight_bytes(data)
+    n_bytes, octets = len(data), eight_bytes(data).copy()
     lane_starts = np.arange(0, n_bytes, _LANE_LENGTH)
-    predecessors = np.full(len(lane_starts) * _LANE_LENGTH, n_bytes)
+    predecessors = np.full(len(lane_starts) * _LANE_LENGTH, n_bytes, np.int32)
     predecessors[order[1:]] = order[:-1]
-    lengths, shared = np.empty((_LANE_LENGTH, len(lane_starts)), np.int32), np.zeros(len(lane_starts), np.int64)
+
+    def equal_bytes(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+        difference = octets.take(own, mode="clip") ^ octets.take(other, mode="clip")
+        return np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
+
+    lengths = np.empty((_LANE_LENGTH, len(lane_starts)), np.min_scalar_type(limit))
+    shared = np.zeros(len(lane_starts), np.int64)
     for step, other in enumerate(predecessors.reshape(-1, _LANE_LENGTH).T.copy()):
-        own = lane_starts + step
-        room = np.clip(n_bytes - np.maximum(own, other), 0, limit)
-        shared = np.maximum(shared - 1, 0)
-        lanes = np.flatnonzero(shared < room)
-        while len(lanes):
-            known = shared[lanes]
-            difference = octets[own[lanes] + known] ^ octets[other[lanes] + known]
-            known += np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
-            shared[lanes] = known
-            lanes = lanes[(difference == 0) & (known < room[lanes])]
-        lengths[step] = shared = np.minimum(shared, room)
-    return lengths.T.ravel()[order]
+        own, shared = lane_starts + step, np.maximum(shared - 1, 0)
+        more = equal_bytes(own + shared, other + shared)
+        shared += more
+        lanes = np.flatnonzero(more == 8)
+        while len(lanes := lanes[shared[lanes] < limit]):
+            more = equal_bytes(own[lanes] + shared[lanes], other[lanes] + shared[lanes])
+            shared[lanes] += more
+            lanes = lanes[more == 8]
+        lengths[step] = shared = np.minimum(shared, np.minimum(n_bytes - np.maximum(own, other), limit))
+    return lengths.T.ravel().take(order)
 
 
 def merge_runs(strings: np.ndarray, runs: np.ndarray, families: np.ndarray) -> np.ndarray:
@@ -72,20 +81,20 @@ def merge_runs(strings: np.ndarray, runs: np.ndarray, families: np.ndarray) -> n
     keyed = np.empty(len(strings), [("pair", ">u4"), ("string", np.uint8, strings.shape[1])])
     keyed["string"] = strings
     keys = keyed.view(f"S{keyed.itemsize}")
-    first_run = np.maximum.accumulate(runs * changes(families))
-    turn = runs - first_run
-    last_turn = np.zeros(len(strings), np.int64)
-    np.maximum.at(last_turn, first_run, turn)
+    bounds = run_bounds(families)
+    first_run, last_run = (np.repeat(runs[ends], np.diff(bounds)) for ends in (bounds[:-1], bounds[1:] - 1))
+    turn, last_turn = runs - first_run, last_run - first_run
 
     rows, absorbed, level = np.arange(len(strings)), [], 0
-    while len(rows := rows[last_turn[first_run[rows]] >> level > 0]):
-        keyed["pair"][rows] = first_run[rows] + (turn[rows] >> (level + 1))
-        is_right = (turn[rows] >> level & 1).astype(bool)
+    while len(rows := rows[last_turn.take(rows) >= 1 << level]):
+        merged_run = turn.take(rows) >> level
+        keyed["pair"][rows] = first_run.take(rows) + (merged_run >> 1)
+        is_right = (merged_run & 1).astype(bool)
         left, right = rows[~is_right], rows[is_right]
-        left_keys, right_keys = keys[left], keys[right]
+        left_keys, right_keys = keys.take(left), keys.take(right)
         places = np.searchsorted(left_keys, right_keys)
         is_equal = left_keys.take(places, mode="clip") == right_keys
-        absorbed.append((right[is_equal], left[places[is_equal]]))
+        absorbed.append((right[is_equal], left.take(places[is_equal])))
         rows, level = np.insert(left, places[~is_equal], right[~is_equal]), level + 1
 
     representative = np.arange(len(strings))
@@ -99,7 +108,7 @@ def _leading_symbols(data: np.ndarray, bits: int) -> tuple[np.ndarray, int]:
     codes = np.cumsum(np.bincount(data, minlength=256) > 0)
     symbol_bits = max(int(codes[-1]).bit_length(), 1)
     depth = bits // symbol_bits
-    symbols = np.append(codes[data], np.zeros(depth, np.int64))
+    symbols = np.append(codes.astype(np.int16).take(data), np.zeros(depth, np.int16))
     keys = np.zeros(len(data), np.int64)
     for offset in range(depth):
         keys <<= symbol_bits

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -68,6 +69,14 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) ->
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         yield from (batch[rows] for rows in bounded_slices(lengths, limit))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Spark reuses a worker, which would otherwise keep every job's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

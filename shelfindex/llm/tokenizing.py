@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from shelfindex.errors import MissingInput
-from shelfindex.llm.arrays import Texts, bounds_of, from_cells, text_slices, to_cells
+from shelfindex.llm.arrays import Texts, bounds_of, from_cells, release_memory, text_slices, to_cells
 from shelfindex.llm.words import byte_class
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -44,21 +44,19 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         if FOLDER_VARIABLE not in os.environ:
             raise MissingInput(f"name a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {DEFAULT_FILE}")
         path = os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
-    return spark.sparkContext.broadcast({"definition": Path(path).read_text(encoding="utf-8")})
+    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
 def encode_slices(
     tokenizer: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """A task's rows in slices, each with the ids of its ``text`` end to end and their bounds per row.
-
-    The encoder is kept with the broadcast, so that a worker's later tasks find the words it has learned.
-    """
-    shared = tokenizer.value
+    """A task's rows in slices, each with the ids of its ``text`` end to end and their bounds per row."""
+    encoder = None
     for rows in text_slices(batches, _SLICE_BYTES):
-        if "encoder" not in shared:
-            shared["encoder"] = Encoder(shared["definition"])
-        yield rows, *shared["encoder"].encode(rows["text"])
+        encoder = encoder or Encoder(tokenizer.value)
+        yield rows, *encoder.encode(rows["text"])
+    del encoder
+    release_memory()
 
 
 class Encoder:

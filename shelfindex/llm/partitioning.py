@@ -13,10 +13,17 @@ from shelfindex.operators.lookups import estimated_bytes, is_small
 
 _SMALL_FILE_BYTES = 16 << 20
 _MAX_TASKS = 1 << 17
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a table of a few small files to all cores, ahead of work that costs far more than moving it."""
+    """Deal a table of a few small files to all cores, ahead of work that costs far more than moving it.
+
+    Unless the session has its own limit on Arrow batches, this sets a small one for it, because the
+    default size is held several times over outside the JVM's heap and in each Python worker.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, "8m")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     leaves_cores_idle = estimated_bytes(rows) < cores * _SMALL_FILE_BYTES and 0 < len(rows.inputFiles()) < cores
     return rows.repartition(cores) if leaves_cores_idle else rows

@@ -40,6 +40,7 @@ from shelfindex.llm.arrays import (
 )
 from shelfindex.llm.partitioning import bucket_count, look_up, per_bucket
 from shelfindex.llm.words import LETTERS_AND_DIGITS, Words, extend, hash_spans
+from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
 CLASSES = ("toxic", "ordinary")
@@ -57,10 +58,12 @@ _BIGRAM_SCEPTICISM = 10.0
 _SMALLEST_SHARE = 1e-4
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _COUNTING_SLICE_BYTES = 4 << 20
+_FILTER_BITS_PER_TERM = 32
+_MAX_FILTER_BITS = 1 << 28
 
 _OCCURRENCES = "bucket int, previous binary, word binary, context binary, count binary"
 _COUNTS = "key bigint, previous bigint, word bigint, count bigint, contexts bigint, toxic_contexts double"
-_SUMS = "text_hash bigint, n_words bigint, toxic double, ordinary double, rare array<bigint>"
+_SUMS = "n_words bigint, toxic double, ordinary double, rare array<bigint>"
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ class KneserNeyModels:
             return cls(keep(terms), unigrams.unknown())
 
     def scorer(self, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> Scorer:
-        """Broadcast the best-supported terms, at most so many of 16 bytes each; the others are joined."""
+        """Broadcast the best-supported terms, at most so many of 16 bytes each, and a filter for the others."""
         tier = F.floor(F.log2("support"))
         tiers = self.terms.groupBy(tier.alias("tier")).count().orderBy(F.desc("tier")).collect()
         n_fitting = int(np.searchsorted(np.cumsum([row["count"] for row in tiers]), max_broadcast_terms, "right"))
@@ -96,38 +99,59 @@ class KneserNeyModels:
         head = self.terms.where(~is_joined).select("key", *CLASSES).toArrow()
         _, one_per_key = np.unique(head["key"].to_numpy(), return_index=True)
         arrays = tuple(column.to_numpy()[one_per_key] for column in head.columns)
-        tail = self.terms.where(is_joined) if n_fitting < len(tiers) else None
-        return Scorer(self.terms.sparkSession.sparkContext.broadcast(arrays), tail, self.unknown)
+        context, n_joined = self.terms.sparkSession.sparkContext, sum(row["count"] for row in tiers[n_fitting:])
+        tail = self.terms.where(is_joined).select("key", *CLASSES) if n_joined else None
+        tail_filter = context.broadcast(_key_filter(tail, n_joined)) if n_joined else None
+        return Scorer(context.broadcast(arrays), tail, tail_filter, self.unknown)
 
 
 @dataclass(frozen=True)
 class Scorer:
-    """Looks up frequent terms inside the tasks. Only rare ones, if any are left, are joined, so no key is hot."""
+    """Looks up frequent terms inside the tasks, and joins the rare ones if the model has any left.
+
+    Most keys that are not frequent are not in the model at all. A filter of at most 32 MiB keeps these
+    out of the shuffle, and never turns away one that is. Should a rare term be hot in the scored texts,
+    adaptive execution splits it.
+    """
 
     head: Broadcast
     tail: DataFrame | None
+    tail_filter: Broadcast | None
     unknown: tuple[float, float]
 
     def log_likelihoods(self, rows: DataFrame, carried: str) -> DataFrame:
         """Per row the column ``carried``, and ``n_words`` and the two classes' log-likelihoods of its ``text``."""
-        texts = rows.select(F.col(carried).alias("carried"), F.xxhash64("text").alias("text_hash"), "text")
+        texts = rows.select(F.col(carried).alias("carried"), "text")
         schema = f"carried {texts.schema['carried'].dataType.simpleString()}, {_SUMS}"
-        sums = texts.mapInArrow(partial(_sum_terms, self.head, self.unknown, self.tail is not None), schema)
+        sums = texts.mapInArrow(partial(_sum_terms, self.head, self.tail_filter, self.unknown), schema)
         if self.tail is not None:
             sums = self._add_rare_terms(sums)
         return sums.select(F.col("carried").alias(carried), "n_words", *CLASSES)
 
     def _add_rare_terms(self, sums: DataFrame) -> DataFrame:
-        row = ["carried", "text_hash", "n_words", *CLASSES]
-        keys = sums.select(*row, F.posexplode_outer("rare").alias("place", "key"))
-        keys = keys.withColumn("key", F.coalesce("key", "text_hash"))
-        found = keys.join(self.tail.select("key", F.struct(*CLASSES).alias("term")), "key", "left")
-        # Identical rows fall into one group and are multiplied out again.
-        n_copies = F.count_if(F.coalesce("place", F.lit(0)) == 0)
-        added = (F.coalesce(F.sum(f"term.{name}") / n_copies, F.lit(0)).alias(f"more_{name}") for name in CLASSES)
-        totals = found.groupBy(*row).agg(*added, n_copies.alias("n_copies"))
-        totals = totals.withColumns({name: F.col(name) + F.col(f"more_{name}") for name in CLASSES})
-        return totals.withColumn("copy", F.explode(F.sequence(F.lit(1), "n_copies")))
+        """A key travels with nothing but the number of its row, which is stored first so that retries agree on it."""
+        with releasing_shuffles(sums.sparkSession), scratch_scope(sums.sparkSession) as keep:
+            numbered = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
+            found = numbered.select("row", F.explode("rare").alias("key")).join(self.tail.hint("merge"), "key")
+            more = materialize(found.groupBy("row").agg(*(F.sum(name).alias(f"more_{name}") for name in CLASSES)))
+            totals = ((F.col(name) + F.coalesce(f"more_{name}", F.lit(0))).alias(name) for name in CLASSES)
+            return keep(numbered.join(broadcast_if_small(more), "row", "left").select("carried", "n_words", *totals))
+
+
+def _key_filter(terms: DataFrame, n_terms: int) -> np.ndarray:
+    """A bitmap with a bit set for every key. A key's two halves are folded together, because a stem's lower is 0."""
+    n_bits = min(1 << (n_terms * _FILTER_BITS_PER_TERM).bit_length(), _MAX_FILTER_BITS)
+    bits = terms.selectExpr(f"(key ^ shiftright(key, 32)) & {n_bits - 1} AS bit")
+    cells = bits.groupBy(F.expr("int(bit div 64) AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
+    cells, bitmap = cells.toArrow(), np.zeros(n_bits // 64, np.int64)
+    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+    return bitmap
+
+
+def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which keys may be among those that :func:`_key_filter` was given."""
+    bits = (keys ^ keys >> 32) & (64 * len(bitmap) - 1)
+    return (bitmap[bits // 64] >> bits % 64 & 1).astype(bool)
 
 
 @dataclass(frozen=True)
@@ -310,7 +334,7 @@ def _tally(occurrences: pa.Table, min_count: int) -> pa.Table:
 
 
 def _sum_terms(
-    head: Broadcast, unknown: tuple[float, float], lists_rare: bool, batches: Iterator[pa.RecordBatch]
+    head: Broadcast, tail_filter: Broadcast | None, unknown: tuple[float, float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     known_keys, *amounts = head.value
     index = pd.Index(known_keys)
@@ -327,8 +351,7 @@ def _sum_terms(
             name: n_words * per_word + np.bincount(known_row, amount[places], len(rows))
             for name, per_word, amount in zip(CLASSES, unknown, amounts)
         }
-        is_rare = ~is_known & lists_rare
+        is_rare = ~is_known & (tail_filter is not None and _passes(tail_filter.value, keys))
         rare_bounds = bounds_of(np.bincount(row[is_rare], minlength=len(rows))).astype(np.int32)
-        carried = {name: rows[name] for name in ("carried", "text_hash")}
         rare = pa.ListArray.from_arrays(rare_bounds, keys[is_rare])
-        yield pa.record_batch({**carried, "n_words": n_words, **sums, "rare": rare})
+        yield pa.record_batch({"carried": rows["carried"], "n_words": n_words, **sums, "rare": rare})

@@ -4,9 +4,11 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfindex.llm import kneser_ney
 from shelfindex.llm.corpus import read_table
 from shelfindex.llm.kneser_ney import CLASSES, KneserNeyModels
 from shelfindex.llm.queries import toxicity_scores
@@ -75,6 +77,27 @@ def test_each_model_is_a_distribution_whether_its_terms_are_broadcast_or_joined(
         assert 0.97 < sum(math.exp(row[name] - context) for row in broadcast if row.doc_id == 1) < 1
 
 
+def test_the_filter_passes_every_joined_term_and_few_other_keys(spark):
+    words = spark.range(3000).select(F.xxhash64("id").alias("key"))
+    terms = words.union(words.select(F.shiftleft("key", 32)))
+    bitmap, keys = kneser_ney._key_filter(terms, 6000), terms.toArrow()["key"].to_numpy()
+    others = np.random.default_rng(0).integers(-(2**63), 2**63, 10_000)
+    assert kneser_ney._passes(bitmap, keys).all()
+    assert kneser_ney._passes(bitmap, np.append(others, others << 32)).mean() < 0.05
+
+
+@pytest.mark.parametrize("max_filter_bits", [64, 1 << 28])
+def test_a_model_too_large_to_broadcast_scores_alike(spark, classifier, training_rows, monkeypatch, max_filter_bits):
+    monkeypatch.setattr(kneser_ney, "_MAX_FILTER_BITS", max_filter_bits)
+    joined = ToxicityClassifier.fit(examples(spark, training_rows), max_broadcast_terms=100)
+    clean = [(1, None), (2, ""), (3, "never seen"), *[(None, text_of(2000, False))] * 2]
+    given = documents(spark, [*clean, *[(4, text_of(3000, True))] * 3])
+    assert joined.scorer.tail is not None and classifier.scorer.tail is None
+    assert_rows(joined.score(given), classifier.score(given).collect())
+    assert_rows(joined.drop_toxic(given).select("doc_id", "text"), clean)
+    assert joined.score(documents(spark, [])).count() == 0
+
+
 @pytest.mark.parametrize("rows", [[], [("grobnik", True), ("", False)]])
 def test_without_both_classes_nothing_is_flagged(spark, rows):
     scores = ToxicityClassifier.fit(examples(spark, rows)).score(documents(spark, [(1, "grobnik")]))

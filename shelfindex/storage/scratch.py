@@ -6,13 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,8 +25,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# The paths of the tables that the innermost open scratch_scope has made.
-_scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
+# Frees the tables and broadcasts that the innermost open scratch_scope has made.
+_open_scope: ContextVar[ExitStack | None] = ContextVar("open_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,23 +52,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, and gives the result a measured size on which joins can be decided.
     The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    return _write_scratch(_scoped_paths.get(), rows)
+    return _write_scratch(rows.sparkSession, _open_scope.get(), rows)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size to the tasks. Executors drop it when the enclosing scope ends."""
+    shared, scope = spark.sparkContext.broadcast(value), _open_scope.get()
+    if scope is not None:
+        scope.callback(shared.unpersist)
+    return shared
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove, when the block ends, the tables that :func:`materialize` made inside it.
+    """Free, when the block ends, what :func:`materialize` and :func:`share` made inside it.
 
     Yields a variant of ``materialize`` for results that must outlive the block.
     """
-    keep, paths = partial(_write_scratch, _scoped_paths.get()), []
-    token = _scoped_paths.set(paths)
-    try:
+    keep = partial(_write_scratch, spark, _open_scope.get())
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
         yield keep
-    finally:
-        _scoped_paths.reset(token)
-        for path in paths:
-            filesystem.discard(spark, path)
 
 
 @contextmanager
@@ -83,14 +87,13 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
-def _write_scratch(scope: list[str] | None, rows: DataFrame) -> DataFrame:
-    spark = rows.sparkSession
+def _write_scratch(spark: SparkSession, scope: ExitStack | None, rows: DataFrame) -> DataFrame:
     path = new_folder(spark, "scratch")
     rows.write.parquet(path, mode="errorifexists")
     if scope is None:
         filesystem.discard_on_exit(spark, path)
     else:
-        scope.append(path)
+        scope.callback(filesystem.discard, spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -18,7 +18,8 @@ from tests.comparing import assert_matches_sql
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "document spans hits text_hash identity carried score count bucket shard salt least row item length offset "
-    "sequence component_id n_tokens page payload digest original host_suffix entropy cell"
+    "sequence component_id n_tokens page payload digest original host_suffix entropy cell tree node position "
+    "path leaf point weight family kept words rank key"
 ).split()
 
 ODD_TEXTS = [None, "", " \t\r\n", "one", "ÉCOLE école 東京 😀", "nul\0inside", "<|endoftext|>", "?!... --"]

@@ -7,7 +7,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfindex.llm import decontamination, jaccard, licenses, packing, substring_dedup, top_k, warc
+from shelfindex.llm import (
+    collocations,
+    decontamination,
+    embedding_dedup,
+    jaccard,
+    licenses,
+    packing,
+    substring_dedup,
+    top_k,
+    warc,
+)
 from shelfindex.llm.corpus import is_held_out, read_table, train_toxicity
 from shelfindex.llm.spans import bytes_outside, covered
 from shelfindex.llm.token_counts import LengthHistogram
@@ -118,3 +128,16 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("record_type") == "revisit", F.col("original.page_id")).alias("refers_to"),
         "problem",
     )
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's number of near copies, the smallest id of its group, and whether it is the one to keep."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", F.col("embedding").alias("vector"))
+    return embedding_dedup.near_duplicate_vectors(vectors)
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's frequent phrases whose words belong together most, ranked, with the counts behind the score."""
+    return collocations.mine_collocations(read_table(spark, data_dir, "documents")).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfindex.llm.arrays import Texts, bounds_of, eight_bytes, mix, ranges, to_cells
+from shelfindex.llm.arrays import SLICE_BYTES, Texts, bounds_of, eight_bytes, mix, ranges, to_cells
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -21,6 +21,7 @@ def byte_class(pattern: bytes) -> bytes:
 NON_SPACE = byte_class(rb"[^\x20\x09-\x0D]")
 LETTERS_AND_DIGITS = byte_class(rb"[0-9a-z\x80-\xFF]")
 
+_LOOK_AHEAD_BYTES = 4096
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 _ODD_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
 
@@ -74,6 +75,50 @@ class Words(NamedTuple):
         return to_cells(np.frombuffer(self.lowered, np.uint8), edges).take(2 * np.arange(len(self.starts)))
 
 
+class Stretch(NamedTuple):
+    """The words of whole texts, or of a part of one long text that starts at ``first_byte`` and ``first_word``.
+
+    The first ``n_repeated`` words of such a part are the last ones of the part before it.
+    """
+
+    words: Words
+    first_byte: int = 0
+    first_word: int = 0
+    n_repeated: int = 0
+
+
+def stretches(texts: Texts, alphabet: bytes, overlap: int, limit: int = SLICE_BYTES) -> Iterator[Stretch]:
+    """The words of a slice. A lone text beyond ``limit`` comes in parts of about that size, to bound working memory.
+
+    Parts share ``overlap`` words, so every run of one more word lies in exactly one part. No word is cut.
+    """
+    if len(texts.bounds) != 2 or len(texts.data) <= limit:
+        yield Stretch(Words.of(texts, alphabet))
+        return
+    start = end = first_word = n_repeated = 0
+    step = limit
+    while end < len(texts.data):
+        end = _end_of_word(texts.data, end + step, alphabet)
+        words = Words.of(Texts(texts.data[start:end], np.array([0, end - start])), alphabet)
+        n_passed = len(words.starts) - overlap
+        if n_passed > 0:
+            yield Stretch(words, start, first_word, n_repeated)
+            start = start + int(words.starts[n_passed]) if overlap else end
+            first_word, n_repeated, step = first_word + n_passed, overlap, limit
+        elif end == len(texts.data) and not first_word:
+            yield Stretch(words)
+        else:
+            step *= 2
+
+
+def _end_of_word(data: np.ndarray, position: int, alphabet: bytes) -> int:
+    """The first position, from the given one on, that is outside every word."""
+    for start in range(position, len(data), _LOOK_AHEAD_BYTES):
+        if (gap := data[start : start + _LOOK_AHEAD_BYTES].tobytes().translate(alphabet).find(0)) >= 0:
+            return start + gap
+    return len(data)
+
+
 def extend(prefixes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences, each followed by one more word."""
     return prefixes * _ODD_MULTIPLIER + words

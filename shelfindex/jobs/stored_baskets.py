@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.functions.dates import semester_of
-from shelfindex.operators import maps, rankings
+from shelfindex.operators import baskets, maps, rankings
 from shelfindex.operators.baskets import BASKET_COLUMNS
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
-from shelfindex.storage.tables import StoredTable
+from shelfindex.storage.versioned import VersionedTable
 from shelfindex.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -21,17 +21,17 @@ log = logging.getLogger(__name__)
 RANKINGS = (rankings.CHAINS, rankings.METRO_CHAINS, rankings.NEIGHBOURHOODS)
 
 
-def basket_table(warehouse: Warehouse) -> StoredTable:
+def basket_table(warehouse: Warehouse) -> VersionedTable:
     """The stored baskets, which are replaced month by month."""
-    return warehouse.table("store_baskets", "month")
+    return warehouse.versioned_table("store_baskets", "month")
 
 
-def semester_table(warehouse: Warehouse) -> StoredTable:
+def semester_table(warehouse: Warehouse) -> VersionedTable:
     """The stored baskets for those who reload whole semesters, with the load that wrote each row."""
-    return warehouse.table("semester_baskets", "semester")
+    return warehouse.versioned_table("semester_baskets", "semester")
 
 
-def store_baskets(panel: Panel, warehouse: Warehouse) -> StoredTable:
+def store_baskets(panel: Panel, warehouse: Warehouse) -> VersionedTable:
     """Value all the panel's months and replace them in the basket table."""
     table = basket_table(warehouse)
     table.replace_partitions(panel.store_baskets().select(*BASKET_COLUMNS), panel.months())
@@ -65,7 +65,7 @@ def load_semesters(
     load_no: int,
     semester: str | None = None,
     arrived_before: datetime | None = None,
-) -> StoredTable:
+) -> VersionedTable:
     """Replace one semester of the semester table, or by default every semester that has baskets.
 
     ``arrived_before`` reproduces a past load by ignoring later files. For one semester only the
@@ -82,6 +82,12 @@ def load_semesters(
     return table
 
 
+def last_revisions(table: VersionedTable) -> DataFrame:
+    """What the last write changed in a table of baskets. After the first write, every basket is new."""
+    earlier = table.versions()[:-1]
+    return baskets.revisions(table.read(version=earlier[-1]) if earlier else table.read([]), table.read())
+
+
 def _chosen_months(warehouse: Warehouse, month: str | None) -> list[str]:
     """The given month, else the latest stored; none if the table has no rows."""
     chosen = month or basket_table(warehouse).last_partition()

@@ -19,6 +19,7 @@ from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators.lookups import as_array, broadcast_if_small, definition_rows, settle
 
 BASKET_COLUMNS = [*STORE_KEY, "month", "basket_total", "n_own", "n_imputed"]
+_HALF_CENT = 0.005
 
 
 def basket_definition(basket_items: DataFrame) -> DataFrame:
@@ -76,6 +77,19 @@ def store_baskets(
     )
 
 
+def revisions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Every basket of two states of a table, and whether it was ``added``, ``removed``, ``revised`` or not."""
+    key, previous, total = [*STORE_KEY, "month"], F.col("previous_total"), F.col("basket_total")
+    both = before.select(*key, total.alias("previous_total")).join(after.select(*key, total), key, "full")
+    revision = (
+        F.when(previous.isNull(), "added")
+        .when(total.isNull(), "removed")
+        .when(F.abs(total - previous) >= _HALF_CENT, "revised")
+        .otherwise("unchanged")
+    )
+    return both.withColumn("revision", revision)
+
+
 def own_price_share(baskets: DataFrame) -> DataFrame:
     """Each basket with imputation off, and the share of the full value that rests on own prices."""
     return baskets.select(

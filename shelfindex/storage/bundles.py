@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -11,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
+from shelfindex.storage.commits import Commits, home_of, move_to_history
 from shelfindex.storage.scratch import materialize, run_together
 from shelfindex.storage.tables import Partitions, StoredTable
 
@@ -21,9 +21,8 @@ _EDITION = "edition-"
 class Bundle:
     """A report that is replaced as a whole. Each run is an edition, ``<path>/edition-<n>/<table>/``.
 
-    A small file names the current edition and its tables. It is written last, so readers see one whole
-    edition or the next, and the published folder holds exactly the current tables. Earlier editions
-    are left for the warehouse's retention rule.
+    Readers see one whole edition or the next; see :class:`~shelfindex.storage.commits.Commits`. Once an edition
+    is published, the one that it replaces moves to the bundle's history, so the folder holds no stale table.
     """
 
     spark: SparkSession
@@ -34,38 +33,40 @@ class Bundle:
         """Publish the non-empty tables as the new edition, and return their names."""
         computed = run_together(self.spark, (partial(_unless_empty, rows) for rows in tables.values()))
         current = {name: rows for name, rows in zip(tables, computed) if rows is not None}
-        filesystem.claim(self.spark, self.path)
-        numbers = (name.removeprefix(_EDITION) for name in filesystem.list_names(self.spark, self.path))
-        edition = f"{_EDITION}{max(map(int, filter(str.isdecimal, numbers)), default=0) + 1}"
-        writes = (partial(self._table(edition, name).overwrite, rows) for name, rows in current.items())
-        run_together(self.spark, writes)
-        filesystem.write_text(self.spark, self._contents_file, json.dumps({"edition": edition, "tables": [*current]}))
+        edition = self._commits.begin()
+        folder = f"{self.path}/{_EDITION}{edition}"
+        run_together(self.spark, (partial(self._table(folder, name).overwrite, rows) for name, rows in current.items()))
+        self._commits.publish(edition, {"tables": list(current)})
+        for name in filesystem.list_names(self.spark, self.path):
+            if name.startswith(_EDITION) and name != f"{_EDITION}{edition}":
+                move_to_history(self.spark, self.path, name)
         return list(current)
 
-    def names(self) -> list[str]:
-        """The tables of the last completed write."""
-        return self._contents().get("tables", [])
+    def editions(self) -> list[int]:
+        """The numbers of the editions that were published, ascending."""
+        return self._commits.versions()
 
-    def table(self, name: str) -> StoredTable:
-        """A table of the current edition."""
-        contents = self._contents()
-        if name not in contents.get("tables", []):
+    def names(self, edition: int | None = None) -> list[str]:
+        """The tables of an edition, by default the current one."""
+        return (self._commits.contents(edition) or {}).get("tables", [])
+
+    def table(self, name: str, edition: int | None = None) -> StoredTable:
+        """A table of an edition, by default the current one."""
+        edition = edition or max(self.editions(), default=None)
+        if name not in self.names(edition):
             raise MissingInput(f"the bundle at {self.path} has no table {name}")
-        return self._table(contents["edition"], name)
+        folder = f"{_EDITION}{edition}"
+        return self._table(f"{home_of(self.spark, self.path, folder)}/{folder}", name)
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def read(self, name: str, edition: int | None = None) -> DataFrame:
+        return self.table(name, edition).read()
 
     @property
-    def _contents_file(self) -> str:
-        return f"{self.path}/_contents.json"
-
-    def _contents(self) -> dict:
-        is_published = filesystem.exists(self.spark, self._contents_file)
-        return json.loads(filesystem.read_text(self.spark, self._contents_file)) if is_published else {}
+    def _commits(self) -> Commits:
+        return Commits(self.spark, self.path)
 
-    def _table(self, edition: str, name: str) -> StoredTable:
-        return StoredTable(self.spark, f"{self.path}/{edition}/{name}", file_format=self.file_format)
+    def _table(self, folder: str, name: str) -> StoredTable:
+        return StoredTable(self.spark, f"{folder}/{name}", file_format=self.file_format)
 
 
 @dataclass(frozen=True)

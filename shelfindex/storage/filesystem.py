@@ -57,8 +57,10 @@ def discard(spark: SparkSession, path: str) -> None:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    """Give a file or folder a name that nothing has yet."""
+    (system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(location, target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 

@@ -46,13 +46,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/shelfindex-{spark.sparkContext.applicationId}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute rows now into a table in the shared folder and return that table.
 
     This cuts the lineage, and gives the result a measured size on which joins can be decided.
     The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    return _write_scratch(rows.sparkSession, _open_scope.get(), rows)
+    return _write_scratch(rows.sparkSession, _open_scope.get(), rows, **parquet_options)
 
 
 def share(spark: SparkSession, value: T) -> Broadcast[T]:
@@ -64,7 +64,7 @@ def share(spark: SparkSession, value: T) -> Broadcast[T]:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Free, when the block ends, what :func:`materialize` and :func:`share` made inside it.
 
     Yields a variant of ``materialize`` for results that must outlive the block.
@@ -87,9 +87,9 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "false")
 
 
-def _write_scratch(spark: SparkSession, scope: ExitStack | None, rows: DataFrame) -> DataFrame:
+def _write_scratch(spark: SparkSession, scope: ExitStack | None, rows: DataFrame, **parquet_options: str) -> DataFrame:
     path = new_folder(spark, "scratch")
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.options(**parquet_options).parquet(path, mode="errorifexists")
     if scope is None:
         filesystem.discard_on_exit(spark, path)
     else:

@@ -17,12 +17,14 @@ from shelfindex.errors import MissingInput
 from shelfindex.storage import filesystem
 from shelfindex.storage.scratch import local_table
 
-# Values of the first partition column: listed, or as the only column of a table.
+# Listed values of the first partition column, or a table whose columns hold those of the leading ones.
 Partitions = Iterable | DataFrame
 
 # The folder name that Spark gives the partition of the empty string.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PIECES_PER_PARTITION = 8
+# Parquet skips whole row groups and pages by their extremes, so small ones let a filter read little besides its rows.
+_FINE_GRAINED = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": "2000"}
 
 _FORMAT_OPTIONS = {
     "parquet": {"compression": "snappy"},
@@ -44,40 +46,66 @@ class StoredTable:
     """An ordinary Spark output folder, with its schema saved beside the data.
 
     The saved schema keeps partition values such as ``2023`` text, types CSV columns and makes a
-    table without rows readable. One job at a time may write a table.
+    table without rows readable. One job at a time may write a table. ``cluster_by`` keeps the rows with
+    equal values together and in order, so that a filter on these columns skips the others unread.
     """
 
     spark: SparkSession
     path: str
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    cluster_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         return filesystem.exists(self.spark, self._schema_file)
 
     def read(self, partitions: Partitions | None = None) -> DataFrame:
-        """All rows, or those with the given values of the first partition column."""
+        """All rows, or those of some partitions."""
+        return self.read_folders([self.path] if partitions is None else self.folders_of(partitions))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
         if not self.exists():
             raise MissingInput(f"no table is stored at {self.path}")
         schema = StructType.fromJson(json.loads(filesystem.read_text(self.spark, self._schema_file)))
         reader = self.spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format]).schema(schema)
-        folders = self._partition_folders()
-        if partitions is None:
-            rows = reader.load(self.path)
-        else:
-            rows = reader.load(self._folders_of(partitions), basePath=self.path)
-        if "" in folders:
-            rows = rows.fillna("", subset=self.partition_by[0])
-        return self._rewrite_csv_text(rows.select(*schema.names), r"^\\(\\+N)\z", "$1")
+        rows = reader.load(folders, basePath=self.path)
+        for name in self.partition_by[:1]:
+            if filesystem.exists(self.spark, f"{self.path}/{name}={_BLANK_PARTITION}"):
+                rows = rows.fillna("", subset=name)
+        return self._rewrite_csv_text(rows.select(*map(column_named, schema.names)), r"^\\(\\+N)\z", "$1")
 
     def partitions(self) -> list[str]:
         """The values of the first partition column that have rows, ascending."""
-        return sorted(value for value, folder in self._partition_folders().items() if self._data_files(folder))
+        return sorted(value for value, folder in self.partition_folders().items() if self._data_files(folder))
 
     def last_partition(self) -> str | None:
         """The greatest value of the first partition column that has rows."""
         return max(self.partitions(), default=None)
 
+    def partition_folders(self) -> dict[str, str]:
+        """The folder of each value of the first partition column."""
+        return self._subfolders(self.path, 0) if self.partition_by else {}
+
+    def folders_of(self, partitions: Partitions) -> list[str]:
+        """The existing folders of these partitions. A table of values is not collected; the folders are sent to it."""
+        if not isinstance(partitions, DataFrame):
+            values = set(map(str, partitions))
+            return [folder for value, folder in self.partition_folders().items() if value in values] if values else []
+        found = [{"key": [], "folder": self.path}]
+        for depth in range(len(partitions.columns)):
+            inside = [
+                {"key": [*parent["key"], value], "folder": folder}
+                for parent in found
+                for value, folder in self._subfolders(parent["folder"], depth).items()
+            ]
+            if not inside:
+                return []
+            wanted = partitions.select(F.array(*(partitions[n].cast("string") for n in range(depth + 1))).alias("key"))
+            stored = local_table(self.spark, inside, "key array<string>, folder string")
+            found = stored.join(wanted, "key", "left_semi").collect()
+        return [row["folder"] for row in found]
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._save(rows, "static")
@@ -86,11 +114,11 @@ class StoredTable:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
         Spark stages the new files and swaps them in only when the whole write has succeeded, so a
-        failed write leaves the old rows readable. ``partitions`` names values of the only
-        partition column that must lose their old rows even if there are no new ones. With ``order``,
+        failed write leaves the old rows readable. ``partitions`` names, by all partition
+        columns, those that must lose their old rows even if there are no new ones. With ``order``,
         a partition's files, taken by name, hold its rows in that order.
         """
-        files_before = {folder: self._data_files(folder) for folder in self._folders_of(partitions)}
+        files_before = {folder: self._data_files(folder) for folder in self.folders_of(partitions)}
         self._save(rows, "dynamic", order)
         for folder, files in files_before.items():
             if files and self._data_files(folder) == files:
@@ -107,14 +135,18 @@ class StoredTable:
             rows = rows.orderBy(*self.partition_by, *order)
         elif self.partition_by:
             # Spark merges small pieces into one file per partition, and splits those of a hot one further.
-            piece = F.pmod(F.xxhash64(*self.partition_by, *_exact_columns(rows)), F.lit(_PIECES_PER_PARTITION))
+            dealt_by = [*self.partition_by, *(self.cluster_by or _exact_columns(rows))]
+            piece = F.pmod(F.xxhash64(*dealt_by), F.lit(_PIECES_PER_PARTITION))
             rows = rows.withColumn("piece", piece).hint("rebalance", *self.partition_by, "piece").drop("piece")
+            if self.cluster_by:
+                rows = rows.sortWithinPartitions(*dealt_by)
         self._writer(self._rewrite_csv_text(rows, r"^(\\+N)\z", r"\\$1"), overwrite_mode).save(self.path)
         if not self.exists():
             filesystem.write_text(self.spark, self._schema_file, rows.schema.json())
 
     def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
         options = {**_FORMAT_OPTIONS[self.file_format], "partitionOverwriteMode": overwrite_mode}
+        options |= _FINE_GRAINED if self.cluster_by else {}
         return rows.write.format(self.file_format).options(**options).partitionBy(*self.partition_by).mode("overwrite")
 
     def _rewrite_csv_text(self, rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
@@ -125,24 +157,11 @@ class StoredTable:
     def _data_files(self, folder: str) -> list[str]:
         return [name for name in filesystem.list_names(self.spark, folder) if not name.startswith(("_", "."))]
 
-    def _folders_of(self, partitions: Partitions) -> list[str]:
-        """The existing folders of these partitions. A table of values is not collected; the folders are sent to it."""
-        folders = self._partition_folders()
-        if not folders:
-            return []
-        if isinstance(partitions, DataFrame):
-            stored = local_table(self.spark, [{"value": value} for value in folders], "value string")
-            wanted = stored.join(partitions, stored["value"] == partitions[0].cast("string"), "left_semi")
-            partitions = [row.value for row in wanted.collect()]
-        return [folders[value] for value in set(map(str, partitions)) if value in folders]
-
-    def _partition_folders(self) -> dict[str, str]:
-        if not self.partition_by:
-            return {}
-        prefix = f"{self.partition_by[0]}="
+    def _subfolders(self, folder: str, depth: int) -> dict[str, str]:
+        prefix = f"{self.partition_by[depth]}="
         return {
-            unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): f"{self.path}/{name}"
-            for name in filesystem.list_names(self.spark, self.path)
+            unquote(name.removeprefix(prefix)).replace(_BLANK_PARTITION, ""): f"{folder}/{name}"
+            for name in filesystem.list_names(self.spark, folder)
             if name.startswith(prefix)
         }
 

@@ -11,6 +11,7 @@ from shelfindex.storage.bundles import Bundle, KeyedBundles
 from shelfindex.storage.run_log import RunLog
 from shelfindex.storage.scratch import new_folder
 from shelfindex.storage.tables import StoredTable
+from shelfindex.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,11 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, *partition_by: str) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), partition_by)
+    def table(self, name: str, *partition_by: str, cluster_by: tuple[str, ...] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), partition_by, cluster_by=cluster_by)
+
+    def versioned_table(self, name: str, key: str) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(name), key)
 
     def bundle(self, name: str, file_format: str = "parquet") -> Bundle:
         return Bundle(self.spark, self.path(name), file_format)

@@ -1,4 +1,4 @@
-"""Import the master workbooks and publish the store dimension."""
+"""Import the master and index workbooks and publish the store dimension."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators.stores import STORE_ATTRIBUTES, rejection
 from shelfindex.panel import Panel
-from shelfindex.sources import workbooks
+from shelfindex.sources import index_workbooks, workbooks
 from shelfindex.storage.scratch import cached, run_together
 from shelfindex.storage.warehouse import Warehouse
 
@@ -26,6 +26,15 @@ def import_product_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFram
     return _import("product_sheets", blocks, workbooks.product_rows, warehouse)
 
 
+def import_index_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Write and return every division's monthly levels in any number of workbooks of the official index."""
+
+    def conform(blocks: DataFrame) -> DataFrame:
+        return index_workbooks.levels(blocks).select("file_path", "month", "division", "role", "level")
+
+    return _import("index_levels", index_workbooks.read_blocks(files), conform, warehouse)
+
+
 def publish_store_dimension(panel: Panel, warehouse: Warehouse) -> DataFrame:
     """Write and return the store dimension, and report the master rows that it rejects."""
     verdicts = panel.labelled_stores().select("row_id", *STORE_KEY, rejection().alias("problem"))

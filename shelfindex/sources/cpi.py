@@ -38,15 +38,24 @@ def cpi_divisions(cpi_sheet: DataFrame, base_month: str) -> DataFrame:
     return levels.withColumns(figures)
 
 
-def _monthly_levels(cpi_sheet: DataFrame, divisions: Sequence[str]) -> DataFrame:
-    """Each readable ``month`` with the ``levels`` of these columns. A month's last row in the sheet is its revision."""
-    period = trimmed("periodo")
+def to_month(period: Column | str) -> Column:
+    """The month of a period as the sheet writes it; null if it is unreadable."""
+    period = trimmed(period)
     iso_date = F.coalesce(
         *(F.when(period.rlike(shape), F.regexp_replace(period, shape, iso)) for shape, iso in _PERIOD_FORMATS.items())
     )
-    cells = (column_named(name).cast("string") for name in divisions)
-    levels = F.array(*(to_number(F.translate(cell, ",", ".")) for cell in cells)).cast("array<double>")
-    rows = cpi_sheet.select(month_of(iso_date.try_cast("date")).alias("month"), "row_id", levels.alias("levels"))
+    return month_of(iso_date.try_cast("date"))
+
+
+def to_level(cell: Column | str) -> Column:
+    """A level, written with a decimal point or comma, as a number."""
+    return to_number(F.translate(cell, ",", "."))
+
+
+def _monthly_levels(cpi_sheet: DataFrame, divisions: Sequence[str]) -> DataFrame:
+    """Each readable ``month`` with the ``levels`` of these columns. A month's last row in the sheet is its revision."""
+    levels = F.array(*(to_level(column_named(name).cast("string")) for name in divisions)).cast("array<double>")
+    rows = cpi_sheet.select(to_month("periodo").alias("month"), "row_id", levels.alias("levels"))
     return keep_last(rows.dropna(subset="month"), ["month"], "row_id")
 
 

@@ -83,6 +83,7 @@ def _lines(blocks: DataFrame) -> DataFrame:
         .when(F.size("fields") > F.size("header"), "too_many_fields")
         .when(is_trailer(F.get("fields", 0)), "trailer")
     )
-    return evaluate_once(lines, fields=split_fields(F.col("line"), F.col("delimiter"))).withColumns(
-        {"line_no": F.col("first_line_no") + F.col("offset"), "problem": F.coalesce("problem", line_problem)}
-    )
+    line_no = F.expr("first_line_no + coalesce(get(line_offsets, offset), offset)")
+    lines = lines.withColumn("line_no", line_no).drop("line_offsets")
+    lines = evaluate_once(lines, fields=split_fields(F.col("line"), F.col("delimiter")))
+    return lines.withColumn("problem", F.coalesce("problem", line_problem))

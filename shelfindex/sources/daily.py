@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, STORE_KEY, evaluate_once
 from shelfindex.functions.delimited import containing, field_at, named, position_of
 from shelfindex.functions.text import base_name, parsed_store_key, to_barcode, to_number, without_zip_suffix
-from shelfindex.operators.lookups import broadcast_if_small, settle
-from shelfindex.operators.ordering import ordered_slices, with_rank
+from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.operators.ordering import ordered_slices, with_running_total
 from shelfindex.sources import csv_text, inbox, unpack
 from shelfindex.sources.catalog import OPTIONAL_COLUMNS
 from shelfindex.sources.csv_text import MEMBER_KEY
@@ -45,6 +45,11 @@ def archive_label(label: str | None = None) -> Column:
     return (without_zip_suffix(base_name("file_path")) if label is None else F.lit(label)).alias("label")
 
 
+def archive_key() -> Column:
+    """A digest of the archive's path, short enough to name the folder that holds its rows."""
+    return F.substring(F.sha2("file_path", 256), 1, 32).alias("archive")
+
+
 def archive_day() -> Column:
     """The day that an archive is named after, or null."""
     return F.try_to_date(archive_label(), "yyyy-MM-dd")
@@ -120,9 +125,15 @@ def dated_archives(archives: DataFrame) -> DataFrame:
     return dated.dropna(subset="fecha")
 
 
-def raw_price_rows(blocks: DataFrame, dated: DataFrame) -> DataFrame:
-    """The price lists of the ``dated`` archives with the columns of ``daily_prices``, but with origins for row ids."""
-    return _price_fields(blocks.join(broadcast_if_small(dated), "file_path"), *_OFFER_COLUMNS).select(
+def price_lists(blocks: DataFrame, dated: DataFrame) -> DataFrame:
+    """The price lists of the ``dated`` archives, each with its ``list_no`` within its archive, from 1."""
+    lists = csv_text.members(blocks).where(F.col("kind") == PRODUCTS).select(*MEMBER_KEY).join(dated, "file_path")
+    return lists.withColumn("list_no", F.row_number().over(Window.partitionBy("file_path").orderBy(*MEMBER_KEY)))
+
+
+def raw_price_rows(blocks: DataFrame, lists: DataFrame) -> DataFrame:
+    """The rows of some :func:`price_lists` with the columns of ``daily_prices``, but with origins for row ids."""
+    return _price_fields(blocks.join(broadcast_if_small(lists), MEMBER_KEY), *_OFFER_COLUMNS).select(
         "fecha",
         "received_at",
         *RAW_STORE_KEY,
@@ -131,17 +142,21 @@ def raw_price_rows(blocks: DataFrame, dated: DataFrame) -> DataFrame:
         "productos_precio_lista",
         *_OFFER_COLUMNS,
         *MEMBER_KEY,
+        "list_no",
         "line_no",
     )
 
 
-def with_row_ids(rows: DataFrame) -> DataFrame:
-    """Number stored :func:`raw_price_rows`. Within a day, ids follow arrival and then lines, so corrections prevail."""
-    order = ["received_at", *MEMBER_KEY]
-    lists = ordered_slices(rows.select("fecha", *order).distinct(), ["fecha", *order])
-    numbered = settle(with_rank(lists, "list_no", ["fecha"], order).select(*MEMBER_KEY, "list_no"))
-    row_id = "shiftleft(list_no, 32) + line_no AS row_id"
-    return rows.join(broadcast_if_small(numbered), MEMBER_KEY).selectExpr(row_id, *rows.columns)
+def with_row_ids(rows: DataFrame, archives: DataFrame) -> DataFrame:
+    """Number stored :func:`raw_price_rows`. Within a day, ids follow arrival and then lines, so corrections prevail.
+
+    ``archives`` has each archive's ``n_lists``. The ids are not stored, since a late archive shifts those of others.
+    """
+    order = ["received_at", "file_path"]
+    slices = ordered_slices(archives, ["fecha", *order])
+    placed = with_running_total(slices, "n_up_to", ["fecha"], order, F.col("n_lists"))
+    placed = broadcast_if_small(placed.selectExpr(*order, "n_up_to - n_lists AS n_before"), bounded_by=slices)
+    return rows.join(placed, order).selectExpr("shiftleft(n_before + list_no, 32) + line_no AS row_id", *rows.columns)
 
 
 def distinct_rows(rows: DataFrame, kind: str) -> DataFrame:

@@ -6,15 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfindex.columns import evaluate_once
+from shelfindex.errors import MissingInput
+from shelfindex.sources import feature_stream, inbox
+from shelfindex.storage.scratch import materialize
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_features(files: DataFrame, read_characters: int = feature_stream.READ_CHARACTERS) -> DataFrame:
+    """One row per feature of each FeatureCollection among ``files``, and one with a ``problem`` where it is damaged.
+
+    A file of any size is streamed, and its features are dealt out for other tasks to parse.
+    """
+    options = {"read_characters": read_characters}
+    features = inbox.decode(files, feature_stream.features, feature_stream.FEATURE_SCHEMA, **options)
+    return features.repartition(inbox.task_count(files), "file_path", "feature_id")
+
+
 def read_feature_collection(spark: SparkSession, path: str) -> DataFrame:
     """A FeatureCollection file as a ``province_shapes`` table: one row per feature, numbered from 1."""
-    collection = spark.read.json(path, schema="features array<string>", multiLine=True)
-    features = collection.select(F.posexplode("features").alias("position", "feature"))
-    return features.selectExpr("bigint(position + 1) AS feature_id", "feature")
+    features = materialize(read_features(inbox.read_file(spark, path)))
+    if damage := features.dropna(subset="problem").first():
+        raise MissingInput(f"{path} is not a readable FeatureCollection: {damage.detail}")
+    return features.select("feature_id", "feature")
 
 
 def rings(shapes: DataFrame) -> DataFrame:

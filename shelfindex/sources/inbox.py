@@ -5,14 +5,14 @@ from __future__ import annotations
 import io
 import sys
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import IO
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,9 +20,11 @@ from pyspark.sql.types import StructType
 from shelfindex.errors import MissingInput
 from shelfindex.sources.stored_file import StoredFile
 from shelfindex.storage import filesystem
-from shelfindex.storage.scratch import local_table
+from shelfindex.storage.scratch import local_table, materialize
 
 _FILES = "file_path string, arrived_at timestamp, content binary, location string"
+# What a folder holds; a folder inside it has no size.
+_ENTRIES = "file_path string, arrived_at timestamp, n_bytes bigint"
 _BYTES_PER_TASK = 128 * 1024 * 1024
 _READ_AHEAD_BYTES = 1024 * 1024
 _BATCH_BYTES = 16 * 1024 * 1024
@@ -45,17 +47,56 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark's own readers skip empty files and names that start with a dot or an underscore, and a cell
     holds 2 GB at most. So each file has a ``location`` instead of its ``content``, and a task streams
-    from there just the member that it needs.
+    from there just the member that it needs. Tasks list the folders, one level at a time, into stored tables.
     """
-    if not filesystem.exists(spark, folder):
-        raise MissingInput(f"the folder {folder} does not exist")
-    root = filesystem.qualified(spark, folder)
-    system, path = _locator(spark)(root)
-    listed = system.get_file_info(pyarrow.fs.FileSelector(path, recursive=True))
-    files = {info.path.removeprefix(path).lstrip("/"): info for info in listed if info.is_file}
-    rows = [{"file_path": name, "arrived_at": files[name].mtime, "location": f"{root}/{name}"} for name in files]
-    n_tasks = 1 + sum(info.size for info in files.values()) // _BYTES_PER_TASK
-    return local_table(spark, rows, _FILES).repartition(n_tasks, "file_path")
+    root, locate = _existing(spark, folder), _locator(spark)
+    arrow_type = to_arrow_schema(StructType.fromDDL(_ENTRIES))
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for prefix in (prefix for batch in batches for prefix in batch["prefix"].to_pylist()):
+            system, path = locate(f"{root}/{prefix}".removesuffix("/"))
+            entries = [
+                {"file_path": prefix + info.base_name, "arrived_at": info.mtime, "n_bytes": info.size}
+                for info in system.get_file_info(pyarrow.fs.FileSelector(path))
+                if info.type in (pyarrow.fs.FileType.File, pyarrow.fs.FileType.Directory)
+            ]
+            yield pa.RecordBatch.from_pylist(entries, arrow_type)
+
+    folders, n_folders = local_table(spark, [{"prefix": ""}], "prefix string"), 1
+    levels, n_files, n_bytes, n_cores = [], 0, 0, spark.sparkContext.defaultParallelism
+    while n_folders:
+        level = materialize(folders.repartition(min(n_folders, n_cores)).mapInArrow(list_folders, _ENTRIES))
+        n_folders, *found = level.agg(F.count_if(F.isnull("n_bytes")), F.count("n_bytes"), F.sum("n_bytes")).first()
+        n_files, n_bytes = n_files + found[0], n_bytes + (found[1] or 0)
+        levels.append(level.dropna(subset="n_bytes"))
+        folders = level.where("n_bytes IS NULL").selectExpr("file_path || '/' AS prefix")
+    location = F.concat(F.lit(f"{root}/"), "file_path").alias("location")
+    files = reduce(DataFrame.union, levels).select("file_path", "arrived_at", F.expr("binary(NULL) content"), location)
+    return files.repartition(max(1 + n_bytes // _BYTES_PER_TASK, min(n_files, n_cores)))
+
+
+def read_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file on storage, as a table like that of :func:`read_folder`."""
+    return local_table(spark, [{"file_path": path, "location": _existing(spark, path)}], _FILES)
+
+
+def rename_files(files: DataFrame, new_location: Column) -> None:
+    """Have tasks rename the files of :func:`read_folder`. A task that is run again skips what it has renamed."""
+    locate = _locator(files.sparkSession)
+
+    def rename(moves: Iterator[Row]) -> None:
+        for move in moves:
+            (system, path), (_, new_path) = map(locate, move)
+            if system.get_file_info(path).is_file:
+                system.move(path, new_path)
+
+    files.select("location", new_location).foreachPartition(rename)
+
+
+def _existing(spark: SparkSession, path: str) -> str:
+    if not filesystem.exists(spark, path):
+        raise MissingInput(f"{path} does not exist")
+    return filesystem.qualified(spark, path)
 
 
 def _locator(spark: SparkSession) -> Callable[[str], tuple[pyarrow.fs.FileSystem, str]]:
@@ -100,7 +141,7 @@ def task_count(files: DataFrame) -> int:
 def decode(files: DataFrame, decoder: Decoder, schema: str, batch_records: int = 256, **options: object) -> DataFrame:
     """The records that ``decoder(row, open_file, **options)`` yields for each row, after its ``file_path``."""
     # Ship the decoder's code with the tasks, so that executors need not have this package installed.
-    for code in (decoder, StoredFile):
+    for code in (decoder, StoredFile, *filter(callable, options.values())):
         cloudpickle.register_pickle_by_value(sys.modules[code.__module__])
     locate = _locator(files.sparkSession)
     record_type = StructType.fromDDL(f"file_path string, {schema}")

@@ -8,18 +8,20 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import lzma
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import IO
-from zipfile import BadZipFile, ZipFile
+from zipfile import BadZipFile, ZipExtFile, ZipFile, ZipInfo
 
-PART_SCHEMA = "part_name string, damage string, content binary, location string"
+PART_SCHEMA = "part_name string, damage string, content binary, location string, entry array<bigint>"
 BLOCK_SCHEMA = (
     "inner_name string, member_name string, status string, detail string, n_bytes bigint, sha256 string, "
-    "encoding string, header_line string, first_line_no bigint, text string"
+    "encoding string, header_line string, first_line_no bigint, line_offsets array<int>, text string"
 )
 BLOCK_BYTES = 1 << 20
 FIRST_DATA_LINE = 2
@@ -40,13 +42,21 @@ _DAMAGE = (
     zlib.error,
 )
 
+# What a ZIP's directory says of a member, and the header in front of its bytes: signature, flags and two lengths.
+_ENTRY_FIELDS = ("header_offset", "compress_type", "compress_size", "file_size", "CRC", "flag_bits")
+_LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s2xH18xHH", b"PK\x03\x04"
+_UTF8_NAME_FLAG, _ENCRYPTED_OR_PATCHED_FLAGS = 0x800, 0x61
+
 Opener = Callable[[], IO[bytes]]
+# Given the header line and a block's text, the offsets and the text of the lines to keep.
+LineSelection = Callable[[str, str], tuple[list[int], str | None]]
 
 
 def parts(file: dict, open_file: Opener, suffix: str, marker: str = "") -> Iterator[dict]:
     """The members of a ZIP whose name ends in ``suffix`` and has ``marker``, still packed; the last of equal names.
 
-    A part of an archive on storage is not copied: it keeps the archive's location.
+    A part of an archive on storage is not copied: it keeps the archive's location and its own ``entry`` in the
+    directory, so the task that gets it goes straight to its bytes.
     """
     try:
         archive = ZipFile(open_file())
@@ -55,7 +65,11 @@ def parts(file: dict, open_file: Opener, suffix: str, marker: str = "") -> Itera
         return
     for name in _names(archive, suffix, marker):
         try:
-            body = {"location": file["location"]} if file["content"] is None else {"content": archive.read(name)}
+            if file["content"] is None:
+                entry = array("q", (getattr(archive.getinfo(name), field) for field in _ENTRY_FIELDS))
+                body = {"location": file["location"], "entry": entry.tolist()}
+            else:
+                body = {"content": archive.read(name)}
         except _DAMAGE as error:
             body = {"damage": repr(error)}
         yield {"part_name": name, **body}
@@ -83,7 +97,9 @@ def inner_archive(part: dict, open_file: Opener, block_bytes: int, skipped: Sequ
         yield from _blocks(opener, record, block_bytes, skipped) if opener else [record]
 
 
-def gzipped_csv(part: dict, open_file: Opener, block_bytes: int, with_text: bool) -> Iterator[dict]:
+def gzipped_csv(
+    part: dict, open_file: Opener, block_bytes: int, with_text: bool, select: LineSelection | None = None
+) -> Iterator[dict]:
     """The blocks, or just the header, of a part that is a gzipped CSV file; one record if it is damaged."""
 
     def open_text() -> IO[bytes]:
@@ -98,7 +114,7 @@ def gzipped_csv(part: dict, open_file: Opener, block_bytes: int, with_text: bool
     except _DAMAGE as error:
         yield {**record, "status": BAD_GZIP, "detail": repr(error)}
         return
-    yield from _blocks(open_text, {**record, **facts}, block_bytes, skipped=() if with_text else ("",))
+    yield from _blocks(open_text, {**record, **facts}, block_bytes, () if with_text else ("",), select)
 
 
 def _inner_members(part: dict, open_file: Opener, with_digest: bool) -> Iterator[tuple[dict, Opener | None]]:
@@ -126,8 +142,19 @@ def _names(archive: ZipFile, suffix: str, marker: str = "") -> list[str]:
 
 
 def _open_part(part: dict, open_file: Opener) -> IO[bytes]:
-    is_inside_archive = part["content"] is None and part["part_name"]
-    return ZipFile(open_file()).open(part["part_name"]) if is_inside_archive else open_file()
+    stream, entry = open_file(), ZipInfo(part["part_name"])
+    if part["entry"] is None:
+        return stream
+    for field, value in zip(_ENTRY_FIELDS, part["entry"]):
+        setattr(entry, field, value)
+    stream.seek(entry.header_offset)
+    header = stream.read(struct.calcsize(_LOCAL_HEADER))
+    signature, flags, name_bytes, extra_bytes = struct.unpack(_LOCAL_HEADER, header)
+    name = ZipInfo(stream.read(name_bytes).decode("utf-8" if flags & _UTF8_NAME_FLAG else "cp437")).filename
+    if (signature, name) != (_LOCAL_SIGNATURE, entry.filename) or entry.flag_bits & _ENCRYPTED_OR_PATCHED_FLAGS:
+        raise BadZipFile(f"{entry.filename} is encrypted, or not where the directory says")
+    stream.seek(extra_bytes, io.SEEK_CUR)
+    return ZipExtFile(stream, "r", entry)
 
 
 def _whole_lines(stream: IO[bytes], block_bytes: int) -> Iterator[bytes]:
@@ -150,8 +177,10 @@ def _examine(opener: Opener, with_digest: bool) -> dict:
     return {"status": OK, "n_bytes": n_bytes, "sha256": digest and digest.hexdigest(), "encoding": encoding}
 
 
-def _blocks(opener: Opener, member: dict, block_bytes: int, skipped: Sequence[str]) -> Iterator[dict]:
-    """The data lines in blocks that each carry the header. A file without any gives one block without text."""
+def _blocks(
+    opener: Opener, member: dict, block_bytes: int, skipped: Sequence[str], select: LineSelection | None = None
+) -> Iterator[dict]:
+    """The data lines, or the selected ones, in blocks that each carry the header. Only the first may lack text."""
 
     def as_text(lines: bytes) -> str:
         return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(member["encoding"])
@@ -161,7 +190,10 @@ def _blocks(opener: Opener, member: dict, block_bytes: int, skipped: Sequence[st
         line_no, is_skipped = FIRST_DATA_LINE, any(fragment in header_line.lower() for fragment in skipped)
         for block in () if is_skipped else _whole_lines(stream, block_bytes):
             text = as_text(block)
-            yield {**member, "header_line": header_line, "first_line_no": line_no, "text": text}
+            offsets, kept = select(header_line, text) if select else (None, text)
+            if kept is not None or line_no == FIRST_DATA_LINE:
+                lines = {"first_line_no": line_no, "line_offsets": offsets, "text": kept}
+                yield {**member, "header_line": header_line, **lines}
             line_no += text.count("\n") + 1
     if line_no == FIRST_DATA_LINE:
         yield {**member, "header_line": header_line}

@@ -14,20 +14,27 @@ from shelfindex.functions.text import base_name, parsed_store_key
 from shelfindex.operators import cells
 from shelfindex.operators.cleaning import with_barcode
 from shelfindex.sources import csv_text, inbox, unpack
+from shelfindex.sources.line_selection import BarcodeSelection
 
 FOLDER = "semestrales/"
-_BARCODE_COLUMN = containing("id_producto", "productos_ean")
+_BARCODE_NAMES = ("id_producto", "productos_ean")
+_BARCODE_COLUMN = containing(*_BARCODE_NAMES)
 
 
-def read_blocks(files: DataFrame, block_bytes: int = unpack.BLOCK_BYTES, with_text: bool = True) -> DataFrame:
+def read_blocks(
+    files: DataFrame, barcodes: Collection[str] = (), block_bytes: int = unpack.BLOCK_BYTES, with_text: bool = True
+) -> DataFrame:
     """The text blocks of the wide files among ``files``, with the day of each column in ``dates``.
 
+    ``barcodes`` limits the products; empty means all. The task that inflates a file drops the other products'
+    lines, so they are neither sent to the JVM nor shuffled. The lines that stay keep their numbers.
     If a header repeats a day, its first column counts. Without ``with_text`` files are only checked.
     """
     candidates = files.where(F.col("file_path").endswith(".csv.gz") | F.col("file_path").endswith(".zip"))
     parts = inbox.decode(candidates, unpack.gzipped_parts, unpack.PART_SCHEMA)
-    n_tasks = inbox.task_count(files)
-    blocks = csv_text.text_blocks(parts, n_tasks, unpack.gzipped_csv, block_bytes=block_bytes, with_text=with_text)
+    select = BarcodeSelection(barcodes, _BARCODE_NAMES) if barcodes else None
+    options = {"block_bytes": block_bytes, "with_text": with_text, "select": select}
+    blocks = csv_text.text_blocks(parts, inbox.task_count(files), unpack.gzipped_csv, **options)
     blocks = evaluate_once(blocks, all_dates=column_dates("header"))
     first_dates = F.transform(
         "all_dates", lambda day, index: F.when(F.array_position("all_dates", day) == index + 1, day)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import RAW_STORE_KEY, evaluate_once
@@ -17,9 +17,6 @@ from shelfindex.operators.products import PRODUCT_ATTRIBUTES
 from shelfindex.sources import inbox, xlsx
 from shelfindex.storage.scratch import materialize
 
-# Spreadsheets store a date as the number of days since this one.
-_DAY_ZERO = "1899-12-30"
-
 
 @dataclass(frozen=True)
 class MasterSheet:
@@ -53,16 +50,6 @@ PRODUCT_SHEET = MasterSheet(
     {"ean": containing("ean", "id_producto"), **{name: named(name) for name in PRODUCT_ATTRIBUTES.values()}},
     required=["ean"],
 )
-CPI_SHEET = MasterSheet(
-    "IPC.xlsx",
-    {
-        "periodo": containing("fecha", "period", "mes"),
-        "nivel_general": lambda name: name.contains("nivel") & name.contains("general"),
-        "alimentos": containing("alimento"),
-        "transporte": containing("transporte"),
-    },
-    required=["nivel_general"],
-)
 
 
 def read_blocks(files: DataFrame, rows_per_block: int = xlsx.ROWS_PER_BLOCK) -> DataFrame:
@@ -134,27 +121,17 @@ def product_rows(blocks: DataFrame) -> DataFrame:
 
 
 def as_input_table(blocks: DataFrame, files: DataFrame, sheet: MasterSheet) -> DataFrame:
-    """All workbooks of one kind as one ``store_master``, ``product_master`` or ``cpi_sheet`` table.
+    """All workbooks of one kind as one ``store_master`` or ``product_master`` table.
 
-    Row ids make the latest delivery prevail: its ids are the smallest in the masters, which keep a
-    key's first row, and the greatest in the index sheet, which keeps a month's last.
+    The masters keep a key's first row, so the latest delivery gets the smallest row ids and prevails.
     """
     deliveries = settle(sheet.among(files).select("file_path", "arrived_at"))
     rows = _text_rows(blocks.join(broadcast_if_small(deliveries), "file_path"), sheet)
     order = [F.desc("arrived_at"), F.asc("file_path"), "row_no"]
-    if sheet is CPI_SHEET:
-        rows, order = rows.withColumn("periodo", _period()), [F.asc("arrived_at"), F.desc("file_path"), "row_no"]
     rows = materialize(rows.select("arrived_at", "file_path", "row_no", *sheet.columns))
     return with_rank(ordered_slices(rows, order), "row_id", [], order).select("row_id", *sheet.columns)
 
 
-def _period() -> Column:
-    """Without a date header the first column is the date, and a date cell is stored as a day number."""
-    period = field_at(F.coalesce("periodo_at", F.lit(1)))
-    stored_date = F.date_add(F.lit(_DAY_ZERO), F.substring(period, 1, 5).cast("int")).cast("string")
-    return F.when(period.rlike(r"^[0-9]{5}(\.[0-9]+)?\z"), stored_date).otherwise(period)
-
-
 def _text_rows(blocks: DataFrame, master: MasterSheet) -> DataFrame:
     rows = blocks.select("*", F.inline("rows")).where("row_no > 1")
     return rows.withColumns({name: field_at(f"{name}_at") for name in master.columns})

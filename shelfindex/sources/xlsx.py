@@ -15,7 +15,7 @@ from zipfile import BadZipFile, ZipFile
 
 BLOCK_SCHEMA = (
     "problem string, detail string, sheet_no bigint, sheet_name string, first_row map<bigint, string>, block_no int, "
-    "rows array<struct<row_no: bigint, fields: map<bigint, string>>>"
+    "rows array<struct<row_no: bigint, fields: map<bigint, string>, numeric: array<bigint>>>"
 )
 ROWS_PER_BLOCK = 1_000
 
@@ -24,7 +24,7 @@ _DAMAGE = (BadZipFile, EOFError, LookupError, OSError, ParseError, RuntimeError,
 # Column letters and row number, each optional and no longer than a bigint allows.
 _ADDRESS = re.compile("([A-Z]{0,13})([0-9]{0,18})")
 
-SheetRow = tuple[int, list[tuple[int, str]]]
+SheetRow = tuple[int, list[tuple[int, str]], list[int]]
 
 
 def workbook(file: dict, open_file: Callable[[], IO[bytes]], rows_per_block: int) -> Iterator[dict]:
@@ -47,7 +47,7 @@ def _compressed_blocks(rows: Iterator[SheetRow], rows_per_block: int) -> tuple[l
     """The cells of row 1, and all rows in blocks."""
     first_row, blocks = [], []
     while (block := list(islice(rows, rows_per_block))) or not blocks:
-        first_row = dict(block).get(1, first_row)
+        first_row = {row_no: texts for row_no, texts, _ in block}.get(1, first_row)
         blocks.append(zlib.compress(marshal.dumps(block), 1))
     return first_row, blocks
 
@@ -64,16 +64,21 @@ def _sheets(package: ZipFile) -> Iterator[tuple[str, Iterator[SheetRow]]]:
 
 
 def _rows(package: ZipFile, part: str, shared_strings: list[str]) -> Iterator[SheetRow]:
-    """Each row's number and its texts by column number. A row or cell without an address follows the one before it."""
+    """Each row's number, its texts by column number, and the columns whose cells are numbers rather than text.
+
+    A row or cell without an address follows the one before it.
+    """
     row_no = 0
     for row in _elements(package, part, "row"):
-        row_no, column_no, texts = int(_address(row)[2] or row_no + 1), 0, {}
+        row_no, column_no, texts, numeric = int(_address(row)[2] or row_no + 1), 0, {}, []
         for cell in row:
             column_no = _column_number(_address(cell)[1]) or column_no + 1
             if text := _cell_text(cell, shared_strings):
                 texts[column_no] = text
+                if cell.get("t", "n") == "n":
+                    numeric.append(column_no)
         if texts:
-            yield row_no, sorted(texts.items())
+            yield row_no, sorted(texts.items()), numeric
 
 
 def _cell_text(cell: Element, shared_strings: list[str]) -> str | None:

@@ -1,7 +1,7 @@
-"""Load daily archives into tables organised by day (``label``).
+"""Load daily archives into tables organised by day (``label``) and ``archive``.
 
 ``archives`` are rows of ``inbox_files``: one archive, a folder of them, or a batch of a stream.
-Loading an archive again replaces its rows and leaves those of the day's other archives.
+Loading an archive again replaces its own folder, and neither reads nor writes the rows of any other.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import broadcast_if_small, is_among
+from shelfindex.operators.lookups import broadcast_if_small, is_among, settle
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
@@ -29,7 +29,7 @@ JOB = "daily_archive"
 
 def daily_table(warehouse: Warehouse, name: str) -> StoredTable:
     """One of ``prices``, ``enriched_prices``, ``broken`` and ``raw_<kind>``."""
-    return warehouse.table(f"daily/{name}", "label")
+    return warehouse.table(f"daily/{name}", "label", "archive", cluster_by=("file_path",))
 
 
 def route_members(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -49,7 +49,7 @@ def load_directories(archives: DataFrame, warehouse: Warehouse) -> KeyedBundles:
     """Rebuild the distinct ``stores`` and ``merchants`` of the archives' days, from all archives loaded for them."""
     kinds = [daily.STORES, daily.MERCHANTS]
     with cached(daily.read_blocks(archives, with_prices=False).where(F.col("kind").isin(kinds))) as blocks:
-        labels = _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, kinds))
+        labels = _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, kinds)).select("label")
     directories = warehouse.bundles("directories", "label")
     rows = {kind: daily_table(warehouse, f"raw_{kind}").read(labels) for kind in kinds}
     directories.write({kind: daily.distinct_rows(rows[kind], kind) for kind in kinds}, labels)
@@ -75,8 +75,7 @@ def process_archives(panel: Panel, warehouse: Warehouse, archives: DataFrame, la
             "broken": daily.broken_archives(blocks),
             **_raw_tables(blocks, [daily.STORES, daily.MERCHANTS]),
         }
-        labels = _replace_archives(warehouse, loaded, tables)
-        enriched = daily_table(warehouse, "enriched_prices").read(labels)
+        enriched = daily_table(warehouse, "enriched_prices").read(_replace_archives(warehouse, loaded, tables))
         figures = materialize(_archive_figures(loaded, blocks, enriched))
         run.outputs = [daily_table(warehouse, name).path for name in tables]
         failed = figures.where(F.col("status") == FAILED).selectExpr("file_path AS subject")
@@ -108,17 +107,14 @@ def _raw_tables(blocks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]
 
 
 def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Swap the rows of the ``loaded`` archives in each named table, and return the labels touched."""
-    labels = loaded.select("label")
-
-    def replace(table: StoredTable, rows: DataFrame) -> None:
-        if table.exists():
-            rows = rows.unionByName(table.read(labels).where(~is_among("file_path", loaded)))
-        table.replace_partitions(rows, labels)
-
-    writes = (partial(replace, daily_table(warehouse, name), rows) for name, rows in tables.items())
+    """Swap the rows of the ``loaded`` archives in each named table, and return those archives' partitions."""
+    partitions = settle(loaded.select("label", daily.archive_key()))
+    writes = (
+        partial(daily_table(warehouse, name).replace_partitions, rows.select("*", daily.archive_key()), partitions)
+        for name, rows in tables.items()
+    )
     run_together(warehouse.spark, writes)
-    return labels
+    return partitions
 
 
 def _archive_figures(loaded: DataFrame, blocks: DataFrame, enriched: DataFrame) -> DataFrame:

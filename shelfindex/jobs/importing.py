@@ -2,76 +2,103 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfindex.operators import scale
-from shelfindex.operators.lookups import broadcast_if_small, distinct_values, settle
+from shelfindex.operators import cleaning, scale
+from shelfindex.operators.lookups import settle
 from shelfindex.panel import Panel
-from shelfindex.sources import csv_text, daily, geojson, inbox, wide, workbooks
+from shelfindex.sources import csv_text, daily, geojson, inbox, index_workbooks, wide, workbooks
 from shelfindex.sources.catalog import SCHEMAS
-from shelfindex.storage.scratch import cached, materialize
+from shelfindex.storage.scratch import cached
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
 
 JOB = "import"
-_PARTITIONS = {"price_lines": ["file_id"], "price_files": ["file_id"], "daily_prices": ["fecha"]}
-_SHEETS = {
-    "store_master": workbooks.STORE_SHEET,
-    "product_master": workbooks.PRODUCT_SHEET,
-    "cpi_sheet": workbooks.CPI_SHEET,
+# One row per imported daily archive, from which the rows of the feed get their ids.
+_ARCHIVES = "daily_archives"
+_BY_ARCHIVE = ["fecha", "archive"]
+_PARTITIONS = {
+    "price_lines": ["file_id"],
+    "price_files": ["file_id"],
+    "daily_prices": _BY_ARCHIVE,
+    _ARCHIVES: _BY_ARCHIVE,
 }
+_CLUSTERS = {"price_lines": ("product_id",), "daily_prices": ("file_path",)}
+_MASTERS = {"store_master": workbooks.STORE_SHEET, "product_master": workbooks.PRODUCT_SHEET}
 
 
 def imported_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The input tables that have been imported, for :meth:`Panel.replacing`."""
-    tables = {name: _input_table(warehouse, name) for name in SCHEMAS}
-    return {name: table.read() for name, table in tables.items() if table.exists()}
+    stored = {name: _input_table(warehouse, name) for name in (*SCHEMAS, _ARCHIVES)}
+    tables = {name: table.read() for name, table in stored.items() if table.exists()}
+    feed, archives = tables.pop("daily_prices", None), tables.pop(_ARCHIVES, None)
+    return tables if archives is None else {**tables, "daily_prices": daily.with_row_ids(feed, archives)}
 
 
 def import_prices(panel: Panel, warehouse: Warehouse, source: str = wide.FOLDER) -> None:
-    """Add the inbox's wide files at ``source`` to ``price_lines`` and ``price_files``, replacing earlier imports.
-
-    Lines are partitioned by file, so a job on one month or period reads nothing else. They are
-    written before the listing, without which no job sees them. The listing stores each file's price
-    ``factor``, which spares every later job a scan.
-    """
+    """Add the inbox's wide files at ``source`` to ``price_lines`` and ``price_files``, replacing earlier imports."""
     files = panel.tables["inbox_files"].where(inbox.at(source))
-    lines, listing = _input_table(warehouse, "price_lines"), _input_table(warehouse, "price_files")
     with warehouse.run_log.running(JOB, [source]) as run, cached(wide.read_blocks(files)) as blocks:
         listed = settle(wide.as_price_files(blocks, files))
-        lines.replace_partitions(wide.as_price_lines(blocks), listed.select("file_id"))
-        imported = panel.replacing(price_lines=lines.read(listed.select("file_id")), price_files=listed)
-        listing.replace_partitions(scale.with_factor(listed, imported.anchor_prices(), panel.method))
+        import_price_tables(panel.with_prices(wide.as_price_lines(blocks), listed), warehouse)
         warehouse.report_problems("wide_files", csv_text.skipped_members(blocks))
-        run.outputs = [lines.path, listing.path]
+        run.outputs = [_input_table(warehouse, name).path for name in ("price_lines", "price_files")]
+
+
+def import_price_tables(panel: Panel, warehouse: Warehouse) -> Panel:
+    """Store the panel's price files so that later jobs read little of them; returns the panel over all imports.
+
+    Lines are partitioned by file, so a job on one month or period reads nothing else. They get their normalised
+    barcode and are kept in its order, so a basket job skips the pages of all other products. They are written
+    before the listing, without which no job sees them. The listing stores each file's price ``factor``.
+    """
+    lines, listing = _input_table(warehouse, "price_lines"), _input_table(warehouse, "price_files")
+    origin = {name: F.lit(None).cast("string") for name in ("file_path", "member_name")}
+    listed = panel.tables["price_files"].drop("factor")
+    listed = listed if "file_path" in listed.columns else listed.withColumns(origin)
+    lines.replace_partitions(cleaning.with_barcode(panel.tables["price_lines"]), listed.select("file_id"))
+    imported = panel.with_prices(lines.read(listed.select("file_id")), listed)
+    listing.replace_partitions(scale.with_factor(listed, imported.anchor_prices(), panel.method))
+    return panel.with_prices(lines.read(), listing.read())
 
 
 def import_daily_feed(files: DataFrame, warehouse: Warehouse, source: str = daily.FOLDER) -> None:
-    """Replace the rows of the archives at ``source`` in ``daily_prices``. Other archives' rows stay, in their order."""
-    archives, table = files.where(inbox.at(source)), _input_table(warehouse, "daily_prices")
+    """Replace the rows of the archives at ``source`` in ``daily_prices``. No other archive's files are touched."""
+    archives = files.where(inbox.at(source))
     undated = archives.where(daily.archive_day().isNull()).selectExpr("file_path", "'not_named_after_a_day' AS problem")
     with warehouse.run_log.running(JOB, [source]) as run, cached(daily.read_blocks(archives)) as blocks:
         dated = settle(daily.dated_archives(archives))
-        rows, days = daily.raw_price_rows(blocks, dated), distinct_values(dated, "fecha")
-        if table.exists():
-            others = table.read(days).join(broadcast_if_small(dated), "file_path", "left_anti")
-            rows = rows.unionByName(others.drop("row_id"))
-        table.replace_partitions(daily.with_row_ids(materialize(rows)), days)
+        lists, partitions = settle(daily.price_lists(blocks, dated)), dated.select("fecha", daily.archive_key())
+        sizes = lists.groupBy(*dated.columns).agg(F.count("*").alias("n_lists"))
+        tables = {"daily_prices": daily.raw_price_rows(blocks, lists), _ARCHIVES: sizes}
+        for name, rows in tables.items():
+            _input_table(warehouse, name).replace_partitions(rows.select("*", daily.archive_key()), partitions)
         skipped = csv_text.skipped_members(blocks).unionByName(undated, allowMissingColumns=True)
         warehouse.report_problems("daily_files", skipped)
-        run.outputs = [table.path]
+        run.outputs = [_input_table(warehouse, name).path for name in tables]
 
 
 def import_sheets(files: DataFrame, warehouse: Warehouse) -> list[str]:
     """Replace each master and the official index for which a usable workbook was delivered; returns their names."""
     imported = []
-    for name, sheet in _SHEETS.items():
-        with cached(workbooks.master_blocks(files, sheet)) as blocks:
+
+    def load(name: str, blocks: DataFrame, as_table: Callable[[DataFrame], DataFrame]) -> None:
+        with cached(blocks):
             warehouse.report_problems(name, workbooks.problems(blocks))
             usable = blocks.where("problem IS NULL")
             if not usable.isEmpty():
-                _input_table(warehouse, name).overwrite(workbooks.as_input_table(usable, files, sheet))
+                _input_table(warehouse, name).overwrite(as_table(usable))
                 imported.append(name)
+
+    for name, sheet in _MASTERS.items():
+        load(name, workbooks.master_blocks(files, sheet), partial(workbooks.as_input_table, files=files, sheet=sheet))
+    indices = index_workbooks.among(files)
+    blocks = index_workbooks.read_blocks(indices, needs_headline=True)
+    load("cpi_sheet", blocks, lambda usable: index_workbooks.as_input_table(index_workbooks.levels(usable), indices))
     return imported
 
 
@@ -81,4 +108,4 @@ def import_shapes(warehouse: Warehouse, path: str) -> None:
 
 
 def _input_table(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(f"inputs/{name}", *_PARTITIONS.get(name, []))
+    return warehouse.table(f"inputs/{name}", *_PARTITIONS.get(name, []), cluster_by=_CLUSTERS.get(name, ()))

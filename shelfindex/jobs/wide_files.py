@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 
 from shelfindex.jobs.stored_baskets import store_baskets
 from shelfindex.operators.cleaning import with_barcode
-from shelfindex.operators.lookups import settle
+from shelfindex.operators.lookups import definition_rows, settle
 from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, wide
 from shelfindex.storage.scratch import cached, materialize, run_together
-from shelfindex.storage.tables import StoredTable
+from shelfindex.storage.versioned import VersionedTable
 from shelfindex.storage.warehouse import Warehouse
 
 
 def basket_panel(panel: Panel, warehouse: Warehouse, files: DataFrame) -> Panel:
-    """The panel with its prices taken from rows of ``inbox_files``. Only basket products are kept.
+    """The panel with its prices taken from rows of ``inbox_files``. Only basket lines leave the reader.
 
     Files that cannot be used are reported as the problems ``wide_files``.
     """
-    with cached(wide.read_blocks(files)) as blocks:
-        basket_lines = with_barcode(wide.as_price_lines(blocks)).where(panel.in_basket).drop("product_id")
+    barcodes = [product.product_id for product in definition_rows(panel.basket)]
+    with cached(wide.read_blocks(files, barcodes)) as blocks:
+        basket_lines = with_barcode(wide.as_price_lines(blocks)).where(panel.in_basket)
         lines, listing, _ = run_together(
             panel.spark,
             [
@@ -29,11 +30,11 @@ def basket_panel(panel: Panel, warehouse: Warehouse, files: DataFrame) -> Panel:
                 lambda: warehouse.report_problems("wide_files", csv_text.skipped_members(blocks)),
             ],
         )
-    return panel.replacing(price_lines=lines, price_files=listing)
+    return panel.with_prices(lines, listing)
 
 
-def value_files(panel: Panel, warehouse: Warehouse, files: DataFrame) -> StoredTable:
+def value_files(panel: Panel, warehouse: Warehouse, files: DataFrame) -> VersionedTable:
     """Replace the files' months in the basket table, and publish each file's unit in ``price_factors``."""
     delivered = basket_panel(panel, warehouse, files)
-    warehouse.publish("price_factors", delivered.layouts.select("file_path", "member_name", "factor").distinct())
+    warehouse.publish("price_factors", delivered.basket_layouts.select("file_path", "member_name", "factor").distinct())
     return store_baskets(delivered, warehouse)

@@ -28,9 +28,14 @@ _FITS_HEADER = "coalesce(array_size(precios), 0) <= n_columns"
 
 
 def with_barcode(price_lines: DataFrame) -> DataFrame:
-    """Add ``product_id``. It comes first because most jobs drop most lines by it."""
+    """Add ``product_id``, unless the lines were stored with it. Most jobs first drop most lines by it."""
     require_columns(price_lines, [*RAW_STORE_KEY, "id_producto"], "price_lines")
-    return evaluate_once(price_lines, product_id=to_barcode("id_producto"))
+    return price_lines if has_barcode(price_lines) else evaluate_once(price_lines, product_id=to_barcode("id_producto"))
+
+
+def has_barcode(price_lines: DataFrame) -> bool:
+    """Whether a job has stored these lines with their normalised barcode, as an import does."""
+    return "product_id" in price_lines.columns
 
 
 def unpivot_prices(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -16,6 +18,8 @@ BROADCAST_LIMIT_SETTING = "spark.shelfindex.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 MAX_LOCAL_ROWS = 50_000
 MAX_LITERAL_KEYS = 500
+# Spark hands Parquet a longer list as one test, for which pages are only skipped outside the list's whole range.
+_KEYS_PER_PAGE_TEST = 10
 
 
 def broadcast_if_small(table: DataFrame, bounded_by: DataFrame | None = None) -> DataFrame:
@@ -50,10 +54,11 @@ def settle(summary: DataFrame) -> DataFrame:
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
-def is_among(name: str, table: DataFrame) -> Column:
+def is_among(name: str, table: DataFrame, is_clustered: bool = False) -> Column:
     """Whether the row's column ``name`` has a value that ``table`` has in that column; false for null.
 
-    A few values become a plain filter, which can reach the scan; many become a join.
+    A few values become a plain filter, which can reach the scan; many become a join. If the rows are stored
+    in order of the column, ``is_clustered`` has the scan skip the pages between the values too.
     """
     value = F.col(name)
     keys = table.select(value).dropna()
@@ -61,7 +66,28 @@ def is_among(name: str, table: DataFrame) -> Column:
     if len(head) > MAX_LITERAL_KEYS:
         # Negating a bare IN would make a null-aware join, which Spark broadcasts whatever its size.
         return is_true(value.isin(keys))
-    return value.isNotNull() & value.isin([row[0] for row in head])
+    values, step = [row[0] for row in head], _KEYS_PER_PAGE_TEST if is_clustered else len(head) + 1
+    tests = (value.isin(values[first : first + step]) for first in range(0, max(len(values), 1), step))
+    return value.isNotNull() & reduce(or_, tests)
+
+
+def in_partitions(rows: DataFrame, name: str, table: DataFrame) -> DataFrame:
+    """The rows whose partition column ``name`` has a value that ``table`` has; other partitions are not read.
+
+    The values are never collected. Spark prunes the scan with the join's own broadcast, but only if a filter on
+    a stored table feeds that join. Beyond the broadcast limit, some millions of values, all partitions are read.
+    """
+    wanted = materialize(table.select(name, F.lit(1).alias("wanted"))).where("wanted = 1")
+    return rows.join(broadcast_if_small(wanted), name, "left_semi").select(*rows.columns)
+
+
+def with_ids(rows: DataFrame, name: str, table: DataFrame) -> DataFrame:
+    """The rows whose integer ``name`` is in ``table``. A bounded list goes into the scan; a longer one is joined."""
+    ids = table.select(name).dropna()
+    head = ids.take(MAX_LOCAL_ROWS + 1)
+    if len(head) > MAX_LOCAL_ROWS:
+        return rows.join(broadcast_if_small(ids), name, "left_semi").select(*rows.columns)
+    return rows.where(f"{name} IN ({', '.join(str(row[0]) for row in head) or 'NULL'})")
 
 
 def definition_rows(definitions: DataFrame) -> list[Row]:

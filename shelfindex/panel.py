@@ -13,7 +13,7 @@ from shelfindex.columns import STORE_KEY
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators import baskets, cleaning, feed, prices, rollups, scale, stores
 from shelfindex.operators.layouts import file_headers, month_layouts
-from shelfindex.operators.lookups import broadcast_if_small, distinct_values, is_among, settle
+from shelfindex.operators.lookups import broadcast_if_small, distinct_values, in_partitions, is_among, settle, with_ids
 from shelfindex.operators.products import product_dimension
 from shelfindex.sources.catalog import Catalog
 from shelfindex.storage.scratch import materialize
@@ -23,8 +23,9 @@ from shelfindex.storage.scratch import materialize
 class Panel:
     """The price panel: which store asked what for which product, and the baskets that follow.
 
-    Price lines are scanned once for the prices and, unless they were imported, once for their units.
-    A panel remembers the units and the basket's monthly prices, so open a new one for changed inputs.
+    Basket analyses scan the price lines once, and of imported lines only the pages with basket products.
+    Analyses of all products first need one more scan for the units, unless the lines were imported.
+    A panel remembers the units and the basket's lines and prices, so open a new one for changed inputs.
     """
 
     tables: Catalog
@@ -43,15 +44,24 @@ class Panel:
         """The same panel with some input tables swapped."""
         return Panel(self.tables.replacing(**tables), self.method)
 
-    def of_files(self, files: DataFrame) -> Panel:
-        """The panel as if only these rows of ``price_files`` existed.
+    def with_prices(self, price_lines: DataFrame, price_files: DataFrame) -> Panel:
+        """The same panel over other price files. The definitions that it has read already are not read again."""
+        panel = self.replacing(price_lines=price_lines, price_files=price_files)
+        vars(panel).update({name: value for name, value in vars(self).items() if name in ("basket", "is_excluded")})
+        return panel
 
-        All their ids go into the scan's filter, so that other files' lines are skipped however many are chosen.
-        """
+    def of_files(self, files: DataFrame) -> Panel:
+        """The panel as if only these rows of ``price_files`` existed. The scan skips the other files' lines."""
+        lines = self.tables["price_lines"]
+        if self.is_imported:
+            return self.with_prices(in_partitions(lines, "file_id", files), files)
         listing = settle(files)
-        file_ids = ", ".join(str(file_id) for (file_id,) in listing.select("file_id").collect())
-        lines = self.tables["price_lines"].where(f"file_id IN ({file_ids or 'NULL'})")
-        return self.replacing(price_files=listing, price_lines=lines)
+        return self.with_prices(with_ids(lines, "file_id", listing), listing)
+
+    @cached_property
+    def is_imported(self) -> bool:
+        """Whether the price lines were stored by a job, which keeps them by file and in order of their barcode."""
+        return "price_lines" in self.tables and cleaning.has_barcode(self.tables["price_lines"])
 
     # Definitions and dimensions
 
@@ -63,7 +73,12 @@ class Panel:
     @cached_property
     def in_basket(self) -> Column:
         """Whether the row's ``product_id`` is a basket product."""
-        return is_among("product_id", self.basket)
+        return is_among("product_id", self.basket, is_clustered=self.is_imported)
+
+    @cached_property
+    def is_anchor(self) -> Column:
+        """Whether the row's ``product_id`` is one of the staples that reveal a price unit."""
+        return is_among("product_id", self.basket.where("is_anchor"), is_clustered=self.is_imported)
 
     @cached_property
     def is_excluded(self) -> Column:
@@ -122,17 +137,31 @@ class Panel:
         """The file listing with the day that each column prices."""
         return file_headers(self.tables["price_files"])
 
-    def anchor_prices(self) -> DataFrame:
-        """The supermarkets' raw prices of the staples that reveal a file's price unit."""
-        anchor_lines = self.lines.where(is_among("product_id", self.basket.where("is_anchor")))
+    @cached_property
+    def basket_lines(self) -> DataFrame:
+        """The lines of basket products. Unless the scan can skip all others, they are stored on first use."""
+        lines = self.lines.where(self.in_basket)
+        return lines if self.is_imported else materialize(lines.drop("id_producto"))
+
+    def anchor_prices(self, lines: DataFrame | None = None) -> DataFrame:
+        """The supermarkets' raw prices of the staples that reveal a file's price unit, by default in all lines."""
+        anchor_lines = (self.lines if lines is None else lines).where(self.is_anchor)
         return cleaning.unpivot_prices(anchor_lines, self.headers).where(~self.is_excluded)
 
     @cached_property
     def layouts(self) -> DataFrame:
         """The files' layouts with their price ``factor``, which is detected on first use unless the listing has it."""
+        return self._layouts(self.lines)
+
+    @cached_property
+    def basket_layouts(self) -> DataFrame:
+        """The same :attr:`layouts`, from the basket's lines alone; every anchor is a basket product."""
+        return self._layouts(self.basket_lines)
+
+    def _layouts(self, lines: DataFrame) -> DataFrame:
         layouts = month_layouts(self.headers)
         if "factor" not in layouts.columns:
-            layouts = scale.with_factor(layouts, self.anchor_prices(), self.method)
+            layouts = scale.with_factor(layouts, self.anchor_prices(lines), self.method)
         return settle(layouts)
 
     def months(self) -> list[str]:
@@ -141,12 +170,13 @@ class Panel:
 
     def clean_lines(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
         """The clean prices in their wide form; see :func:`~shelfindex.operators.cleaning.clean_lines`."""
-        lines = self.lines.where(self.in_basket) if basket_only else self.lines
-        return self.accepted(cleaning.clean_lines(lines, self.layouts, self.is_excluded, self.method, by))
+        lines, layouts = (self.basket_lines, self.basket_layouts) if basket_only else (self.lines, self.layouts)
+        return self.accepted(cleaning.clean_lines(lines, layouts, self.is_excluded, self.method, by))
 
     def clean_prices(self, basket_only: bool = False) -> DataFrame:
         """One price in pesos per file, store, product and day."""
-        return cleaning.clean_prices(self.clean_lines(basket_only), self.layouts)
+        layouts = self.basket_layouts if basket_only else self.layouts
+        return cleaning.clean_prices(self.clean_lines(basket_only), layouts)
 
     def monthly_prices(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
         """Monthly mean prices. Files that differ in the columns ``by`` of their listing are kept apart."""

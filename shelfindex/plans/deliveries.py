@@ -6,8 +6,9 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfindex.jobs import daily_archives, masters, wide_files
+from shelfindex.jobs import daily_archives, importing, masters, wide_files
 from shelfindex.operators import series
+from shelfindex.operators.lookups import definition_rows
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, daily, inbox, listing, wide, workbooks
@@ -37,7 +38,7 @@ def route_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_daily_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price lists of all daily archives, loaded into one typed table."""
     table = daily_archives.load_products(_files(spark, data_dir, daily.FOLDER), Warehouse.fresh(spark, "daily-prices"))
-    return table.read().drop("label").withColumnRenamed("wording", "description")
+    return table.read().drop("label", "archive").withColumnRenamed("wording", "description")
 
 
 def ingest_daily_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +51,13 @@ def ingest_daily_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     return _directories(spark, data_dir).table(daily.MERCHANTS).read()
 
 
+def imported_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily archives imported one folder each, and read back as a feed whose row ids follow their arrival."""
+    warehouse = Warehouse.fresh(spark, "daily-feed")
+    importing.import_daily_feed(_files(spark, data_dir), warehouse)
+    return importing.imported_tables(warehouse)["daily_prices"].drop("archive", "list_no")
+
+
 def daily_archive_job(
     spark: SparkSession, data_dir: str, source: str = daily.FOLDER, label: str | None = None
 ) -> DataFrame:
@@ -68,9 +76,19 @@ def product_universe_job(spark: SparkSession, data_dir: str, day: str | None = N
 def scan_wide_prices(spark: SparkSession, data_dir: str, barcodes: Collection[str] = ()) -> DataFrame:
     """The delivered wide files as one row per price, optionally for some barcodes. Skipped files are reported."""
     files = _files(spark, data_dir, wide.FOLDER)
-    skipped = csv_text.skipped_members(wide.read_blocks(files, with_text=False))
-    Warehouse.fresh(spark, "wide-scan").report_problems("wide_files", skipped)
-    return wide.price_rows(wide.read_blocks(files), barcodes)
+    if barcodes:
+        checked = blocks = materialize(wide.read_blocks(files, barcodes))
+    else:
+        checked, blocks = wide.read_blocks(files, with_text=False), wide.read_blocks(files)
+    Warehouse.fresh(spark, "wide-scan").report_problems("wide_files", csv_text.skipped_members(checked))
+    return wide.price_rows(blocks, barcodes)
+
+
+def scan_basket_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw prices of the basket's products in the delivered wide files. Other lines never leave the reader."""
+    barcodes = [item.ean for item in definition_rows(Catalog(spark, data_dir)["basket_items"])]
+    prices = scan_wide_prices(spark, data_dir, barcodes)
+    return prices if barcodes else prices.limit(0)
 
 
 def archive_basket_job(spark: SparkSession, data_dir: str, source: str = wide.FOLDER) -> DataFrame:

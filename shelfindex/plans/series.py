@@ -39,7 +39,7 @@ def national_basket_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_national_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population-weighted national basket of every observed day."""
     panel, by = Panel.open(spark, data_dir), ["price_date"]
-    own = prices.daily_prices(panel.clean_lines(basket_only=True), panel.layouts)
+    own = prices.daily_prices(panel.clean_lines(basket_only=True), panel.basket_layouts)
     return rollups.national_baskets(panel.by_province(panel.value_baskets(own, by), by), by).drop("n_provinces")
 
 

@@ -117,6 +117,19 @@ def test_wide_prices(spark, data_dir):
     assert_rows(deliveries.scan_wide_prices(spark, data_dir), slow.wide_prices(data_dir))
 
 
+def test_the_imported_feed_has_every_price_row_in_order_of_arrival(spark, data_dir):
+    arrived = {file["file_path"]: file["arrived_at"] for file in slow.table(data_dir, "inbox_files")}
+    expected = sorted(
+        (day, arrived[line.origin[0]], *line.origin, line.line_no, line.first("productos_precio_lista"))
+        for line in slow.daily_lines(data_dir, "products")
+        if (day := slow.day_of(f"precio_{label(line.origin[0]).replace('-', '')}"))
+    )
+    feed = deliveries.imported_daily_feed(spark, data_dir).toArrow().to_pylist()
+    by_id = {(row["fecha"], row["row_id"]): row for row in feed}
+    names = ["fecha", "file_path", "inner_name", "member_name", "line_no", "productos_precio_lista"]
+    assert [[by_id[key][name] for name in names] for key in sorted(by_id)] == [[row[0], *row[2:]] for row in expected]
+
+
 def test_wide_prices_of_some_barcodes(spark, awkward_dir):
     expected = [row for row in slow.wide_prices(awkward_dir) if row[7] in ("700", "705")]
     assert_rows(deliveries.scan_wide_prices(spark, awkward_dir, {"700", "705"}), expected)

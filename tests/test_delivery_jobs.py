@@ -50,6 +50,31 @@ def test_reloading_an_archive_replaces_only_its_rows(spark, warehouse):
     assert_rows(load({"a/tue.zip": archive()}), [("a/mon.zip", "5"), ("b/mon.zip", "3")])
 
 
+@pytest.mark.parametrize(
+    "load",
+    [
+        lambda panel, warehouse, files: daily_archives.process_archives(panel, warehouse, files),
+        lambda panel, warehouse, files: importing.import_daily_feed(files, warehouse),
+    ],
+    ids=["processing", "importing"],
+)
+def test_reloading_an_archive_neither_reads_nor_rewrites_the_files_of_another(spark, warehouse, load):
+    ours, theirs = (f"diarios/{sender}/2024-07-01.zip" for sender in "ab")
+
+    def files_of(path: str) -> list[Path]:
+        stored = (file for file in Path(warehouse.root).rglob("archive=*/*.parquet") if file.read_bytes() != damage)
+        return [file for file in stored if path in pq.ParquetFile(file).read()["file_path"].to_pylist()]
+
+    panel, damage = small_panel(spark), b"made-up damage"
+    load(panel, warehouse, building.inbox(spark, {ours: archive("1", broken=True), theirs: archive("2", broken=True)}))
+    our_files, their_files = files_of(ours), files_of(theirs)
+    for file in their_files:
+        file.write_bytes(damage)
+    load(panel, warehouse, building.inbox(spark, {ours: archive("3", "4")}))
+    assert their_files and all(file.read_bytes() == damage for file in their_files)
+    assert files_of(ours) and not any(file.exists() for file in our_files)
+
+
 def test_a_days_directory_covers_archives_loaded_earlier(spark, warehouse):
     for path in ("a/mon.zip", "b/mon.zip", "b/mon.zip"):
         directories = daily_archives.load_directories(building.inbox(spark, {path: archive()}), warehouse)

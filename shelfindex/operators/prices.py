@@ -17,8 +17,13 @@ from shelfindex.storage.scratch import materialize
 CONFLICT_TOLERANCE = 0.005
 
 
+def file_sums(cleaned: DataFrame) -> DataFrame:
+    """Each file's ``price_sum`` and ``n_prices`` per store, product and month, which add up across files."""
+    return cleaned.groupBy(*LISTING_KEY, "month").agg(*(F.sum(name).alias(name) for name in ("price_sum", "n_prices")))
+
+
 def monthly_prices(cleaned: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each store's ``mean_price`` per product and month; a day in two files counts twice."""
+    """Each store's ``mean_price`` per product and month, also of :func:`file_sums`; a day in two files counts twice."""
     return cleaned.groupBy(*by, *STORE_KEY, "product_id", "month").agg(
         F.expr("sum(price_sum) / sum(n_prices) AS mean_price"), F.expr("sum(n_prices) AS n_prices")
     )

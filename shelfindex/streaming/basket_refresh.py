@@ -2,40 +2,62 @@
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.jobs.stored_baskets import basket_table
-from shelfindex.operators import cleaning
+from shelfindex.operators import cleaning, prices, scale
 from shelfindex.operators.baskets import BASKET_COLUMNS
 from shelfindex.operators.layouts import month_layouts
-from shelfindex.operators.lookups import distinct_values
-from shelfindex.storage.scratch import cached, local_table
+from shelfindex.operators.lookups import distinct_values, settle
+from shelfindex.storage import filesystem
+from shelfindex.storage.commits import move_to_history
+from shelfindex.storage.scratch import cached, local_table, materialize
+from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.arrivals import StreamJob
 
+_LINE_KEY = ["file_id", "line_id"]
+
 
+@dataclass(frozen=True)
 class BasketRefresh(StreamJob):
-    """Recomputes exactly the months that a batch can affect.
+    """Cleans only the files that a batch adds lines to, and values only those files' months again.
 
-    One late line may change its file's price unit, displace an earlier price, or move a national
-    price and with it other stores' baskets. So the unit of work is every month of every file that
-    got lines, valued afresh from those months' files alone. ``refreshed_months`` records them.
+    A late line may change its file's price unit or displace an earlier price, but it cannot affect another file.
+    So each file's clean prices are kept as monthly sums and counts, and a month is the merger of its files' sums.
+    The whole month is then valued, because a moved national price changes other stores' baskets.
+    ``refreshed_months`` records the months of each batch.
     """
 
+    max_segments: int = 8
+
     name = "basket_refresh"
     input_table = "price_lines"
 
+    @property
+    def lines(self) -> StoredTable:
+        """The basket lines so far. Each batch adds a segment to a file, and too many are merged into one."""
+        return self.table("basket_lines", "file_id", "segment")
+
+    @property
+    def sums(self) -> StoredTable:
+        """Each file's :func:`~shelfindex.operators.prices.file_sums`."""
+        return self.table("file_sums", "file_id")
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        kept = self.table("basket_lines", "file_id", "batch_id")
-        basket_lines = cleaning.with_barcode(batch).where(self.panel.in_basket).drop("product_id")
+        with cached(cleaning.with_barcode(batch).where(self.panel.in_basket)) as arrived:
+            self.lines.replace_partitions(arrived.withColumn("segment", F.lit(f"batch-{batch_id}")))
+            touched = settle(arrived.select("file_id").distinct())
         layouts = month_layouts(self.panel.headers)
-        with cached(basket_lines):
-            kept.replace_partitions(basket_lines.withColumn("batch_id", F.lit(batch_id)))
-            months = distinct_values(layouts.join(basket_lines.select("file_id").distinct(), "file_id"), "month")
+        months = distinct_values(layouts.join(touched, "file_id"), "month")
+        self._clean(touched)
 
         is_affected = F.col("month").isin(months)
-        lines = kept.read(layouts.where(is_affected).select("file_id"))
-        baskets = self.panel.replacing(price_lines=lines).store_baskets_in(is_affected)
+        sums = self.sums.read(layouts.where(is_affected).select("file_id")).where(is_affected)
+        baskets = self.panel.value_baskets(materialize(prices.monthly_prices(sums)))
         basket_table(self.warehouse).replace_partitions(baskets.select(*BASKET_COLUMNS), months)
         refreshed = [{"month": month, "batch_id": batch_id} for month in months]
         record = local_table(self.panel.spark, refreshed, "month string, batch_id int")
@@ -43,3 +65,25 @@ class BasketRefresh(StreamJob):
 
     def result(self) -> DataFrame:
         return basket_table(self.warehouse).read()
+
+    def _clean(self, touched: DataFrame) -> None:
+        """Replace the sums of these files, from all their lines so far."""
+        folders = self.lines.folders_of(touched)
+        lines = self.lines.read_folders(folders)
+        files = self.panel.tables["price_files"].join(touched, "file_id", "left_semi").drop("factor")
+        # A merger that was cut short leaves lines twice. Cleaning ignores copies, but the anchors' median would not.
+        anchors = lines.where(self.panel.is_anchor).dropDuplicates(_LINE_KEY)
+        anchor_prices = self.panel.with_prices(anchors, files).anchor_prices()
+        scaled = self.panel.with_prices(lines, scale.with_factor(files, anchor_prices, self.panel.method))
+        self.sums.replace_partitions(prices.file_sums(scaled.clean_lines()), touched)
+        self._merge_segments(folders)
+
+    def _merge_segments(self, folders: list[str]) -> None:
+        """Write the lines of files with too many segments as one new segment, and only then retire the old ones."""
+        spark, path = self.panel.spark, self.lines.path
+        segments = {folder: filesystem.list_names(spark, folder) for folder in folders}
+        if crowded := [folder for folder, names in segments.items() if len(names) > self.max_segments]:
+            merged = self.lines.read_folders(crowded).dropDuplicates(_LINE_KEY)
+            self.lines.replace_partitions(merged.withColumn("segment", F.lit(f"merged-{uuid.uuid4().hex}")))
+            for segment in (f"{folder}/{name}" for folder in crowded for name in segments[folder]):
+                move_to_history(spark, path, segment.removeprefix(f"{path}/"))

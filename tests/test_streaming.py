@@ -11,6 +11,7 @@ import pytest
 
 from shelfindex.jobs.stored_baskets import basket_table
 from shelfindex.operators.baskets import BASKET_COLUMNS
+from shelfindex.storage.commits import move_to_history
 from shelfindex.storage.scratch import materialize, shared_folder
 from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.archive_loader import ArchiveLoader
@@ -67,6 +68,43 @@ def test_late_lines_refresh_just_their_months(spark, warehouse, deliver):
     )
 
 
+def test_a_batch_cleans_only_the_files_it_touches(spark, warehouse):
+    files = [(1, None, "first", ["precio_20240101", "precio_20240102"]), (2, None, "second", ["precio_20240102"])]
+    first = [(1, "9", "1", "1", code, ["100", "200"]) for code in "12"]
+    lines = numbered([*first, *((2, "9", "1", store, code, ["600"]) for store in "12" for code in "13")])
+    panel = small_panel(spark, price_files=files, price_lines=lines)
+    job = BasketRefresh(panel, warehouse)
+    job.apply(frame(spark, "price_lines", lines[:2]), 0)
+
+    first_sums = job.sums.read([1]).inputFiles()
+    for file in Path(job.lines.path, "file_id=1").rglob("*.parquet"):
+        file.write_bytes(b"made-up damage")
+    job.apply(frame(spark, "price_lines", lines[2:]), 1)
+    assert job.sums.read([1]).inputFiles() == first_sums
+    assert_rows(job.result().select("store_id", "basket_total"), [(1, 3150.0), (2, 3750.0)])
+    assert_rows(job.result(), panel.store_baskets().select(*BASKET_COLUMNS))
+
+
+def test_a_files_segments_are_merged_and_a_crash_in_between_counts_no_line_twice(spark, warehouse, monkeypatch):
+    # Counted twice, the one dear anchor would outweigh the others and turn the file into hundredths.
+    cheap = [(1, "9", "1", store, code, ["100"]) for store in "12" for code in "12"]
+    lines = numbered([*cheap, (1, "9", "1", "3", "1", ["90000"])])
+    panel = small_panel(spark, price_files=[(1, None, "file", ["precio_20240101"])])
+    job = BasketRefresh(panel, warehouse, max_segments=1)
+    job.apply(frame(spark, "price_lines", lines[:4]), 0)
+
+    def stop_after_one(*arguments) -> None:
+        move_to_history(*arguments)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr("shelfindex.streaming.basket_refresh.move_to_history", stop_after_one)
+        job.apply(frame(spark, "price_lines", lines[4:]), 1)
+    job.apply(frame(spark, "price_lines", lines[4:]), 1)
+    assert_rows(job.result().select("store_id", "basket_total"), [(1, 300.0), (2, 300.0)])
+    assert len(list(Path(job.lines.path, "file_id=1").iterdir())) == 1 and job.lines.read().count() == 5
+
+
 def test_the_latest_day_wins_and_unusable_rows_erase_nothing(spark, warehouse, deliver):
     job = LatestPrices(small_panel(spark), warehouse)
     first = [

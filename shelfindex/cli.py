@@ -29,6 +29,7 @@ from shelfindex.method import DEFAULT_METHOD, STRICT_METHOD
 from shelfindex.panel import Panel
 from shelfindex.session import build_session
 from shelfindex.sources import daily, inbox, wide
+from shelfindex.sources.catalog import Catalog
 from shelfindex.storage.warehouse import Warehouse
 from shelfindex.streaming.archive_loader import ArchiveLoader
 from shelfindex.streaming.arrivals import arriving
@@ -56,6 +57,13 @@ class Commands:
             importing.import_shapes(self.warehouse, shapes)
         return importing.imported_tables(self.warehouse)["price_files"].select("archive_name", "file_name")
 
+    def import_tables(self, folder: str) -> DataFrame:
+        """Import a folder's price_lines and price_files tables, so that jobs read only the lines they need."""
+        given = Catalog(self.panel.spark, folder)
+        given.require("price_lines", "price_files")
+        panel = self.panel.with_prices(given["price_lines"], given["price_files"])
+        return importing.import_price_tables(panel, self.warehouse).tables["price_files"].select("file_name", "factor")
+
     def periods(self, period: list[str] | None) -> DataFrame:
         """Process semester or year archives into baskets and series."""
         period_series.process_periods(self.panel, self.warehouse, period)
@@ -100,6 +108,16 @@ class Commands:
         """Publish a month's province map layer."""
         return full_report.publish_province_map(self.panel, self.warehouse, month).drop("rings")
 
+    def assortment_index(self, first_month: str | None) -> DataFrame:
+        """Publish the chained index of everything the stores sell, in total and per department."""
+        index = full_report.publish_assortment_index(self.panel, self.warehouse, first_month)
+        return index.where("group_level = 'total'").orderBy("month")
+
+    def revisions(self) -> DataFrame:
+        """Show per month how many baskets the last write to the basket table added, removed or revised."""
+        revised = stored_baskets.last_revisions(stored_baskets.basket_table(self.warehouse))
+        return revised.groupBy("month", "revision").count().orderBy("month", "revision")
+
     def report(self) -> DataFrame:
         """Export the seven-table report as CSV."""
         return full_report.control_totals(full_report.export_report(self.panel, self.warehouse))
@@ -162,6 +180,7 @@ def build_parser() -> argparse.ArgumentParser:
         daily_source=archives,
         shapes={"help": "a GeoJSON file"},
     )
+    command(Commands.import_tables, folder={"required": True, "help": "a folder of input tables"})
     command(Commands.periods, period={"nargs": "+", "help": "such as 2024A; default: all"})
     command(Commands.backfill, stop_after={"type": int, "help": "stop once this many periods have completed"})
     command(Commands.status)
@@ -171,6 +190,8 @@ def build_parser() -> argparse.ArgumentParser:
     command(Commands.rankings, month=month)
     command(Commands.store_map, month=month)
     command(Commands.province_map, month=month)
+    command(Commands.assortment_index, first_month={**month, "help": f"default: {DEFAULT_METHOD.base_month}"})
+    command(Commands.revisions)
     command(Commands.report)
     command(Commands.daily_archives, source=archives, label={"help": "default: each archive's name"})
     command(Commands.product_universe, source=archives, day={"metavar": "YYYY-MM-DD", "help": "default: all"})

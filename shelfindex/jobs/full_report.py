@@ -1,11 +1,11 @@
-"""The analyst's report of a whole panel, its province map and its chain-by-province matrices."""
+"""The analyst's report of a whole panel, its assortment index, its province map and its chain-by-province matrices."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfindex.operators import coverage, maps, prices, rollups, series
+from shelfindex.operators import assortment, coverage, maps, prices, rollups, series
 from shelfindex.panel import Panel
 from shelfindex.sources import geojson
 from shelfindex.storage.bundles import Bundle
@@ -35,7 +35,7 @@ def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv")
         panel.spark,
         [
             lambda: province_values(materialize(prices.monthly_prices(cleaned)), "month"),
-            lambda: province_values(prices.daily_prices(cleaned, panel.layouts), "price_date"),
+            lambda: province_values(prices.daily_prices(cleaned, panel.basket_layouts), "price_date"),
         ],
     )
     national = series.with_change(rollups.national_baskets(by_month), "national_value")
@@ -63,6 +63,13 @@ def control_totals(report: Bundle) -> DataFrame:
     return totals
 
 
+def publish_assortment_index(panel: Panel, warehouse: Warehouse, first_month: str | None = None) -> DataFrame:
+    """Write and return the chained index of all products and of each department, by default from the base month."""
+    monthly = panel.monthly_prices().where(F.col("month") >= (first_month or panel.method.base_month))
+    index = assortment.chained_index(assortment.product_links(monthly), panel.product_lookup())
+    return warehouse.publish("assortment_index", index)
+
+
 def publish_province_map(panel: Panel, warehouse: Warehouse, month: str | None = None) -> DataFrame:
     """Write and return a month's province layer, each shape with its outer ``rings``."""
     rings = materialize(geojson.outer_rings(panel.tables["province_shapes"]))

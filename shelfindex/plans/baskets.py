@@ -6,12 +6,16 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfindex.jobs import stored_baskets
-from shelfindex.operators import baskets, dispersion
+from shelfindex.jobs import importing, stored_baskets
+from shelfindex.operators import baskets, dispersion, prices
 from shelfindex.panel import Panel
 from shelfindex.storage.scratch import materialize
+from shelfindex.storage.versioned import VersionedTable
 from shelfindex.storage.warehouse import Warehouse
 
+FIRST_LOAD_AT = datetime(2024, 2, 15, tzinfo=timezone.utc)
+RELOADED_SEMESTER = "2023B"
+
 
 def basket_composition(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basket's products, each checked against the product master."""
@@ -36,6 +40,21 @@ def store_basket(spark: SparkSession, data_dir: str) -> DataFrame:
     return Panel.open(spark, data_dir).store_baskets().select(*baskets.BASKET_COLUMNS)
 
 
+def imported_store_basket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the price lines by file and barcode, and value all baskets from just the pages with basket products."""
+    return _imported(spark, data_dir).store_baskets().select(*baskets.BASKET_COLUMNS)
+
+
+def imported_month_baskets(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Import the price lines, and value one month, by default the latest, from just its files' partitions."""
+    return _imported(spark, data_dir).month_baskets(month).select(*baskets.BASKET_COLUMNS)
+
+
+def file_price_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each file adds to every store's monthly mean of a basket product: the sum and number of its prices."""
+    return prices.file_sums(Panel.open(spark, data_dir).clean_lines(basket_only=True))
+
+
 def store_basket_own_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's basket without imputation, and its share of the full value."""
     return baskets.own_price_share(Panel.open(spark, data_dir).store_baskets())
@@ -64,15 +83,27 @@ def month_summary(spark: SparkSession, data_dir: str, month: str | None = None)
 
 
 def basket_table_replace(
-    spark: SparkSession,
-    data_dir: str,
-    first_load_at: datetime = datetime(2024, 2, 15, tzinfo=timezone.utc),
-    semester: str = "2023B",
+    spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT, semester: str = RELOADED_SEMESTER
 ) -> DataFrame:
     """The semester table after a first load, and a second that redoes one semester with the files that came late."""
+    return _reloaded(spark, data_dir, first_load_at, semester).read()
+
+
+def basket_revisions(
+    spark: SparkSession, data_dir: str, first_load_at: datetime = FIRST_LOAD_AT, semester: str = RELOADED_SEMESTER
+) -> DataFrame:
+    """Every stored basket before and after a semester was redone with late files, from the table's two versions."""
+    return stored_baskets.last_revisions(_reloaded(spark, data_dir, first_load_at, semester))
+
+
+def _reloaded(spark: SparkSession, data_dir: str, first_load_at: datetime, semester: str) -> VersionedTable:
     panel, warehouse = Panel.open(spark, data_dir), Warehouse.fresh(spark, "semester-baskets")
     stored_baskets.load_semesters(panel, warehouse, load_no=1, arrived_before=first_load_at)
-    return stored_baskets.load_semesters(panel, warehouse, load_no=2, semester=semester).read()
+    return stored_baskets.load_semesters(panel, warehouse, load_no=2, semester=semester)
+
+
+def _imported(spark: SparkSession, data_dir: str) -> Panel:
+    return importing.import_price_tables(Panel.open(spark, data_dir), Warehouse.fresh(spark, "imported-prices"))
 
 
 def _national_prices(panel: Panel) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfindex.jobs import full_report
 from shelfindex.operators import cleaning, coverage, prices, scale, sketches
 from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import is_among, settle
@@ -42,6 +43,11 @@ def monthly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.price_changes(Panel.open(spark, data_dir).monthly_prices())
 
 
+def assortment_inflation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inflation on everything the stores sell: a chained monthly index, in total and per department."""
+    return full_report.publish_assortment_index(Panel.open(spark, data_dir), Warehouse.fresh(spark, "assortment-index"))
+
+
 def wholesale_gap_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wholesale against retail stores and prices per product and month, to judge whether wholesale files belong in."""
     panel = Panel.open(spark, data_dir)

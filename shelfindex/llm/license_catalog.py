@@ -1,8 +1,8 @@
 """Sentences from the standard notices of common licences, and the order in which each licence uses them.
 
 A sentence is a regular expression over normalised text: lower case, with every run of punctuation and
-white space as one blank. So ``Version 2.0`` reads ``version 2 0``. ``...`` stands for some words that
-vary between projects, such as a name.
+white space as one blank. So ``Version 2.0`` reads ``version 2 0``. ``...`` stands for any number of words that
+vary between projects, such as names; it may not be used inside a group.
 """
 
 from __future__ import annotations
@@ -24,14 +24,20 @@ class LicenseRule(NamedTuple):
 
 
 class LicenseCatalog(NamedTuple):
-    """Known sentences by identifier, and rules from the most specific on. Every sentence has one of the ``cues``."""
+    """Known sentences by identifier, and rules from the most specific on. Every sentence has one of the ``cues``.
+
+    A sentence among the ``frames`` has ``<names>`` where it lists one or more of the ``names``, and stands for
+    the identifier of each. Any clause may follow a frame that does not end in ``$``.
+    """
 
     sentences: Mapping[str, str]
+    frames: Sequence[str]
+    names: Mapping[str, str]
     rules: Sequence[LicenseRule]
     cues: Sequence[str]
 
 
-_CUES = ("licen", "right", "permission", "redistribut", "public", "software", "under")
+_CUES = ("licen", "right", "permission", "redistribut", "public", "software", "under", "cc0")
 
 _LONG_FORM_SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy ... following conditions",
@@ -40,14 +46,16 @@ _LONG_FORM_SENTENCES = {
     "bsd-grant": "redistribution and use in source and binary forms with or without modification ... are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice ... following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice ... with the distribution",
-    "bsd-advertising": "all advertising materials mentioning features or use of this software must display ...",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display ... \\w+",
     "bsd-endorsement": "(?:neither )?the names? of ... be used to endorse or promote ... prior written permission",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "mpl-terms": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "unlicense-release": "this is free and unencumbered software released into the public domain",
     "public-domain": "(?:this \\w+ (?:is|has been) )?(?:released|dedicated|placed) (?:in|into|to) the public domain",
-    "rights-reserved": "(?:(?:copyright|c|\\d{4}) ... )?all rights reserved",
+    "rights-reserved": "all rights reserved",
+    "copyright-reserved": "(?:copyright|c|\\d{4}) ... all rights reserved",
 }
+_RESERVATIONS = ("rights-reserved", "copyright-reserved")
 
 _BSD_CLAUSES = ["bsd-grant", "bsd-source", "bsd-binary"]
 _LONG_FORM_RULES = [
@@ -61,17 +69,28 @@ _LONG_FORM_RULES = [
     LicenseRule("Unlicense", PUBLIC_DOMAIN, ["unlicense-release"]),
 ]
 
-# What comes before and after a licence's name in a sentence that names it.
-_BEFORE_NAME = (
-    "(?:(?:(?:this|the|all) ... (?:is|are) )?(?:licensed|released|distributed|published|available) under"
-    "|... is free software you can redistribute it and or modify it under|... licenses this file to you under"
-    "|spdx license identifier|license)(?: the terms of)?(?: the| an?)?"
+# The sentences that name licences: a grant with any subject and any closing clause, a tag, and a licence's own title.
+_ANY_WORDS = "[^\\n]+?"
+_FRAMES = (
+    f"(?:(?:{_ANY_WORDS} (?:is|are|was|were|ha(?:s|ve) been)(?: also| hereby| now)? )?"
+    "(?:(?:dual )?licensed|released|distributed|published|(?:made )?available)"
+    f"|{_ANY_WORDS} is free software you can redistribute it and or modify it"
+    f"|(?:{_ANY_WORDS} )?licenses this file to you)"
+    " under(?: the terms of)?(?: either(?: of)?)? <names>",
+    "spdx license identifier(?: [^\\n]*?(?:and|or))?? <names>[^\\n]*",
+    "license <names>$",
+    "<names> (?:\\d\\d? )?(?:january|february|june|august|november) (?:\\d\\dth )?\\d{4}$",
+    "(?=(?:mozilla|eclipse) public license v|cc0 1 0 universal|creative commons [^\\n]* public license$)<names>$",
 )
-_AFTER_NAME = "(?: international| unported)?(?:(?: of)?(?: the)? license)?(?: only| or later| or ... later version)?"
+
 _VERSION = "(?: as published by the free software foundation)?(?: either)? ?(?:version |v ?)?"
 _GPL = "(?:gnu )?(?:gpl|general public license)"
 _LGPL = "(?:gnu )?(?:lgpl|lesser general public license)"
 _AGPL = "(?:gnu )?(?:agpl|affero general public license)"
+_AFTER_NAME = (
+    "(?: international| unported)?(?:(?: of)?(?: the)?(?: public)? licenses?)?"
+    "(?: only| or(?: at your option)?(?: any)? later(?: version)?)?"
+)
 
 _NAMES = {
     ("MIT", PERMISSIVE): "mit",
@@ -109,16 +128,16 @@ def _standard_catalog() -> LicenseCatalog:
         terms = " ".join(f"(?:{_CC_TERMS[term]})" for term in kind.split("-"))
         for version in (3, 4):
             names[f"CC-{kind}-{version}.0", category] = f"(?:cc|creative commons) {terms} {version} 0"
-    notices = {f"names:{spdx}": f"{_BEFORE_NAME} {name}{_AFTER_NAME}" for (spdx, _), name in names.items()}
     rules = [
         # A header that reserves all rights and goes on to grant them is only that grant.
-        *(rule._replace(sentences=["rights-reserved", *rule.sentences]) for rule in _LONG_FORM_RULES),
+        *(rule._replace(sentences=[first, *rule.sentences]) for rule in _LONG_FORM_RULES for first in _RESERVATIONS),
         *_LONG_FORM_RULES,
         *(LicenseRule(spdx, category, [f"names:{spdx}"]) for spdx, category in names),
         LicenseRule("Public-Domain", PUBLIC_DOMAIN, ["public-domain"]),
-        LicenseRule("All-Rights-Reserved", RESERVED, ["rights-reserved"]),
+        *(LicenseRule("All-Rights-Reserved", RESERVED, [sentence]) for sentence in _RESERVATIONS),
     ]
-    return LicenseCatalog({**_LONG_FORM_SENTENCES, **notices}, rules, _CUES)
+    spellings = {f"names:{spdx}": name + _AFTER_NAME for (spdx, _), name in names.items()}
+    return LicenseCatalog(_LONG_FORM_SENTENCES, _FRAMES, spellings, rules, _CUES)
 
 
 STANDARD_CATALOG = _standard_catalog()

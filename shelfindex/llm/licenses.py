@@ -4,11 +4,13 @@ A text is split into sentences, these are normalised, and each becomes the ident
 sentence it is, or ``?``. Rules then claim runs of identifiers, the most specific rule first, so the clauses
 of a three-clause licence are not also read as the two-clause one. A licence that is merely mentioned in
 another sentence is not a match. Line breaks may wrap a sentence, or end one that lacks its full stop.
+A sentence may be of any length, and one that names several licences, such as an SPDX expression, counts for each.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import or_
 
@@ -23,7 +25,6 @@ MAX_GAP = 2
 _UNKNOWN = "?"
 # Closing punctuation before white space unless it ends an abbreviation, a colon that ends a line, or a blank line.
 _SENTENCE_END = r"[.!?](?<!\b[vV]\.)(?<!\b(?:Inc|Ltd)\.)[\"')]?(?:\s|\z)|:\r?\n|\n\r?\n"
-_VARIABLE_WORDS = r"[\s\S]{1,500}?"
 
 
 def scan_licenses(
@@ -53,17 +54,23 @@ def scan_licenses(
 
 def _identifier_sequence(text: Column, catalog: LicenseCatalog) -> Column:
     """The text's sentences as a string such as ``??<mit-grant><mit-condition>?``; empty if it has no cue at all."""
-    patterns = {
-        name: pattern.replace(" ", r"\s").replace("...", _VARIABLE_WORDS) for name, pattern in catalog.sentences.items()
-    }
-    known_lines = F.lit("(?m)^(?:" + "|".join(f"(?:{pattern})" for pattern in patterns.values()) + ")$")
+    patterns = {name: _in_order(sentence) for name, sentence in catalog.sentences.items()}
+    any_name = rf"\b{_either(catalog.names.values())}\b"
+    name_list = f"(?:the |an? )?{any_name}(?: (?:and or|and|or)(?: under)?(?: the| an?)? {any_name})*+"
+    frames = _either(catalog.frames).replace("<names>", name_list)
+    known_lines = F.lit(_wrapping(f"(?m)^(?:{_either(patterns.values())}$|{frames})"))
 
     def has_cue(passage: Column) -> Column:
         return F.exists(F.array(F.lower(passage)), lambda lowered: reduce(or_, map(lowered.contains, catalog.cues)))
 
+    def first_match(passage: Column, candidates: Mapping[str, str]) -> Column:
+        whole = ((name, _wrapping(rf"\A(?:{pattern})\z")) for name, pattern in candidates.items())
+        return F.coalesce(*(F.when(passage.rlike(pattern), f"<{name}>") for name, pattern in whole))
+
     def identifier(known: Column) -> Column:
-        matches = (F.when(known.rlike(rf"\A(?:{pattern})\z"), f"<{name}>") for name, pattern in patterns.items())
-        return F.coalesce(*matches)
+        names = F.regexp_extract_all(known, F.lit(_wrapping(any_name)), 0)
+        named = F.array_join(F.transform(names, lambda name: first_match(name, catalog.names)), "")
+        return F.coalesce(first_match(known, patterns), named)
 
     def identifiers(sentence: Column) -> Column:
         known = F.array_join(F.transform(F.regexp_extract_all(_normalise(sentence), known_lines, 0), identifier), "")
@@ -74,6 +81,24 @@ def _identifier_sequence(text: Column, catalog: LicenseCatalog) -> Column:
     return F.when(has_cue(text), F.array_join(marked, "")).otherwise("")
 
 
+def _in_order(sentence: str) -> str:
+    """A sentence's fixed parts with any words between them, in time that is linear in the text.
+
+    A search gives up at a line that opens the sentence anew, and never goes back on a part that it has found.
+    """
+    opening, *later = sentence.split(" ... ")
+    steps = [rf" (?:(?!\n{opening} )[\s\S])+? {part}" for part in later]
+    return "".join([opening, *(f"(?>{step})" for step in steps[:-1]), *steps[-1:]])
+
+
+def _either(patterns: Iterable[str]) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+def _wrapping(pattern: str) -> str:
+    return pattern.replace(" ", r"\s")
+
+
 def _normalise(sentence: Column) -> Column:
     """Lower case and one spelling, without list numbers, and with one blank or line break between words."""
     words = F.regexp_replace(F.replace(F.lower(sentence), F.lit("licence"), F.lit("license")), r"[^\p{L}\p{N}\n]+", " ")

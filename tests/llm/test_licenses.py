@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import random
+
+from shelfindex.llm.license_catalog import STANDARD_CATALOG
 from shelfindex.llm.licenses import scan_licenses
 from shelfindex.llm.queries import document_licenses
 from tests.comparing import assert_rows
@@ -73,6 +76,60 @@ def test_notices_are_recognised_by_the_order_of_their_sentences(spark):
     assert_rows(found.drop("sentence_ids"), [(doc_id, *result) for doc_id, (_, *result) in enumerate(cases)])
 
 
+def test_any_subject_closing_clause_expression_title_and_length(spark):
+    cases = {
+        "Foo is licensed under the MIT License.": ["MIT"],
+        "Licensed under the MIT license, see LICENSE for details.": ["MIT"],
+        "It was released under the ISC license, unlike its GPLv3 ancestor.": ["ISC"],
+        "Bar is dual-licensed under the MIT license or the Apache License, Version 2.0.": ["MIT", "Apache-2.0"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0 WITH Linux-syscall-note */": ["GPL-2.0"],
+        "SPDX-License-Identifier: (Zlib AND LGPL-3.0+ WITH x-exception) OR BSD-3-Clause": ["LGPL-3.0", "BSD-3-Clause"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nStatement of Purpose": ["CC0-1.0"],
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Everyone may copy it.": ["LGPL-3.0"],
+        f"Copyright 2020 {'Made-up Name, ' * 40_000}All rights reserved.": ["All-Rights-Reserved"],
+        "2020 a copyright line\n" * 30_000: [],
+        "License MIT students to drive. Foo is not licensed under the MIT License. Licensed under mitigation.": [],
+    }
+    found = scan_licenses(documents(spark, enumerate(cases)))
+    assert_rows(found.select("doc_id", "licenses"), enumerate(cases.values()))
+
+
+def test_random_runs_of_sentences_give_what_a_plain_matching_of_the_rules_gives(spark):
+    sentences = {
+        "rights-reserved": "All rights reserved.",
+        "bsd-grant": BSD_OPENING.partition("\n\n")[2],
+        "bsd-source": BSD_SOURCE,
+        "bsd-binary": BSD_BINARY,
+        "bsd-endorsement": BSD_ENDORSEMENT,
+        **dict(zip(("mit-grant", "mit-condition"), MIT.split(" *\n"))),
+        **dict(zip(("names:Apache-2.0", "apache-compliance"), APACHE.splitlines()[1:])),
+        "names:GPL-3.0": GPL,
+    }
+
+    def end_of_match(run: list, start: int, wanted: list[str]) -> int | None:
+        if run[start : start + 1] != wanted[:1]:
+            return None
+        gap = next(n for n, name in enumerate([*run[start + 1 :], "end"]) if name)
+        return start + 1 if len(wanted) == 1 else end_of_match(run, start + 1 + gap, wanted[1:]) if gap <= 2 else None
+
+    def plain_licenses(run: list) -> list[str]:
+        for rule in STANDARD_CATALOG.rules:
+            for start in range(len(run)):
+                if end := end_of_match(run, start, list(rule.sentences)):
+                    run = [*run[:start], rule, *run[end:]]
+        return list(dict.fromkeys(found.license for found in run if isinstance(found, tuple)))
+
+    chance = random.Random(1)
+    runs = [
+        [part for name in [*sentences] * 2 for part in chance.choice([[name]] * 4 + [[], [name, *[None] * (n % 4)]])]
+        for n in range(200)
+    ]
+    texts = ("\n\n".join(sentences.get(name, "An aside on software.") for name in run) for run in runs)
+    found = scan_licenses(documents(spark, enumerate(texts))).drop("category")
+    assert_rows(found, [(n, plain_licenses(run), list(filter(None, run))) for n, run in enumerate(runs)])
+
+
 def test_repeated_rows_null_ids_and_an_empty_table(spark):
     expected = (None, ["MIT"], "permissive", ["mit-grant", "mit-condition"])
     assert_rows(scan_licenses(documents(spark, [(None, MIT)] * 2)), [expected] * 2)

@@ -8,11 +8,11 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import suppress
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 from functools import partial
 from itertools import repeat
+from typing import IO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from shelfindex.llm.arrays import each_row, to_batches
 from shelfindex.llm.partitioning import spread, with_group_extremes
 from shelfindex.llm.warc_format import Malformed, http_head, in_chunks, parse_records, parse_response, record_member
 from shelfindex.operators.lookups import broadcast_if_small
-from shelfindex.storage import filesystem
+from shelfindex.sources import inbox
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
 PAGE_ID_FIELD = "Page-ID"
@@ -31,9 +31,10 @@ PAGE_ID_FIELD = "Page-ID"
 # The profile that the WARC standard defines for a revisit whose payload equals that of an earlier record.
 _IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7F]")
-_HEADER = "archive string, fields map<string, string>"
-_RECORDS = f"{_HEADER}, status int, payload binary, problem string"
-_SEGMENTS = f"{_HEADER}, origin string, number bigint, total_length bigint, block binary"
+_CONTENT = "fields map<string, string>, status int, payload binary, problem string"
+_RECORDS = f"archive string, {_CONTENT}"
+# What an archive holds: whole records, and the segments of others.
+_PARSED = f"{_CONTENT}, origin string, number bigint, total_length bigint, block binary"
 
 
 @dataclass(frozen=True)
@@ -73,39 +74,43 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout | None =
         members = _flat_map(pages, partial(_members, layout), "member binary")
         # The text writer passes bytes through and ends each row with the zero byte that the member was left without.
         members.select(F.col("member").cast("string")).write.text(folder, compression="none", lineSep="\0")
-    for name in filesystem.list_names(spark, folder):
-        if name.startswith("part-"):
-            filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    written = inbox.read_folder(spark, folder).where(F.col("file_path").rlike(r"^part-.*\.txt$"))
+    inbox.rename_files(written, F.regexp_replace("location", r"\.txt$", ".warc.gz"))
 
 
 def open_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and ``content`` of the ``.warc`` and ``.warc.gz`` files below a folder, each under 2 GB."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return files.select("path", "content")
+    """The ``path`` and ``location`` of all ``.warc`` and ``.warc.gz`` files below a folder, of any name or size."""
+    files = inbox.read_folder(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
+    return files.select(F.col("file_path").alias("path"), "location")
 
 
 def read_records(archives: DataFrame) -> DataFrame:
-    """One row per logical record of the archives, which have ``path`` and ``content``.
+    """One row per logical record of the archives, which have ``path`` and either ``content`` or ``location``.
 
     Columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to_record``, the ``archive``,
     all header ``fields``, and ``status``, ``payload`` and ``problem``. The payload of an HTTP response is its
     body without transfer framing, a revisit has none, and that of any other record is its block.
 
-    Segments may lie in any order and in different archives. Only they are shuffled, by the record they
+    Each archive is streamed once, into a stored table; a task holds one record at a time, whatever the archive's
+    size. Segments may lie in any order and in different archives. Only they are shuffled, by the record they
     belong to. A record that occurs several times gives as many rows, and a null or empty archive gives
     none. Damage gives a row without payload whose ``problem`` is ``missing_segment``,
     ``conflicting_segments``, ``length_mismatch``, ``bad_http_head``, ``bad_chunking``, ``digest_mismatch``,
     or ``damaged_archive``, which stands for the rest of that file.
     """
-    archives = archives.select("path", "content").where(F.col("content").isNotNull())
-    segments = _flat_map(archives, _segments, _SEGMENTS).groupBy("origin")
+    sources = {"content": "binary", "location": "string"}
+    given = (name if name in archives.columns else f"{kind}(NULL) AS {name}" for name, kind in sources.items())
+    files = archives.selectExpr("path AS file_path", *given).dropna(how="all", subset=list(sources))
+    parsed = materialize(inbox.decode(files, _parse, _PARSED).withColumnRenamed("file_path", "archive"))
+    segments = parsed.dropna(subset="origin").groupBy("origin")
     segmented = segments.agg(
         F.min_by("archive", F.struct("number", "archive")).alias("archive"),
         F.min_by("fields", F.struct("number", "archive")).alias("fields"),
         F.sort_array(F.collect_set(F.struct("number", "total_length", "block"))).alias("segments"),
         F.count_if(F.col("number") == 1).alias("n_copies"),
     )
-    records = _flat_map(archives, _whole_records, _RECORDS).union(_flat_map(segmented, _reassembled, _RECORDS))
+    reassembled = _flat_map(segmented, _reassembled, _RECORDS)
+    records = parsed.where("origin IS NULL").select(*reassembled.columns).union(reassembled)
     fields = F.col("fields")
     return records.select(
         F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"]).alias("record_id"),
@@ -196,35 +201,24 @@ def _page_records(layout: ArchiveLayout, page: dict) -> Iterator[tuple[dict, byt
         yield continuation, block[start : start + layout.segment_bytes]
 
 
-def _origin(fields: dict[str, str]) -> str | None:
-    """The id of the record that a segment belongs to; None for a whole record."""
-    if "warc-segment-number" not in fields:
-        return None
-    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id", "")
-
-
-def _whole_records(archive: dict) -> Iterator[dict]:
+def _parse(archive: dict, open_archive: Callable[[], IO[bytes]]) -> Iterator[dict]:
+    """An archive's whole records and its segments, up to any damage. A segment without any id can join no others."""
     try:
-        for fields, block in parse_records(archive["content"]):
-            if _origin(fields) is None:
-                yield {"archive": archive["path"], "fields": fields, **_content(fields, block)}
-    except Malformed as damage:
-        yield {"archive": archive["path"], "problem": str(damage)}
-
-
-def _segments(archive: dict) -> Iterator[dict]:
-    """The segments before any damage, which :func:`_whole_records` reports."""
-    with suppress(Malformed):
-        for fields, block in parse_records(archive["content"]):
-            if (origin := _origin(fields)) is not None:
+        for fields, block in parse_records(open_archive()):
+            if "warc-segment-number" not in fields:
+                yield {"fields": fields, **_content(fields, block)}
+            elif origin := fields.get("warc-segment-origin-id") or fields.get("warc-record-id"):
                 yield {
+                    "fields": fields,
                     "origin": origin,
                     "number": _as_count(fields["warc-segment-number"]),
                     "total_length": _as_count(fields.get("warc-segment-total-length", "")),
-                    "archive": archive["path"],
-                    "fields": fields,
                     "block": block,
                 }
+            else:
+                yield {"fields": fields, "problem": "missing_segment"}
+    except Malformed as damage:
+        yield {"problem": str(damage)}
 
 
 def _as_count(text: str) -> int | None:

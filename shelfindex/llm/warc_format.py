@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import gzip
-import io
 import re
 import zlib
 from collections.abc import Iterator, Mapping
+from typing import IO
 
 _CRLF = b"\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -29,10 +29,11 @@ def record_member(fields: Mapping[str, object], block: bytes, level: int) -> byt
     return gzip.compress(head + block + 2 * _CRLF, level, mtime=0)
 
 
-def parse_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def parse_records(stream: IO[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
     """The fields, by lower-cased name, and the block of each record of a plain or gzipped archive."""
-    stream = io.BytesIO(archive)
-    if archive.startswith(_GZIP_MAGIC):
+    is_gzipped = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    stream.seek(0)
+    if is_gzipped:
         stream = gzip.GzipFile(fileobj=stream)
     try:
         while line := stream.readline():
@@ -83,7 +84,7 @@ def _unchunk(block: bytes, position: int) -> bytes:
     raise Malformed("bad_chunking")
 
 
-def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
+def _read_fields(stream: IO[bytes]) -> dict[str, str]:
     fields, name = {}, None
     while line := stream.readline().decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t":
@@ -95,7 +96,7 @@ def _read_fields(stream: io.BufferedIOBase) -> dict[str, str]:
     return fields
 
 
-def _read_exactly(stream: io.BufferedIOBase, n_bytes: int) -> bytes:
+def _read_exactly(stream: IO[bytes], n_bytes: int) -> bytes:
     """Read in steps, so that a wrong length cannot claim more memory than the archive has bytes."""
     parts = []
     while n_bytes > 0 and (part := stream.read(min(n_bytes, _READ_BYTES))):

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import gzip
+import hashlib
 import random
 
 import pytest
 
+from shelfindex.llm.queries import archived_pages
 from shelfindex.llm.warc import ArchiveLayout, open_archives, read_records, resolve_revisits, write_archives
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_query_matches_sql, prose, table
@@ -98,3 +100,29 @@ def test_no_pages_give_no_records_and_an_existing_folder_is_refused(spark, tmp_p
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_query_matches_sql(spark, "archived_pages", sample_dir)
+
+
+def test_archives_of_any_name_are_read_and_read_once(spark, tmp_path):
+    names = ["a.warc.gz", "_c.warc.gz", "_b/b.warc.gz", ".d.warc"]
+    nameless = record(b"x", Type="continuation", Segment_Number=2)
+    (tmp_path / "_b").mkdir()
+    for name, segment in zip([*names, "notes.txt"], [*segments("spread"), nameless * 2, b""]):
+        content = record(b"", Type="warcinfo", Record_ID=name) + segment
+        (tmp_path / name).write_bytes(gzip.compress(content) if name.endswith(".gz") else content)
+    records = read_records(open_archives(spark, str(tmp_path)))
+    for name in names:
+        (tmp_path / name).write_bytes(b"made-up damage")
+    expected = [(names[0], "spread", None), *[(names[3], None, "missing_segment")] * 2]
+    assert_rows(records.select("archive", "record_id", "problem"), [*((name, name, None) for name in names), *expected])
+
+
+def test_the_query_on_pages_with_equal_payloads_equals_a_plain_reckoning(spark, tmp_path):
+    htmls = [None, "", "x" * 99, "é" * 50, prose(1, 20), prose(2, 5000)]
+    pages = [(page_id, "u", htmls[page_id % 6]) for page_id in random.Random(0).sample(range(-9, 90), 30)]
+    table(spark, pages, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    expected = []
+    for page_id, _, html in pages:
+        payload, first = (html or "").encode(), min(other for other, _, same in pages if same == html)
+        kind = ("revisit", first) if len(payload) >= 100 and first < page_id else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind, None))
+    assert_rows(archived_pages(spark, str(tmp_path)), expected)

@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import math
 import random
+import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfindex.llm.boosting import BoostedTrees, Boosting
+from shelfindex.llm.boosting import N_BINS, BoostedTrees, Boosting
 from shelfindex.llm.queries import URL_RULES, url_verdicts
-from shelfindex.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, label_by_rules
+from shelfindex.llm.url_filter import ALLOW, BLOCK, Rule, UrlFilter, _features, _parse, _with_features, label_by_rules
+from tests.building import frame
 from tests.comparing import assert_rows
 from tests.llm.corpora import stored_rows, table
 
@@ -42,6 +45,49 @@ def made_up_url(seed: int) -> tuple[str, bool]:
     return url, bool(token) or n_parameters > 2 or (suffix == "invalid" and depth > 3)
 
 
+def plain_parts(url: str | None) -> tuple[str, str]:
+    host, slash, path = re.split("[?#]", (url or "").partition("://")[2])[0].partition("/")
+    return host.encode().lower().decode(), slash + path
+
+
+def plain_verdict(url: str | None, otherwise: str) -> tuple:
+    host, path = plain_parts(url)
+    fitting = [rule for rule in URL_RULES if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rule = max(fitting, key=lambda rule: len(rule.name), default=None)
+    return host, path, rule and rule.name, rule.verdict if rule else otherwise
+
+
+def plain_features(url: str, suffixes: dict[tuple[str, str], tuple[int, int]]) -> list[int]:
+    (host, path), query = plain_parts(url), url.partition("#")[0].partition("?")[2]
+    labels, last_segment = [label for label in host.split(".") if label], path.rpartition("/")[2]
+    parameters = [parameter for parameter in query.split("&") if parameter]
+    features = [
+        5 * math.log2(len(url) + 1),
+        8 * math.log2(len(host) + 1),
+        len(labels),
+        sum(map(bool, path.split("/"))),
+        40 * (sum(map(url.count, "0123456789")) / (len(url) or 1)),
+        8 * sum(-count / len(url) * math.log2(count / len(url)) for count in Counter(url).values()),
+        len(parameters),
+        sum(bool(parameter.partition("=")[2]) for parameter in parameters),
+    ]
+    extension = last_segment.rpartition(".")[2].lower() if "." in last_segment else ""
+    for key in (("host_suffix", "".join(labels[-1:]).partition(":")[0]), ("path_suffix", extension)):
+        n_urls, n_blocked = suffixes.get(key, (0, 0))
+        features += [20 * (n_blocked + 10) / (n_urls + 20) + 0.5, math.log2(n_urls + 1)]
+    return [min(math.floor(value), N_BINS - 1) for value in features]
+
+
+def test_every_feature_equals_its_plain_definition(spark):
+    suffixes = {("host_suffix", "net"): (90, 80), ("host_suffix", "test"): (5, 0), ("path_suffix", "exe"): (40, 39)}
+    urls = [url or "" for url in CASES] + [made_up_url(seed)[0] for seed in range(40)]
+    urls += ["ftp://1.2.3.NET./a//b.tar.EXE?x&y=&&z=1=2#f?g=1", "http://a.test/v1.2/"]
+    counts = [(*key, *numbers) for key, numbers in suffixes.items()]
+    counts = frame(spark, "kind string, suffix string, n_urls bigint, n_blocked bigint", counts)
+    found = _with_features(_parse(frame(spark, "url string", zip(urls))), counts).select("url", *_features())
+    assert_rows(found, [(url, *plain_features(url, suffixes)) for url in urls])
+
+
 def test_rules_decide_and_untrained_trees_allow_the_rest(spark):
     untrained = UrlFilter.fit(labelled(spark, [("http://a.b/", None)]))
     urls = [*CASES, "https://shop.com/x"]
@@ -72,7 +118,10 @@ def test_one_stump_worked_by_hand(spark):
 
 def test_the_query_judges_every_page_without_python(spark, sample_dir):
     verdicts = url_verdicts(spark, sample_dir)
-    assert_rows(verdicts.select("page_id"), stored_rows(sample_dir, "pages", "page_id"))
+    urls, judged = dict(stored_rows(sample_dir, "pages", "page_id", "url")), verdicts.collect()
+    predicted = {row.page_id: BLOCK if row.block_probability > 0.5 else ALLOW for row in judged}
+    expected = [(page_id, *plain_verdict(url, predicted[page_id])) for page_id, url in urls.items()]
+    assert_rows([row[:5] for row in judged], expected)
     outcomes = set(map(tuple, verdicts.select("rule", "verdict").collect()))
     assert outcomes - {(None, ALLOW), (None, BLOCK)} <= {(rule.name, rule.verdict) for rule in URL_RULES}
     # The rules block every .net URL that they fit, and fit no .org URL.

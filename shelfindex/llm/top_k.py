@@ -40,7 +40,7 @@ def top_k(
     """Each query's ``k`` highest inner products, or all if fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``vector``. Ties go to the smaller ``vec_id``. Integer vectors give
-    exact bigint scores, held at the ends of that type's range; other vectors give doubles. A shorter
+    exact bigint scores, and an error if one to be returned does not fit; other vectors give doubles. A shorter
     vector counts as padded with zeros. Rows with a null id, a null vector or a null or non-finite
     component take no part, and of rows that share an id the smallest vector counts.
 
@@ -71,8 +71,12 @@ def top_k(
         lists = lists.groupBy("query_id", F.floor(F.col("node") / fan_in).alias("node")).agg(merged)
         n_nodes = math.ceil(n_nodes / fan_in)
     hits = lists.select("query_id", F.posexplode("best").alias("place", "hit"))
-    rank, score = (F.col("place") + 1).alias("rank"), (-F.col("hit.cost")).alias("score")
-    return hits.select("query_id", rank, "hit.vec_id", score)
+    score = -F.col("hit.cost")
+    if is_exact:
+        # Tiles hold larger products at the limit. These tie with each other, but with no score that fits.
+        overflow = F.raise_error("an inner product does not fit a bigint; use a smaller scale or doubles")
+        score = F.when(F.abs(score) == _LARGEST_SCORE, overflow).otherwise(score)
+    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", score.alias("score"))
 
 
 def _is_finite(vector: Column) -> Column:

@@ -7,9 +7,10 @@ from operator import mul
 import pytest
 from pyspark.sql import functions as F
 
+from shelfindex.llm.queries import nearest_vectors
 from shelfindex.llm.top_k import quantize, top_k
 from tests.comparing import assert_rows
-from tests.llm.corpora import assert_query_matches_sql, table
+from tests.llm.corpora import assert_query_matches_sql, stored_rows, table
 
 
 def vectors(spark, rows, number="bigint"):
@@ -33,10 +34,12 @@ def test_many_ties_and_uneven_lengths(spark, options):
     assert_rows(found, plain_top_k(rows[::7], rows, 5))
 
 
-def test_scores_beyond_the_precision_of_doubles_are_exact_or_held_at_the_limit(spark):
+def test_scores_beyond_the_precision_of_doubles_are_exact_or_refused(spark):
     rows = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [2**30, 3]), (4, [-(2**62), 0])]
-    expected = [(1, 1, 3, 2**60 + 3), (1, 2, 2, 2**60 + 2), (1, 3, 4, -(2**63) + 1)]
-    assert_rows(top_k(vectors(spark, rows[:1]), vectors(spark, rows), 5), expected)
+    query, corpus = vectors(spark, rows[:1]), vectors(spark, rows)
+    assert_rows(top_k(query, corpus, 2), [(1, 1, 3, 2**60 + 3), (1, 2, 2, 2**60 + 2)])
+    with pytest.raises(Exception, match="does not fit a bigint"):
+        top_k(query, corpus, 3).collect()
 
 
 def test_unusable_and_repeated_rows(spark):
@@ -55,3 +58,9 @@ def test_empty_tables_and_a_lone_vector_have_no_hits(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_query_matches_sql(spark, "nearest_vectors", sample_dir)
+
+
+def test_the_query_equals_comparing_everything(spark, sample_dir):
+    stored = stored_rows(sample_dir, "embeddings", "vec_id", "embedding")
+    rows = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in stored]
+    assert_rows(nearest_vectors(spark, sample_dir), plain_top_k([row for row in rows if row[0] % 50 == 0], rows, 5))

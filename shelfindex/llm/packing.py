@@ -3,6 +3,9 @@
 Pieces are dealt to partitions of bounded size, and each partition packs its own by best fit, longest
 first. Nearly full bins are final. Underfull bins become the items of the next level, where several
 partitions merge and best fit runs again, until a single partition is left. Only lengths are moved.
+
+Best fit leaves at most one bin half empty, and only such a bin fits into another. So where ``fan_in`` partitions
+merge, at most that many bins of each fill can take something in. The others wait for the next level.
 """
 
 from __future__ import annotations
@@ -13,19 +16,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfindex.llm.arrays import bounds_of, owners, ranges, to_cells
 from shelfindex.llm.partitioning import per_bucket, spread
 from shelfindex.llm.tokenizing import encode_slices, share_tokenizer
 from shelfindex.operators.lookups import broadcast_if_small
-from shelfindex.storage.scratch import materialize
+from shelfindex.storage.scratch import materialize, scratch_scope
 
 CAPACITY = 1024
 END_OF_DOCUMENT = 2
 ITEMS_PER_PARTITION = 100_000
 NEARLY_FULL = 0.998
+FAN_IN = 64
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PLACEMENTS = "bucket int, item bigint, bin bigint, offset bigint, residual_fill bigint"
@@ -39,7 +43,7 @@ def cut_into_pieces(
     Only longer documents are cut, and then all pieces but the first are full. A piece has ``doc_id``,
     its number ``piece``, its ``start`` in the document, its ``length``, and ``ids`` as little-endian
     unsigned 32-bit integers. A null or empty text is just ``end_id``. Every row gives its own pieces,
-    even if it is repeated or has no id.
+    even if it is repeated or has no id. A very long text is encoded in slices, and only its ids are held whole.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -70,15 +74,18 @@ def pack(
     capacity: int = CAPACITY,
     items_per_partition: int = ITEMS_PER_PARTITION,
     nearly_full: float = NEARLY_FULL,
+    fan_in: int = FAN_IN,
 ) -> DataFrame:
     """Every row with its ``sequence_id`` and its ``offset`` there, replacing columns of these names.
 
     The rows of a sequence follow each other without gaps from 0, and their ``length`` adds up to at most
     ``capacity``. A row whose length is null, below 1 or above the capacity gets nulls. Equal rows are
     placed separately. A bin filled to the share ``nearly_full`` takes no part in later levels.
+    Rows of equal length are taken in the order in which they are read, so another split of the input files
+    gives another, equally valid layout.
     """
-    if items_per_partition < 2:
-        raise ValueError("items_per_partition must be at least 2")
+    if min(items_per_partition, fan_in) < 2:
+        raise ValueError("items_per_partition and fan_in must be at least 2")
     numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"))
     numbered = materialize(numbered)
     n_partitions = max(math.ceil(numbered.count() / items_per_partition), 1)
@@ -87,17 +94,19 @@ def pack(
     items = items.where(F.col("length").between(1, capacity))
 
     def pack_partition(table: pa.Table) -> pa.Table:
-        return _pack_partition(table, capacity, math.ceil(nearly_full * capacity), items_per_partition // 2)
-
-    levels = [materialize(per_bucket(items, n_partitions, pack_partition, _PLACEMENTS))]
-    while n_partitions > 1:
-        residual = levels[-1].where(F.col("residual_fill").isNotNull())
-        most_per_partition = residual.groupBy("bucket").count().agg(F.max("count")).first()[0] or 1
-        fan_in = items_per_partition // most_per_partition
-        n_partitions = math.ceil(n_partitions / fan_in)
-        parent = F.floor(F.col("bucket") / fan_in).cast("int").alias("bucket")
-        items = residual.select(parent, "item", F.col("residual_fill").alias("length"))
-        levels.append(materialize(per_bucket(items, n_partitions, pack_partition, _PLACEMENTS)))
+        return _pack_partition(table, capacity, math.ceil(nearly_full * capacity))
+
+    with scratch_scope(pieces.sparkSession) as keep:
+        levels = [keep(per_bucket(items, n_partitions, pack_partition, _PLACEMENTS))]
+        underfull = _underfull_bins(levels[0])
+        while n_partitions > 1:
+            n_partitions = math.ceil(n_partitions / fan_in)
+            underfull = materialize(underfull.withColumn("bucket", F.floor(F.col("bucket") / fan_in).cast("int")))
+            turn = F.row_number().over(Window.partitionBy("bucket", "length").orderBy("item"))
+            items = underfull.withColumn("turn", turn).where(F.col("turn") <= fan_in).drop("turn")
+            levels.append(keep(per_bucket(items, n_partitions, pack_partition, _PLACEMENTS)))
+            waiting = underfull.join(broadcast_if_small(levels[-1]), "item", "left_anti")
+            underfull = _underfull_bins(levels[-1]).unionByName(waiting)
 
     placed = numbered.join(broadcast_if_small(_final_places(levels), bounded_by=levels[0]), "item", "left")
     row = F.col("row").withField("sequence_id", F.col("sequence_id")).withField("offset", F.col("offset"))
@@ -135,19 +144,17 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
-def _pack_partition(items: pa.Table, capacity: int, full_enough: int, max_residuals: int) -> pa.Table:
-    """Place a partition's items. A bin is named after its first item, whose row has the fill if the bin moves on.
+def _underfull_bins(placements: DataFrame) -> DataFrame:
+    return placements.selectExpr("bucket", "item", "residual_fill AS length").dropna()
 
-    The emptiest ``max_residuals`` underfull bins move on and the others are final as they are, so that
-    merging at least two partitions never exceeds the size of one.
-    """
+
+def _pack_partition(items: pa.Table, capacity: int, full_enough: int) -> pa.Table:
+    """Place a partition's items. A bin is named after its first item, whose row has the fill if the bin moves on."""
     items = items.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = items["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), capacity)
     fills = np.bincount(bins, lengths, len(items)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < full_enough))
-    is_final = np.ones(len(items), bool)
-    is_final[underfull[np.argsort(fills[underfull], kind="stable")[:max_residuals]]] = False
+    is_final = (fills == 0) | (fills >= full_enough)
     return pa.table(
         {
             "bucket": items["bucket"],

@@ -7,10 +7,11 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shelfindex.llm.packing import assemble_sequences, best_fit, cut_into_pieces, pack
+from shelfindex.llm.packing import _pack_partition, assemble_sequences, best_fit, cut_into_pieces, pack
 from shelfindex.llm.queries import packed_pieces
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, documents, plain_tokenizer, prose, stored_rows, table
@@ -80,3 +81,13 @@ def test_the_query_on_the_sample_corpus(spark, sample_dir):
     placed = packed_pieces(spark, sample_dir).collect()
     assert_rows([row[:5] for row in placed], [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
     assert count_valid_sequences(placed, 1024) <= 1.01 * sum(piece[3] for piece in pieces) / 1024
+
+
+def test_no_two_sequences_would_fit_together_however_many_bins_are_underfull(spark):
+    chance = random.Random(2)
+    lengths = [chance.choice([55, 55, 55, 60, 47]) for _ in range(160)]
+    placed = pack(table(spark, zip(lengths), "length int"), capacity=100, items_per_partition=20, fan_in=2).collect()
+    assert count_valid_sequences(placed, 100) == len(lengths) - lengths.count(47) // 2
+
+    crowded = pa.table({"bucket": [0] * 60_000, "item": np.arange(60_000), "length": [6] * 60_000})
+    assert _pack_partition(crowded, capacity=10, full_enough=10)["residual_fill"].null_count == 0

@@ -3,16 +3,18 @@
 Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so case and
 punctuation do not hide a passage. A *window* is ``window_words`` consecutive words of a benchmark item;
 a shorter item is one window. A document's word is *hit* when it lies in an occurrence of any window.
-Hashes only propose occurrences; each is confirmed on the words themselves. Documents meet no join.
+Hashes only propose occurrences; each is confirmed on the words themselves.
 
 A null or wordless text has no windows and no hits. Every row of the documents is judged on its own, even
 if repeated or without an id. Items that share an ``item_id`` are listed once, and an item without one
-causes hits but is not listed. An empty benchmark hits nothing.
+causes hits but is not listed. An empty benchmark hits nothing. A very long text is scanned in overlapping parts
+of a megabyte.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -25,8 +27,9 @@ from pyspark.sql import functions as F
 from shelfindex.llm.arrays import Texts, bucket_of, changes, distinct, owners, ranges, text_slices
 from shelfindex.llm.partitioning import spread
 from shelfindex.llm.spans import SPANS, covered, span_lists, united, without_spans
-from shelfindex.llm.words import LETTERS_AND_DIGITS, Words
-from shelfindex.storage.scratch import materialize
+from shelfindex.llm.words import LETTERS_AND_DIGITS, Words, stretches
+from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.storage.scratch import materialize, scratch_scope, share
 
 WINDOW_WORDS = 10
 PART_BYTES = 16 << 20
@@ -39,6 +42,7 @@ def find_contamination(documents: DataFrame, benchmark: DataFrame, **options: in
 
     ``benchmark`` has ``item_id`` and ``text``. At most ``part_bytes`` of it, plus one item, are
     broadcast at a time; a larger one takes a pass over the documents per part, with the same result.
+    Such a pass stores only its hits.
     """
     scanned, hits = _scan(documents.select("doc_id", "text"), benchmark, **options), F.col("hits")
     n_hit = covered(hits["words"]).alias("n_hit")
@@ -61,16 +65,28 @@ def _scan(
 ) -> DataFrame:
     if window_words < 1:
         raise ValueError("window_words must be positive")
-    context = documents.sparkSession.sparkContext
-    parts = (context.broadcast(tuple(_WindowSet.of(items, window_words))) for items in _parts(benchmark, part_bytes))
-    text = F.col("document.text")
-    rows = spread(documents).select(F.struct("*").alias("document")).withColumn("hits", _hits(next(parts), text))
-    for part in parts:
-        rows = materialize(rows).withColumn("more", _hits(part, text))
-        words, spans, ids = (F.concat(f"hits.{name}", f"more.{name}") for name in ("words", "spans", "item_ids"))
-        merged = F.struct("hits.n_words", united(words), united(spans), ids).cast(_HITS)
-        rows = rows.select("document", merged.alias("hits"))
-    return rows
+    spark, text = documents.sparkSession, F.col("document.text")
+    rows, digest = spread(documents).select(F.struct("*").alias("document")), F.sha2(text, 256).alias("digest")
+
+    def hits_of(items: list) -> Column:
+        return _hits(share(spark, tuple(_WindowSet.of(items, window_words))), text)
+
+    parts, earlier = _parts(benchmark, part_bytes), []
+    items = next(parts)
+    for following in parts:
+        with scratch_scope(spark) as keep:
+            found = rows.select(text, F.explode(F.array(hits_of(items))).alias("more")).where("size(more.spans) > 0")
+            earlier.append(keep(found.select(digest, "more").distinct()))
+        items = following
+    rows = rows.withColumn("hits", hits_of(items))
+    if not earlier:
+        return rows
+    more = materialize(reduce(DataFrame.union, earlier).groupBy("digest").agg(F.collect_list("more").alias("more")))
+    rows = rows.select("*", digest).join(broadcast_if_small(more), "digest", "left")
+    of_parts = F.concat(F.array("hits"), F.coalesce("more", F.array()))
+    words, spans, ids = (F.flatten(of_parts[name]) for name in ("words", "spans", "item_ids"))
+    merged = F.struct("hits.n_words", united(words), united(spans), ids).cast(_HITS)
+    return rows.select("document", merged.alias("hits"))
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str | None, bytes]]]:
@@ -140,14 +156,18 @@ class _WindowSet(NamedTuple):
 
     def hits(self, texts: Texts) -> pa.Array:
         """For each text its number of words, the hits as word spans and byte spans, and the items behind them."""
-        words, n_rows = Words.of(texts, LETTERS_AND_DIGITS), len(texts.bounds) - 1
-        row, first, window = self._occurrences(words)
-        end = first + self.widths[window]
-        word_base, byte_base = words.bounds[row], texts.bounds[row]
+        n_rows, found = len(texts.bounds) - 1, []
+        for words, first_byte, first_word, _ in stretches(texts, LETTERS_AND_DIGITS, max([0, *self.widths_in_use])):
+            row, first, window = self._occurrences(words)
+            end, n_words = first + self.widths[window], first_word + words.counts
+            in_words = np.array([first, end]) + first_word - words.bounds[row]
+            in_bytes = np.array([words.starts[first], words.ends[end - 1]]) + first_byte - texts.bounds[row]
+            found.append((row, window, *in_words, *in_bytes))
+        row, window, *edges = np.hstack(found)
         fields = {
-            "n_words": words.counts,
-            "words": span_lists(n_rows, row, first - word_base, end - word_base),
-            "spans": span_lists(n_rows, row, words.starts[first] - byte_base, words.ends[end - 1] - byte_base),
+            "n_words": n_words,
+            "words": span_lists(n_rows, row, *edges[:2]),
+            "spans": span_lists(n_rows, row, *edges[2:]),
             "item_ids": self._items_per_row(n_rows, row, window),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import hashlib
+import re
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,8 +12,9 @@ import pytest
 from shelfindex.llm import decontamination, words
 from shelfindex.llm.arrays import Texts
 from shelfindex.llm.decontamination import drop_contaminated, find_contamination, remove_contaminated_spans
+from shelfindex.llm.queries import benchmark_contamination
 from tests.comparing import assert_rows
-from tests.llm.corpora import assert_query_matches_sql, documents, prose, table
+from tests.llm.corpora import assert_query_matches_sql, documents, prose, stored_rows, table
 
 TWELVE = "one two three four five six seven eight nine ten eleven twelve"
 ITEMS = [(9, TWELVE), (10, TWELVE[4:]), (3, "Café Olé"), (3, "café olé"), (4, None), (5, "?!"), (None, "no id here")]
@@ -60,3 +66,32 @@ def test_colliding_hashes_cause_neither_hits_nor_misses(monkeypatch):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_query_matches_sql(spark, "benchmark_contamination", sample_dir)
+
+
+def test_the_query_equals_a_plain_search(spark, sample_dir):
+    def words_of(text: str | None) -> tuple:
+        return tuple(re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower()))
+
+    windows, expected = {}, []
+    for item_id, text in stored_rows(sample_dir, "benchmark", "item_id", "text"):
+        item = words_of(text)
+        for start in range(max(len(item) - 9, bool(item))):
+            windows.setdefault(item[start : start + 10], set()).add(str(item_id))
+    widths = set(map(len, windows))
+    for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
+        own = words_of(text)
+        found = [(at, at + n) for n in widths for at in range(len(own) - n + 1) if own[at : at + n] in windows]
+        n_hit = len({place for span in found for place in range(*span)})
+        items = sorted({item for start, end in found for item in windows[own[start:end]]})
+        digest = hashlib.sha256(",".join(items).encode()).hexdigest()
+        expected.append((doc_id, len(own), n_hit, len(items), digest, n_hit > 0))
+    assert any(row[-1] for row in expected)
+    assert_rows(benchmark_contamination(spark, sample_dir), expected)
+
+
+def test_a_benchmark_of_several_parts_stores_hits_but_no_text(spark):
+    items = [(seed, prose(seed, 12)) for seed in range(5)]
+    rows = [(seed, f"{prose(100 + seed, 20_000)} {prose(seed, 12)} {prose(0, 12)}") for seed in range(8)]
+    found = find_contamination(documents(spark, rows * 2), benchmark(spark, items), part_bytes=1)
+    assert_rows(found.select("doc_id", "n_hit"), [(seed, 12 if seed > 4 else 24) for seed in range(8)] * 2)
+    assert 0 < sum(Path(urlsplit(file).path).stat().st_size for file in found.inputFiles()) < 20_000

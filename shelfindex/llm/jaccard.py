@@ -6,16 +6,19 @@
 3. The matrix of tokens by groups is stored sparsely and read through each set's rarest tokens, which
    finds the groups worth a look. A set's overlap with such a group's union bounds its overlap with every
    member, and only groups that pass this bound are opened and compared exactly.
+4. A token that a few sets of many groups have, like a value filled into a template, would lead from every group
+   to every other. Its sets are grouped once more, by :mod:`~shelfindex.llm.token_combinations`.
 
 Words are the runs of anything but ASCII white space, with A-Z lower-cased. A text with fewer words than
 a shingle is one shingle. A null or blank text has none and is similar to nothing. A row without
 ``doc_id`` is linked to nothing, and rows that share a ``doc_id`` count as linked. Shingles are compared
-by 64-bit hashes.
+by 64-bit hashes. A very long text is split into words a megabyte at a time; its set of hashes is held whole,
+which takes up to ten times the text's size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -39,10 +42,11 @@ from shelfindex.llm.arrays import (
     to_cells,
 )
 from shelfindex.llm.components import EDGES, connected_components, stars
-from shelfindex.llm.partitioning import first_id_of_task, spread, with_group_extremes, with_salt
+from shelfindex.llm.partitioning import first_id_of_task, look_up, spread, with_group_extremes, with_salt
 from shelfindex.llm.shards import Shards
+from shelfindex.llm.token_combinations import combination_lists, promising_members
 from shelfindex.llm.token_groups import MEMBER, STORED_FIELDS, Group
-from shelfindex.llm.words import NON_SPACE, Words
+from shelfindex.llm.words import NON_SPACE, stretches
 from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
@@ -51,11 +55,15 @@ THRESHOLD_PERCENT = 80
 GROUP_SIZE = 256
 
 _GROUP_TOKEN_BYTES = 2 << 20
+_MOST_GROUPS_PER_VALUE = 8
 _SETS = (
     "doc_id bigint, n_shingles bigint, n_typical bigint, linkable boolean, fingerprint binary, min_hashes binary, "
-    "shared binary"
+    "topic bigint, shared binary"
 )
-_POSTINGS = "group_id bigint, token bigint, label bigint, size bigint, reach bigint"
+_POSTINGS = "group_id bigint, token bigint, label bigint, size bigint, reach bigint, is_value boolean"
+_HOLDINGS = "member struct<group_id: bigint, place: bigint>, size bigint, token bigint, remaining bigint"
+_LISTED_SETS = "topic bigint, doc_id bigint, n_shingles bigint, shared binary"
+_GROUPS = f"group_id bigint, topic bigint, {STORED_FIELDS}"
 _PAIRS = "doc_id bigint, other_id bigint, n_common bigint, n_union bigint"
 
 
@@ -111,7 +119,16 @@ class TokenGroupMatrix:
         count, describe = partial(_count_shingles, shingle_words), partial(_describe_sets, shingle_words, percent)
         sets = materialize(shards.visit_with_totals(count, describe, _SETS))
         groups = materialize(_form_groups(sets, percent, group_size))
-        return cls(sets, groups, materialize(_contested(materialize(_postings(groups, percent)))), percent)
+        postings = materialize(_contested(materialize(_postings(groups, percent))))
+        values = materialize(_scattered_values(postings))
+        if not values.isEmpty():
+            marked = look_up(postings, values, "token", salt_by="group_id", how="left")
+            affected = groups.join(marked.where("n_groups IS NOT NULL").select("group_id").distinct(), "group_id")
+            more = materialize(_regroup(materialize(affected), values, percent, group_size))
+            postings = marked.where("n_groups IS NULL").drop("n_groups")
+            postings = materialize(postings.unionByName(_contested(materialize(_topic_postings(more, percent)))))
+            groups = groups.union(more)
+        return cls(sets, groups, postings, percent)
 
     def membership(self) -> DataFrame:
         """``doc_id`` and ``representative_id`` for every document whose set equals that of a smaller id."""
@@ -123,7 +140,7 @@ class TokenGroupMatrix:
         """Every link between representatives: ``doc_id`` up to ``other_id``, with ``n_common`` and ``n_union``."""
         candidates = _pairs_across_sides(self.postings.withColumn("component", F.col("group_id")))
         pairs = self._load(materialize(candidates.union(self.groups.select("group_id", "group_id"))))
-        return pairs.mapInArrow(partial(_list_pairs, self.percent), _PAIRS)
+        return pairs.mapInArrow(partial(_list_pairs, self.percent), _PAIRS).distinct()
 
     def components(self) -> DataFrame:
         """Per row ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -161,7 +178,11 @@ class TokenGroupMatrix:
 
 def _shingle_sets(shingle_words: int, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A shard's distinct shingles, ascending, and the distinct pairs of row and shingle number."""
-    _, hashes, bounds = Words.of(Texts.of(rows["text"]), NON_SPACE).shingles(shingle_words)
+    parts = (part.words.shingles(shingle_words) for part in stretches(Texts.of(rows["text"]), NON_SPACE, shingle_words))
+    if len(rows) == 1:
+        tokens = distinct(np.concatenate([distinct(hashes) for _, hashes, _ in parts]))
+        return tokens, np.zeros(len(tokens), np.int32), np.arange(len(tokens), dtype=np.int32)
+    [(_, hashes, bounds)] = parts
     tokens, numbers = np.unique(hashes, return_inverse=True)
     pairs = distinct(owners(bounds) << 32 | numbers)
     return tokens, pairs >> 32, pairs & 0xFFFFFFFF
@@ -175,7 +196,7 @@ def _count_shingles(shingle_words: int, rows: pa.RecordBatch) -> tuple[np.ndarra
 def _describe_sets(shingle_words: int, percent: int, _shard: int, rows: pa.RecordBatch, totals: np.ndarray) -> pa.Table:
     """Each row's set size and fingerprint, and its shared shingles, rarest first, if they suffice for a link."""
     tokens, row, numbers = _shingle_sets(shingle_words, rows)
-    hashes = (tokens[numbers], mix(tokens)[numbers])
+    hashes = (scramble(tokens[numbers]) for scramble in (np.asarray, mix))
     is_shared = totals[numbers] > 1
     sizes, n_shared = np.bincount(row, minlength=len(rows)), np.bincount(row[is_shared], minlength=len(rows))
     has_id = rows["doc_id"].is_valid().to_numpy(zero_copy_only=False)
@@ -198,6 +219,7 @@ def _describe_sets(shingle_words: int, percent: int, _shard: int, rows: pa.Recor
             "linkable": linkable,
             "fingerprint": to_cells(sums.ravel("F"), in_pairs),
             "min_hashes": to_cells(minima.ravel("F"), in_pairs),
+            "topic": minima[0].view(np.int64),
             "shared": to_cells(tokens[numbers[kept]], bounds),
         }
     )
@@ -215,27 +237,77 @@ def _form_groups(sets: DataFrame, percent: int, group_size: int) -> DataFrame:
     In a large family the central sets are ordered by size and the outlying ones by the largest partner
     they could match, which keeps each group's limits tight.
     """
-    schema = StructType.fromDDL(f"group_id bigint, {STORED_FIELDS}")
-    arrow_schema = to_arrow_schema(schema)
-
-    def form(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups = enumerate(_neighbours(each_row(batches), group_size), first_id_of_task())
-        stored = ({"group_id": group_id, **Group.of(members, percent).stored()} for group_id, members in groups)
-        return to_batches(stored, arrow_schema)
-
-    equal_in_class = (F.first(name).alias(name) for name in ("n_shingles", "n_typical", "min_hashes", "shared"))
-    classes = sets.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *equal_in_class)
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "n_typical", "min_hashes", "topic", "shared"))
+    classes = sets.where("linkable").groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), *alike)
     size = F.col("n_shingles")
     reach = F.col("n_typical") * (100 + percent) / percent - size
     order = ["min_hashes", reach >= size, F.least(reach, size), "fingerprint"]
-    return classes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(form, schema)
+    return _cut_into_groups(classes, order, percent, group_size)
+
+
+def _cut_into_groups(sets: DataFrame, order: list[Column | str], percent: int, group_size: int) -> DataFrame:
+    """Sort sets so that those of a ``topic`` follow each other, and make groups of such neighbours."""
+
+    def form(rows: Iterator[dict]) -> Iterator[dict]:
+        for group_id, members in enumerate(_neighbours(rows, group_size), first_id_of_task()):
+            yield {"group_id": group_id, "topic": members[0]["topic"], **Group.of(members, percent).stored()}
+
+    return _map_rows(sets.repartitionByRange(*order).sortWithinPartitions(*order), form, _GROUPS)
+
+
+def _map_rows(table: DataFrame, function: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    return table.mapInArrow(lambda batches: to_batches(function(each_row(batches)), arrow_schema), schema)
+
+
+def _scattered_values(postings: DataFrame) -> DataFrame:
+    """The tokens that are values in many groups, and in most of those that they lead to."""
+    n_groups = F.count_distinct(F.when(F.col("is_value"), F.col("group_id"))).alias("n_groups")
+    tokens = postings.groupBy("token").agg(n_groups, F.avg(F.col("is_value").cast("int")).alias("share"))
+    return tokens.where((F.col("n_groups") > _MOST_GROUPS_PER_VALUE) & (F.col("share") > 0.5)).drop("share")
+
+
+def _regroup(groups: DataFrame, values: DataFrame, percent: int, group_size: int) -> DataFrame:
+    """Further groups, with negative ids, of the sets that share a combination of values and could be similar."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for stored in each_row(batches):
+            group = Group.from_stored(stored)
+            place = owners(bounds_of(group.members["n_shared"]))
+            member = pa.StructArray.from_arrays([np.full(len(place), stored["group_id"]), place], ["group_id", "place"])
+            size, token = group.members["size"][place], group.tokens[group.columns].view(np.int64)
+            yield pa.record_batch({"member": member, "size": size, "token": token, "remaining": group.remaining()})
+
+    def copy(rows: Iterator[dict]) -> Iterator[dict]:
+        for stored in rows:
+            sets = Group.from_stored(stored).sets()
+            yield from ({"topic": wanted["combination"], **sets[wanted["place"]]} for wanted in stored["wanted"])
+
+    holdings = look_up(spread(groups).mapInArrow(hold, _HOLDINGS), values.select("token"), "token", salt_by="member")
+    members = promising_members(combination_lists(materialize(holdings), percent, group_size), percent, group_size)
+    wanted = members.groupBy("member.group_id").agg(F.collect_list(F.struct("combination", "member.place")))
+    copies = materialize(_map_rows(groups.join(wanted.toDF("group_id", "wanted"), "group_id"), copy, _LISTED_SETS))
+    more = _cut_into_groups(copies, ["topic", "n_shingles", "doc_id"], percent, group_size)
+    return more.withColumn("group_id", F.bitwise_not("group_id"))
+
+
+def _topic_postings(groups: DataFrame, percent: int) -> DataFrame:
+    """Matrix entries through which the groups that were cut from one list find each other."""
+
+    def post(rows: Iterator[dict]) -> Iterator[dict]:
+        for stored in rows:
+            for _, label, size, n_shared in np.frombuffer(stored["members"], MEMBER).tolist():
+                limits = {"size": size, "reach": n_shared * (100 + percent) // percent - size}
+                yield {"group_id": stored["group_id"], "token": stored["topic"], "label": label, **limits}
+
+    return _map_rows(groups.select("group_id", "topic", "members"), post, _POSTINGS)
 
 
 def _neighbours(sets: Iterable[dict], group_size: int) -> Iterator[list[dict]]:
     members, n_bytes = [], 0
     for row in sets:
         is_full = len(members) == group_size or n_bytes + len(row["shared"]) > _GROUP_TOKEN_BYTES
-        if members and (is_full or row["min_hashes"][:8] != members[0]["min_hashes"][:8]):
+        if members and (is_full or row["topic"] != members[0]["topic"]):
             yield members
             members, n_bytes = [], 0
         members.append(row)

@@ -17,6 +17,9 @@ STORED_FIELDS = "members binary, tokens binary, columns binary"
 MEMBER = np.dtype([("doc_id", "<i8"), ("label", "<i8"), ("size", "<i8"), ("n_shared", "<i8")])
 
 _TILE_CELLS = 1 << 21
+# Combinations of tokens pay off while a set leads with at most so many values, and two sets share at most so many.
+_MOST_VALUES_PER_SET = 512
+_MOST_VALUES_PER_PAIR = 8
 
 
 def is_similar(overlap: np.ndarray, size_sum: np.ndarray, percent: int) -> np.ndarray:
@@ -68,10 +71,9 @@ class Group(NamedTuple):
 
         The rarest token that two similar sets share leaves enough tokens after it in both. Per token
         and label, ``size`` is the smallest such set and ``reach`` the largest partner it could match.
+        ``is_value`` marks the tokens that only a small part of the members have.
         """
-        n_shared = self.members["n_shared"]
-        member = np.repeat(self.members, n_shared)
-        remaining = member["n_shared"] - ranges(np.zeros_like(n_shared), n_shared)
+        member, remaining = np.repeat(self.members, self.members["n_shared"]), self.remaining()
         leading = np.flatnonzero(100 * remaining >= percent * member["size"])
         leading = leading[np.lexsort((member["label"][leading], self.columns[leading]))]
         member, columns = member[leading], self.columns[leading]
@@ -81,8 +83,20 @@ class Group(NamedTuple):
             "label": member["label"][first],
             "size": np.minimum.reduceat(member["size"], first),
             "reach": np.maximum.reduceat(remaining[leading] * (100 + percent) // percent - member["size"], first),
+            "is_value": self._values(columns)[columns[first]],
         }
 
+    def remaining(self) -> np.ndarray:
+        """For each entry of ``columns``, how many tokens its member has from that one on."""
+        n_shared = self.members["n_shared"]
+        return np.repeat(n_shared, n_shared) - ranges(np.zeros_like(n_shared), n_shared)
+
+    def sets(self) -> list[dict]:
+        """The rows that :meth:`of` was given, in the order of the members."""
+        shared = np.split(self.tokens[self.columns], np.cumsum(self.members["n_shared"])[:-1])
+        members = zip(self.members["doc_id"].tolist(), self.members["size"].tolist(), shared)
+        return [{"doc_id": doc_id, "n_shingles": size, "shared": own.tobytes()} for doc_id, size, own in members]
+
     def links_within(self, percent: int) -> Links:
         """The similar pairs of members, each once."""
         everyone, repeated = np.arange(len(self.members)), np.bincount(self.columns) > 1
@@ -99,6 +113,14 @@ class Group(NamedTuple):
             return Links(*np.empty((3, 0), np.int64))
         return _open(self, ours, in_other, other, theirs, in_self, percent)
 
+    def _values(self, leading_columns: np.ndarray) -> np.ndarray:
+        """Flags for the tokens that are like the values filled into a template: in a quarter of the members at most."""
+        n_sets = len(self.members)
+        is_value = 4 * np.bincount(self.columns) <= n_sets
+        n_led = np.bincount(leading_columns[is_value[leading_columns]])
+        are_few = n_led.sum() <= _MOST_VALUES_PER_SET * n_sets
+        return is_value & are_few & (n_led @ (n_led - 1) <= _MOST_VALUES_PER_PAIR * n_sets * (n_sets - 1))
+
     def _qualifying(self, in_other: np.ndarray, other: Group, percent: int) -> np.ndarray:
         """The members whose overlap with the other group's union, a bound on that with any set in it, suffices."""
         starts = bounds_of(self.members["n_shared"])[:-1]

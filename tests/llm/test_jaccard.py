@@ -4,9 +4,12 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
+from shelfindex.llm import jaccard
 from shelfindex.llm.components import connected_components
 from shelfindex.llm.jaccard import TokenGroupMatrix, drop_near_duplicates, near_duplicate_components
+from shelfindex.llm.token_combinations import combination_lists
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, assert_query_matches_sql, documents, edited, prose
 
@@ -83,3 +86,41 @@ def test_components_of_a_long_path_and_a_hub_over_many_tasks(spark):
 
 def test_the_query_matches_its_sql(spark, sample_dir):
     assert_query_matches_sql(spark, "near_duplicate_groups", sample_dir)
+
+
+def templated(seed: int, n_values: int) -> str:
+    """A text of 200 words with ten slots, each filled with one of a few values."""
+    chance, words = random.Random(seed), prose(1, 200).split()
+    for slot in range(10, 200, 20):
+        words[slot] = f"value{chance.randrange(n_values)}"
+    return " ".join(words)
+
+
+def test_templated_texts_are_linked_as_by_comparing_everything(spark):
+    texts = [edited(templated(seed % 330, 9), seed, seed % 3) + " more" * (seed % 4) for seed in range(400)]
+    sets = dict(enumerate(map(shingles, texts)))
+    links = all_links(sets, 80)
+    matrix = TokenGroupMatrix.build(documents(spark, enumerate(texts)), group_size=12)
+    assert not matrix.groups.where("group_id < 0").isEmpty()
+    assert_rows(matrix.similar_pairs(), links)
+    assert_rows(matrix.components().drop("n_shingles"), smallest_connected(sets, links).items())
+
+
+def test_doubling_a_templated_family_takes_less_than_three_times_the_comparisons(spark, monkeypatch):
+    lists = []
+
+    def recording(*arguments):
+        lists.append(combination_lists(*arguments))
+        return lists[-1]
+
+    def n_comparisons(n_texts: int) -> int:
+        texts = documents(spark, ((seed, templated(seed, 20)) for seed in range(n_texts)))
+        matrix = TokenGroupMatrix.build(texts, group_size=32)
+        sizes = dict(matrix.groups.select("group_id", F.length("members") / jaccard.MEMBER.itemsize).collect())
+        pairs = jaccard._pairs_across_sides(matrix.postings.withColumn("component", F.col("group_id"))).collect()
+        in_groups = sum(size**2 / 2 for size in sizes.values()) + sum(sizes[a] * sizes[b] for a, b in pairs)
+        return in_groups + lists[-1].agg(F.sum("n_sets")).first()[0] / 2
+
+    monkeypatch.setattr(jaccard, "combination_lists", recording)
+    few, many = n_comparisons(1000), n_comparisons(4000)
+    assert many < 3 * 3 * few and many < 0.05 * 4000**2 / 2

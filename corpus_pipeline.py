@@ -2,6 +2,7 @@
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but the last
 return the columns that they were given, whatever these are called, and an empty input gives an empty result.
+A very long text is judged whole like any other; every stage works through it a few megabytes at a time.
 """
 
 from __future__ import annotations
@@ -47,6 +48,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the folder's benchmark.
 
+    The stage before this one has cut a long quote out of all but the first document that has it. So only that
+    document goes here; the others stay, without the quoted words but with the text around them. To lose these
+    too, apply this function to the uncut documents.
+
     Null and empty texts stay. Rows that are repeated or have no id are judged by their text like all others.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))

@@ -16,8 +16,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_held_out() -> Column:
-    """Whether a row's ``doc_id`` is in the fifth of the corpus whose labels are kept back for evaluation."""
-    return F.crc32(F.col("doc_id").cast("string")) % N_FOLDS == 0
+    """Whether a row's ``doc_id`` is in the fifth of the corpus whose labels are kept back; a null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(0)
 
 
 def train_toxicity(spark: SparkSession, data_dir: str) -> ToxicityClassifier:

@@ -10,7 +10,8 @@ stem, and rare stems all together. A class gets its ``share`` of an expression's
 one of the expression it backs off to, unless the different contexts in which the expression was seen are
 strong evidence for another. So a rare expression favours neither class, and a much-copied document counts once.
 
-Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased.
+Words are the runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A word is known by
+a 64-bit hash and its stem by 32 bits of that.
 """
 
 from __future__ import annotations
@@ -18,10 +19,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -38,10 +39,12 @@ from shelfindex.llm.arrays import (
     text_slices,
     to_cells,
 )
+from shelfindex.llm.bitmaps import key_bitmap, passes
 from shelfindex.llm.partitioning import bucket_count, look_up, per_bucket
-from shelfindex.llm.words import LETTERS_AND_DIGITS, Words, extend, hash_spans
+from shelfindex.llm.words import LETTERS_AND_DIGITS, extend, hash_spans, stretches
 from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
+from shelfindex.storage.scratch import share as broadcast
 
 CLASSES = ("toxic", "ordinary")
 DISCOUNT = 0.75
@@ -56,13 +59,20 @@ _START_OF_TEXT = np.uint64(1)
 _WORD_SCEPTICISM = 7.0
 _BIGRAM_SCEPTICISM = 10.0
 _SMALLEST_SHARE = 1e-4
-_TEXT_BYTES_PER_BUCKET = 8 << 20
-_COUNTING_SLICE_BYTES = 4 << 20
-_FILTER_BITS_PER_TERM = 32
-_MAX_FILTER_BITS = 1 << 28
-
-_OCCURRENCES = "bucket int, previous binary, word binary, context binary, count binary"
-_COUNTS = "key bigint, previous bigint, word bigint, count bigint, contexts bigint, toxic_contexts double"
+_TEXT_BYTES_PER_BUCKET = 2 << 20
+_COUNTING_SLICE_BYTES = 2 << 20
+_SCORING_SLICE_BYTES = 256 << 10
+# Each pass over the examples counts its own part of the bigrams, so that less is shuffled at a time.
+_COUNTING_PASSES = 2
+# A bigram is hot if a sample of one in so many texts has it so often: about a fifth of a bucket in all.
+_SAMPLING_STEP = 64
+_HOT_SAMPLE_COUNT = 1000
+_MAX_HOT_BIGRAMS = 1 << 20
+
+_OCCURRENCES = "bucket int, previous binary, word binary, context binary, count binary, is_toxic binary"
+_TALLIES = (
+    "key bigint, previous bigint, word bigint, count bigint, contexts bigint, toxic_contexts double, is_partial boolean"
+)
 _SUMS = "n_words bigint, toxic double, ordinary double, rare array<bigint>"
 
 
@@ -83,7 +93,7 @@ class KneserNeyModels:
         if not 0 < discount < 1:
             raise ValueError("discount must lie between 0 and 1")
         with releasing_shuffles(examples.sparkSession), scratch_scope(examples.sparkSession) as keep:
-            counts = materialize(_count(examples, min_count))
+            counts = _count(examples, min_count)
             words = materialize(counts.where("previous IS NULL").groupBy("word").agg(*_summed_counts()))
             unigrams = _Unigrams.estimate(words, discount, min_count)
             bigrams = counts.where("previous IS NOT NULL")
@@ -91,18 +101,16 @@ class KneserNeyModels:
             return cls(keep(terms), unigrams.unknown())
 
     def scorer(self, max_broadcast_terms: int = MAX_BROADCAST_TERMS) -> Scorer:
-        """Broadcast the best-supported terms, at most so many of 16 bytes each, and a filter for the others."""
+        """Broadcast the best-supported terms, at most so many of about 20 bytes each, and a filter for the rest."""
         tier = F.floor(F.log2("support"))
         tiers = self.terms.groupBy(tier.alias("tier")).count().orderBy(F.desc("tier")).collect()
         n_fitting = int(np.searchsorted(np.cumsum([row["count"] for row in tiers]), max_broadcast_terms, "right"))
         is_joined = tier.isin([row["tier"] for row in tiers[n_fitting:]])
-        head = self.terms.where(~is_joined).select("key", *CLASSES).toArrow()
-        _, one_per_key = np.unique(head["key"].to_numpy(), return_index=True)
-        arrays = tuple(column.to_numpy()[one_per_key] for column in head.columns)
-        context, n_joined = self.terms.sparkSession.sparkContext, sum(row["count"] for row in tiers[n_fitting:])
+        head = _TermTable.of(self.terms.where(~is_joined).select("key", *CLASSES).toArrow())
+        spark, n_joined = self.terms.sparkSession, sum(row["count"] for row in tiers[n_fitting:])
         tail = self.terms.where(is_joined).select("key", *CLASSES) if n_joined else None
-        tail_filter = context.broadcast(_key_filter(tail, n_joined)) if n_joined else None
-        return Scorer(context.broadcast(arrays), tail, tail_filter, self.unknown)
+        tail_filter = broadcast(spark, key_bitmap(tail, n_joined)) if n_joined else None
+        return Scorer(broadcast(spark, tuple(head)), tail, tail_filter, self.unknown)
 
 
 @dataclass(frozen=True)
@@ -138,20 +146,33 @@ class Scorer:
             return keep(numbered.join(broadcast_if_small(more), "row", "left").select("carried", "n_words", *totals))
 
 
-def _key_filter(terms: DataFrame, n_terms: int) -> np.ndarray:
-    """A bitmap with a bit set for every key. A key's two halves are folded together, because a stem's lower is 0."""
-    n_bits = min(1 << (n_terms * _FILTER_BITS_PER_TERM).bit_length(), _MAX_FILTER_BITS)
-    bits = terms.selectExpr(f"(key ^ shiftright(key, 32)) & {n_bits - 1} AS bit")
-    cells = bits.groupBy(F.expr("int(bit div 64) AS cell")).agg(F.expr("bit_or(shiftleft(1L, int(bit % 64))) AS bits"))
-    cells, bitmap = cells.toArrow(), np.zeros(n_bits // 64, np.int64)
-    bitmap[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
-    return bitmap
+class _TermTable(NamedTuple):
+    """Terms sorted by scrambled key, which tasks search in place from where its leading bits ``start``."""
 
+    keys: np.ndarray
+    start: np.ndarray
+    toxic: np.ndarray
+    ordinary: np.ndarray
 
-def _passes(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Which keys may be among those that :func:`_key_filter` was given."""
-    bits = (keys ^ keys >> 32) & (64 * len(bitmap) - 1)
-    return (bitmap[bits // 64] >> bits % 64 & 1).astype(bool)
+    @classmethod
+    def of(cls, terms: pa.Table) -> _TermTable:
+        keys, first = np.unique(mix(terms["key"].to_numpy().view(np.uint64)), return_index=True)
+        start = bounds_of(np.bincount(bucket_of(keys, len(keys) + 1), minlength=len(keys) + 1))[:-1].astype(np.int32)
+        # The greatest key there can be ends every search.
+        return cls(np.append(keys, ~np.uint64(0)), start, *(terms[name].to_numpy()[first] for name in CLASSES))
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which keys the table has, and the places of those."""
+        keys = mix(keys.view(np.uint64))
+        places = self.start[bucket_of(keys, len(self.start))]
+        found = self.keys[places]
+        behind = np.flatnonzero(found < keys)
+        while len(behind):
+            places[behind] += 1
+            found[behind] = self.keys[places[behind]]
+            behind = behind[found[behind] < keys[behind]]
+        is_known = (found == keys) & (places < len(self.toxic))
+        return is_known, places[is_known]
 
 
 @dataclass(frozen=True)
@@ -245,12 +266,15 @@ def _share(inherited: Column, scepticism: float) -> Column:
     return inherited + (own - inherited) / (1 + F.exp(-log_odds))
 
 
-def _word_keys(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every word, and their bounds per text."""
-    words = Words.of(Texts.of(column), LETTERS_AND_DIGITS)
-    stem_lengths = np.minimum(words.ends - words.starts, _STEM_BYTES)
-    stems = hash_spans(np.frombuffer(words.lowered, np.uint8), words.starts, stem_lengths)
-    return stems << np.uint64(32) | words.hashes >> np.uint64(32), words.bounds
+def _trigrams(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For every word its row, and the keys of its context, the previous word and itself; a long text's in parts."""
+    for words, _, _, n_repeated in stretches(Texts.of(column), LETTERS_AND_DIGITS, overlap=2):
+        stem_lengths = np.minimum(words.ends - words.starts, _STEM_BYTES)
+        stems = hash_spans(np.frombuffer(words.lowered, np.uint8), words.starts, stem_lengths)
+        word = stems << np.uint64(32) | words.hashes >> np.uint64(32)
+        previous = _preceding(word, words.bounds)
+        context = _preceding(previous, words.bounds)
+        yield tuple(values[n_repeated:] for values in (owners(words.bounds), context, previous, word))
 
 
 def _preceding(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -263,95 +287,123 @@ def _count(examples: DataFrame, min_count: int) -> DataFrame:
     """The bigrams that are not rare, and partial sums for every word; the rows of words have no ``previous``.
 
     Occurrences are summed within slices and dealt out by bigram, which spreads even the most frequent word.
+    A hot bigram is dealt out by context instead, and what the buckets find for it is added up afterwards.
+    A sample tells which are hot; it decides where occurrences are counted, and changes no count.
     """
+    spark, examples = examples.sparkSession, examples.select("text", "is_toxic")
     n_bytes = examples.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_buckets = bucket_count(examples.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET)
-    occurrences = examples.select("text", "is_toxic").mapInArrow(partial(_occurrences, n_buckets), _OCCURRENCES)
-    return per_bucket(occurrences, n_buckets, lambda bucket: _tally(bucket, min_count), _COUNTS)
-
-
-def _occurrences(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each bigram occurs per ``context``: seven bits of the hash of the word before it, then the class.
-
-    So many tell a widely used phrase from a copied one, yet the hottest bigram has at most 256 rows per slice.
-    """
+    n_buckets = bucket_count(spark, n_bytes // _COUNTING_PASSES, _TEXT_BYTES_PER_BUCKET)
+    hot = broadcast(spark, _hot_bigrams(examples))
+
+    def tally(part: int) -> DataFrame:
+        occurrences = examples.mapInArrow(lambda rows: _occurrences(n_buckets, hot.value, part, rows), _OCCURRENCES)
+        tallied = per_bucket(occurrences, n_buckets, lambda rows: _tally(rows, hot.value, min_count), _TALLIES)
+        return materialize(tallied)
+
+    tallies = reduce(DataFrame.union, map(tally, range(_COUNTING_PASSES)))
+    summed = materialize(tallies.where("is_partial").groupBy("key", "previous", "word").agg(*_summed_counts()))
+    tables = [
+        tallies.where("is_partial IS NOT TRUE").drop("is_partial"),
+        summed.where(F.col("count") >= min_count),
+        summed.selectExpr("previous AS word", "count", "0L AS contexts", "0D AS toxic_contexts"),
+        summed.selectExpr("word", "0L AS count", "toxic_contexts / contexts AS toxic_contexts", "1L AS contexts"),
+    ]
+    return reduce(lambda united, table: united.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _hot_bigrams(examples: DataFrame) -> np.ndarray:
+    """The keys of a bounded number of the most frequent bigrams."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            for _, _, previous, word in _trigrams(rows["text"]):
+                keys, counts = np.unique(_bigram_keys(previous, word), return_counts=True)
+                yield pa.record_batch({"key": keys.view(np.int64), "count": counts})
+
+    sampled = examples.select("text").sample(1 / _SAMPLING_STEP, seed=0).mapInArrow(count, "key bigint, count bigint")
+    hot = sampled.groupBy("key").agg(F.sum("count").alias("count")).where(F.col("count") >= _HOT_SAMPLE_COUNT)
+    hot = materialize(hot)
+    if hot.count() > _MAX_HOT_BIGRAMS:
+        hot = hot.orderBy(F.desc("count")).limit(_MAX_HOT_BIGRAMS)
+    return hot.toArrow()["key"].to_numpy().view(np.uint64)
+
+
+def _occurrences(
+    n_buckets: int, hot: np.ndarray, part: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """How often each bigram of one pass occurs per class and ``context``, the word before it."""
     for rows in text_slices(batches, _COUNTING_SLICE_BYTES):
-        word, bounds = _word_keys(rows["text"])
-        previous = _preceding(word, bounds)
-        is_toxic = np.repeat(rows["is_toxic"].to_numpy(zero_copy_only=False), np.diff(bounds))
-        context = _preceding(previous, bounds).astype(np.uint8) << 1 | is_toxic
-        order, keys = _by_bigram(previous, word, context)
-        runs = run_bounds(keys, context[order])
-        first, buckets = order[runs[:-1]], bucket_of(keys[runs[:-1]], n_buckets)
-        cuts = run_bounds(buckets)
-        yield pa.record_batch(
-            {
-                "bucket": buckets[cuts[:-1]].astype(np.int32),
-                "previous": to_cells(previous[first], cuts),
-                "word": to_cells(word[first], cuts),
-                "context": to_cells(context[first], cuts),
-                "count": to_cells(np.diff(runs).astype(np.uint32), cuts),
-            }
-        )
-
-
-def _by_bigram(previous: np.ndarray, word: np.ndarray, context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of occurrences by bigram key and context, and the keys in that order."""
-    keys = _bigram_keys(previous, word)
-    order = np.argsort(np.unique(keys, return_inverse=True)[1] << 16 | context)
-    return order, keys[order]
+        for row, context, previous, word in _trigrams(rows["text"]):
+            keys = _bigram_keys(previous, word)
+            routes = np.where(np.isin(keys, hot), mix(extend(keys, context)), keys)
+            mine = np.flatnonzero(routes % _COUNTING_PASSES == part)
+            is_toxic = rows["is_toxic"].to_numpy(zero_copy_only=False)[row]
+            order = mine[np.lexsort((is_toxic[mine], context[mine], routes[mine]))]
+            runs = run_bounds(keys[order], context[order], is_toxic[order])
+            first = order[runs[:-1]]
+            buckets = bucket_of(routes[first], n_buckets)
+            cuts = run_bounds(buckets)
+            yield pa.record_batch(
+                {
+                    "bucket": buckets[cuts[:-1]].astype(np.int32),
+                    "previous": to_cells(previous[first], cuts),
+                    "word": to_cells(word[first], cuts),
+                    "context": to_cells(context[first], cuts),
+                    "count": to_cells(np.diff(runs).astype(np.uint32), cuts),
+                    "is_toxic": to_cells(is_toxic[first], cuts),
+                }
+            )
 
 
 def _bigram_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(extend(previous, word))
 
 
-def _tally(occurrences: pa.Table, min_count: int) -> pa.Table:
-    types = {"previous": np.uint64, "word": np.uint64, "context": np.uint8, "count": np.uint32}
-    previous, word, context, count = (from_cells(occurrences[name], dtype)[0] for name, dtype in types.items())
-    order, keys = _by_bigram(previous, word, context)
-    context, count = context[order], count[order].astype(np.int64)
+def _tally(occurrences: pa.Table, hot: np.ndarray, min_count: int) -> pa.Table:
+    types = {"previous": np.uint64, "word": np.uint64, "context": np.uint64, "count": np.uint32, "is_toxic": bool}
+    previous, word, context, count, is_toxic = (from_cells(occurrences[name], kind)[0] for name, kind in types.items())
+    keys = _bigram_keys(previous, word)
+    order = np.lexsort((context, keys))
+    keys, count = keys[order], count[order].astype(np.int64)
 
-    in_context = run_bounds(keys, context >> 1)[:-1]
-    toxic_part = np.add.reduceat(count * (context & 1), in_context) / np.add.reduceat(count, in_context)
+    in_context = run_bounds(keys, context[order])[:-1]
+    toxic_part = np.add.reduceat(count * is_toxic[order], in_context) / np.add.reduceat(count, in_context)
     bounds = run_bounds(keys[in_context])
     first = in_context[bounds[:-1]]
-    previous, word = previous[order[first]].view(np.int64), word[order[first]].view(np.int64)
-    count = np.add.reduceat(count, first)
+    keys, previous, word = keys[first], previous[order[first]].view(np.int64), word[order[first]].view(np.int64)
+    count, is_hot = np.add.reduceat(count, first), np.isin(keys, hot)
     n_contexts, n_toxic = np.diff(bounds), np.add.reduceat(toxic_part, bounds[:-1])
-    names = ["key", "previous", "word", "count", "contexts", "toxic_contexts"]
-    bigrams = pa.table([keys[first].view(np.int64), previous, word, count, n_contexts, n_toxic], names)
+    names = ["key", "previous", "word", "count", "contexts", "toxic_contexts", "is_partial"]
+    bigrams = pa.table([keys.view(np.int64), previous, word, count, n_contexts, n_toxic, is_hot], names)
 
-    vocabulary, numbers = np.unique(np.concatenate((previous, word)), return_inverse=True)
+    vocabulary, numbers = np.unique(np.concatenate((previous[~is_hot], word[~is_hot])), return_inverse=True)
     as_previous, as_word = np.split(numbers, 2)
     words = {
         "word": vocabulary,
-        "count": np.bincount(as_previous, count, len(vocabulary)).astype(np.int64),
+        "count": np.bincount(as_previous, count[~is_hot], len(vocabulary)).astype(np.int64),
         "contexts": np.bincount(as_word, minlength=len(vocabulary)),
-        "toxic_contexts": np.bincount(as_word, n_toxic / n_contexts, len(vocabulary)),
+        "toxic_contexts": np.bincount(as_word, (n_toxic / n_contexts)[~is_hot], len(vocabulary)).astype(float),
     }
-    return pa.concat_tables([bigrams.filter(count >= min_count), pa.table(words)], promote_options="default")
+    return pa.concat_tables([bigrams.filter(is_hot | (count >= min_count)), pa.table(words)], promote_options="default")
 
 
 def _sum_terms(
     head: Broadcast, tail_filter: Broadcast | None, unknown: tuple[float, float], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    known_keys, *amounts = head.value
-    index = pd.Index(known_keys)
-    for rows in text_slices(batches):
-        word, bounds = _word_keys(rows["text"])
-        previous = _preceding(word, bounds)
-        stem = word >> np.uint64(32) << np.uint64(32)
-        keys = np.column_stack((stem, word, ~previous, _bigram_keys(previous, word))).view(np.int64)
-        row, keys = owners(bounds * keys.shape[1]), keys.ravel()
-        places, n_words = index.get_indexer(keys), np.diff(bounds)
-        is_known = places >= 0
-        known_row, places = row[is_known], places[is_known]
-        sums = {
-            name: n_words * per_word + np.bincount(known_row, amount[places], len(rows))
-            for name, per_word, amount in zip(CLASSES, unknown, amounts)
-        }
-        is_rare = ~is_known & (tail_filter is not None and _passes(tail_filter.value, keys))
-        rare_bounds = bounds_of(np.bincount(row[is_rare], minlength=len(rows))).astype(np.int32)
-        rare = pa.ListArray.from_arrays(rare_bounds, keys[is_rare])
+    terms = _TermTable(*head.value)
+    for rows in text_slices(batches, _SCORING_SLICE_BYTES):
+        n_words, n_rare = np.zeros((2, len(rows)), np.int64)
+        sums, rare = np.zeros((len(CLASSES), len(rows))), []
+        for row, _, previous, word in _trigrams(rows["text"]):
+            n_words += np.bincount(row, minlength=len(rows))
+            stem = word >> np.uint64(32) << np.uint64(32)
+            keys = np.column_stack((stem, word, ~previous, _bigram_keys(previous, word))).view(np.int64)
+            row, keys = np.repeat(row, keys.shape[1]), keys.ravel()
+            is_known, places = terms.find(keys)
+            sums += [np.bincount(row[is_known], getattr(terms, name)[places], len(rows)) for name in CLASSES]
+            is_rare = ~is_known & (tail_filter is not None and passes(tail_filter.value, keys))
+            n_rare += np.bincount(row[is_rare], minlength=len(rows))
+            rare.append(keys[is_rare])
+        sums = dict(zip(CLASSES, sums + np.outer(unknown, n_words)))
+        rare = pa.ListArray.from_arrays(bounds_of(n_rare).astype(np.int32), np.concatenate(rare))
         yield pa.record_batch({"carried": rows["carried"], "n_words": n_words, **sums, "rare": rare})

@@ -2,7 +2,8 @@
 
 A score depends on the whole text and on nothing else. A null or wordless text scores 0. Every row is
 scored, even if it is repeated or has no id. Examples without a label are ignored, and unless both
-classes have an example with words, every text scores 0.
+classes have an example with words, every text scores 0. A very long text is counted and scored in overlapping
+parts of a megabyte.
 """
 
 from __future__ import annotations

@@ -49,9 +49,12 @@ def test_a_lookup_too_large_to_broadcast(rows):
 
 def test_the_bigrams_of_a_hot_word_are_dealt_to_all_buckets():
     texts = [prose(seed, 200).replace(" ", " the the ") for seed in range(50)]
-    [dealt] = kneser_ney._occurrences(N_TASKS, [pa.record_batch({"text": texts, "is_toxic": [False] * 50})])
-    sizes = np.diff(from_cells(dealt["word"], np.uint64)[1])
-    assert len(sizes) == N_TASKS and sizes.max() < 4 * np.median(sizes)
+    [(_, _, previous, word)] = kneser_ney._trigrams(pa.array(["the the"]))
+    hot, batch = kneser_ney._bigram_keys(previous, word)[1:], pa.record_batch({"text": texts, "is_toxic": [False] * 50})
+    for part in range(kneser_ney._COUNTING_PASSES):
+        [dealt] = kneser_ney._occurrences(N_TASKS, hot, part, [batch])
+        sizes = np.diff(from_cells(dealt["word"], np.uint64)[1])
+        assert len(sizes) == N_TASKS and sizes.max() < 4 * np.median(sizes)
 
 
 def test_the_windows_of_hot_anchors_are_dealt_to_all_buckets():

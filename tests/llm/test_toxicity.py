@@ -3,12 +3,16 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
+import zlib
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfindex.llm import kneser_ney
+from shelfindex.llm import bitmaps, kneser_ney
 from shelfindex.llm.corpus import read_table
 from shelfindex.llm.kneser_ney import CLASSES, KneserNeyModels
 from shelfindex.llm.queries import toxicity_scores
@@ -80,15 +84,15 @@ def test_each_model_is_a_distribution_whether_its_terms_are_broadcast_or_joined(
 def test_the_filter_passes_every_joined_term_and_few_other_keys(spark):
     words = spark.range(3000).select(F.xxhash64("id").alias("key"))
     terms = words.union(words.select(F.shiftleft("key", 32)))
-    bitmap, keys = kneser_ney._key_filter(terms, 6000), terms.toArrow()["key"].to_numpy()
+    bitmap, keys = bitmaps.key_bitmap(terms, 6000), terms.toArrow()["key"].to_numpy()
     others = np.random.default_rng(0).integers(-(2**63), 2**63, 10_000)
-    assert kneser_ney._passes(bitmap, keys).all()
-    assert kneser_ney._passes(bitmap, np.append(others, others << 32)).mean() < 0.05
+    assert bitmaps.passes(bitmap, keys).all()
+    assert bitmaps.passes(bitmap, np.append(others, others << 32)).mean() < 0.05
 
 
 @pytest.mark.parametrize("max_filter_bits", [64, 1 << 28])
 def test_a_model_too_large_to_broadcast_scores_alike(spark, classifier, training_rows, monkeypatch, max_filter_bits):
-    monkeypatch.setattr(kneser_ney, "_MAX_FILTER_BITS", max_filter_bits)
+    monkeypatch.setattr(bitmaps, "MAX_BITS", max_filter_bits)
     joined = ToxicityClassifier.fit(examples(spark, training_rows), max_broadcast_terms=100)
     clean = [(1, None), (2, ""), (3, "never seen"), *[(None, text_of(2000, False))] * 2]
     given = documents(spark, [*clean, *[(4, text_of(3000, True))] * 3])
@@ -117,3 +121,81 @@ def test_held_out_accuracy_on_the_larger_sample_corpus(spark, sample_dir):
     outcomes = [(row.toxic, row.predicted) for row in scores if row.held_out]
     caught, missed, false_alarms = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
     assert caught / (caught + missed) >= 0.9 and caught / (caught + false_alarms) >= 0.95
+
+
+def plain_log_likelihoods(rows: list[tuple], texts: list[str]) -> list[list[float]]:
+    """Both models written out on dictionaries of words, with a discount of 0.75 and counts under 3 as rare."""
+
+    def trigrams(text: str) -> zip:
+        words = ["^", "^", *re.findall(rb"[0-9a-z\x80-\xFF]+", text.encode().lower())]
+        return zip(words, words[1:], words[2:])
+
+    def share(parts: list[float], inherited: float, scepticism: float) -> float:
+        own = 1e-4 + (1 - 2e-4) * (sum(parts) + inherited) / (len(parts) + 1)
+        fit = sum(p * math.log(own / inherited) + (1 - p) * math.log((1 - own) / (1 - inherited)) for p in parts)
+        return inherited + (own - inherited) / (1 + math.exp(math.log1p(len(parts)) / 2 + scepticism - fit))
+
+    labels, of_bigram, of_word, of_stem = (defaultdict(list) for _ in range(4))
+    for text, is_toxic in rows:
+        for trigram in trigrams(text):
+            labels[trigram].append(is_toxic)
+    counts, stem_mass = Counter(trigram[1:] for text, _ in rows for trigram in trigrams(text)), Counter()
+    for trigram, seen in labels.items():
+        of_bigram[trigram[1:]].append(fmean(seen))
+    for (_, word), parts in of_bigram.items():
+        of_word[word].append(fmean(parts))
+        of_stem[word[:5]].append(fmean(parts))
+    for word, parts in of_word.items():
+        stem_mass[word[:5]] += 0.75 if len(parts) >= 3 else len(parts)
+    prior = (sum(map(sum, of_word.values())) + 1) / (len(of_bigram) + 2)
+    stems = {stem: (stem_mass[stem], share(parts, prior, 7)) for stem, parts in of_stem.items() if len(parts) >= 3}
+    words = {w: (len(parts) - 0.75, share(parts, stems[w[:5]][1], 7)) for w, parts in of_word.items() if len(parts) > 2}
+    pools = [*words.values(), *stems.values()]
+    unknown = (len(of_bigram) + 1 - sum(mass for mass, _ in pools), prior)
+
+    def probability(previous: bytes, word: bytes, is_toxic: bool) -> float:
+        def of_class(mass: float, toxic_share: float) -> float:
+            return mass * (toxic_share if is_toxic else 1 - toxic_share)
+
+        lower = of_class(*words.get(word, stems.get(word[:5], unknown))) / sum(of_class(*p) for p in [*pools, unknown])
+        after = {w: count for (v, w), count in counts.items() if v == previous}
+        own = {w: count - 0.75 for w, count in after.items() if count >= 3 and w in words}
+        masses = {w: of_class(mass, share(of_bigram[previous, w], words[w][1], 10)) for w, mass in own.items()}
+        backoff = of_class(sum(after.values()) - sum(own.values()), prior)
+        return (masses.get(word, 0) + backoff * lower) / (backoff + sum(masses.values())) if own else lower
+
+    return [
+        [sum(math.log(probability(*trigram[1:], is_toxic)) for trigram in trigrams(text)) for is_toxic in (True, False)]
+        for text in texts
+    ]
+
+
+@pytest.mark.parametrize("hot_count", [2, 10**9])
+def test_likelihoods_equal_those_of_a_plain_model_with_thousands_of_contexts(spark, monkeypatch, hot_count):
+    monkeypatch.setattr(kneser_ney, "_SAMPLING_STEP", 2)
+    monkeypatch.setattr(kneser_ney, "_HOT_SAMPLE_COUNT", hot_count)
+    rows = [(text_of(seed, seed % 4 == 0), seed % 4 == 0) for seed in range(200)]
+    rows += [(f"c{n} so ta", n % 10 > 0) for n in range(5000)]
+    texts = [text_of(900, True), text_of(901, False), "so ta", "never seen grobniks", rows[0][0]]
+    scorer = KneserNeyModels.fit(examples(spark, rows)).scorer()
+    found = sorted(scorer.log_likelihoods(documents(spark, enumerate(texts)), "doc_id").collect())
+    # Terms are stored in single precision.
+    np.testing.assert_allclose([row[2:] for row in found], plain_log_likelihoods(rows, texts), atol=1e-5)
+    counts = kneser_ney._count(examples(spark, rows[200:]), 3)
+    assert_rows(counts.where("previous IS NOT NULL").select("contexts", "toxic_contexts"), [(5000, 4500.0)])
+
+
+def test_held_out_labels_have_no_say_and_a_null_id_is_not_held_out(spark, tmp_path):
+    rows = [*((seed, text_of(seed, seed % 3 == 0)) for seed in range(150)), (None, "no id")]
+    held_out = {seed for seed in range(150) if zlib.crc32(str(seed).encode()) % 5 == 0}
+
+    def scores(flipped: set[int]) -> list:
+        folder = tmp_path / str(len(flipped))
+        labels = [(seed, int((seed % 3 == 0) != (seed in flipped))) for seed in range(150)]
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{folder}/labels.parquet")
+        return toxicity_scores(spark, str(folder)).collect()
+
+    honest = scores(set())
+    assert_rows(scores(held_out), honest)
+    assert_rows([row[:2] for row in honest], [(doc_id, doc_id in held_out) for doc_id, _ in rows])

@@ -85,6 +85,7 @@ def each_row(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         step = max(1, SLICE_BYTES * len(batch) // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
             yield from batch.slice(start, step).to_pylist()
+    release_memory()
 
 
 def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfindex.llm.arrays import release_memory
 from shelfindex.operators.lookups import estimated_bytes, is_small
 
 _SMALL_FILE_BYTES = 16 << 20
@@ -23,7 +25,7 @@ def spread(rows: DataFrame) -> DataFrame:
     default size is held several times over outside the JVM's heap and in each Python worker.
     """
     if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, "8m")
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, "4m")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     leaves_cores_idle = estimated_bytes(rows) < cores * _SMALL_FILE_BYTES and 0 < len(rows.inputFiles()) < cores
     return rows.repartition(cores) if leaves_cores_idle else rows
@@ -40,8 +42,14 @@ def by_bucket(rows: DataFrame, n_buckets: int) -> GroupedData:
 
 
 def per_bucket(rows: DataFrame, n_buckets: int, function: Callable, schema: str) -> DataFrame:
-    """Apply a function to the Arrow table of each bucket."""
-    return by_bucket(rows, n_buckets).applyInArrow(function, schema)
+    """Apply a function to the Arrow table of each bucket, and give its working memory back after each."""
+
+    def apply(bucket: pa.Table) -> pa.Table:
+        result = function(bucket)
+        release_memory()
+        return result
+
+    return by_bucket(rows, n_buckets).applyInArrow(apply, schema)
 
 
 def with_salt(rows: DataFrame, *by: str) -> DataFrame:

@@ -10,12 +10,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfindex.llm.arrays import bucket_of, each_row, from_cells, run_bounds, text_slices, to_cells
+from shelfindex.llm.arrays import bucket_of, each_row, from_cells, release_memory, run_bounds, text_slices, to_cells
 from shelfindex.llm.partitioning import bucket_count, first_id_of_task, per_bucket
 from shelfindex.storage.scratch import materialize
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _COUNT = np.uint32
+# For cells that are large and already compressed. By default Parquet buffers a hundred rows before it looks at
+# their size, and a reader holds a whole row group of them, on and off the heap.
+_LARGE_CELLS = {
+    "compression": "none",
+    "parquet.enable.dictionary": "false",
+    "parquet.block.size": str(1 << 20),
+    "parquet.page.size.row.check.min": "1",
+}
 
 KeysOfShard = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
 ShardVisitor = Callable[[int, pa.RecordBatch, np.ndarray], pa.Table]
@@ -36,7 +44,7 @@ class Shards:
             for shard, part in enumerate(text_slices(batches, shard_bytes), first_id_of_task()):
                 yield pa.record_batch({"shard": [shard], "n_bytes": [part.nbytes], "rows": [_compress(part)]})
 
-        table = materialize(rows.mapInArrow(pack, "shard bigint, n_bytes bigint, rows binary"))
+        table = materialize(rows.mapInArrow(pack, "shard bigint, n_bytes bigint, rows binary"), **_LARGE_CELLS)
         n_bytes = table.agg(F.sum("n_bytes")).first()[0] or 0
         return cls(table, bucket_count(rows.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET))
 
@@ -65,7 +73,9 @@ class Shards:
 
         def receive(stored: pa.Table, answers: pa.Table) -> pa.Table:
             totals, _ = from_cells(answers.sort_by("bucket")["totals"], _COUNT)
-            return visit(stored["shard"][0].as_py(), _decompress(stored["rows"][0].as_py()), totals)
+            result = visit(stored["shard"][0].as_py(), _decompress(stored["rows"][0].as_py()), totals)
+            release_memory()
+            return result
 
         shards = self.table.select("shard", "rows")
         questions = shards.mapInArrow(ask, "bucket int, shard bigint, keys binary, counts binary")

@@ -28,6 +28,7 @@ class LengthHistogram:
 
     Every row counts, even if repeated; a null or empty text has length 0. No special tokens are added.
     An empty corpus has an empty table, totals of 0, and no rows of quantiles or truncated totals.
+    A very long text is encoded in slices, and only its ids are held whole.
     """
 
     table: DataFrame

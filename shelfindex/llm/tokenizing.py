@@ -18,13 +18,15 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from shelfindex.errors import MissingInput
 from shelfindex.llm.arrays import Texts, bounds_of, from_cells, release_memory, text_slices, to_cells
 from shelfindex.llm.words import byte_class
+from shelfindex.storage.scratch import share
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 DEFAULT_FILE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-_SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
+_SLICE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 300_000
+_LOOK_AHEAD_BYTES = 4096
 _LONGEST_REMEMBERED_BYTES = 64
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z]")
 # What follows the byte C3 in a Latin-1 letter.
@@ -44,7 +46,7 @@ def share_tokenizer(spark: SparkSession, path: str | None = None) -> Broadcast:
         if FOLDER_VARIABLE not in os.environ:
             raise MissingInput(f"name a tokenizer file, or set {FOLDER_VARIABLE} to the folder of {DEFAULT_FILE}")
         path = os.path.join(os.environ[FOLDER_VARIABLE], DEFAULT_FILE)
-    return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
+    return share(spark, Path(path).read_text(encoding="utf-8"))
 
 
 def encode_slices(
@@ -63,7 +65,7 @@ class Encoder:
     """Encodes texts without adding special tokens; the spelling of one inside a text is ordinary text.
 
     A byte-level tokenizer never merges across words, so each distinct word is encoded once and
-    remembered. Any other kind of tokenizer is given whole texts.
+    remembered, and a very long text is encoded a slice at a time. Any other kind of tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
@@ -82,14 +84,18 @@ class Encoder:
         if not self._by_word:
             return from_cells(self._encode_whole(column.fill_null("").to_pylist()), TOKEN_ID)
         texts = Texts.of(column)
+        if len(column) == 1 and len(texts.data) > _SLICE_BYTES:
+            ids = np.concatenate([self._encode_words(part)[0] for part in _between_words(texts.data)])
+            return ids, np.array([0, len(ids)])
+        return self._encode_words(texts)
+
+    def _encode_words(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         cuts = _word_cuts(texts)
         words = to_cells(texts.data, cuts).dictionary_encode()
         ids, bounds = from_cells(self._encode_distinct(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, bounds[np.searchsorted(cuts, texts.bounds)]
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
         words = distinct.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, words), object, len(words))
         is_new = ~encoded.astype(bool)
@@ -97,8 +103,9 @@ class Encoder:
         latin, other = is_new & is_latin, is_new & ~is_latin
         encoded[latin] = self._encode_unsplit(words[latin].tolist())
         encoded[other] = self._encode_whole([word.decode(errors="replace") for word in words[other]])
-        is_new &= pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED_BYTES
-        self._known.update(zip(words[is_new], encoded[is_new]))
+        if len(self._known) < _REMEMBERED_WORDS:
+            is_new &= pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED_BYTES
+            self._known.update(zip(words[is_new], encoded[is_new]))
         return pa.array(encoded, pa.binary())
 
     def _encode_whole(self, texts: list[str]) -> pa.Array:
@@ -134,6 +141,15 @@ def _encodes_words_alone(tokenizer: Tokenizer) -> bool:
     )
 
 
+def _between_words(data: np.ndarray) -> Iterator[Texts]:
+    """One long text in parts of about a slice, each of which starts a word."""
+    starts = [0]
+    for start in range(_SLICE_BYTES, len(data), _SLICE_BYTES):
+        ahead = data[start : start + _LOOK_AHEAD_BYTES]
+        starts.extend(start + _word_cuts(Texts(ahead, np.array([0, len(ahead)])))[1:-1][:1])
+    return (Texts(data[start:end], np.array([0, end - start])) for start, end in zip(starts, [*starts[1:], len(data)]))
+
+
 def _word_cuts(texts: Texts) -> np.ndarray:
     """Positions at which the byte-level split pattern starts a new word, whatever else surrounds them."""
     data = texts.data

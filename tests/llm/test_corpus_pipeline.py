@@ -13,6 +13,7 @@ QUESTION, PASSAGE = prose(1, 15), prose(2, 60)
 # "grobnik" is a made-up insult.
 LABELLED = [(seed, prose(seed, 80).replace(", ", " grobnik " if seed % 4 == 0 else " ")) for seed in range(100, 300)]
 CLEAN = [(1, prose(3, 200)), (2, f"{prose(4, 80)} {PASSAGE}"), (3, None), (4, ""), (None, prose(5, 30))]
+CLEAN.append((5, prose(10, 220_000, vocabulary=10**6)))
 PLANTED = {
     "toxicity": [(10, prose(6, 60) + " grobnik" * 6)],
     "near_duplicates": [(11, CLEAN[0][1]), (12, edited(CLEAN[0][1], 1, 2)), CLEAN[0]],
@@ -62,3 +63,16 @@ def test_the_whole_run_packs_exactly_the_surviving_text(spark, folder):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_input_gives_an_empty_result(spark, folder, name, stage):
     assert stage(spark, corpus(spark, []), folder).collect() == []
+
+
+def test_a_run_on_empty_tables_gives_no_pieces(spark, folder, tmp_path):
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_of_two_documents_with_one_quote_the_first_goes_and_the_second_loses_the_quote(spark, folder):
+    quoting = corpus(spark, [(1, f"first<{QUESTION}>one"), (2, f"second[{QUESTION}]two")])
+    cut = materialize(corpus_pipeline.cut_repeated_passages(spark, quoting, folder))
+    assert_rows(corpus_pipeline.drop_contaminated(spark, cut, folder).select("doc_id", "text"), [(2, "second[]two")])
+    assert corpus_pipeline.drop_contaminated(spark, quoting, folder).isEmpty()

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from shelfindex.llm import decontamination, jaccard, kneser_ney, tokenizing
 from shelfindex.llm.arrays import Texts, unite_spans
 from shelfindex.llm.tokenizing import Encoder
-from shelfindex.llm.words import LETTERS_AND_DIGITS, NON_SPACE, Words
+from shelfindex.llm.words import LETTERS_AND_DIGITS, NON_SPACE, Words, stretches
 from tests.llm.corpora import ODD_TEXTS, plain_tokenizer, prose
 
 FRAGMENTS = [*"aAbZ9 \n\t\r.,'-_\0\x1c\x7f\x85\xa0\u2003éÉ×ß東😀", "'s", "'ll", "  ", "\n\n", "abcdefgh", "<|endoftext|>"]
@@ -54,3 +56,44 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(file_name):
     every_latin_character = " ".join(f"a{chr(code)}b{chr(code)}." for code in range(0x250))
     compare([*ODD_TEXTS, prose(1, 3000), every_latin_character, "x" * 20_000])
     settings(deadline=None, max_examples=400)(given(texts)(compare))()
+
+
+def test_a_text_that_is_encoded_in_slices_gets_the_ids_of_the_whole(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 23)
+    monkeypatch.setattr(tokenizing, "_LOOK_AHEAD_BYTES", 9)
+    tokenizer, text = plain_tokenizer(), "".join(np.random.default_rng(0).choice(FRAGMENTS, 5000)) + prose(1, 500)
+    ids, _ = Encoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join), st.integers(0, 4), st.integers(1, 20))
+@settings(deadline=None)
+def test_the_parts_of_a_long_text_overlap_by_whole_words(text, overlap, limit):
+    whole, starts, hashes = Texts.of(pa.array([text])), [], []
+    for words, first_byte, first_word, n_repeated in stretches(whole, NON_SPACE, overlap, limit):
+        assert n_repeated == (overlap if starts else 0) and words.hashes[:n_repeated].tolist() == hashes[first_word:]
+        starts += (first_byte + words.starts[n_repeated:]).tolist()
+        hashes += words.hashes[n_repeated:].tolist()
+    expected = Words.of(whole, NON_SPACE)
+    assert (starts, hashes) == (expected.starts.tolist(), expected.hashes.tolist())
+
+
+@pytest.mark.parametrize(
+    "work",
+    [
+        lambda rows: sum(len(word) for *_, word in kneser_ney._trigrams(rows["text"])),
+        lambda rows: jaccard._count_shingles(5, rows),
+        lambda rows: decontamination._WindowSet.of([("a", b"red fox")], 10).hits(Texts.of(rows["text"])),
+    ],
+    ids=["toxicity", "near-duplicates", "decontamination"],
+)
+def test_a_text_of_twenty_megabytes_needs_about_the_memory_of_one_slice(work):
+    def peak_bytes(megabytes: int) -> int:
+        rows = pa.record_batch({"text": pa.array([f"{prose(1, 10_000)} " * 10 * megabytes], pa.large_string())})
+        tracemalloc.start()
+        work(rows)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(20) < 2.5 * peak_bytes(1)

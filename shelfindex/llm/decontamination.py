@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfindex.columns import evaluate_once
 from shelfindex.llm.arrays import Texts, bucket_of, changes, distinct, owners, ranges, text_slices
 from shelfindex.llm.partitioning import spread
 from shelfindex.llm.spans import SPANS, covered, span_lists, united, without_spans
@@ -75,7 +76,7 @@ def _scan(
     items = next(parts)
     for following in parts:
         with scratch_scope(spark) as keep:
-            found = rows.select(text, F.explode(F.array(hits_of(items))).alias("more")).where("size(more.spans) > 0")
+            found = evaluate_once(rows, more=hits_of(items)).where("size(more.spans) > 0")
             earlier.append(keep(found.select(digest, "more").distinct()))
         items = following
     rows = rows.withColumn("hits", hits_of(items))

@@ -157,7 +157,8 @@ def test_small_batches_never_rewrite_a_large_state(spark, warehouse):
 
 def test_scratch_tables_end_with_their_batch(spark, warehouse, deliver):
     def scratch_tables() -> set[Path]:
-        return set(Path(shared_folder(spark).removeprefix("file:")).glob("*/scratch-*"))
+        shared = Path(shared_folder(spark).removeprefix("file:"))
+        return set(shared.glob(f"*{spark.sparkContext.applicationId}/scratch-*"))
 
     files = [(1, None, "file", ["precio_20240101"], moment("2024-07-01"))]
     job, before = BasketRefresh(small_panel(spark, price_files=files), warehouse), scratch_tables()

@@ -2,7 +2,6 @@
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but the last
 return the columns that they were given, whatever these are called, and an empty input gives an empty result.
-A very long text is judged whole like any other; every stage works through it a few megabytes at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier trained on the folder's labelled documents rejects.
 
     Null and empty texts stay. Rows that are repeated or have no id are judged by their text like all others.
+    A very long text gets one score, summed over its parts.
     """
     return train_toxicity(spark, sf_dir).drop_toxic(docs)
 
@@ -27,6 +27,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep of each group of exact and near copies the document with the smallest id.
 
     Null and blank texts are copies of nothing. Rows without an id stay, and of rows that share an id one stays.
+    A very long text is compared by all its shingles.
     """
     return jaccard.drop_near_duplicates(docs)
 
@@ -35,7 +36,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out every passage of 50 bytes or more that a document with a smaller id has.
 
     A shortened document gets a new ``n_chars``, and one of which nothing is left goes. Null and empty texts and
-    rows without an id stay as they are, and rows that share an id do not shorten each other.
+    rows without an id stay as they are, and rows that share an id do not shorten each other. A very long
+    text is searched in overlapping pieces, which finds the same passages.
     """
     if "n_chars" not in docs.columns:
         return substring_dedup.remove_repeated_spans(docs, drop_emptied=True)
@@ -53,6 +55,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     too, apply this function to the uncut documents.
 
     Null and empty texts stay. Rows that are repeated or have no id are judged by their text like all others.
+    A very long text goes for a quote anywhere in it.
     """
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
@@ -61,6 +64,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Give every piece of every row, with its token ``ids``, a ``sequence_id`` and an ``offset``.
 
     A null or empty text is one end-of-document token. Rows that are repeated or have no id are packed too.
+    A very long text becomes as many full pieces as it needs.
     """
     pieces = packing.cut_into_pieces(docs)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))

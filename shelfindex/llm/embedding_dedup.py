@@ -28,10 +28,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from shelfindex.llm.arrays import bounds_of, from_cells, owners, to_cells
+from shelfindex.llm.arrays import bounds_of, from_cells, owners, run_bounds, to_cells
 from shelfindex.llm.components import connected_components, smallest_reachable
 from shelfindex.llm.lattice import LatticeTables, meet
-from shelfindex.llm.partitioning import bucket_count, look_up, spread
+from shelfindex.llm.partitioning import bucket_count, look_up, per_bucket, spread
 from shelfindex.operators.lookups import broadcast_if_small, estimated_bytes
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
@@ -46,7 +46,10 @@ _SAMPLE_VALUES = 1 << 22
 _FEWEST_SAMPLED_MEMBERS = 3
 _ROUNDING_MARGIN = 1e-9
 _PASS_BYTES = 256 << 20
-_TASK_BYTES = 16 << 20
+_BUCKET_BYTES = 8 << 20
+_BYTES_BESIDE_VECTOR = 80
+_PAIRS_AT_A_TIME = 1 << 18
+_GROUP_KEY = ("table_no", "cell", "low", "high")
 
 _POINT = "point bigint, vec_id bigint, weight bigint, vector binary"
 _FOUND = "point bigint, n_links bigint, vec_id bigint, parent bigint"
@@ -76,6 +79,7 @@ class LatticeIndex:
     points: DataFrame
     tables: LatticeTables
     number: type
+    vector_bytes: int
     threshold: float
     part_rows: int
 
@@ -114,7 +118,7 @@ class LatticeIndex:
             place = partial(_place, number, tables, centres, _family_cosine(threshold))
             points = spread(classes.select("point", "vec_id", "weight", "vector"))
             points = points.mapInArrow(place, f"{_POINT}, family bigint, cells array<bigint>")
-            return cls(keep(rows.drop("vector")), keep(points), tables, number, threshold, part_rows)
+            return cls(keep(rows.drop("vector")), keep(points), tables, number, n_bytes or 0, threshold, part_rows)
 
     def components(self) -> DataFrame:
         """Per row ``vec_id``, ``n_links``, ``component_id`` and ``kept``."""
@@ -122,7 +126,7 @@ class LatticeIndex:
         numbers, per_pass = range(self.tables.n_tables), max(_PASS_BYTES // table_bytes, 1)
         # Large inputs take the tables in turn, so that the shuffle never holds more than one table's copies.
         passes = [numbers[first : first + per_pass] for first in numbers[::per_pass]]
-        found = [materialize(self._links_in(tables, table_bytes * len(tables))) for tables in passes]
+        found = [materialize(self._links_in(tables)) for tables in passes]
         found = reduce(DataFrame.union, [*found, materialize(self._links_in_families())])
 
         outside = found.groupBy("point").agg(F.sum("n_links").alias("n_outside"))
@@ -173,10 +177,13 @@ class LatticeIndex:
         bounds = ["least(part, partner) AS low", "greatest(part, partner) AS high"]
         return copies.selectExpr("cell", *bounds, "part", "table_no", "is_home", *self.points.drop("cells").columns)
 
-    def _links_in(self, tables: range, n_bytes: int) -> DataFrame:
-        key, compare = ["table_no", "cell", "low", "high"], partial(_compare, self.number, self.tables, self.threshold)
-        groups = self.groups(tables).repartition(bucket_count(self.points.sparkSession, n_bytes, _TASK_BYTES), *key)
-        return groups.groupBy(*key).applyInArrow(lambda group: compare(group), _FOUND)
+    def _links_in(self, tables: range) -> DataFrame:
+        """Most groups have a few points, so a task takes a bucket of many."""
+        groups, compare = self.groups(tables), partial(_compare, self.number, self.tables, self.threshold)
+        n_bytes = groups.count() * (self.vector_bytes + _BYTES_BESIDE_VECTOR)
+        n_buckets = bucket_count(groups.sparkSession, n_bytes, _BUCKET_BYTES)
+        groups = groups.withColumn("bucket", F.pmod(F.hash(*_GROUP_KEY), F.lit(n_buckets)))
+        return per_bucket(groups, n_buckets, compare, _FOUND)
 
     def _links_in_families(self) -> DataFrame:
         """A family's row is broadcast; there are fewer families than sampled points."""
@@ -246,38 +253,51 @@ def _place(
         yield batch.append_column("family", pa.array(family)).append_column("cells", lists)
 
 
-def _compare(number: type, tables: LatticeTables, threshold: float, group: pa.Table) -> pa.Table:
-    """For each point of a group that gains links here: their number, and the id of the first point it is tied to."""
-    names = ("point", "weight", "family", "part", "low", "high", "table_no", "is_home")
-    point, weight, family, part, low, high, table_no, is_home = (group[name].to_numpy() for name in names)
-    matrix, hosts = _matrix(group["vector"], number), np.flatnonzero(is_home)
-    squares = np.square(matrix).sum(1)
-    host, guest = np.nonzero(matrix[hosts] @ matrix.T / np.sqrt(np.outer(squares[hosts], squares)) >= threshold)
-    host = hosts[host]
-    is_wanted = part[host] != part[guest] if low[0] < high[0] else host != guest
-    is_wanted &= (family[host] != family[guest]) | (family[host] == _NO_FAMILY)
-    host, guest = host[is_wanted], guest[is_wanted]
-    if len(host):
-        host, guest = _first_meetings(tables, table_no[0], matrix, point, host, guest)
-    n_links = np.bincount(host, weight[guest], len(group)) + np.bincount(guest, weight[host], len(group))
-    parent = group["vec_id"].take(smallest_reachable(len(group), host, guest))
-    found = {"point": point, "n_links": n_links.astype(np.int64), "vec_id": group["vec_id"], "parent": parent}
+def _compare(number: type, tables: LatticeTables, threshold: float, bucket: pa.Table) -> pa.Table:
+    """For each copy of a point that gains links here: their number, and the id of a point that it is tied to."""
+    bucket = bucket.sort_by([*((name, "ascending") for name in _GROUP_KEY), ("is_home", "descending")])
+    names = ("point", "weight", "family", "part", "low", "high", "table_no")
+    point, weight, family, part, low, high, table_no = (bucket[name].to_numpy() for name in names)
+    matrix, n_rows = _matrix(bucket["vector"], number), len(bucket)
+    n_links, parent = np.zeros(n_rows, np.int64), np.arange(n_rows)
+    for host, guest in _similar_rows(bucket, matrix, threshold):
+        is_wanted = (part[host] != part[guest]) | (low[host] == high[host]) & (host != guest)
+        is_wanted &= (family[host] != family[guest]) | (family[host] == _NO_FAMILY)
+        host, guest = _first_meetings(tables, table_no, matrix, point, host[is_wanted], guest[is_wanted])
+        np.add.at(n_links, host, weight[guest])
+        np.add.at(n_links, guest, weight[host])
+        parent = np.minimum(parent, smallest_reachable(n_rows, host, guest))
+    found = {"point": point, "n_links": n_links, "vec_id": bucket["vec_id"], "parent": bucket["vec_id"].take(parent)}
     return pa.table(found).filter(n_links > 0)
 
 
+def _similar_rows(bucket: pa.Table, matrix: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+    """Rows at home and the rows of their group that reach the threshold with them, some whole groups at a time."""
+    bounds = run_bounds(*(bucket[name].to_numpy() for name in _GROUP_KEY))
+    host_ends = bounds[:-1] + np.add.reduceat(bucket["is_home"].to_numpy(), bounds[:-1], dtype=np.int64)
+    groups = np.column_stack((bounds[:-1], host_ends, bounds[1:]))[(host_ends > bounds[:-1]) & (np.diff(bounds) > 1)]
+    squares, pairs, n_pairs = np.square(matrix).sum(1), [], 0
+    for first, host_end, end in groups.tolist():
+        hosts, guests = slice(first, host_end), slice(first, end)
+        cosines = matrix[hosts] @ matrix[guests].T / np.sqrt(squares[hosts, None] * squares[guests])
+        pairs.append(first + np.array(np.nonzero(cosines >= threshold)))
+        n_pairs += pairs[-1].shape[1]
+        if n_pairs >= _PAIRS_AT_A_TIME or end == groups[-1, 2]:
+            yield np.hstack(pairs)
+            pairs, n_pairs = [], 0
+
+
 def _first_meetings(
-    tables: LatticeTables, table: int, matrix: np.ndarray, point: np.ndarray, host: np.ndarray, guest: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that count here: they met in no earlier table, nor in this one at the home of the smaller point."""
-    is_involved = np.bincount(np.append(host, guest), minlength=len(matrix)) > 0
-    units, row = _units(matrix[is_involved]), np.cumsum(is_involved) - 1
-    cells = tables.cells(units, table)
-    is_first = (point[host] < point[guest]) | (cells[row[guest], :1] != cells[row[host]]).all(1)
-    host, guest = host[is_first], guest[is_first]
-    for earlier in range(table):
-        if not len(host):
-            break
-        cells = tables.cells(units, earlier)
-        is_first = ~meet(cells[row[host]], cells[row[guest]])
-        host, guest = host[is_first], guest[is_first]
-    return host, guest
+    tables: LatticeTables, table: np.ndarray, matrix: np.ndarray, point: np.ndarray, host: np.ndarray, guest: np.ndarray
+) -> np.ndarray:
+    """The pairs that count: they met in no table before their own, nor in that at the home of the smaller point."""
+    counted = [np.empty((2, 0), np.int64)]
+    for table_no in range(table[host].max(initial=-1) + 1):
+        is_involved = np.bincount(np.append(host, guest), minlength=len(matrix)) > 0
+        cells, row = tables.cells(_units(matrix[is_involved]), table_no), np.cumsum(is_involved) - 1
+        of_host, of_guest, is_own_table = cells[row[host]], cells[row[guest]], table[host] == table_no
+        counts = is_own_table & ((point[host] < point[guest]) | (of_guest[:, :1] != of_host).all(1))
+        counted.append(np.array([host[counts], guest[counts]]))
+        is_open = ~is_own_table & ~meet(of_host, of_guest)
+        host, guest = host[is_open], guest[is_open]
+    return np.hstack(counted)

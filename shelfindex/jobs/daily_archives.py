@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import broadcast_if_small, is_among, settle
+from shelfindex.operators.lookups import broadcast_if_small, is_among, is_small, settle
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
@@ -35,13 +35,13 @@ def daily_table(warehouse: Warehouse, name: str) -> StoredTable:
 def route_members(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each CSV file's raw rows to ``raw_<kind>``, by its header, and return where each file went."""
     with cached(daily.read_blocks(archives)) as blocks:
-        _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, list(daily.KNOWN_COLUMNS)))
+        _replace_archives(warehouse, archives, _raw_tables(blocks, list(daily.KNOWN_COLUMNS)))
         return materialize(daily.routes(blocks))
 
 
 def load_products(archives: DataFrame, warehouse: Warehouse) -> StoredTable:
     """Write the archives' price lists to the typed table ``prices``."""
-    _replace_archives(warehouse, _labelled(archives), {"prices": daily.product_rows(daily.read_blocks(archives))})
+    _replace_archives(warehouse, archives, {"prices": daily.product_rows(daily.read_blocks(archives))})
     return daily_table(warehouse, "prices")
 
 
@@ -49,7 +49,7 @@ def load_directories(archives: DataFrame, warehouse: Warehouse) -> KeyedBundles:
     """Rebuild the distinct ``stores`` and ``merchants`` of the archives' days, from all archives loaded for them."""
     kinds = [daily.STORES, daily.MERCHANTS]
     with cached(daily.read_blocks(archives, with_prices=False).where(F.col("kind").isin(kinds))) as blocks:
-        labels = _replace_archives(warehouse, _labelled(archives), _raw_tables(blocks, kinds)).select("label")
+        labels = _replace_archives(warehouse, archives, _raw_tables(blocks, kinds)).select("label")
     directories = warehouse.bundles("directories", "label")
     rows = {kind: daily_table(warehouse, f"raw_{kind}").read(labels) for kind in kinds}
     directories.write({kind: daily.distinct_rows(rows[kind], kind) for kind in kinds}, labels)
@@ -75,7 +75,8 @@ def process_archives(panel: Panel, warehouse: Warehouse, archives: DataFrame, la
             "broken": daily.broken_archives(blocks),
             **_raw_tables(blocks, [daily.STORES, daily.MERCHANTS]),
         }
-        enriched = daily_table(warehouse, "enriched_prices").read(_replace_archives(warehouse, loaded, tables))
+        partitions = _replace_archives(warehouse, archives, tables, label)
+        enriched = daily_table(warehouse, "enriched_prices").read(partitions)
         figures = materialize(_archive_figures(loaded, blocks, enriched))
         run.outputs = [daily_table(warehouse, name).path for name in tables]
         failed = figures.where(F.col("status") == FAILED).selectExpr("file_path AS subject")
@@ -106,14 +107,17 @@ def _raw_tables(blocks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]
     return {f"raw_{kind}": daily.aligned_rows(blocks, kind) for kind in kinds}
 
 
-def _replace_archives(warehouse: Warehouse, loaded: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Swap the rows of the ``loaded`` archives in each named table, and return those archives' partitions."""
-    partitions = settle(loaded.select("label", daily.archive_key()))
-    writes = (
-        partial(daily_table(warehouse, name).replace_partitions, rows.select("*", daily.archive_key()), partitions)
-        for name, rows in tables.items()
-    )
-    run_together(warehouse.spark, writes)
+def _replace_archives(
+    warehouse: Warehouse, archives: DataFrame, tables: Mapping[str, DataFrame], label: str | None = None
+) -> DataFrame:
+    """Swap the rows of the archives in each named table, and return those archives' partitions."""
+    partitions = settle(archives.select(daily.archive_label(label), daily.archive_key()))
+
+    def replace(name: str, rows: DataFrame) -> None:
+        keyed = rows.select("*", daily.archive_key())
+        daily_table(warehouse, name).replace_partitions(keyed, partitions, is_small=is_small(archives))
+
+    run_together(warehouse.spark, (partial(replace, name, rows) for name, rows in tables.items()))
     return partitions
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.operators import cleaning, scale
-from shelfindex.operators.lookups import settle
+from shelfindex.operators.lookups import is_small, settle
 from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, daily, geojson, inbox, index_workbooks, wide, workbooks
 from shelfindex.sources.catalog import SCHEMAS
@@ -76,7 +76,8 @@ def import_daily_feed(files: DataFrame, warehouse: Warehouse, source: str = dail
         sizes = lists.groupBy(*dated.columns).agg(F.count("*").alias("n_lists"))
         tables = {"daily_prices": daily.raw_price_rows(blocks, lists), _ARCHIVES: sizes}
         for name, rows in tables.items():
-            _input_table(warehouse, name).replace_partitions(rows.select("*", daily.archive_key()), partitions)
+            keyed = rows.select("*", daily.archive_key())
+            _input_table(warehouse, name).replace_partitions(keyed, partitions, is_small=is_small(archives))
         skipped = csv_text.skipped_members(blocks).unionByName(undated, allowMissingColumns=True)
         warehouse.report_problems("daily_files", skipped)
         run.outputs = [_input_table(warehouse, name).path for name in tables]

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Price text compresses about tenfold, so even a small file is worth splitting between cores.
     "spark.sql.files.openCostInBytes": "512k",
+    # Listing a day's archives directly is quicker than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # The jobs share most of their generated code; reusing the compiled classes keeps them warm.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -108,18 +108,21 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._save(rows, "static")
+        self._save(self._dealt(rows), "static")
 
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions = (), order: Sequence[Column] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Partitions = (), order: Sequence[Column] = (), is_small: bool = False
+    ) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
         Spark stages the new files and swaps them in only when the whole write has succeeded, so a
         failed write leaves the old rows readable. ``partitions`` names, by all partition
         columns, those that must lose their old rows even if there are no new ones. With ``order``,
-        a partition's files, taken by name, hold its rows in that order.
+        a partition's files, taken by name, hold its rows in that order. If the input ``is_small``, opening the files
+        is most of the work, and all cores share it.
         """
         files_before = {folder: self._data_files(folder) for folder in self.folders_of(partitions)}
-        self._save(rows, "dynamic", order)
+        self._save(self._dealt(rows, order, is_small), "dynamic")
         for folder, files in files_before.items():
             if files and self._data_files(folder) == files:
                 # A partitioned write without rows makes no file, so the partition is absent afterwards.
@@ -129,17 +132,21 @@ class StoredTable:
     def _schema_file(self) -> str:
         return f"{self.path}/_schema.json"
 
-    def _save(self, rows: DataFrame, overwrite_mode: str, order: Sequence[Column] = ()) -> None:
-        filesystem.claim(self.spark, self.path)
+    def _dealt(self, rows: DataFrame, order: Sequence[Column] = (), is_small: bool = False) -> DataFrame:
+        """The rows, each in the task that is to write it."""
         if order:
-            rows = rows.orderBy(*self.partition_by, *order)
+            return rows.orderBy(*self.partition_by, *order)
+        if self.partition_by and is_small:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, *self.partition_by)
         elif self.partition_by:
             # Spark merges small pieces into one file per partition, and splits those of a hot one further.
             dealt_by = [*self.partition_by, *(self.cluster_by or _exact_columns(rows))]
             piece = F.pmod(F.xxhash64(*dealt_by), F.lit(_PIECES_PER_PARTITION))
             rows = rows.withColumn("piece", piece).hint("rebalance", *self.partition_by, "piece").drop("piece")
-            if self.cluster_by:
-                rows = rows.sortWithinPartitions(*dealt_by)
+        return rows.sortWithinPartitions(*self.partition_by, *self.cluster_by) if self.cluster_by else rows
+
+    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+        filesystem.claim(self.spark, self.path)
         self._writer(self._rewrite_csv_text(rows, r"^(\\+N)\z", r"\\$1"), overwrite_mode).save(self.path)
         if not self.exists():
             filesystem.write_text(self.spark, self._schema_file, rows.schema.json())

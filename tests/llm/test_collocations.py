@@ -71,7 +71,7 @@ def test_a_filter_takes_less_room_than_its_bare_keys():
 def rows() -> list[tuple]:
     """Several languages, a text that is a third of the rows, one long piece, overlaps and odd texts."""
     rows = [(["en", "de", None, "und", "", "a b\n"][seed % 6], prose(seed, 150, 9 + seed % 40)) for seed in range(120)]
-    rows += [("en", "Alpha beta\tgamma  delta epsilon zeta eta; ÉCOLE école 😀 ￿\x0bom om om om\xa0om")] * 70
+    rows += [("en", "Alpha beta\tgamma  delta epsilon zeta eta; ÉCOLE école 😀 \uffff\x0bom om om om\xa0om")] * 70
     rows += [("de", re.sub("[.,\n]", " ", prose(1, 8000, 5))), ("fr", "rare words only")]
     return rows + [("odd", text) for text in ODD_TEXTS] * 4
 

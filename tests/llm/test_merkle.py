@@ -50,7 +50,7 @@ def plain_proofs(rows: list[tuple], fan_out: int = 16) -> list[tuple]:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     """Sources whose sizes lie around the ends of runs and blocks, one of them hot, and odd rows."""
-    sizes = {"hot": 513, None: 17, "": 16, "é": 1, "😀": 2, "￿": 256, **{f"s{n}": n % 4 + 1 for n in range(14)}}
+    sizes = {"hot": 513, None: 17, "": 16, "é": 1, "😀": 2, "\uffff": 256, **{f"s{n}": n % 4 + 1 for n in range(14)}}
     sources = [source for source, size in sizes.items() for _ in range(size)]
     ids = random.Random(1).sample(range(-50, 5000), len(sources))
     plain = [(doc_id, source, "en", 7, prose(doc_id, 3)) for doc_id, source in zip(ids, sources)]

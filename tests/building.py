@@ -6,6 +6,7 @@ import io
 import warnings
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
+from pathlib import Path
 from xml.sax.saxutils import escape
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -49,6 +50,13 @@ def inbox(spark: SparkSession, files: Mapping[str, bytes], arrived: str = "2024-
     return frame(spark, "inbox_files", [(path, moment(arrived), content) for path, content in files.items()])
 
 
+def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
+    for path, content in files.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content)
+    return str(folder)
+
+
 def small_panel(
     spark: SparkSession, method: Method = Method(min_own_products=2), **tables: Iterable[Sequence]
 ) -> Panel:

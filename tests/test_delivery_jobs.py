@@ -19,7 +19,7 @@ from shelfindex.jobs import daily_archives, daily_baskets, importing
 from shelfindex.sources import csv_text, daily, inbox, wide, workbooks, xlsx
 from shelfindex.sources.cpi import cpi_series
 from tests import awkward, brute_force, building
-from tests.building import arrow_table, moment, numbered, small_panel, workbook, zipped
+from tests.building import arrow_table, moment, numbered, small_panel, workbook, write_files, zipped
 from tests.comparing import assert_rows
 
 KEY = "id_comercio|id_bandera|id_sucursal"
@@ -33,13 +33,6 @@ def archive(*barcodes: str, broken: bool = False) -> bytes:
     return zipped({"lote_9.zip": lot, **({"lote_12.zip": b"made-up damage"} if broken else {})})
 
 
-def write_files(folder: Path, files: dict[str, bytes]) -> str:
-    for path, content in files.items():
-        (folder / path).parent.mkdir(parents=True, exist_ok=True)
-        (folder / path).write_bytes(content)
-    return str(folder)
-
-
 def test_reloading_an_archive_replaces_only_its_rows(spark, warehouse):
     def load(files: dict[str, bytes]):
         table = daily_archives.load_products(building.inbox(spark, files), warehouse)

@@ -23,8 +23,7 @@ from shelfindex.sources.line_selection import BarcodeSelection
 from tests import brute_force as slow
 from tests import building
 from tests.building import frame, small_panel
-from tests.comparing import assert_rows
-from tests.test_scaling import final_plan
+from tests.comparing import assert_rows, final_plan
 
 N_PRODUCTS, N_STORES, MONTHS = 5000, 10, (1, 2, 3)
 BASKETS = [(store, f"2024-{month:02}", 700.0 * month) for store in range(N_STORES) for month in MONTHS]

@@ -16,13 +16,7 @@ from shelfindex.plans import daily_feed, prices, series
 from shelfindex.plans.statements import statement
 from shelfindex.storage.scratch import cached, materialize
 from tests.building import frame, numbered, small_panel
-from tests.comparing import assert_matches_sql, assert_rows
-
-
-def final_plan(rows: DataFrame) -> str:
-    """The physical plan as it was actually run."""
-    rows.toArrow()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+from tests.comparing import assert_matches_sql, assert_rows, final_plan
 
 
 @pytest.fixture

@@ -14,9 +14,8 @@ from hypothesis import strategies as st
 from shelfindex.errors import MissingInput
 from shelfindex.sources import feature_stream, geojson, inbox, unpack
 from tests import brute_force as slow
-from tests.building import zipped
+from tests.building import write_files, zipped
 from tests.comparing import assert_rows
-from tests.test_delivery_jobs import write_files
 
 scalars = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False) | st.text('"\\{}[],: é😀\n')
 values = st.recursive(scalars, lambda part: st.lists(part) | st.dictionaries(st.just("features"), part), max_leaves=8)
@@ -79,7 +78,7 @@ def test_a_large_collection_is_never_held_whole():
     assert n_features == 4000 and peak_bytes < len(content) / 10
 
 
-def test_a_collection_file_gives_the_rings_of_its_features_or_is_refused(spark, sample_dir, tmp_path):
+def test_a_collection_file_gives_its_features_or_is_refused(spark, sample_dir, tmp_path):
     features = [row["feature"] for row in slow.table(sample_dir, "province_shapes")]
     content = f'{{"type": "FeatureCollection", "features": [{", ".join(features)}]}}'.encode()
     write_files(tmp_path, {"_shapes.json": content, "cut.json": content[:-5000]})

@@ -80,6 +80,7 @@ def test_a_batch_cleans_only_the_files_it_touches(spark, warehouse):
     for file in Path(job.lines.path, "file_id=1").rglob("*.parquet"):
         file.write_bytes(b"made-up damage")
     job.apply(frame(spark, "price_lines", lines[2:]), 1)
+    job.apply(frame(spark, "price_lines", [(99, 1, "9", "1", "1", "not in the basket", ["1"])]), 2)
     assert job.sums.read([1]).inputFiles() == first_sums
     assert_rows(job.result().select("store_id", "basket_total"), [(1, 3150.0), (2, 3750.0)])
     assert_rows(job.result(), panel.store_baskets().select(*BASKET_COLUMNS))

@@ -56,6 +56,8 @@ GROUP_SIZE = 256
 
 _GROUP_TOKEN_BYTES = 2 << 20
 _MOST_GROUPS_PER_VALUE = 8
+# While values bring groups together less often than this, opening those pairs is cheaper than regrouping.
+_FEWEST_MEETINGS = 10_000
 _SETS = (
     "doc_id bigint, n_shingles bigint, n_typical bigint, linkable boolean, fingerprint binary, min_hashes binary, "
     "topic bigint, shared binary"
@@ -120,14 +122,8 @@ class TokenGroupMatrix:
         sets = materialize(shards.visit_with_totals(count, describe, _SETS))
         groups = materialize(_form_groups(sets, percent, group_size))
         postings = materialize(_contested(materialize(_postings(groups, percent))))
-        values = materialize(_scattered_values(postings))
-        if not values.isEmpty():
-            marked = look_up(postings, values, "token", salt_by="group_id", how="left")
-            affected = groups.join(marked.where("n_groups IS NOT NULL").select("group_id").distinct(), "group_id")
-            more = materialize(_regroup(materialize(affected), values, percent, group_size))
-            postings = marked.where("n_groups IS NULL").drop("n_groups")
-            postings = materialize(postings.unionByName(_contested(materialize(_topic_postings(more, percent)))))
-            groups = groups.union(more)
+        if not postings.where(F.col("is_value")).isEmpty():
+            groups, postings = _with_combinations(groups, postings, percent, group_size)
         return cls(sets, groups, postings, percent)
 
     def membership(self) -> DataFrame:
@@ -260,6 +256,20 @@ def _map_rows(table: DataFrame, function: Callable[[Iterator[dict]], Iterator[di
     return table.mapInArrow(lambda batches: to_batches(function(each_row(batches)), arrow_schema), schema)
 
 
+def _with_combinations(
+    groups: DataFrame, postings: DataFrame, percent: int, group_size: int
+) -> tuple[DataFrame, DataFrame]:
+    """The matrix with further groups and their entries in place of the entries of scattered values."""
+    values = materialize(_scattered_values(postings))
+    if (values.agg(F.sum(F.pow("n_groups", 2))).first()[0] or 0) < _FEWEST_MEETINGS:
+        return groups, postings
+    marked = look_up(postings, values, "token", salt_by="group_id", how="left")
+    affected = groups.join(marked.where("n_groups IS NOT NULL").select("group_id").distinct(), "group_id")
+    more = materialize(_regroup(materialize(affected), values, percent, group_size))
+    others = marked.where("n_groups IS NULL").drop("n_groups")
+    return groups.union(more), materialize(others.unionByName(_contested(materialize(_topic_postings(more, percent)))))
+
+
 def _scattered_values(postings: DataFrame) -> DataFrame:
     """The tokens that are values in many groups, and in most of those that they lead to."""
     n_groups = F.count_distinct(F.when(F.col("is_value"), F.col("group_id"))).alias("n_groups")

@@ -114,9 +114,12 @@ class Group(NamedTuple):
         return _open(self, ours, in_other, other, theirs, in_self, percent)
 
     def _values(self, leading_columns: np.ndarray) -> np.ndarray:
-        """Flags for the tokens that are like the values filled into a template: in a quarter of the members at most."""
-        n_sets = len(self.members)
-        is_value = 4 * np.bincount(self.columns) <= n_sets
+        """Flags for the tokens that are like the values filled into a template: in a quarter of the members at most.
+
+        A group whose members mostly link has none. It belongs to a family of near copies, which hubs connect.
+        """
+        n_sets, n_labels = len(self.members), np.count_nonzero(self.members["label"] == self.members["doc_id"])
+        is_value = (4 * np.bincount(self.columns) <= n_sets) & (2 * n_labels > n_sets)
         n_led = np.bincount(leading_columns[is_value[leading_columns]])
         are_few = n_led.sum() <= _MOST_VALUES_PER_SET * n_sets
         return is_value & are_few & (n_led @ (n_led - 1) <= _MOST_VALUES_PER_PAIR * n_sets * (n_sets - 1))

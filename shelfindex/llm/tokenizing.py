@@ -77,7 +77,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _encodes_words_alone(self._tokenizer)
         self._merges_only = Tokenizer(self._tokenizer.model)
-        self._known: dict[bytes, bytes] = {}
+        self._known_words = self._known_ids = pa.array([], pa.binary())
+        # The model's own cache of words would outlive this encoder, and so grow with every task that a worker runs.
+        if self._by_word and (resize_cache := getattr(self._tokenizer.model, "_resize_cache", None)):
+            resize_cache(0)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their bounds per text. Null has no ids."""
@@ -96,17 +99,19 @@ class Encoder:
         return ids, bounds[np.searchsorted(cuts, texts.bounds)]
 
     def _encode_distinct(self, distinct: pa.Array) -> pa.Array:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, words), object, len(words))
-        is_new = ~encoded.astype(bool)
-        is_latin = pc.match_substring_regex(distinct.view(pa.string()), _LATIN_WORD).to_numpy(zero_copy_only=False)
-        latin, other = is_new & is_latin, is_new & ~is_latin
-        encoded[latin] = self._encode_unsplit(words[latin].tolist())
-        encoded[other] = self._encode_whole([word.decode(errors="replace") for word in words[other]])
-        if len(self._known) < _REMEMBERED_WORDS:
-            is_new &= pc.binary_length(distinct).to_numpy() <= _LONGEST_REMEMBERED_BYTES
-            self._known.update(zip(words[is_new], encoded[is_new]))
-        return pa.array(encoded, pa.binary())
+        places = pc.index_in(distinct, self._known_words)
+        new = distinct.filter(places.is_null())
+        is_latin = pc.match_substring_regex(new.view(pa.string()), _LATIN_WORD)
+        latin, other = new.filter(is_latin), new.filter(pc.invert(is_latin))
+        latin_ids = self._encode_unsplit(latin.to_numpy(zero_copy_only=False).tolist())
+        other_ids = self._encode_whole([word.decode(errors="replace") for word in other.to_pylist()])
+        new, new_ids = pa.concat_arrays([latin, other]), pa.concat_arrays([latin_ids, other_ids])
+        encoded = pc.coalesce(self._known_ids.take(places), new_ids.take(pc.index_in(distinct, new)))
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            is_short = pc.less_equal(pc.binary_length(new), _LONGEST_REMEMBERED_BYTES)
+            self._known_words = pa.concat_arrays([self._known_words, new.filter(is_short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(is_short)])
+        return encoded
 
     def _encode_whole(self, texts: list[str]) -> pa.Array:
         ids = [_ids(self._tokenizer, text) for text in texts]

@@ -12,7 +12,7 @@ However frequent a word or phrase is, a shard sends it once, and a language is s
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -43,6 +43,7 @@ from shelfindex.llm.arrays import (
 from shelfindex.llm.bitmaps import key_bitmap, passes
 from shelfindex.llm.partitioning import bucket_count, first_id_of_task, look_up, per_bucket, spread
 from shelfindex.llm.quotient_filter import CountingFilter, KeyLayout
+from shelfindex.llm.shards import LARGE_CELLS
 from shelfindex.llm.words import Stretch, byte_class, extend, hash_spans, stretches
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope, share
 
@@ -105,7 +106,7 @@ def _encode(
     language = F.hex(F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))).alias("lang")
     with scratch_scope(spark) as keep:
         read = partial(_shards, max_words - 1, shard_bytes)
-        shards = materialize(_map_to_rows(spread(documents.select(language, "text")), read, _SHARDS))
+        shards = materialize(_map_to_rows(spread(documents.select(language, "text")), read, _SHARDS), **LARGE_CELLS)
         n_shards, n_entries = shards.agg(F.count("*"), F.sum("n_entries")).first()
         n_buckets = bucket_count(spark, 2 * (n_entries or 0), bucket_entries)
         questions = shards.mapInArrow(partial(_questions, n_buckets), _QUESTIONS)
@@ -120,7 +121,7 @@ def _encode(
         sides = (shards, answers.dropna(subset="shard").select("bucket", "shard", "ids"))
         own, answered = (side.repartition(n_tasks, "shard").groupBy("shard") for side in sides)
         streams = own.cogroup(answered).applyInArrow(lambda one, ids: _stream(one, ids, n_buckets, id_bits), _STREAMS)
-        return words, keep(streams), id_bits
+        return words, keep(streams, **LARGE_CELLS), id_bits
 
 
 def _frequent_ngrams(
@@ -149,7 +150,7 @@ def _spelled(ngrams: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return places.groupBy("ids", "lang", "count").agg(words).select("lang", "words", "count")
 
 
-def _map_to_rows(table: DataFrame, rows_of: partial, schema: str) -> DataFrame:
+def _map_to_rows(table: DataFrame, rows_of: Callable[..., Iterator[dict]], schema: str) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return table.mapInArrow(lambda batches: to_batches(rows_of(batches), arrow_schema), schema)
 
@@ -285,7 +286,7 @@ def _fingerprints(columns: list[np.ndarray]) -> np.ndarray:
     return mix(reduce(extend, columns)).view(np.int64)
 
 
-def _merger(layout: KeyLayout, n_bits: int, min_count: int):
+def _merger(layout: KeyLayout, n_bits: int, min_count: int) -> Callable[[pa.Table], pa.Table]:
     """The function that merges a bucket's filters and reads the frequent n-grams back from the sum."""
     limb_bits = (layout.limb_bits[0] - n_bits, *layout.limb_bits[1:])
 

@@ -18,7 +18,7 @@ _TEXT_BYTES_PER_BUCKET = 8 << 20
 _COUNT = np.uint32
 # For cells that are large and already compressed. By default Parquet buffers a hundred rows before it looks at
 # their size, and a reader holds a whole row group of them, on and off the heap.
-_LARGE_CELLS = {
+LARGE_CELLS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
     "parquet.block.size": str(1 << 20),
@@ -44,7 +44,7 @@ class Shards:
             for shard, part in enumerate(text_slices(batches, shard_bytes), first_id_of_task()):
                 yield pa.record_batch({"shard": [shard], "n_bytes": [part.nbytes], "rows": [_compress(part)]})
 
-        table = materialize(rows.mapInArrow(pack, "shard bigint, n_bytes bigint, rows binary"), **_LARGE_CELLS)
+        table = materialize(rows.mapInArrow(pack, "shard bigint, n_bytes bigint, rows binary"), **LARGE_CELLS)
         n_bytes = table.agg(F.sum("n_bytes")).first()[0] or 0
         return cls(table, bucket_count(rows.sparkSession, n_bytes, _TEXT_BYTES_PER_BUCKET))
 
@@ -85,9 +85,11 @@ class Shards:
 
 def _add_up(questions: pa.Table) -> pa.Table:
     keys, bounds = from_cells(questions["keys"], np.uint64)
-    _, key_numbers = np.unique(keys, return_inverse=True)
-    totals = np.bincount(key_numbers, from_cells(questions["counts"], _COUNT)[0])
-    totals = np.minimum(totals, np.iinfo(_COUNT).max).astype(_COUNT)[key_numbers]
+    order = np.argsort(keys).astype(np.int32)
+    runs = run_bounds(keys[order])
+    counts, totals = from_cells(questions["counts"], _COUNT)[0][order], np.empty(len(keys), _COUNT)
+    sums = np.add.reduceat(counts, runs[:-1], dtype=np.int64).clip(max=np.iinfo(_COUNT).max).astype(_COUNT)
+    totals[order] = np.repeat(sums, np.diff(runs))
     return questions.select(["bucket", "shard"]).append_column("totals", to_cells(totals, bounds))
 
 

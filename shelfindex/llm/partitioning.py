@@ -31,6 +31,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if leaves_cores_idle else rows
 
 
+def shrink_executor_heaps(spark: SparkSession) -> None:
+    """Have the executors collect their garbage, which gives unused heap back to the system.
+
+    A heap otherwise keeps the greatest size that any earlier job drove it to, and Python workers live beside it.
+    """
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        cores = spark.sparkContext.defaultParallelism
+        spark.range(cores, numPartitions=cores).selectExpr("reflect('java.lang.System', 'gc')").collect()
+
+
 def bucket_count(spark: SparkSession, total: int, per_bucket: int) -> int:
     """Enough buckets to hold about ``per_bucket`` each, and at least one per core."""
     return max(math.ceil(total / per_bucket), spark.sparkContext.defaultParallelism)

@@ -2,6 +2,7 @@
 
 Each stage takes a session, what the stage before it kept, and the folder of input tables. All but the last
 return the columns that they were given, whatever these are called, and an empty input gives an empty result.
+The stages that need much memory first have the executors give back what earlier ones took.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.llm import decontamination, jaccard, packing, substring_dedup
 from shelfindex.llm.corpus import read_table, train_toxicity
+from shelfindex.llm.partitioning import shrink_executor_heaps
 from shelfindex.storage.scratch import releasing_shuffles, scratch_scope
 
 
@@ -20,6 +22,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Null and empty texts stay. Rows that are repeated or have no id are judged by their text like all others.
     A very long text gets one score, summed over its parts.
     """
+    shrink_executor_heaps(spark)
     return train_toxicity(spark, sf_dir).drop_toxic(docs)
 
 
@@ -29,6 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null and blank texts are copies of nothing. Rows without an id stay, and of rows that share an id one stays.
     A very long text is compared by all its shingles.
     """
+    shrink_executor_heaps(spark)
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -39,6 +43,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     rows without an id stay as they are, and rows that share an id do not shorten each other. A very long
     text is searched in overlapping pieces, which finds the same passages.
     """
+    shrink_executor_heaps(spark)
     if "n_chars" not in docs.columns:
         return substring_dedup.remove_repeated_spans(docs, drop_emptied=True)
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -66,6 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null or empty text is one end-of-document token. Rows that are repeated or have no id are packed too.
     A very long text becomes as many full pieces as it needs.
     """
+    shrink_executor_heaps(spark)
     pieces = packing.cut_into_pieces(docs)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 

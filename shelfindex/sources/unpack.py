@@ -1,7 +1,8 @@
 """Runs inside tasks: splits archives into parts, and inflates a part into blocks of whole lines for Spark to parse.
 
 A CSV file is streamed twice and never held whole. The first pass proves that it is intact and
-finds its encoding, so a file that turns out broken has not already contributed rows.
+finds its encoding, so a file that turns out broken has not already contributed rows. If only some
+of its lines are wanted, one pass does, and those lines wait for the end of the file instead.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import hashlib
 import io
 import lzma
 import struct
+import sys
 import zlib
 from array import array
 from collections.abc import Callable, Iterator, Sequence
@@ -24,6 +26,7 @@ BLOCK_SCHEMA = (
     "encoding string, header_line string, first_line_no bigint, line_offsets array<int>, text string"
 )
 BLOCK_BYTES = 1 << 20
+HELD_BYTES = 32 << 20
 FIRST_DATA_LINE = 2
 
 OK, BAD_OUTER, BAD_INNER, BAD_GZIP = "ok", "bad_outer", "bad_inner", "bad_gzip"
@@ -48,6 +51,7 @@ _LOCAL_HEADER, _LOCAL_SIGNATURE = "<4s2xH18xHH", b"PK\x03\x04"
 _UTF8_NAME_FLAG, _ENCRYPTED_OR_PATCHED_FLAGS = 0x800, 0x61
 
 Opener = Callable[[], IO[bytes]]
+Decoding = Callable[[bytes], str]
 # Given the header line and a block's text, the offsets and the text of the lines to keep.
 LineSelection = Callable[[str, str], tuple[list[int], str | None]]
 
@@ -110,11 +114,13 @@ def gzipped_csv(
         yield {**record, "status": BAD_GZIP if part["part_name"] else BAD_OUTER, "detail": part["damage"]}
         return
     try:
-        facts = _examine(open_text, with_digest=False)
+        blocks = _selected_in_one_pass(open_text, record, block_bytes, select) if select and with_text else None
+        if blocks is None:
+            facts = _examine(open_text, with_digest=False)
+            blocks = _blocks(open_text, {**record, **facts}, block_bytes, () if with_text else ("",), select)
     except _DAMAGE as error:
-        yield {**record, "status": BAD_GZIP, "detail": repr(error)}
-        return
-    yield from _blocks(open_text, {**record, **facts}, block_bytes, () if with_text else ("",), select)
+        blocks = [{**record, "status": BAD_GZIP, "detail": repr(error)}]
+    yield from blocks
 
 
 def _inner_members(part: dict, open_file: Opener, with_digest: bool) -> Iterator[tuple[dict, Opener | None]]:
@@ -177,13 +183,46 @@ def _examine(opener: Opener, with_digest: bool) -> dict:
     return {"status": OK, "n_bytes": n_bytes, "sha256": digest and digest.hexdigest(), "encoding": encoding}
 
 
+def _selected_in_one_pass(opener: Opener, member: dict, block_bytes: int, select: LineSelection) -> list[dict] | None:
+    """The blocks of selected lines, with the encoding that the first bytes beyond ASCII suggest.
+
+    None if two passes are needed after all: the blocks outgrow ``HELD_BYTES``, or later bytes refute that encoding.
+    """
+    encoding, n_bytes, held, n_held = None, 0, [], 0
+
+    def decode(lines: bytes) -> str:
+        nonlocal encoding, n_bytes
+        n_bytes += len(lines)
+        if encoding is None and not lines.isascii():
+            encoding = _examine(partial(io.BytesIO, lines), with_digest=False)["encoding"]
+        return lines.decode(encoding or "ascii")
+
+    try:
+        for block in _decoded_blocks(opener, decode, block_bytes, (), select):
+            held.append(block)
+            n_held += sum(map(sys.getsizeof, block.values()))
+            if n_held > HELD_BYTES:
+                return None
+    except UnicodeDecodeError:
+        return None
+    return [{**member, "status": OK, "n_bytes": n_bytes, "encoding": encoding or "utf-8", **block} for block in held]
+
+
 def _blocks(
     opener: Opener, member: dict, block_bytes: int, skipped: Sequence[str], select: LineSelection | None = None
+) -> Iterator[dict]:
+    """The blocks of a member that has been examined."""
+    decode = partial(bytes.decode, encoding=member["encoding"])
+    return ({**member, **block} for block in _decoded_blocks(opener, decode, block_bytes, skipped, select))
+
+
+def _decoded_blocks(
+    opener: Opener, decode: Decoding, block_bytes: int, skipped: Sequence[str], select: LineSelection | None
 ) -> Iterator[dict]:
     """The data lines, or the selected ones, in blocks that each carry the header. Only the first may lack text."""
 
     def as_text(lines: bytes) -> str:
-        return lines.replace(b"\r\n", b"\n").removesuffix(b"\n").decode(member["encoding"])
+        return decode(lines).replace("\r\n", "\n").removesuffix("\n")
 
     with opener() as stream:
         header_line = as_text(stream.readline()).removeprefix(_BYTE_ORDER_MARK)
@@ -192,8 +231,7 @@ def _blocks(
             text = as_text(block)
             offsets, kept = select(header_line, text) if select else (None, text)
             if kept is not None or line_no == FIRST_DATA_LINE:
-                lines = {"first_line_no": line_no, "line_offsets": offsets, "text": kept}
-                yield {**member, "header_line": header_line, **lines}
+                yield {"header_line": header_line, "first_line_no": line_no, "line_offsets": offsets, "text": kept}
             line_no += text.count("\n") + 1
     if line_no == FIRST_DATA_LINE:
-        yield {**member, "header_line": header_line}
+        yield {"header_line": header_line}

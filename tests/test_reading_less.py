@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import gzip
+import io
 import re
 from collections.abc import Iterator
 from pathlib import Path
@@ -18,7 +19,7 @@ from shelfindex import Catalog, Panel, Warehouse
 from shelfindex.jobs import importing
 from shelfindex.operators import lookups
 from shelfindex.plans import deliveries
-from shelfindex.sources import csv_text, inbox, wide
+from shelfindex.sources import csv_text, inbox, unpack, wide
 from shelfindex.sources.line_selection import BarcodeSelection
 from tests import brute_force as slow
 from tests import building
@@ -88,6 +89,45 @@ def test_only_wanted_lines_reach_the_exchange_and_they_keep_their_numbers(spark)
     assert csv_text.members(blocks).count() == 1
 
 
+def read_selected(content: bytes) -> tuple[list[dict], int]:
+    """The blocks with barcode 7 of a gzipped file, and how often it was opened."""
+    opened = []
+
+    def open_file() -> io.BytesIO:
+        opened.append(io.BytesIO(content))
+        return opened[-1]
+
+    part, select = {"part_name": "", "damage": None, "entry": None}, BarcodeSelection({"7"}, ("id_producto",))
+    return list(unpack.gzipped_csv(part, open_file, 20, True, select)), len(opened)
+
+
+@pytest.mark.parametrize(
+    "first, last, held_bytes, encoding, n_passes",
+    [
+        (b"a", b"z", 10_000, "utf-8", 1),
+        ("ñ".encode(), "Ú".encode(), 10_000, "utf-8", 1),
+        (b"a", "Ú".encode("latin-1"), 10_000, "latin-1", 1),
+        ("ñ".encode("latin-1"), "Ú".encode(), 10_000, "latin-1", 1),
+        ("ñ".encode(), "Ú".encode("latin-1"), 10_000, "latin-1", 3),
+        (b"a", b"z", 10, "utf-8", 3),
+    ],
+)
+def test_a_selective_reading_inflates_a_file_once_if_it_can(monkeypatch, first, last, held_bytes, encoding, n_passes):
+    """Where it cannot, the attempt is given up and the usual two passes follow."""
+    monkeypatch.setattr(unpack, "HELD_BYTES", held_bytes)
+    lines = [b"id_producto|a|b", b"7|" + first, *[b"8|other"] * 50, b"7|" + last]
+    blocks, n_opened = read_selected(gzip.compress(b"\r\n".join(lines)))
+    found = [(block["first_line_no"] + block["line_offsets"][0], block["text"], block["encoding"]) for block in blocks]
+    assert found == [(line_no, lines[line_no - 1].decode(encoding), encoding) for line_no in (2, len(lines))]
+    assert n_opened == n_passes
+
+
+def test_selected_lines_are_withheld_if_the_end_of_their_file_is_damaged():
+    cut_short = gzip.compress(b"id_producto|a|b\n" + b"7|1|2\n" * 100)[:-4]
+    [block], _ = read_selected(cut_short)
+    assert block["status"] == unpack.BAD_GZIP and "text" not in block
+
+
 def test_a_selective_reading_reports_the_same_files_as_a_full_one(spark, awkward_dir):
     files = Catalog(spark, awkward_dir)["inbox_files"].where(inbox.at(wide.FOLDER))
     full, selective = (csv_text.members(wide.read_blocks(files, codes, 200)) for codes in ((), {"no such product"}))

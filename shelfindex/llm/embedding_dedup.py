@@ -1,10 +1,12 @@
 """Near-duplicate embeddings by E8 lattice hashing; see :mod:`~shelfindex.llm.lattice` for the tables.
 
 1. Equal vectors become one point with a weight.
-2. In each table a point is sent to its home cell and to a few neighbouring cells. There the cosines of the points
-   that meet are computed in double precision. A crowded cell is cut into parts, and every pair of parts is a group.
-3. A pair counts only where it meets first. So a task reports counts and a spanning forest, and never pairs.
-4. A large *family* lies within half the threshold angle of one centre, which proves that all its members link.
+2. In each table a point's 32-byte sketch is sent to its home cell and to a few neighbouring cells. A crowded cell
+   is cut into parts, and every pair of parts is a group.
+3. The vector follows only to the cells in which its sketch met a close one, which for most points is none. There
+   the cosines of the points that meet are computed in double precision.
+4. A pair counts only where it meets first. So a task reports counts and a spanning forest, and never pairs.
+5. A large *family* lies within half the threshold angle of one centre, which proves that all its members link.
    They are counted, and compared only with points outside the family, so its cost is linear in its size.
 
 No pair below the threshold is linked. One at the threshold is found with probability ``recall``, and closer ones
@@ -17,8 +19,8 @@ of one component. Other columns are ignored, and an empty table gives no rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -32,7 +34,8 @@ from shelfindex.llm.arrays import bounds_of, from_cells, owners, run_bounds, to_
 from shelfindex.llm.components import connected_components, smallest_reachable
 from shelfindex.llm.lattice import LatticeTables, meet
 from shelfindex.llm.partitioning import bucket_count, look_up, per_bucket, spread
-from shelfindex.operators.lookups import broadcast_if_small, estimated_bytes
+from shelfindex.llm.sign_sketches import N_BITS, N_WORDS, SignSketches
+from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize, releasing_shuffles, scratch_scope
 
 THRESHOLD = 0.9
@@ -45,9 +48,11 @@ _NO_FAMILY = -1
 _SAMPLE_VALUES = 1 << 22
 _FEWEST_SAMPLED_MEMBERS = 3
 _ROUNDING_MARGIN = 1e-9
+# Of the pairs that the recall allows to be missed, the sketches may miss this share and the tables the rest.
+_SKETCHES_SHARE_OF_MISSES = 0.05
 _PASS_BYTES = 256 << 20
 _BUCKET_BYTES = 8 << 20
-_BYTES_BESIDE_VECTOR = 80
+_BYTES_BESIDE_PAYLOAD = 80
 _PAIRS_AT_A_TIME = 1 << 18
 _GROUP_KEY = ("table_no", "cell", "low", "high")
 
@@ -73,11 +78,12 @@ def drop_near_duplicate_vectors(vectors: DataFrame, **options: float) -> DataFra
 
 @dataclass(frozen=True)
 class LatticeIndex:
-    """The ``members`` (every row's id and fingerprint) and the distinct ``points`` with their family and cells."""
+    """The ``members`` (every row's id and fingerprint) and the distinct ``points`` with family, sketch and cells."""
 
     members: DataFrame
     points: DataFrame
     tables: LatticeTables
+    sketches: SignSketches
     number: type
     vector_bytes: int
     threshold: float
@@ -112,22 +118,31 @@ class LatticeIndex:
             units = _units(_matrix(sample["vector"], number, width))
             cosines, points_per_unit = units @ units.T, n_points / max(len(units), 1)
             unrelated = _unrelated(cosines, threshold, points_per_unit)
-            tables = LatticeTables.tuned(threshold, recall, *unrelated, n_probes, seed)
+            sketch_misses = (1 - recall) * _SKETCHES_SHARE_OF_MISSES
+            sketches = SignSketches.tuned(threshold, sketch_misses, seed)
+            tables = LatticeTables.tuned(threshold, recall + sketch_misses, *unrelated, n_probes, seed)
             centres = _family_centres(units, cosines, threshold, part_rows / max(points_per_unit, 1))
 
-            place = partial(_place, number, tables, centres, _family_cosine(threshold))
+            place = partial(_place, number, tables, sketches, centres, _family_cosine(threshold))
             points = spread(classes.select("point", "vec_id", "weight", "vector"))
-            points = points.mapInArrow(place, f"{_POINT}, family bigint, cells array<bigint>")
-            return cls(keep(rows.drop("vector")), keep(points), tables, number, n_bytes or 0, threshold, part_rows)
+            points = points.mapInArrow(place, f"{_POINT}, family bigint, sketch binary, cells array<bigint>")
+            members = keep(rows.drop("vector"))
+            return cls(members, keep(points), tables, sketches, number, n_bytes or 0, threshold, part_rows)
+
+    def suspects(self) -> DataFrame:
+        """The points whose sketch meets a close one from outside their family. Cells in which it does not are null."""
+        sketched = replace(self, points=self.points.select("point", "family", "sketch", "cells"))
+        with scratch_scope(self.points.sparkSession) as keep:
+            met = sketched._per_group(partial(_screen, self.sketches), "point bigint, cell bigint", N_BITS // 8)
+            wanted = broadcast_if_small(met.groupBy("point").agg(F.collect_set("cell").alias("wanted")), bounded_by=met)
+            cells = F.transform("cells", lambda cell: F.when(F.array_contains("wanted", cell), cell))
+            return keep(self.points.join(wanted, "point").withColumn("cells", cells).drop("wanted", "sketch"))
 
     def components(self) -> DataFrame:
         """Per row ``vec_id``, ``n_links``, ``component_id`` and ``kept``."""
-        table_bytes = max(estimated_bytes(self.points), 1) * (1 + self.tables.n_probes)
-        numbers, per_pass = range(self.tables.n_tables), max(_PASS_BYTES // table_bytes, 1)
-        # Large inputs take the tables in turn, so that the shuffle never holds more than one table's copies.
-        passes = [numbers[first : first + per_pass] for first in numbers[::per_pass]]
-        found = [materialize(self._links_in(tables)) for tables in passes]
-        found = reduce(DataFrame.union, [*found, materialize(self._links_in_families())])
+        compare = partial(_compare, self.number, self.tables, self.threshold)
+        found = replace(self, points=self.suspects())._per_group(compare, _FOUND, self.vector_bytes)
+        found = found.union(materialize(self._links_in_families()))
 
         outside = found.groupBy("point").agg(F.sum("n_links").alias("n_outside"))
         classes = self.points.selectExpr("point", "vec_id", "weight", "unhex(sha2(vector, 256)) AS fingerprint")
@@ -152,7 +167,7 @@ class LatticeIndex:
         per_table = 1 + self.tables.n_probes
         cells = F.slice("cells", tables.start * per_table + 1, len(tables) * per_table)
         posted = self.points.select("*", F.posexplode(cells).alias("slot", "cell")).drop("cells")
-        posted = posted.selectExpr("*", f"{tables.start} + slot div {per_table} AS table_no")
+        posted = posted.dropna(subset="cell").selectExpr("*", f"{tables.start} + slot div {per_table} AS table_no")
         posted = posted.withColumn("is_home", F.col("slot") % per_table == 0)
 
         in_family = F.when(F.col("family") != _NO_FAMILY, F.struct("count", "family"))
@@ -177,13 +192,20 @@ class LatticeIndex:
         bounds = ["least(part, partner) AS low", "greatest(part, partner) AS high"]
         return copies.selectExpr("cell", *bounds, "part", "table_no", "is_home", *self.points.drop("cells").columns)
 
-    def _links_in(self, tables: range) -> DataFrame:
-        """Most groups have a few points, so a task takes a bucket of many."""
-        groups, compare = self.groups(tables), partial(_compare, self.number, self.tables, self.threshold)
-        n_bytes = groups.count() * (self.vector_bytes + _BYTES_BESIDE_VECTOR)
-        n_buckets = bucket_count(groups.sparkSession, n_bytes, _BUCKET_BYTES)
-        groups = groups.withColumn("bucket", F.pmod(F.hash(*_GROUP_KEY), F.lit(n_buckets)))
-        return per_bucket(groups, n_buckets, compare, _FOUND)
+    def _per_group(self, function: Callable[[pa.Table], pa.Table], schema: str, payload_bytes: int) -> DataFrame:
+        """The stored results of a function on all groups. Most have a few points, so it is given a bucket of many.
+
+        Large inputs take the tables in turn, so that the shuffle never holds more than one table's copies.
+        """
+        copy_bytes = payload_bytes + _BYTES_BESIDE_PAYLOAD
+        table_bytes = max(self.points.count(), 1) * (1 + self.tables.n_probes) * copy_bytes
+        numbers, per_pass, results = range(self.tables.n_tables), max(_PASS_BYTES // table_bytes, 1), []
+        for first in numbers[::per_pass]:
+            groups = self.groups(numbers[first : first + per_pass])
+            n_buckets = bucket_count(groups.sparkSession, groups.count() * copy_bytes, _BUCKET_BYTES)
+            groups = groups.withColumn("bucket", F.pmod(F.hash(*_GROUP_KEY), F.lit(n_buckets)))
+            results.append(materialize(per_bucket(groups, n_buckets, function, schema)))
+        return reduce(DataFrame.union, results)
 
     def _links_in_families(self) -> DataFrame:
         """A family's row is broadcast; there are fewer families than sampled points."""
@@ -241,21 +263,51 @@ def _family_centres(units: np.ndarray, cosines: np.ndarray, threshold: float, fe
 
 
 def _place(
-    number: type, tables: LatticeTables, centres: np.ndarray, family_cosine: float, batches: Iterator[pa.RecordBatch]
+    number: type,
+    tables: LatticeTables,
+    sketches: SignSketches,
+    centres: np.ndarray,
+    family_cosine: float,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Add each point's family and its cells in all tables."""
+    """Add each point's family, its sketch and its cells in all tables."""
     for batch in batches:
         units, family = _units(_matrix(batch["vector"], number)), np.full(len(batch), _NO_FAMILY)
         for index in reversed(range(len(centres))):
             family[units @ centres[index, : units.shape[1]] >= family_cosine] = index
         cells = np.hstack([tables.cells(units, table) for table in range(tables.n_tables)])
         lists = pa.ListArray.from_arrays(np.arange(len(batch) + 1, dtype=np.int32) * cells.shape[1], cells.ravel())
-        yield batch.append_column("family", pa.array(family)).append_column("cells", lists)
+        sketch = to_cells(sketches.of(units).ravel(), np.arange(len(batch) + 1) * N_WORDS)
+        described = batch.append_column("family", pa.array(family)).append_column("sketch", sketch)
+        yield described.append_column("cells", lists)
+
+
+def _hosts_first(bucket: pa.Table) -> pa.Table:
+    """The copies by group, and in each those that are at home before the others."""
+    return bucket.sort_by([*((name, "ascending") for name in _GROUP_KEY), ("is_home", "descending")])
+
+
+def _screen(sketches: SignSketches, bucket: pa.Table) -> pa.Table:
+    """The copies that meet a close sketch. The hosts of all groups step through the rows behind them together."""
+    bucket = _hosts_first(bucket)
+    bounds, family = run_bounds(*(bucket[name].to_numpy() for name in _GROUP_KEY)), bucket["family"].to_numpy()
+    words = np.ascontiguousarray(from_cells(bucket["sketch"], np.uint64)[0].reshape(-1, N_WORDS).T)
+    is_last, is_suspect = np.zeros((2, len(bucket)), bool)
+    is_last[bounds[1:] - 1] = True
+    host = guest = np.flatnonzero(bucket["is_home"].to_numpy())
+    while len(host):
+        goes_on = ~is_last[guest]
+        host, guest = host[goes_on], guest[goes_on] + 1
+        is_close = sketches.are_close(words, host, guest)
+        left, right = host[is_close], guest[is_close]
+        is_wanted = (family[left] != family[right]) | (family[left] == _NO_FAMILY)
+        is_suspect[left[is_wanted]] = is_suspect[right[is_wanted]] = True
+    return bucket.select(["point", "cell"]).filter(is_suspect)
 
 
 def _compare(number: type, tables: LatticeTables, threshold: float, bucket: pa.Table) -> pa.Table:
     """For each copy of a point that gains links here: their number, and the id of a point that it is tied to."""
-    bucket = bucket.sort_by([*((name, "ascending") for name in _GROUP_KEY), ("is_home", "descending")])
+    bucket = _hosts_first(bucket)
     names = ("point", "weight", "family", "part", "low", "high", "table_no")
     point, weight, family, part, low, high, table_no = (bucket[name].to_numpy() for name in names)
     matrix, n_rows = _matrix(bucket["vector"], number), len(bucket)

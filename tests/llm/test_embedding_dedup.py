@@ -8,6 +8,7 @@ import pytest
 from shelfindex.llm import lattice, queries
 from shelfindex.llm.embedding_dedup import LatticeIndex, drop_near_duplicate_vectors, near_duplicate_vectors
 from shelfindex.llm.lattice import NEIGHBOURS, LatticeTables
+from shelfindex.llm.sign_sketches import SignSketches
 from tests.comparing import assert_rows
 from tests.llm.corpora import stored_rows, table
 
@@ -64,6 +65,26 @@ def test_more_vectors_get_finer_cells_at_the_same_recall():
     assert n_blocks[0] < n_blocks[1] < n_blocks[2]
 
 
+def test_sketches_pass_pairs_at_the_threshold_as_often_as_asked_and_stop_distant_ones():
+    chance, sketches, left = np.random.default_rng(9), SignSketches.tuned(0.9, 0.01, seed=0), np.arange(20_000)
+    starts = units(chance.normal(size=(len(left), 64)))
+
+    def share_passed(cosine: float) -> float:
+        words = sketches.of(np.concatenate([starts, turned(chance, starts, cosine)])).T
+        return sketches.are_close(words, left, left + len(left)).mean()
+
+    assert 0.988 <= share_passed(0.9) < 0.999 and share_passed(0.5) < 0.001 and share_passed(-1.0) == 0
+    assert (sketches.of(np.pad(starts[:100], ((0, 0), (0, 9)))) == sketches.of(starts[:100])).all()
+
+
+def test_only_the_vectors_with_a_close_sketch_are_sent_to_cells(spark):
+    chance = np.random.default_rng(10)
+    loners = units(chance.normal(size=(2000, 64)))
+    matrix = np.concatenate([loners, turned(chance, loners[:20], 0.97)])
+    suspects = LatticeIndex.build(vectors(spark, enumerate(matrix.tolist()))).suspects()
+    assert_rows(suspects.select("vec_id"), zip([*range(20), *range(2000, 2020)]))
+
+
 def test_recall_at_the_threshold_and_no_link_below_it(spark):
     chance = np.random.default_rng(2)
     starts = units(chance.normal(size=(3000, 64)))

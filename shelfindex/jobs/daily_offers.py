@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import feed
+from shelfindex.operators.hot_keys import attach
 from shelfindex.panel import Panel
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
@@ -22,8 +23,10 @@ def publish_offers(panel: Panel, warehouse: Warehouse, day: date | None = None)
     rows = panel.daily_feed()
     if day is not None:
         rows = rows.where(F.col("price_date") == day)
-    described = feed.offers(rows, panel.method).join(panel.product_lookup().select(*_PRODUCT), "product_id", "left")
-    offers = panel.locate(described, *_STORE).select("row_id", "price_date", *STORE_KEY, *_PRODUCT, *_STORE, *_OFFER)
+    offers = feed.offers(rows, panel.method)
+    offers = attach(offers, panel.product_lookup().select(*_PRODUCT), ["product_id"], ["row_id"], "left")
+    offers = attach(offers, panel.store_lookup(*_STORE), STORE_KEY, ["row_id"], "left")
+    offers = offers.select("row_id", "price_date", *STORE_KEY, *_PRODUCT, *_STORE, *_OFFER)
 
     table = warehouse.table("daily_offers", "price_date")
     table.replace_partitions(offers, [day] if day else panel.tables["daily_prices"].select("fecha").distinct())

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfindex.operators.hot_keys import attach
 from shelfindex.operators.lookups import broadcast_if_small
 from shelfindex.storage.scratch import materialize
 from shelfindex.storage.tables import StoredTable
@@ -63,9 +64,9 @@ class DepartmentModel:
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``predicted_department`` and its probability, ``confidence``; both null if nothing was learned."""
         score, prior = F.col("score"), F.col("prior")
+        words = _with_word(products.select("product_id", "description", "brand"))
         candidates = (
-            _with_word(products.select("product_id", "description", "brand"))
-            .join(broadcast_if_small(self.table.read()), "word")
+            attach(words, self.table.read(), ["word"], ["product_id"], "inner")
             .groupBy("product_id", "department", "prior")
             .agg((F.log(prior) + F.sum("gain")).alias("score"))
             .withColumn("best", F.max(score).over(Window.partitionBy("product_id")))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
+from shelfindex.operators.hot_keys import attach
 from shelfindex.operators.lookups import broadcast_if_small, settle
 from shelfindex.storage.scratch import cached, materialize, run_together
 
@@ -68,11 +69,9 @@ def lay_out(monthly: DataFrame, prices_per_slot: int = PRICES_PER_SLOT) -> tuple
         return materialize(prices.groupBy(*key).count().withColumns(columns))
 
     stores, products = run_together(spark, [lambda: numbered(_STORE, "store"), lambda: numbered(_PRODUCT, "product")])
-    edges = materialize(
-        prices.join(broadcast_if_small(stores), _STORE)
-        .join(broadcast_if_small(products), _PRODUCT)
-        .select("store", "store_slots", "product", "product_slots", "log_price")
-    )
+    edges = attach(prices, stores, _STORE, ["product_id"], "inner")
+    edges = attach(edges, products, _PRODUCT, ["store"], "inner")
+    edges = materialize(edges.select("store", "store_slots", "product", "product_slots", "log_price"))
     n_partitions = max(edges.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
 
     def side(name: str, other_name: str, members: DataFrame) -> Side:

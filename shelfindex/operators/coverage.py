@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelfindex.columns import STORE_KEY
 from shelfindex.functions.dates import days_of
 from shelfindex.functions.text import has_store_key
+from shelfindex.operators.hot_keys import attach
 from shelfindex.operators.lookups import as_array, definition_rows, is_among, settle
 
 _MASTER_COLUMNS = ["description", "brand", "department", "category"]
@@ -23,7 +24,7 @@ def product_reach(rows: DataFrame, stores: DataFrame, by: Sequence[str] = ()) ->
     """Per barcode, its number of rows and of distinct provinces, chains and stores."""
     listings = rows.dropna(subset="product_id").groupBy(*by, "product_id", *STORE_KEY).count()
     return (
-        listings.join(stores, STORE_KEY, "left")
+        attach(listings, stores, STORE_KEY, ["product_id"], "left")
         .groupBy(*by, "product_id")
         .agg(
             F.sum("count").alias("n_rows"),
@@ -112,7 +113,7 @@ def chain_coverage(rows: DataFrame, stores: DataFrame, in_basket: Column) -> Dat
 
 
 def _located_products(rows: DataFrame, stores: DataFrame, needed: str) -> DataFrame:
-    return rows.dropna(subset="product_id").join(stores.dropna(subset=needed), STORE_KEY)
+    return attach(rows.dropna(subset="product_id"), stores.dropna(subset=needed), STORE_KEY, ["product_id"], "inner")
 
 
 def chain_province_cells(rows: DataFrame, stores: DataFrame, provinces: DataFrame) -> DataFrame:

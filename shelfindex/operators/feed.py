@@ -11,6 +11,7 @@ from shelfindex.columns import NO_MERCHANT, STORE_KEY, evaluate_once
 from shelfindex.functions.ratios import percent_of
 from shelfindex.functions.text import has_store_key, parsed_store_key, to_barcode, to_number, trimmed
 from shelfindex.method import DEFAULT_METHOD, Method
+from shelfindex.operators.hot_keys import attach
 from shelfindex.operators.lookups import is_among
 from shelfindex.operators.products import PRODUCT_ATTRIBUTES
 from shelfindex.operators.stores import STORE_ATTRIBUTES
@@ -63,7 +64,8 @@ def enrich(rows: DataFrame, products: DataFrame | None, stores: DataFrame | None
 def _attach(rows: DataFrame, dimension: DataFrame | None, key: Sequence[str], types: Mapping[str, str]) -> DataFrame:
     if dimension is None:
         return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()})
-    return rows.join(dimension.select(*key, *types), list(key), "left")
+    whole_numbers = [name for name, kind in rows.dtypes if kind == "bigint"]
+    return attach(rows, dimension.select(*key, *types), key, ["product_id", *whole_numbers], "left")
 
 
 def match_audit(rows: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:

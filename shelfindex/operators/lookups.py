@@ -37,6 +37,13 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _broadcast_limit(table)
 
 
+def has_small_sources(table: DataFrame) -> bool:
+    """Whether the stored tables that a table is computed from fit the broadcast limit together."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+    return n_bytes <= _broadcast_limit(table)
+
+
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark plans with: for a stored table, that of its files."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

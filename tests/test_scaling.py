@@ -119,6 +119,7 @@ def test_coverage_reads_neither_prices_nor_descriptions(spark, sample_dir):
         daily_feed.enrich_daily_prices,
         daily_feed.chain_coverage,
         daily_feed.top_products,
+        daily_feed.product_universe,
     ],
 )
 def test_results_are_the_same_when_nothing_can_be_broadcast(without_broadcasts, awkward_dir, query):
@@ -128,11 +129,13 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(without_broadcasts,
 
 
 def test_a_hot_product_is_split_when_the_master_is_too_large_to_broadcast(without_broadcasts):
+    """These rows have no number to be dealt out by, so it falls to adaptive execution."""
     session = without_broadcasts
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
     session.conf.set("spark.sql.shuffle.partitions", "64")
-    rows = session.range(90_000, numPartitions=8).selectExpr("id", "string(if(id % 3 = 0, 1, id)) AS product_id")
+    barcode = "string(if(id % 3 = 0, 1, id)) AS product_id"
+    rows = session.range(90_000, numPartitions=8).selectExpr("string(id) AS wording", barcode)
     products = materialize(small_panel(session, product_master=[(1, "1", "salt")]).product_dimension())
     enriched = feed.enrich(rows, products, stores=None)
     assert "skew=true" in final_plan(enriched)

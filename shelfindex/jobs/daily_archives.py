@@ -1,7 +1,7 @@
 """Load daily archives into tables organised by day (``label``) and ``archive``.
 
 ``archives`` are rows of ``inbox_files``: one archive, a folder of them, or a batch of a stream.
-Loading an archive again replaces its own folder, and neither reads nor writes the rows of any other.
+Loading an archive again replaces its rows and no others; see :mod:`~shelfindex.storage.archive_folders`.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfindex.columns import STORE_KEY
 from shelfindex.operators import coverage, feed
-from shelfindex.operators.lookups import broadcast_if_small, is_among, is_small, settle
+from shelfindex.operators.lookups import broadcast_if_small, is_among
 from shelfindex.operators.stores import STORE_ATTRIBUTES
 from shelfindex.panel import Panel
 from shelfindex.sources import daily
+from shelfindex.storage.archive_folders import ArchiveFolders
 from shelfindex.storage.bundles import KeyedBundles
 from shelfindex.storage.run_log import COMPLETED, FAILED
 from shelfindex.storage.scratch import cached, materialize, run_together
@@ -49,7 +50,7 @@ def load_directories(archives: DataFrame, warehouse: Warehouse) -> KeyedBundles:
     """Rebuild the distinct ``stores`` and ``merchants`` of the archives' days, from all archives loaded for them."""
     kinds = [daily.STORES, daily.MERCHANTS]
     with cached(daily.read_blocks(archives, with_prices=False).where(F.col("kind").isin(kinds))) as blocks:
-        labels = _replace_archives(warehouse, archives, _raw_tables(blocks, kinds)).select("label")
+        labels = _replace_archives(warehouse, archives, _raw_tables(blocks, kinds)).archives.select("label")
     directories = warehouse.bundles("directories", "label")
     rows = {kind: daily_table(warehouse, f"raw_{kind}").read(labels) for kind in kinds}
     directories.write({kind: daily.distinct_rows(rows[kind], kind) for kind in kinds}, labels)
@@ -75,8 +76,8 @@ def process_archives(panel: Panel, warehouse: Warehouse, archives: DataFrame, la
             "broken": daily.broken_archives(blocks),
             **_raw_tables(blocks, [daily.STORES, daily.MERCHANTS]),
         }
-        partitions = _replace_archives(warehouse, archives, tables, label)
-        enriched = daily_table(warehouse, "enriched_prices").read(partitions)
+        folders = _replace_archives(warehouse, archives, tables, label)
+        enriched = folders.read(daily_table(warehouse, "enriched_prices"))
         figures = materialize(_archive_figures(loaded, blocks, enriched))
         run.outputs = [daily_table(warehouse, name).path for name in tables]
         failed = figures.where(F.col("status") == FAILED).selectExpr("file_path AS subject")
@@ -109,16 +110,12 @@ def _raw_tables(blocks: DataFrame, kinds: Sequence[str]) -> dict[str, DataFrame]
 
 def _replace_archives(
     warehouse: Warehouse, archives: DataFrame, tables: Mapping[str, DataFrame], label: str | None = None
-) -> DataFrame:
-    """Swap the rows of the archives in each named table, and return those archives' partitions."""
-    partitions = settle(archives.select(daily.archive_label(label), daily.archive_key()))
-
-    def replace(name: str, rows: DataFrame) -> None:
-        keyed = rows.select("*", daily.archive_key())
-        daily_table(warehouse, name).replace_partitions(keyed, partitions, is_small=is_small(archives))
-
-    run_together(warehouse.spark, (partial(replace, name, rows) for name, rows in tables.items()))
-    return partitions
+) -> ArchiveFolders:
+    """Swap the rows of the archives in each named table, and return where they are now."""
+    folders = ArchiveFolders.of(archives, daily.archive_label(label))
+    writes = (partial(folders.replace, daily_table(warehouse, name), rows) for name, rows in tables.items())
+    run_together(warehouse.spark, writes)
+    return folders
 
 
 def _archive_figures(loaded: DataFrame, blocks: DataFrame, enriched: DataFrame) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.operators import cleaning, scale
-from shelfindex.operators.lookups import is_small, settle
+from shelfindex.operators.lookups import settle
 from shelfindex.panel import Panel
 from shelfindex.sources import csv_text, daily, geojson, inbox, index_workbooks, wide, workbooks
 from shelfindex.sources.catalog import SCHEMAS
+from shelfindex.storage.archive_folders import ArchiveFolders
 from shelfindex.storage.scratch import cached
 from shelfindex.storage.tables import StoredTable
 from shelfindex.storage.warehouse import Warehouse
@@ -67,17 +68,17 @@ def import_price_tables(panel: Panel, warehouse: Warehouse) -> Panel:
 
 
 def import_daily_feed(files: DataFrame, warehouse: Warehouse, source: str = daily.FOLDER) -> None:
-    """Replace the rows of the archives at ``source`` in ``daily_prices``. No other archive's files are touched."""
+    """Replace the rows of the archives at ``source`` in ``daily_prices``. All other archives keep theirs."""
     archives = files.where(inbox.at(source))
     undated = archives.where(daily.archive_day().isNull()).selectExpr("file_path", "'not_named_after_a_day' AS problem")
     with warehouse.run_log.running(JOB, [source]) as run, cached(daily.read_blocks(archives)) as blocks:
         dated = settle(daily.dated_archives(archives))
-        lists, partitions = settle(daily.price_lists(blocks, dated)), dated.select("fecha", daily.archive_key())
+        lists = settle(daily.price_lists(blocks, dated))
+        folders = ArchiveFolders.of(archives, daily.archive_day().alias("fecha"))
         sizes = lists.groupBy(*dated.columns).agg(F.count("*").alias("n_lists"))
         tables = {"daily_prices": daily.raw_price_rows(blocks, lists), _ARCHIVES: sizes}
         for name, rows in tables.items():
-            keyed = rows.select("*", daily.archive_key())
-            _input_table(warehouse, name).replace_partitions(keyed, partitions, is_small=is_small(archives))
+            folders.replace(_input_table(warehouse, name), rows)
         skipped = csv_text.skipped_members(blocks).unionByName(undated, allowMissingColumns=True)
         warehouse.report_problems("daily_files", skipped)
         run.outputs = [_input_table(warehouse, name).path for name in tables]

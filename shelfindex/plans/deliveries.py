@@ -52,7 +52,7 @@ def ingest_daily_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imported_daily_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily archives imported one folder each, and read back as a feed whose row ids follow their arrival."""
+    """The daily archives imported into folders by day, and read back as a feed whose row ids follow their arrival."""
     warehouse = Warehouse.fresh(spark, "daily-feed")
     importing.import_daily_feed(_files(spark, data_dir), warehouse)
     return importing.imported_tables(warehouse)["daily_prices"].drop("archive", "list_no")

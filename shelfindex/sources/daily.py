@@ -45,11 +45,6 @@ def archive_label(label: str | None = None) -> Column:
     return (without_zip_suffix(base_name("file_path")) if label is None else F.lit(label)).alias("label")
 
 
-def archive_key() -> Column:
-    """A digest of the archive's path, short enough to name the folder that holds its rows."""
-    return F.substring(F.sha2("file_path", 256), 1, 32).alias("archive")
-
-
 def archive_day() -> Column:
     """The day that an archive is named after, or null."""
     return F.try_to_date(archive_label(), "yyyy-MM-dd")

@@ -20,8 +20,10 @@ from shelfindex.functions.text import has_store_key, is_trailer, parsed_store_ke
 from shelfindex.method import DEFAULT_METHOD, Method
 from shelfindex.operators import cells
 from shelfindex.operators.lookups import broadcast_if_small
+from shelfindex.operators.task_sizes import in_bounded_tasks
 
-LISTING_KEY = ["file_id", *STORE_KEY, "product_id"]
+STORE_PRODUCT_KEY = (*STORE_KEY, "product_id")
+LISTING_KEY = ["file_id", *STORE_PRODUCT_KEY]
 
 # A line with more cells than its file has columns cannot be aligned; a shorter one can.
 _FITS_HEADER = "coalesce(array_size(precios), 0) <= n_columns"
@@ -52,14 +54,22 @@ def priced_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
 
 def clean_lines(
-    lines: DataFrame, layouts: DataFrame, is_excluded: Column, method: Method = DEFAULT_METHOD, by: Sequence[str] = ()
+    lines: DataFrame,
+    layouts: DataFrame,
+    is_excluded: Column,
+    method: Method = DEFAULT_METHOD,
+    by: Sequence[str] = (),
+    dealt_by: Sequence[str] = STORE_PRODUCT_KEY,
 ) -> DataFrame:
     """Each file's last usable prices, in pesos, as one row per store, product and layout with any.
 
     ``layouts`` carries each file's ``factor``, and its columns ``by`` are kept. ``prices`` and their
     ``places``, which order cells by line and then by ``repeat_no``, follow the layout's ``days``;
     ``priced_days`` (a bit set), ``n_prices`` and ``price_sum`` summarise them. Placeholders go before
-    repeats are resolved, so they never erase a price, and copies of a line collapse before the shuffle.
+    repeats are resolved, so they never erase a price.
+
+    Of a small input, copies of a line collapse before the shuffle. A large one is shuffled first, to tasks of
+    bounded size, by the key columns ``dealt_by``. Later groupings that include these columns stay in those tasks.
     """
     typed = evaluate_once(_with_header(lines, layouts).where(_FITS_HEADER), **parsed_store_key())
     rows, numbers = cells.side_by_side(typed.where(_has_key() & ~is_excluded), layouts)
@@ -67,14 +77,16 @@ def clean_lines(
     slots, key = range(len(numbers.days)), [*by, *LISTING_KEY, "layout_no", "month"]
     in_pesos = (f"if({is_real(raw)}, {raw} / factor, NULL) AS price_{slot}" for slot, raw in enumerate(numbers.days))
     day_prices = cells.DayColumns([f"price_{slot}" for slot in slots])
+    placed = rows.selectExpr(*key, "day_bits", "line_id * n_repeats + repeat_no AS place", *in_pesos)
+    placed = placed.withColumn("priced_days", day_prices.days_with(lambda price: f"{price} IS NOT NULL"))
 
     # max_by skips a null order, so a line has a say only on the days for which it has a real price.
     last_word = (
-        rows.selectExpr("*", "line_id * n_repeats + repeat_no AS place", *in_pesos)
+        in_bounded_tasks(placed.drop("day_bits"), dealt_by)
         .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, place) AS place_{slot}" for slot in slots))
         .groupBy(*key)
         .agg(
-            F.bit_or(day_prices.days_with(lambda price: f"{price} IS NOT NULL")).alias("priced_days"),
+            F.bit_or("priced_days").alias("priced_days"),
             *(F.expr(f"max_by(price_{slot}, place_{slot}) AS last_price_{slot}") for slot in slots),
             *(F.expr(f"max(place_{slot}) AS last_place_{slot}") for slot in slots),
         )

@@ -39,9 +39,13 @@ def is_small(table: DataFrame) -> bool:
 
 def has_small_sources(table: DataFrame) -> bool:
     """Whether the stored tables that a table is computed from fit the broadcast limit together."""
+    return sum(source_sizes(table)) <= _broadcast_limit(table)
+
+
+def source_sizes(table: DataFrame) -> list[int]:
+    """The bytes of each stored or local table that a table is computed from."""
     sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    n_bytes = sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-    return n_bytes <= _broadcast_limit(table)
+    return [int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size())]
 
 
 def estimated_bytes(table: DataFrame) -> int:

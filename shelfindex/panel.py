@@ -171,7 +171,9 @@ class Panel:
     def clean_lines(self, basket_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
         """The clean prices in their wide form; see :func:`~shelfindex.operators.cleaning.clean_lines`."""
         lines, layouts = (self.basket_lines, self.basket_layouts) if basket_only else (self.lines, self.layouts)
-        return self.accepted(cleaning.clean_lines(lines, layouts, self.is_excluded, self.method, by))
+        # A store's few basket products can stay together; its whole range may be too much for one task.
+        dealt_by = STORE_KEY if basket_only else cleaning.STORE_PRODUCT_KEY
+        return self.accepted(cleaning.clean_lines(lines, layouts, self.is_excluded, self.method, by, dealt_by))
 
     def clean_prices(self, basket_only: bool = False) -> DataFrame:
         """One price in pesos per file, store, product and day."""

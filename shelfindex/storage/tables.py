@@ -111,7 +111,12 @@ class StoredTable:
         self._save(self._dealt(rows), "static")
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Partitions = (), order: Sequence[Column] = (), is_small: bool = False
+        self,
+        rows: DataFrame,
+        partitions: Partitions = (),
+        order: Sequence[Column] = (),
+        is_small: bool = False,
+        is_dealt: bool = False,
     ) -> None:
         """Replace the partitions that ``rows`` fall in and leave all others untouched.
 
@@ -119,10 +124,11 @@ class StoredTable:
         failed write leaves the old rows readable. ``partitions`` names, by all partition
         columns, those that must lose their old rows even if there are no new ones. With ``order``,
         a partition's files, taken by name, hold its rows in that order. If the input ``is_small``, opening the files
-        is most of the work, and all cores share it.
+        is most of the work, and all cores share it. If it ``is_dealt`` to suitable tasks already, each writes its own
+        rows, as one file per partition, and nothing is shuffled.
         """
         files_before = {folder: self._data_files(folder) for folder in self.folders_of(partitions)}
-        self._save(self._dealt(rows, order, is_small), "dynamic")
+        self._save(rows if is_dealt else self._dealt(rows, order, is_small), "dynamic")
         for folder, files in files_before.items():
             if files and self._data_files(folder) == files:
                 # A partitioned write without rows makes no file, so the partition is absent afterwards.

@@ -8,14 +8,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfindex.columns import STORE_KEY
 from shelfindex.jobs.stored_baskets import basket_table
 from shelfindex.operators import cleaning, prices, scale
 from shelfindex.operators.baskets import BASKET_COLUMNS
 from shelfindex.operators.layouts import month_layouts
 from shelfindex.operators.lookups import distinct_values, settle
+from shelfindex.operators.task_sizes import in_bounded_tasks
 from shelfindex.storage import filesystem
 from shelfindex.storage.commits import move_to_history
-from shelfindex.storage.scratch import cached, local_table, materialize
+from shelfindex.storage.scratch import local_table, materialize
 from shelfindex.storage.tables import StoredTable
 from shelfindex.streaming.arrivals import StreamJob
 
@@ -48,16 +50,16 @@ class BasketRefresh(StreamJob):
         return self.table("file_sums", "file_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(cleaning.with_barcode(batch).where(self.panel.in_basket)) as arrived:
-            self.lines.replace_partitions(arrived.withColumn("segment", F.lit(f"batch-{batch_id}")))
-            touched = settle(arrived.select("file_id").distinct())
+        arrived, segment = cleaning.with_barcode(batch).where(self.panel.in_basket), F.lit(f"batch-{batch_id}")
+        self.lines.replace_partitions(arrived.withColumn("segment", segment), is_dealt=True)
+        touched = settle(self.lines.read().where(F.col("segment") == segment).select("file_id").distinct())
         layouts = month_layouts(self.panel.headers)
         months = distinct_values(layouts.join(touched, "file_id"), "month")
         self._clean(touched)
 
         is_affected = F.col("month").isin(months)
         sums = self.sums.read(layouts.where(is_affected).select("file_id")).where(is_affected)
-        baskets = self.panel.value_baskets(materialize(prices.monthly_prices(sums)))
+        baskets = self.panel.value_baskets(materialize(prices.monthly_prices(in_bounded_tasks(sums, STORE_KEY))))
         basket_table(self.warehouse).replace_partitions(baskets.select(*BASKET_COLUMNS), months)
         refreshed = [{"month": month, "batch_id": batch_id} for month in months]
         record = local_table(self.panel.spark, refreshed, "month string, batch_id int")
@@ -75,7 +77,7 @@ class BasketRefresh(StreamJob):
         anchors = lines.where(self.panel.is_anchor).dropDuplicates(_LINE_KEY)
         anchor_prices = self.panel.with_prices(anchors, files).anchor_prices()
         scaled = self.panel.with_prices(lines, scale.with_factor(files, anchor_prices, self.panel.method))
-        self.sums.replace_partitions(prices.file_sums(scaled.clean_lines()), touched)
+        self.sums.replace_partitions(prices.file_sums(scaled.clean_lines(basket_only=True)), touched, is_dealt=True)
         self._merge_segments(folders)
 
     def _merge_segments(self, folders: list[str]) -> None:

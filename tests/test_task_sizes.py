@@ -52,3 +52,17 @@ def test_coverage_counts_each_store_within_the_cleaning_tasks(small_tasks, awkwa
     coverage = prices.temporal_coverage(small_tasks, awkward_dir)
     assert shuffles(coverage) == ["sized", "fixed", "fixed"]
     assert_matches_sql(coverage, statement("temporal_coverage"), awkward_dir)
+
+
+def test_a_refresh_stores_lines_unshuffled_and_sums_them_with_one_shuffle(small_tasks, awkward_dir, monkeypatch):
+    panel, written, save = Panel.open(small_tasks, awkward_dir), {}, StoredTable._save
+    job = BasketRefresh(panel, Warehouse.fresh(small_tasks, "refresh"))
+
+    def record(table: StoredTable, rows: DataFrame, overwrite_mode: str) -> None:
+        written[table.path] = shuffles(rows)
+        save(table, rows, overwrite_mode)
+
+    monkeypatch.setattr(StoredTable, "_save", record)
+    job.apply(panel.tables["price_lines"], 0)
+    assert (written[job.lines.path], written[job.sums.path]) == ([], ["sized"])
+    assert_matches_sql(job.result(), statement("store_basket"), awkward_dir)

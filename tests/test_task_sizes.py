@@ -66,3 +66,9 @@ def test_a_refresh_stores_lines_unshuffled_and_sums_them_with_one_shuffle(small_
     job.apply(panel.tables["price_lines"], 0)
     assert (written[job.lines.path], written[job.sums.path]) == ([], ["sized"])
     assert_matches_sql(job.result(), statement("store_basket"), awkward_dir)
+
+
+def test_price_changes_are_found_within_the_cleaning_tasks(small_tasks, awkward_dir):
+    changes = prices.monthly_price_changes(small_tasks, awkward_dir)
+    assert shuffles(changes) == ["sized"]
+    assert_matches_sql(changes, statement("monthly_price_changes"), awkward_dir)

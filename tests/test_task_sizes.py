@@ -72,3 +72,10 @@ def test_price_changes_are_found_within_the_cleaning_tasks(small_tasks, awkward_
     changes = prices.monthly_price_changes(small_tasks, awkward_dir)
     assert shuffles(changes) == ["sized"]
     assert_matches_sql(changes, statement("monthly_price_changes"), awkward_dir)
+
+
+def test_monthly_means_are_taken_within_the_cleaning_tasks_which_share_a_store(small_tasks, awkward_dir):
+    monthly = prices.monthly_prices(small_tasks, awkward_dir)
+    assert shuffles(monthly) == ["sized"]
+    assert re.search(r"hashpartitioning\([^)]*store_id[^)]*product_id", final_plan(monthly))
+    assert_matches_sql(monthly, statement("monthly_prices"), awkward_dir)

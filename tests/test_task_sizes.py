@@ -79,3 +79,17 @@ def test_monthly_means_are_taken_within_the_cleaning_tasks_which_share_a_store(s
     assert shuffles(monthly) == ["sized"]
     assert re.search(r"hashpartitioning\([^)]*store_id[^)]*product_id", final_plan(monthly))
     assert_matches_sql(monthly, statement("monthly_prices"), awkward_dir)
+
+
+def test_prices_are_sketched_within_the_cleaning_tasks(small_tasks, awkward_dir):
+    quantiles = prices.approx_price_quantiles(small_tasks, awkward_dir)
+    assert shuffles(quantiles) == ["sized", "fixed"]
+    clean = run_sql(statement("clean_prices"), awkward_dir).to_pandas()
+    groups = clean.groupby(["product_id", clean.price_date.astype(str).str[:7]]).price.apply(sorted).to_dict()
+    rows = quantiles.collect()
+    assert_rows([row[:5] for row in rows], [(*key, len(seen), seen[0], seen[-1]) for key, seen in groups.items()])
+    for row in rows:
+        seen = groups[row[:2]]
+        for q, estimate in zip((0.05, 0.25, 0.5, 0.75, 0.95), row[5:]):
+            assert seen.index(estimate) <= (q + 0.01) * len(seen) + 1
+            assert seen.index(estimate) + seen.count(estimate) >= (q - 0.01) * len(seen) - 1

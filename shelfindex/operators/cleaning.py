@@ -27,6 +27,7 @@ LISTING_KEY = ["file_id", *STORE_PRODUCT_KEY]
 
 # A line with more cells than its file has columns cannot be aligned; a shorter one can.
 _FITS_HEADER = "coalesce(array_size(precios), 0) <= n_columns"
+_UNUSABLE_PIECES = 1024
 
 
 def with_barcode(price_lines: DataFrame) -> DataFrame:
@@ -132,12 +133,24 @@ def cleaning_audit(
     typed = evaluate_once(_with_header(lines, layouts), **parsed_store_key()).withColumn("is_excluded", is_excluded)
     rows, numbers = cells.side_by_side(evaluate_once(typed, fate=fate), layouts)
     is_real = _reaches(method.price_floor)
-    per_listing = rows.groupBy(*LISTING_KEY, "layout_no", "fate").agg(
+    per_line = rows.select(
+        *LISTING_KEY,
+        "layout_no",
+        "fate",
+        # Only usable lines displace each other. The rest, whose keys may all be null, need not meet in one task.
+        F.when(F.col("fate") != "usable", F.pmod("line_id", F.lit(_UNUSABLE_PIECES))).alias("piece"),
         # A line with several layouts counts under its first only.
-        F.count_if(F.expr("coalesce(layout_no, 0) = 0 AND repeat_no = 0")).alias("n_lines"),
-        F.sum(numbers.count(_is_positive)).alias("n_positive"),
-        F.sum(numbers.count(is_real)).alias("n_real"),
-        F.bit_count(F.bit_or(numbers.days_with(is_real))).alias("n_days"),
+        F.expr("coalesce(layout_no, 0) = 0 AND repeat_no = 0").alias("is_first"),
+        numbers.count(_is_positive).alias("n_positive"),
+        numbers.count(is_real).alias("n_real"),
+        numbers.days_with(is_real).alias("real_days"),
+    )
+    key = [*LISTING_KEY, "layout_no", "fate", "piece"]
+    per_listing = in_bounded_tasks(per_line, key).groupBy(*key).agg(
+        F.count_if("is_first").alias("n_lines"),
+        F.sum("n_positive").alias("n_positive"),
+        F.sum("n_real").alias("n_real"),
+        F.bit_count(F.bit_or("real_days")).alias("n_days"),
     )
     # Each counter: what it adds up, and over the lines of which fates.
     counters = {

@@ -93,3 +93,10 @@ def test_prices_are_sketched_within_the_cleaning_tasks(small_tasks, awkward_dir)
         for q, estimate in zip((0.05, 0.25, 0.5, 0.75, 0.95), row[5:]):
             assert seen.index(estimate) <= (q + 0.01) * len(seen) + 1
             assert seen.index(estimate) + seen.count(estimate) >= (q - 0.01) * len(seen) - 1
+
+
+def test_the_audit_finds_repeats_in_bounded_tasks(small_tasks, awkward_dir):
+    audit = prices.price_cleaning_audit(small_tasks, awkward_dir)
+    by_listing = re.findall(r"Exchange hashpartitioning.*product_id.*", final_plan(audit))
+    assert len(by_listing) == 1 and "REPARTITION_BY_NUM" in by_listing[0]
+    assert_matches_sql(audit, statement("price_cleaning_audit"), awkward_dir)

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfindex.columns import STORE_KEY
 from shelfindex.operators import assortment, coverage, maps, prices, rollups, series
+from shelfindex.operators.task_sizes import in_bounded_tasks
 from shelfindex.panel import Panel
 from shelfindex.sources import geojson
 from shelfindex.storage.bundles import Bundle
@@ -26,7 +28,7 @@ CONTROL_COLUMNS = {
 
 def export_report(panel: Panel, warehouse: Warehouse, file_format: str = "csv") -> Bundle:
     """Replace the seven-table report. The prices are cleaned once for all its tables."""
-    cleaned = materialize(panel.clean_lines(basket_only=True))
+    cleaned = in_bounded_tasks(materialize(panel.clean_lines(basket_only=True)), STORE_KEY)
 
     def province_values(own: DataFrame, period: str) -> DataFrame:
         return materialize(panel.by_province(panel.value_baskets(own, [period]), [period]))

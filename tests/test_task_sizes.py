@@ -100,3 +100,21 @@ def test_the_audit_finds_repeats_in_bounded_tasks(small_tasks, awkward_dir):
     by_listing = re.findall(r"Exchange hashpartitioning.*product_id.*", final_plan(audit))
     assert len(by_listing) == 1 and "REPARTITION_BY_NUM" in by_listing[0]
     assert_matches_sql(audit, statement("price_cleaning_audit"), awkward_dir)
+
+
+def stored_steps(monkeypatch, module) -> list[DataFrame]:
+    """A list that gains each intermediate result that the module stores."""
+    steps = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        steps.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(module, "materialize", record)
+    return steps
+
+
+def test_the_report_finds_monthly_and_daily_prices_in_bounded_tasks(small_tasks, awkward_dir, monkeypatch):
+    steps, daily_steps = stored_steps(monkeypatch, full_report), stored_steps(monkeypatch, full_report.prices)
+    assert_matches_sql(series.report_bundle(small_tasks, awkward_dir), statement("report_bundle"), awkward_dir)
+    assert [shuffles(rows) for rows in steps + daily_steps if "product_id" in rows.columns] == [["sized"]] * 3

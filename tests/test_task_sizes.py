@@ -118,3 +118,12 @@ def test_the_report_finds_monthly_and_daily_prices_in_bounded_tasks(small_tasks,
     steps, daily_steps = stored_steps(monkeypatch, full_report), stored_steps(monkeypatch, full_report.prices)
     assert_matches_sql(series.report_bundle(small_tasks, awkward_dir), statement("report_bundle"), awkward_dir)
     assert [shuffles(rows) for rows in steps + daily_steps if "product_id" in rows.columns] == [["sized"]] * 3
+
+
+def test_each_backfill_session_prices_its_periods_in_bounded_tasks(small_tasks, awkward_dir, monkeypatch):
+    small_tasks.conf.set(TASK_BYTES_SETTING, "2000")
+    steps = stored_steps(monkeypatch, period_series)
+    status = series.semester_backfill_job(small_tasks, awkward_dir)
+    assert_matches_sql(status, statement("semester_backfill_job"), awkward_dir)
+    priced = [rows for rows in steps if "product_id" in rows.columns and not rows.isEmpty()]
+    assert [shuffles(rows) for rows in priced] == [["sized"]] * 2

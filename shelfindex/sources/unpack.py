@@ -1,8 +1,9 @@
 """Runs inside tasks: splits archives into parts, and inflates a part into blocks of whole lines for Spark to parse.
 
-A CSV file is streamed twice and never held whole. The first pass proves that it is intact and
+A large CSV file is streamed twice and never held whole. The first pass proves that it is intact and
 finds its encoding, so a file that turns out broken has not already contributed rows. If only some
 of its lines are wanted, one pass does, and those lines wait for the end of the file instead.
+The small files of a ZIP are inflated once and held for both passes.
 """
 
 from __future__ import annotations
@@ -132,7 +133,8 @@ def _inner_members(part: dict, open_file: Opener, with_digest: bool) -> Iterator
             while stream.read(BLOCK_BYTES):
                 pass
             inner = ZipFile(stream)
-            facts = {member: _examine(partial(inner.open, member), with_digest) for member in inner.namelist()}
+            openers = dict(_member_openers(inner))
+            facts = {member: _examine(opener, with_digest) for member, opener in openers.items()}
         except _DAMAGE as error:
             damage = repr(error)
     if damage:
@@ -140,7 +142,20 @@ def _inner_members(part: dict, open_file: Opener, with_digest: bool) -> Iterator
         yield {"inner_name": name, "member_name": "", "status": status, "detail": damage}, None
         return
     for member in _names(inner, ".csv"):
-        yield {"inner_name": name, "member_name": member, **facts[member]}, partial(inner.open, member)
+        yield {"inner_name": name, "member_name": member, **facts[member]}, openers[member]
+
+
+def _member_openers(archive: ZipFile) -> Iterator[tuple[str, Opener]]:
+    """How to read each member: from memory while they fit in ``HELD_BYTES`` together, else from the archive."""
+    room = HELD_BYTES
+    for name in dict.fromkeys(archive.namelist()):
+        opener, n_bytes = partial(archive.open, name), archive.getinfo(name).file_size
+        if n_bytes <= room:
+            with opener() as stream:
+                # Asking for a byte more has even an empty member verify its checksum.
+                opener = partial(io.BytesIO, stream.read(n_bytes + 1))
+            room -= n_bytes
+        yield name, opener
 
 
 def _names(archive: ZipFile, suffix: str, marker: str = "") -> list[str]:

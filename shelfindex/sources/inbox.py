@@ -6,6 +6,7 @@ import io
 import sys
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from math import ceil
 from typing import IO
 from urllib.parse import urlsplit
 
@@ -134,8 +135,9 @@ def problems_by_sender(problems: DataFrame) -> DataFrame:
 
 
 def task_count(files: DataFrame) -> int:
-    """As many tasks as the files' size calls for, and at least one per core."""
-    return max(files.rdd.getNumPartitions(), files.sparkSession.sparkContext.defaultParallelism)
+    """As many tasks as the files' size calls for, and equally many per core, so that none idles at the end."""
+    n_cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(ceil(files.rdd.getNumPartitions() / n_cores), 1) * n_cores
 
 
 def decode(files: DataFrame, decoder: Decoder, schema: str, batch_records: int = 256, **options: object) -> DataFrame:

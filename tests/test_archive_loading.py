@@ -8,8 +8,8 @@ from zipfile import ZIP_STORED, ZipFile
 
 import pytest
 
-from shelfindex.sources import unpack
-from tests.building import zipped
+from shelfindex.sources import daily, unpack
+from tests.building import inbox, zipped
 
 TEXT = "id_comercio|id_bandera|razon_social\n9|1|Sur"
 
@@ -38,3 +38,10 @@ def test_a_damaged_member_spoils_its_archive_whether_held_or_streamed(monkeypatc
     # Made-up damage, in a member that gives no rows itself.
     content = zipped({"a.csv": TEXT, "notes.txt": "intact"}, ZIP_STORED).replace(b"intact", b"broken")
     assert [block["status"] for block in blocks_of(content)] == [unpack.BAD_INNER]
+
+
+def test_every_core_inflates_as_many_shares_of_the_archives(spark):
+    n_cores = spark.sparkContext.defaultParallelism
+    archives = inbox(spark, {"mon.zip": zipped({"lote_9.zip": zipped({"m.csv": TEXT})})})
+    for n_splits, n_waves in ((1, 1), (n_cores, 1), (n_cores + 1, 2)):
+        assert daily.read_blocks(archives.repartition(n_splits)).rdd.getNumPartitions() == n_waves * n_cores

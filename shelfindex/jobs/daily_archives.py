@@ -36,8 +36,9 @@ def daily_table(warehouse: Warehouse, name: str) -> StoredTable:
 def route_members(archives: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Write each CSV file's raw rows to ``raw_<kind>``, by its header, and return where each file went."""
     with cached(daily.read_blocks(archives)) as blocks:
-        _replace_archives(warehouse, archives, _raw_tables(blocks, list(daily.KNOWN_COLUMNS)))
-        return materialize(daily.routes(blocks))
+        write = partial(_replace_archives, warehouse, archives, _raw_tables(blocks, list(daily.KNOWN_COLUMNS)))
+        _, routes = run_together(warehouse.spark, [write, partial(materialize, daily.routes(blocks))])
+    return routes
 
 
 def load_products(archives: DataFrame, warehouse: Warehouse) -> StoredTable:

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import io
 from collections import Counter
+from threading import Barrier
 from zipfile import ZIP_STORED, ZipFile
 
 import pytest
 
+from shelfindex.jobs import daily_archives
 from shelfindex.sources import daily, unpack
 from tests.building import inbox, zipped
+from tests.comparing import assert_rows
 
 TEXT = "id_comercio|id_bandera|razon_social\n9|1|Sur"
 
@@ -45,3 +48,21 @@ def test_every_core_inflates_as_many_shares_of_the_archives(spark):
     archives = inbox(spark, {"mon.zip": zipped({"lote_9.zip": zipped({"m.csv": TEXT})})})
     for n_splits, n_waves in ((1, 1), (n_cores, 1), (n_cores + 1, 2)):
         assert daily.read_blocks(archives.repartition(n_splits)).rdd.getNumPartitions() == n_waves * n_cores
+
+
+def test_routed_rows_are_counted_while_they_are_written(spark, warehouse, monkeypatch):
+    both_running = Barrier(2, timeout=30)
+
+    def meeting(step):
+        def run(*arguments):
+            both_running.wait()
+            return step(*arguments)
+
+        return run
+
+    for name in ("_replace_archives", "materialize"):
+        monkeypatch.setattr(daily_archives, name, meeting(getattr(daily_archives, name)))
+    archives = inbox(spark, {"mon.zip": zipped({"lote_9.zip": zipped({"m.csv": TEXT, "x.csv": "a|b|c\n1|2|3"})})})
+    routes = daily_archives.route_members(archives, warehouse)
+    assert_rows(routes.select("kind", "n_rows"), [("merchants", 1), ("ignored", 1)])
+    assert_rows(daily_archives.daily_table(warehouse, "raw_merchants").read().select("razon_social"), [("Sur",)])

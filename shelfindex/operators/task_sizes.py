@@ -14,6 +14,9 @@ TASK_BYTES_SETTING = "spark.shelfindex.taskInputBytes"
 DEFAULT_TASK_BYTES = 4 * 1024 * 1024
 # What Spark gives as the size of a source that it cannot measure.
 _UNKNOWN_BYTES = 2**63 - 1
+# A task streams its rows to at most this many others. For more, it first gathers all its rows in memory.
+_STREAMED_TASKS_SETTING, _DEFAULT_STREAMED_TASKS = "spark.shuffle.sort.bypassMergeThreshold", 200
+_PIECES_PER_SPLIT = 64
 
 
 def in_bounded_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,9 +25,17 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     An aggregation with nearly as many groups as rows holds a whole input split before its shuffle, and a fixed
     share of all rows after it. Once the rows are dealt, every grouping and window whose columns include ``key``
     runs in these tasks instead, without another shuffle. Rows that are few enough for one task stay as they are.
+
+    Dealing to very many tasks would itself hold a whole split, at some twenty times its stored size. Such rows are
+    first streamed into a few pieces, which adaptive execution cuts to its advisory size, and are dealt from there.
     """
     spark = rows.sparkSession
     n_bytes = sum(size for size in source_sizes(rows) if size < _UNKNOWN_BYTES)
     n_tasks = n_bytes / int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    if n_tasks <= 1:
+        return rows
     n_cores = spark.sparkContext.defaultParallelism
-    return rows if n_tasks <= 1 else rows.repartition(ceil(n_tasks / n_cores) * n_cores, *key)
+    n_tasks = ceil(n_tasks / n_cores) * n_cores
+    if n_tasks > int(spark.sparkContext.getConf().get(_STREAMED_TASKS_SETTING, str(_DEFAULT_STREAMED_TASKS))):
+        rows = rows.hint("rebalance", _PIECES_PER_SPLIT, *key)
+    return rows.repartition(n_tasks, *key)

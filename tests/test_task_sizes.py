@@ -28,10 +28,18 @@ def small_tasks(spark):
     return session
 
 
+@pytest.fixture
+def many_tasks(small_tasks):
+    """A session in which the test tables call for more tasks than a task can stream its rows to."""
+    small_tasks.conf.set(TASK_BYTES_SETTING, "1000")
+    return small_tasks
+
+
 def shuffles(rows: DataFrame) -> list[str]:
-    """The plan's shuffles from the scan on: ``sized`` by the input, or ``fixed`` by the session."""
+    """The plan's shuffles from the scan on: into bounded ``pieces``, ``sized`` by the input, or else ``fixed``."""
     reasons = re.findall(r"Exchange hashpartitioning.*, ([A-Z_]+), \[plan_id", final_plan(rows))
-    return ["sized" if reason == "REPARTITION_BY_NUM" else "fixed" for reason in reversed(reasons)]
+    kinds = {"REBALANCE_PARTITIONS_BY_COL": "pieces", "REPARTITION_BY_NUM": "sized"}
+    return [kinds.get(reason, "fixed") for reason in reversed(reasons)]
 
 
 def test_a_tasks_rows_stay_level_as_the_input_grows(small_tasks):
@@ -127,3 +135,16 @@ def test_each_backfill_session_prices_its_periods_in_bounded_tasks(small_tasks,
     assert_matches_sql(status, statement("semester_backfill_job"), awkward_dir)
     priced = [rows for rows in steps if "product_id" in rows.columns and not rows.isEmpty()]
     assert [shuffles(rows) for rows in priced] == [["sized"]] * 2
+
+
+def test_price_changes_reach_very_many_tasks_by_way_of_bounded_pieces(many_tasks, awkward_dir):
+    changes = prices.monthly_price_changes(many_tasks, awkward_dir)
+    assert shuffles(changes) == ["pieces", "sized"]
+    assert_matches_sql(changes, statement("monthly_price_changes"), awkward_dir)
+
+
+def test_a_piece_beyond_the_advisory_size_is_cut_even_within_one_key(many_tasks):
+    many_tasks.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    dealt = in_bounded_tasks(many_tasks.range(26_000, numPartitions=8).withColumn("key", F.col("id") % 2), ["key"])
+    assert re.search("AQEShuffleRead.*skewed", final_plan(dealt))
+    assert sorted(row.id for row in dealt.collect()) == list(range(26_000))

@@ -79,14 +79,16 @@ def clean_lines(
     in_pesos = (f"if({is_real(raw)}, {raw} / factor, NULL) AS price_{slot}" for slot, raw in enumerate(numbers.days))
     day_prices = cells.DayColumns([f"price_{slot}" for slot in slots])
     placed = rows.selectExpr(*key, "day_bits", "line_id * n_repeats + repeat_no AS place", *in_pesos)
+    # A line takes one bit set through the shuffle instead of its layout's list of days.
+    placed = evaluate_once(placed, line_days=day_prices.days_with(lambda price: f"{price} IS NOT NULL"))
 
     # max_by skips a null order, so a line has a say only on the days for which it has a real price.
     last_word = (
-        in_bounded_tasks(placed, dealt_by)
+        in_bounded_tasks(placed.drop("day_bits"), dealt_by)
         .selectExpr("*", *(f"if(price_{slot} IS NULL, NULL, place) AS place_{slot}" for slot in slots))
         .groupBy(*key)
         .agg(
-            F.bit_or(day_prices.days_with(lambda price: f"{price} IS NOT NULL")).alias("priced_days"),
+            F.bit_or("line_days").alias("priced_days"),
             *(F.expr(f"max_by(price_{slot}, place_{slot}) AS last_price_{slot}") for slot in slots),
             *(F.expr(f"max(place_{slot}) AS last_place_{slot}") for slot in slots),
         )

@@ -148,3 +148,17 @@ def test_a_piece_beyond_the_advisory_size_is_cut_even_within_one_key(many_tasks)
     dealt = in_bounded_tasks(many_tasks.range(26_000, numPartitions=8).withColumn("key", F.col("id") % 2), ["key"])
     assert re.search("AQEShuffleRead.*skewed", final_plan(dealt))
     assert sorted(row.id for row in dealt.collect()) == list(range(26_000))
+
+
+def test_monthly_means_shuffle_no_list_of_days_with_each_line(many_tasks, awkward_dir, monkeypatch):
+    shuffled_types = []
+
+    def record(rows: DataFrame, key: list[str]) -> DataFrame:
+        shuffled_types.extend(kind for _, kind in rows.dtypes)
+        return in_bounded_tasks(rows, key)
+
+    monkeypatch.setattr(prices.cleaning, "in_bounded_tasks", record)
+    monthly = prices.monthly_prices(many_tasks, awkward_dir)
+    assert set(shuffled_types) == {"bigint", "int", "string", "double"}
+    assert shuffles(monthly) == ["pieces", "sized"]
+    assert_matches_sql(monthly, statement("monthly_prices"), awkward_dir)

@@ -162,3 +162,13 @@ def test_monthly_means_shuffle_no_list_of_days_with_each_line(many_tasks, awkwar
     assert set(shuffled_types) == {"bigint", "int", "string", "double"}
     assert shuffles(monthly) == ["pieces", "sized"]
     assert_matches_sql(monthly, statement("monthly_prices"), awkward_dir)
+
+
+def test_sketches_of_very_many_tasks_keep_exact_counts_and_extremes(many_tasks, awkward_dir):
+    quantiles = prices.approx_price_quantiles(many_tasks, awkward_dir)
+    assert shuffles(quantiles) == ["pieces", "sized", "fixed"]
+    clean = run_sql(statement("clean_prices"), awkward_dir).to_pandas()
+    groups = clean.groupby(["product_id", clean.price_date.astype(str).str[:7]]).price.apply(sorted).to_dict()
+    rows = quantiles.collect()
+    assert_rows([row[:5] for row in rows], [(*key, len(seen), seen[0], seen[-1]) for key, seen in groups.items()])
+    assert all(list(row[5:]) == sorted(row[5:]) and {*row[5:]} <= {*groups[row[:2]]} for row in rows)

@@ -172,3 +172,12 @@ def test_sketches_of_very_many_tasks_keep_exact_counts_and_extremes(many_tasks,
     rows = quantiles.collect()
     assert_rows([row[:5] for row in rows], [(*key, len(seen), seen[0], seen[-1]) for key, seen in groups.items()])
     assert all(list(row[5:]) == sorted(row[5:]) and {*row[5:]} <= {*groups[row[:2]]} for row in rows)
+
+
+def test_a_long_backfill_deals_its_stored_lines_by_way_of_bounded_pieces(small_tasks, awkward_dir, monkeypatch):
+    small_tasks.conf.set(TASK_BYTES_SETTING, "300")
+    steps = stored_steps(monkeypatch, period_series)
+    status = series.semester_backfill_job(small_tasks, awkward_dir)
+    assert_matches_sql(status, statement("semester_backfill_job"), awkward_dir)
+    *_, priced = (rows for rows in steps if "product_id" in rows.columns)
+    assert shuffles(priced) == ["pieces", "sized"]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfindex.columns import NO_MERCHANT, STORE_KEY
+from shelfindex.operators.task_sizes import with_sized_shuffles
 
 ALL_MONTHS = "all"
 
@@ -42,9 +43,13 @@ def assortment_counts(sketches: DataFrame) -> DataFrame:
 
 
 def price_quantiles(prices: DataFrame) -> DataFrame:
-    """Per product and month the exact count and extremes, and quantile estimates that are observed prices."""
+    """Per product and month the exact count and extremes, and quantile estimates that are observed prices.
+
+    Each task sketches its own prices, so those of a widely sold product never meet. A task that merges sketches
+    holds all that it receives, so the number of these tasks grows with the input.
+    """
     estimates = F.percentile_approx("price", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return prices.groupBy("product_id", "month").agg(
+    return with_sized_shuffles(prices).groupBy("product_id", "month").agg(
         F.count("*").alias("n_prices"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfindex.operators.lookups import source_sizes
 
@@ -17,6 +19,8 @@ _UNKNOWN_BYTES = 2**63 - 1
 # A task streams its rows to at most this many others. For more, it first gathers all its rows in memory.
 _STREAMED_TASKS_SETTING, _DEFAULT_STREAMED_TASKS = "spark.shuffle.sort.bypassMergeThreshold", 200
 _PIECES_PER_SPLIT = 64
+_SHUFFLE_TASKS_SETTING = "spark.sql.shuffle.partitions"
+_COALESCE_SETTING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 def in_bounded_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -29,13 +33,44 @@ def in_bounded_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     Dealing to very many tasks would itself hold a whole split, at some twenty times its stored size. Such rows are
     first streamed into a few pieces, which adaptive execution cuts to its advisory size, and are dealt from there.
     """
-    spark = rows.sparkSession
-    n_bytes = sum(size for size in source_sizes(rows) if size < _UNKNOWN_BYTES)
-    n_tasks = n_bytes / int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
-    if n_tasks <= 1:
+    spark, n_tasks = rows.sparkSession, _task_count(rows)
+    if n_tasks is None:
         return rows
-    n_cores = spark.sparkContext.defaultParallelism
-    n_tasks = ceil(n_tasks / n_cores) * n_cores
     if n_tasks > int(spark.sparkContext.getConf().get(_STREAMED_TASKS_SETTING, str(_DEFAULT_STREAMED_TASKS))):
         rows = rows.hint("rebalance", _PIECES_PER_SPLIT, *key)
     return rows.repartition(n_tasks, *key)
+
+
+def with_sized_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows, whose later groupings end in as many tasks as the stored tables behind them call for.
+
+    This is for aggregations that must shrink a large group before their shuffle, which dealing by key would prevent.
+    Spark takes the width of such a shuffle from the session alone. So large inputs move to a copy of their session,
+    which has temporary views of its own, and other queries keep their settings.
+    """
+    spark, n_tasks = rows.sparkSession, _task_count(rows)
+    if n_tasks is None:
+        return rows
+    session = _copy_of(spark)
+    session.conf.set(_SHUFFLE_TASKS_SETTING, max(n_tasks, int(spark.conf.get(_SHUFFLE_TASKS_SETTING))))
+    session.conf.set(_COALESCE_SETTING, "false")
+    # A union runs in the session of its left side. The optimiser drops the empty table.
+    return session.createDataFrame([], rows.schema).limit(0).union(rows)
+
+
+def _task_count(rows: DataFrame) -> int | None:
+    """The tasks that the stored tables behind the rows call for, in whole waves of the cores; none if one would do."""
+    spark = rows.sparkSession
+    n_bytes = sum(size for size in source_sizes(rows) if size < _UNKNOWN_BYTES)
+    n_tasks = n_bytes / int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    n_cores = spark.sparkContext.defaultParallelism
+    return ceil(n_tasks / n_cores) * n_cores if n_tasks > 1 else None
+
+
+def _copy_of(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Spark refuses the settings that hold for the whole application anyway.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    return session

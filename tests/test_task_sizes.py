@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfindex import Panel
 from shelfindex.jobs import full_report, period_series
+from shelfindex.operators.sketches import price_quantiles
 from shelfindex.operators.task_sizes import TASK_BYTES_SETTING, in_bounded_tasks
 from shelfindex.plans import prices, series
 from shelfindex.plans.statements import statement
@@ -174,6 +175,31 @@ def test_sketches_of_very_many_tasks_keep_exact_counts_and_extremes(many_tasks,
     assert all(list(row[5:]) == sorted(row[5:]) and {*row[5:]} <= {*groups[row[:2]]} for row in rows)
 
 
+def shelf_prices(spark, n_products: int) -> DataFrame:
+    """A stored table with four consecutive prices for each product, starting at four times its number."""
+    rows = spark.range(4 * n_products, numPartitions=3)
+    return materialize(rows.selectExpr("string(id div 4) AS product_id", "'2024-01' AS month", "double(id) AS price"))
+
+
+def test_the_sketches_that_a_task_merges_stay_level_as_the_prices_grow(small_tasks):
+    def most_groups(n_products: int) -> int:
+        merged = price_quantiles(shelf_prices(small_tasks, n_products)).withColumn("task", F.spark_partition_id())
+        rows = merged.toPandas()
+        assert len(rows) == n_products and (rows.n_prices == 4).all()
+        assert (rows.p50 == 4 * rows.product_id.astype(int) + 1).all()
+        return rows.task.value_counts().max()
+
+    n_products = 500 * small_tasks.sparkContext.defaultParallelism
+    assert most_groups(6 * n_products) < 2 * most_groups(n_products)
+
+
+def test_sketching_many_prices_follows_the_callers_settings_and_leaves_them_alone(small_tasks):
+    small_tasks.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    stored, settings = shelf_prices(small_tasks, 4_000), small_tasks.conf.getAll
+    assert price_quantiles(stored).select(F.current_timezone()).first()[0] == "Asia/Tokyo"
+    assert small_tasks.conf.getAll == settings
+
+
 def test_a_long_backfill_deals_its_stored_lines_by_way_of_bounded_pieces(small_tasks, awkward_dir, monkeypatch):
     small_tasks.conf.set(TASK_BYTES_SETTING, "300")
     steps = stored_steps(monkeypatch, period_series)
